@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cabcarbon.functions.trips import ROUTE
 from cabcarbon.operators.components import connected_components, rename_nodes
 from cabcarbon.operators.joins import has_at_most
-from cabcarbon.session import materialize, send_with_tasks
+from cabcarbon.session import materialize, send_with_tasks, snapshot
 
 send_with_tasks(__name__)
 
@@ -35,10 +35,10 @@ def districts(
     members = zones.withColumn("node", F.col("location_id"))
 
     while not has_at_most(edges, max_edges_in_one_task):
-        groups = materialize(connected_components(_best_partners(edges)))
+        groups = snapshot(connected_components(_best_partners(edges)))
         if groups.isEmpty():
             break
-        edges = materialize(_merge_parallel(rename_nodes(edges, groups)))
+        edges = snapshot(_merge_parallel(rename_nodes(edges, groups)))
         members = _regroup(members, groups)
     else:
         found = edges.groupBy().applyInPandas(_find_districts, "node bigint, component bigint")

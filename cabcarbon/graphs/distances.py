@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cabcarbon.analysis.geography import usual_route_miles
 from cabcarbon.operators.joins import has_at_most
-from cabcarbon.session import materialize, send_with_tasks
+from cabcarbon.session import materialize, send_with_tasks, snapshot
 
 send_with_tasks(__name__)
 
@@ -68,8 +68,8 @@ def _relax_by_joins(legs: DataFrame) -> DataFrame:
             .select(PAIR[0], "next_zone", miles + F.col("leg_miles"), is_new)
         )
         improved = ~F.min(miles).eqNullSafe(F.min(F.when(~is_new, miles)))
-        candidates = paths.union(longer).groupBy(*PAIR)
-        paths = materialize(
+        candidates = paths.withColumn("is_new", F.lit(False)).union(longer).groupBy(*PAIR)
+        paths = snapshot(
             candidates.agg(F.min(miles).alias("shortest_miles"), improved.alias("is_new"))
         )
     return paths.drop("is_new")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cabcarbon.functions.trips import ROUTE, has_route
 from cabcarbon.operators.joins import has_at_most
-from cabcarbon.session import materialize, send_with_tasks
+from cabcarbon.session import materialize, send_with_tasks, snapshot
 
 send_with_tasks(__name__)
 
@@ -76,7 +76,7 @@ def _rank_by_joins(edges: DataFrame, steps: int) -> DataFrame:
         inflow = moves.join(scores, NODE).selectExpr("cab_color", "dst", "chance * score")
         scores = jumps.union(inflow).groupBy(*NODE).agg(F.sum("score").alias("score"))
         if step % STEPS_PER_CHECKPOINT == 0 or step == steps:
-            scores = materialize(scores)
+            scores = snapshot(scores)
     totals = scores.groupBy("cab_color").agg(F.sum("score").alias("total"))
     return (
         nodes.join(scores, NODE)

@@ -23,6 +23,9 @@ OUTLIER_RESIDUAL = 0.3
 # Penalties, in rows of evidence, on the size of an effect and on a bend in a curve.
 SHRINKAGE = 0.01
 STIFFNESS = 5.0
+# A curve runs straight through knots with a smaller share of the rows. Faulty rows would otherwise
+# bend it their way wherever they have a range of values to themselves.
+SHARE_TO_BEND = 0.005
 
 
 @dataclass(frozen=True)
@@ -143,12 +146,16 @@ def _design(positions: np.ndarray, sizes: Sequence[int], target: np.ndarray) ->
 
 
 def _solve(moment: np.ndarray, terms: Sequence[Term]) -> np.ndarray | None:
-    if moment[0, 0] == 0:
+    rows = moment[0, 0]
+    if rows == 0:
         return None
     normal, first = moment[:-1, :-1].copy(), 1
     for term in terms:
         own = slice(first, first + term.knots)
-        bends = np.diff(np.eye(term.knots), n=2, axis=0)
-        normal[own, own] += SHRINKAGE * np.eye(term.knots) + term.smooth * STIFFNESS * bends.T @ bends
+        normal[own, own] += SHRINKAGE * np.eye(term.knots)
+        if term.smooth:
+            bends = np.diff(np.eye(term.knots), n=2, axis=0)
+            is_thin = moment[0, own][1:-1] < SHARE_TO_BEND * rows
+            normal[own, own] += bends.T * (STIFFNESS * np.where(is_thin, rows, 1)) @ bends
         first += term.knots
     return np.linalg.solve(normal, moment[:-1, -1])

@@ -8,7 +8,7 @@ by a constant factor per step, so even a chain takes only logarithmically many s
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabcarbon.session import materialize
+from cabcarbon.session import materialize, snapshot
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     remaining = materialize(edges.select("src", "dst").where("src != dst"))
     while not remaining.isEmpty():
         steps.append(materialize(_leaders(remaining, len(steps))))
-        remaining = materialize(rename_nodes(remaining, steps[-1]).where("src != dst").distinct())
+        remaining = snapshot(rename_nodes(remaining, steps[-1]).where("src != dst").distinct())
 
     components = steps.pop() if steps else remaining.toDF("node", "component")
     for step in reversed(steps):

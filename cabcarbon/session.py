@@ -65,6 +65,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def snapshot(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, but through a Parquet table in the shared folder. Use it in loops.
+
+    A checkpoint inherits Spark's estimate of its size. Each join multiplies those, so after some
+    tens of steps the numbers themselves stall the planner. A written table has its true size.
+    """
+    folder = scratch_folder(frame.sparkSession, "snapshot")
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame for the actions inside the block. Lost blocks are computed again."""

@@ -5,9 +5,14 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
+class TornFileError(OSError):
+    """A file does not match its checksum, as when its writer died halfway."""
+
+
 def escape_glob(path: str) -> str:
     """Make a path safe to use where Spark or Hadoop expect a pattern."""
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
@@ -37,6 +42,10 @@ class FileSystem:
         stream = self._fs.open(self._path(path))
         try:
             return bytes(stream.readAllBytes()).decode()
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() == "ChecksumException":
+                raise TornFileError(path) from error
+            raise
         finally:
             stream.close()
 

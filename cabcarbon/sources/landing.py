@@ -38,9 +38,13 @@ class LandingFolder:
     settings: Settings = DEFAULTS
 
     def raw_trips(self) -> DataFrame:
-        """The records in the period's year folders as raw trips, with their ``file_name``."""
+        """The records in the period's year folders as raw trips, with their ``file_name``.
+
+        The ``file_id`` follows from the name, so a corrected file gets that of its original.
+        """
         scans = [scan for fleet in self.settings.fleets for scan in self._scans(fleet)]
-        return stack(scans or [empty_frame(self.spark, RAW_TRIP | {"file_name": "string"})])
+        trips = stack(scans or [empty_frame(self.spark, RAW_TRIP | {"file_name": "string"})])
+        return trips.withColumn("file_id", F.xxhash64("file_name"))
 
     def factors(self) -> DataFrame:
         return read_factors(self.spark, f"{self.path}/{FACTORS_FILE}")

@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from cabcarbon.sources.filesystem import FileSystem
+from cabcarbon.sources.filesystem import FileSystem, TornFileError
 
 MARKER = "_stage.json"
 
@@ -106,7 +106,7 @@ class Stage:
             return {}
         try:
             return json.loads(self._storage.read_text(self._marker))
-        except json.JSONDecodeError:
+        except (json.JSONDecodeError, TornFileError):
             return {}
 
     def _save(self, state: dict) -> None:
