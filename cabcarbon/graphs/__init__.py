@@ -1,6 +1,5 @@
 """The zones as a graph whose edges are the routes driven.
 
-Spark reduces the trips to one edge per route, which is where the work lies. A city's few hundred
-zones leave a graph that one task solves faster than a cluster can start an iteration. Each module
-checks that size first, and falls back on iterated joins for a finer grid of zones.
+Trips are reduced to one edge per route first, so only that step grows with their number. The
+iterations are joins and aggregations over the edges, written to the shared folder as they go.
 """

@@ -1,134 +1,130 @@
 """Districts within which most trips stay: connected groups of zones with high modularity.
 
-The search is the Louvain method (Blondel et al., 2008), finished by moving single zones and by
-splitting any district that is not connected. Zones are visited in the order of their ids and gains
-are compared as integers, so the same trips always give the same districts.
+The search is a parallel form of the Louvain method (Blondel et al., 2008). In turn, all zones move
+to the district that suits them best, and districts that are each other's best match unite. Moves
+made at the same time can get in each other's way, so they are kept only if modularity rises. Ties
+go to the higher id, so the same trips always give the same districts.
 """
 
-from collections import Counter, defaultdict
+from typing import NamedTuple
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabcarbon.functions.numeric import sum_where
 from cabcarbon.functions.trips import ROUTE
-from cabcarbon.operators.components import connected_components, rename_nodes
-from cabcarbon.operators.joins import has_at_most
-from cabcarbon.session import materialize, send_with_tasks, snapshot
-
-send_with_tasks(__name__)
-
-MAX_EDGES_IN_ONE_TASK = 1_000_000
-
-# For each node, the weight of its link to each neighbour. A loop counts at both of its ends.
-Graph = dict[int, Counter]
-
-
-def districts(
-    clean_trips: DataFrame, max_edges_in_one_task: int = MAX_EDGES_IN_ONE_TASK
-) -> DataFrame:
+from cabcarbon.operators.components import connected_components
+from cabcarbon.operators.joins import broadcast_if_small
+from cabcarbon.session import snapshot
+
+# The search ends when moving and uniting together add less than this to the modularity.
+MIN_GAIN = 0.001
+
+
+class Division(NamedTuple):
+    """Each ``zone`` with its ``trip_ends`` and ``district``, and how good that is as a whole."""
+
+    members: DataFrame
+    modularity: float
+
+
+class ZoneGraph:
+    """The trips between different zones as undirected edges, each stored from both of its ends."""
+
+    def __init__(self, clean_trips: DataFrame) -> None:
+        routes = clean_trips.where("pu_location_id != do_location_id").groupBy(*ROUTE).count()
+        ends = [F.struct(F.col(a).alias("src"), F.col(b).alias("dst")) for a, b in (ROUTE, ROUTE[::-1])]
+        both_ways = routes.select(F.inline(F.array(*ends)), "count").groupBy("src", "dst")
+        self.edges = snapshot(both_ways.agg(F.sum("count").alias("trips")))
+        self.zones = snapshot(self.edges.groupBy("src").sum("trips").toDF("zone", "trip_ends"))
+        self.size, self.trip_ends = self.zones.agg(F.count("*"), F.sum("trip_ends")).first()
+
+    def rate(self, members: DataFrame) -> Division:
+        members = snapshot(members.select("zone", "trip_ends", "district"))
+        trips, is_inside = F.col("trips"), F.col("src_district") == F.col("dst_district")
+        above_chance = sum_where(is_inside, trips) - F.sum(trips) ** 2 / self.trip_ends
+        parts = self.placed(members).groupBy("src_district").agg(above_chance.alias("trips"))
+        [modularity] = parts.agg(F.zeroifnull(F.sum(trips) / self.trip_ends)).first()
+        return Division(members, round(modularity, 12))
+
+    def placed(self, members: DataFrame) -> DataFrame:
+        """The edges with the ``src_district`` and ``dst_district`` of their ends."""
+        edges = self.edges
+        for end in ("src", "dst"):
+            placement = members.select("zone", "district").toDF(end, f"{end}_district")
+            edges = edges.join(self._per_zone(placement), end)
+        return edges
+
+    def move_zones(self, members: DataFrame, one_in: int) -> DataFrame:
+        """Let one in so many zones join the neighbouring district that it gains most from."""
+        own_ends, is_home = F.col("trip_ends"), F.col("dst_district") == F.col("district")
+        others_ends = F.col("dst_ends") - F.when(is_home, own_ends).otherwise(0)
+        gain = F.col("trips") - own_ends * (others_ends / self.trip_ends)
+        may_move = F.pmod(F.xxhash64("src", F.lit(one_in)), F.lit(one_in)) == 0
+        return (
+            self.placed(members)
+            .where(may_move)
+            .select(F.col("src").alias("zone"), "dst_district", "trips")
+            .union(members.select("zone", "district", F.lit(0)))
+            .groupBy("zone", "dst_district")
+            .agg(F.sum("trips").alias("trips"))
+            .join(self._per_zone(members), "zone")
+            .join(self._district_ends(members, "dst"), "dst_district")
+            .groupBy("zone", "trip_ends")
+            .agg(F.max(F.struct(gain, is_home, "dst_district")).dst_district.alias("district"))
+        )
+
+    def unite_pairs(self, members: DataFrame) -> DataFrame:
+        """Unite the districts that gain most from each other, for their size."""
+        by_chance = F.col("src_ends") * (F.col("dst_ends") / self.trip_ends)
+        affinity = (F.col("trips") - by_chance) / F.sqrt(by_chance)
+        ends = ["src_district", "dst_district"]
+        mutual = (
+            self.placed(members)
+            .where("src_district != dst_district")
+            .groupBy(*ends)
+            .agg(F.sum("trips").alias("trips"))
+            .join(self._district_ends(members, "src"), "src_district")
+            .join(self._district_ends(members, "dst"), "dst_district")
+            .where(affinity > 0)
+            .groupBy("src_district")
+            .agg(F.max(F.struct(affinity, "dst_district")).dst_district.alias("dst_district"))
+            .groupBy(F.greatest(*ends).alias("district"), F.least(*ends).alias("united"))
+            .count()
+            .where("count = 2")
+        )
+        joined = members.join(self._per_zone(mutual), "district", "left")
+        return joined.withColumn("district", F.coalesce("united", "district"))
+
+    def _district_ends(self, members: DataFrame, end: str) -> DataFrame:
+        totals = members.groupBy("district").sum("trip_ends")
+        return self._per_zone(totals.toDF(f"{end}_district", f"{end}_ends"))
+
+    def _per_zone(self, frame: DataFrame) -> DataFrame:
+        return broadcast_if_small(frame, self.size)
+
+
+def districts(clean_trips: DataFrame) -> DataFrame:
     """For each zone, its ``trip_ends`` and the ``community_id``: its district's lowest zone."""
-    routes = clean_trips.where("pu_location_id != do_location_id").groupBy(*ROUTE).count()
-    one_way = routes.toDF("src", "dst", "weight")
-    edges = materialize(_merge_parallel(one_way.union(one_way.select("dst", "src", "weight"))))
-    zones = edges.groupBy("src").agg(F.sum("weight")).toDF("location_id", "trip_ends")
-    members = zones.withColumn("node", F.col("location_id"))
-
-    while not has_at_most(edges, max_edges_in_one_task):
-        groups = snapshot(connected_components(_best_partners(edges)))
-        if groups.isEmpty():
-            break
-        edges = snapshot(_merge_parallel(rename_nodes(edges, groups)))
-        members = _regroup(members, groups)
-    else:
-        found = edges.groupBy().applyInPandas(_find_districts, "node bigint, component bigint")
-        members = _regroup(members, materialize(found))
-
-    names = members.groupBy("node").agg(F.min("location_id").alias("community_id"))
-    return members.join(names, "node").drop("node")
-
-
-def _merge_parallel(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
-
-
-def _regroup(members: DataFrame, groups: DataFrame) -> DataFrame:
-    joined = members.join(groups, "node", "left")
-    return joined.withColumn("node", F.coalesce("component", "node")).drop("component")
-
-
-def _best_partners(edges: DataFrame) -> DataFrame:
-    """Edges along which to shrink a graph: from each node to the one it gains most by joining."""
-    degrees = edges.groupBy("src").agg(F.sum("weight").cast("double"))
-    total = edges.agg(F.sum("weight")).first()[0]
-    gain = F.col("weight") - F.col("src_degree") * F.col("dst_degree") / total
-    return (
-        edges.join(degrees.toDF("src", "src_degree"), "src")
-        .join(degrees.toDF("dst", "dst_degree"), "dst")
-        .where((F.col("src") != F.col("dst")) & (gain > 0))
-        .groupBy("src")
-        .agg(F.max_by("dst", F.struct(gain, "dst")).alias("dst"))
+    graph = ZoneGraph(clean_trips)
+    # Splitting a district into its connected parts can only raise modularity.
+    inside = graph.placed(_best_division(graph).members).where("src_district = dst_district")
+    parts = connected_components(inside).toDF("zone", "part")
+    members = graph.zones.join(parts, "zone", "left").withColumn("part", F.coalesce("part", "zone"))
+    names = members.groupBy("part").agg(F.min("zone").alias("community_id"))
+    return members.join(names, "part").select(
+        F.col("zone").alias("location_id"), "trip_ends", "community_id"
     )
 
 
-def _find_districts(edges: pd.DataFrame) -> pd.DataFrame:
-    graph: Graph = defaultdict(Counter)
-    for src, dst, weight in sorted(edges.itertuples(index=False)):
-        graph[src][dst] = weight
-
-    district = {zone: zone for zone in graph}
-    changed = True
-    while changed:
-        changed = _move_nodes(graph, district)
-        district = _connected_parts(graph, district)
-        coarse = _contract(graph, district)
-        merged = {node: node for node in coarse}
-        changed |= _move_nodes(coarse, merged)
-        district = {zone: merged[part] for zone, part in district.items()}
-    return pd.DataFrame(district.items(), columns=["node", "component"])
-
-
-def _move_nodes(graph: Graph, group: dict[int, int]) -> bool:
-    """Move nodes to a neighbouring group while that raises modularity. Says whether any moved."""
-    degree = {node: links.total() for node, links in graph.items()}
-    total = sum(degree.values())
-    volume = Counter()
-    for node in graph:
-        volume[group[node]] += degree[node]
-
-    any_moved, moved = False, True
-    while moved:
-        moved = False
-        for node, links in graph.items():
-            home = group[node]
-            volume[home] -= degree[node]
-            pull = Counter({home: 0})
-            for neighbour, weight in links.items():
-                if neighbour != node:
-                    pull[group[neighbour]] += weight
-            group[node] = max(pull, key=lambda to: pull[to] * total - volume[to] * degree[node])
-            volume[group[node]] += degree[node]
-            moved |= group[node] != home
-        any_moved |= moved
-    return any_moved
-
-
-def _contract(graph: Graph, group: dict[int, int]) -> Graph:
-    coarse: Graph = defaultdict(Counter)
-    for node, links in graph.items():
-        for neighbour, weight in links.items():
-            coarse[group[node]][group[neighbour]] += weight
-    return coarse
-
-
-def _connected_parts(graph: Graph, group: dict[int, int]) -> dict[int, int]:
-    """Split each group into its connected parts, which can only raise modularity."""
-    part = {}
-    for first in graph:
-        reached = [first]
-        while reached:
-            node = reached.pop()
-            if node not in part:
-                part[node] = first
-                reached += [other for other in graph[node] if group[other] == group[node]]
-    return part
+def _best_division(graph: ZoneGraph) -> Division:
+    best, one_in = graph.rate(graph.zones.withColumn("district", F.col("zone"))), 1
+    while True:
+        before = best.modularity
+        moved = graph.rate(graph.move_zones(best.members, one_in))
+        kept = moved if moved.modularity > before else best
+        best = graph.rate(graph.unite_pairs(kept.members))
+        if moved.modularity < before - MIN_GAIN:
+            one_in *= 2
+        elif best.modularity < before + MIN_GAIN:
+            return best

@@ -1,20 +1,13 @@
 """The shortest driving miles between zones, along legs that cabs were seen to drive."""
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabcarbon.analysis.geography import usual_route_miles
-from cabcarbon.operators.joins import has_at_most
-from cabcarbon.session import materialize, send_with_tasks, snapshot
+from cabcarbon.operators.joins import broadcast_if_small
+from cabcarbon.session import snapshot
 
-send_with_tasks(__name__)
-
-# The matrix of this many zones takes 8 MB and a few seconds.
-MAX_ZONES_IN_ONE_TASK = 1_000
-
-PAIR = ["from_location_id", "to_location_id"]
+ORIGIN, TARGET = PAIR = ["from_location_id", "to_location_id"]
 
 
 def observed_legs(clean_trips: DataFrame, zones: DataFrame, min_trips: int = 3) -> DataFrame:
@@ -31,45 +24,27 @@ def observed_legs(clean_trips: DataFrame, zones: DataFrame, min_trips: int = 3)
     return legs.select(*PAIR, "direct_miles")
 
 
-def shortest_miles(legs: DataFrame, max_zones_in_one_task: int = MAX_ZONES_IN_ONE_TASK) -> DataFrame:
-    """For each pair of zones that a chain of legs connects, the shortest and the direct miles."""
-    legs = materialize(legs)
-    if has_at_most(legs.select(F.explode(F.array(*PAIR))).distinct(), max_zones_in_one_task):
-        columns = f"{PAIR[0]} bigint, {PAIR[1]} bigint, shortest_miles double"
-        paths = legs.groupBy().applyInPandas(_floyd_warshall, columns)
-    else:
-        paths = _relax_by_joins(legs)
-    return paths.join(legs.toDF(*legs.columns), PAIR, "left")
-
-
-def _floyd_warshall(legs: pd.DataFrame) -> pd.DataFrame:
-    zones = np.unique(legs[PAIR])
-    miles = np.full((len(zones), len(zones)), np.inf)
-    miles[tuple(np.searchsorted(zones, legs[end]) for end in PAIR)] = legs.direct_miles
-    for via in range(len(zones)):
-        np.minimum(miles, miles[:, [via]] + miles[[via], :], out=miles)
-    np.fill_diagonal(miles, np.inf)
-    start, end = np.nonzero(np.isfinite(miles))
-    return pd.DataFrame(
-        {PAIR[0]: zones[start], PAIR[1]: zones[end], "shortest_miles": miles[start, end]}
-    )
+def shortest_miles(legs: DataFrame) -> DataFrame:
+    """For each pair of zones that a chain of legs connects, the shortest and the direct miles.
 
-
-def _relax_by_joins(legs: DataFrame) -> DataFrame:
-    """Bellman-Ford from all zones at once. Only paths that just got shorter are extended."""
+    This is Bellman-Ford from all zones at once. Only paths that just got shorter are extended. They
+    are spread by origin, so each task keeps the best of its candidates before any are shuffled.
+    """
+    legs = snapshot(legs)
+    onward = broadcast_if_small(legs.toDF(TARGET, "next_zone", "leg_miles"), legs.count())
+    tasks = legs.sparkSession.sparkContext.defaultParallelism
     miles, is_new = F.col("shortest_miles"), F.col("is_new")
-    onward = legs.toDF(PAIR[1], "next_zone", "leg_miles")
+    shortest = F.min(miles).alias("shortest_miles")
+    improved = (~F.min(miles).eqNullSafe(F.min(F.when(~is_new, miles)))).alias("is_new")
+
     paths = legs.toDF(*PAIR, "shortest_miles").withColumn("is_new", F.lit(True))
-    while not paths.where(is_new).isEmpty():
+    while not (frontier := paths.where(is_new)).isEmpty():
         longer = (
-            paths.where(is_new)
-            .join(onward, PAIR[1])
-            .where(F.col(PAIR[0]) != F.col("next_zone"))
-            .select(PAIR[0], "next_zone", miles + F.col("leg_miles"), is_new)
-        )
-        improved = ~F.min(miles).eqNullSafe(F.min(F.when(~is_new, miles)))
-        candidates = paths.withColumn("is_new", F.lit(False)).union(longer).groupBy(*PAIR)
-        paths = snapshot(
-            candidates.agg(F.min(miles).alias("shortest_miles"), improved.alias("is_new"))
+            frontier.repartition(tasks, ORIGIN)
+            .join(onward, TARGET)
+            .where(F.col(ORIGIN) != F.col("next_zone"))
+            .select(ORIGIN, "next_zone", miles + F.col("leg_miles"), is_new)
         )
-    return paths.drop("is_new")
+        candidates = paths.withColumn("is_new", F.lit(False)).union(longer)
+        paths = snapshot(candidates.groupBy(*PAIR).agg(shortest, improved))
+    return paths.drop("is_new").join(legs.toDF(*legs.columns), PAIR, "left")

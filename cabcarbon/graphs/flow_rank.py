@@ -1,85 +1,104 @@
 """Where the flow of trips carries a fleet's cabs in the long run: PageRank weighted by trips.
 
-A walker jumps to any zone alike both by chance and at a dead end. The ranks are therefore
-proportional to the solution of ``score = 1 + damping * inflow(score)``, which needs no total over
-all zones until the scores are scaled at the end.
+Two changes to the walk keep its result and make it cheaper. Jumps lead through a hub, one for each
+fleet, so a step is a single join and needs no total over all zones. And trips within a zone are not
+walked but count as a longer stay, which saves up to two thirds of the steps.
 """
 
 import math
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabcarbon.functions.numeric import ratio, sum_where
 from cabcarbon.functions.trips import ROUTE, has_route
-from cabcarbon.operators.joins import has_at_most
-from cabcarbon.session import materialize, send_with_tasks, snapshot
-
-send_with_tasks(__name__)
+from cabcarbon.operators.joins import broadcast_if_small
+from cabcarbon.session import cached, snapshot
 
 DAMPING = 0.85
-MAX_EDGES_IN_ONE_TASK = 2_000_000
-STEPS_PER_CHECKPOINT = 4
+STEPS_PER_SNAPSHOT = 8
+MOVES_PER_TASK = 10_000
 
 NODE = ["cab_color", "location_id"]
-RANKS = "cab_color string, location_id bigint, departures bigint, arrivals bigint, flow_rank double"
-
-
-def flow_rank(
-    clean_trips: DataFrame,
-    tolerance: float = 1e-14,
-    max_edges_in_one_task: int = MAX_EDGES_IN_ONE_TASK,
-) -> DataFrame:
-    """Per fleet and zone, its departures, its arrivals and the walker's chance of being there."""
-    steps = math.ceil(math.log(tolerance, DAMPING))
-    routes = clean_trips.where(has_route()).groupBy("cab_color", *ROUTE).count()
-    edges = materialize(routes.toDF("cab_color", "src", "dst", "trips"))
-    if has_at_most(edges, max_edges_in_one_task):
-        return edges.groupBy("cab_color").applyInPandas(lambda e: _rank_fleet(e, steps), RANKS)
-    return _rank_by_joins(edges, steps)
-
-
-def _rank_fleet(edges: pd.DataFrame, steps: int) -> pd.DataFrame:
-    edges = edges.sort_values(["src", "dst"])
-    zones = np.union1d(edges.src, edges.dst)
-    src, dst = np.searchsorted(zones, edges.src), np.searchsorted(zones, edges.dst)
-    departures, arrivals = (np.bincount(end, edges.trips, len(zones)) for end in (src, dst))
-    chance = DAMPING * edges.trips.to_numpy() / departures[src]
-    score = np.ones(len(zones))
-    for _ in range(steps):
-        score = 1 + np.bincount(dst, chance * score[src], len(zones))
-    return pd.DataFrame(
-        {
-            "cab_color": edges.cab_color.iloc[0],
-            "location_id": zones,
-            "departures": departures.astype("int64"),
-            "arrivals": arrivals.astype("int64"),
-            "flow_rank": score / score.sum(),
-        }
+
+
+def flow_rank(clean_trips: DataFrame, tolerance: float = 1e-11) -> DataFrame:
+    """Per fleet and zone, its departures, its arrivals and the walker's chance of being there.
+
+    The walk ends once a step changes no zone's chance by more than the ``tolerance``.
+    """
+    counted = clean_trips.where(has_route()).groupBy("cab_color", *ROUTE).count()
+    routes = snapshot(counted.toDF(*NODE, "next_zone", "trips"))
+    zones = snapshot(_zones(routes))
+    visits = _long_run_visits(snapshot(_moves(routes, zones)), zones.count(), tolerance)
+
+    time = F.col("visits") * F.col("stay")
+    visited = zones.join(visits.select("node.*", "visits"), NODE)
+    totals = visited.groupBy("cab_color").agg(F.sum(time).alias("fleet_time"))
+    return visited.join(F.broadcast(totals), "cab_color").select(
+        *NODE, "departures", "arrivals", (time / F.col("fleet_time")).alias("flow_rank")
     )
 
 
-def _rank_by_joins(edges: DataFrame, steps: int) -> DataFrame:
-    departures, arrivals = (
-        edges.groupBy("cab_color", end).sum("trips").toDF(*NODE, name)
-        for end, name in [("src", "departures"), ("dst", "arrivals")]
+def _zones(routes: DataFrame) -> DataFrame:
+    """Each zone's trips, and the mean number of steps that the walker will ``stay`` in it."""
+    trips, leaves = F.col("trips"), F.col("end") == 0
+    within = sum_where(leaves & (F.col("zone") == F.col("next_zone")), trips)
+    departures = sum_where(leaves, trips)
+    return (
+        routes.select("*", F.posexplode(F.array("location_id", "next_zone")).alias("end", "zone"))
+        .groupBy("cab_color", F.col("zone").alias("location_id"))
+        .agg(
+            departures.alias("departures"),
+            sum_where(~leaves, trips).alias("arrivals"),
+            (1 / (1 - DAMPING * F.zeroifnull(ratio(within, departures)))).alias("stay"),
+        )
     )
-    nodes = materialize(departures.join(arrivals, NODE, "full").fillna(0))
-    moves = materialize(
-        edges.withColumnRenamed("src", "location_id")
-        .join(nodes, NODE)
-        .select(*NODE, "dst", (DAMPING * F.col("trips") / F.col("departures")).alias("chance"))
+
+
+def _moves(routes: DataFrame, zones: DataFrame) -> DataFrame:
+    """The ``chance`` of going from a ``node`` to a ``next_node``. A hub is a node without a zone."""
+
+    def node(zone: Column) -> Column:
+        return F.struct("cab_color", zone.cast("bigint").alias("location_id"))
+
+    here, there, hub = node(F.col("location_id")), node(F.col("next_zone")), node(F.lit(None))
+    stay, departures = F.col("stay"), F.col("departures")
+    fleets = zones.groupBy("cab_color").count()
+    drives = (
+        routes.where("location_id != next_zone")
+        .join(zones, NODE)
+        .select(here, there, DAMPING * stay * F.col("trips") / departures)
     )
-    scores = jumps = nodes.select(*NODE, F.lit(1.0).alias("score"))
-    for step in range(1, steps + 1):
-        inflow = moves.join(scores, NODE).selectExpr("cab_color", "dst", "chance * score")
-        scores = jumps.union(inflow).groupBy(*NODE).agg(F.sum("score").alias("score"))
-        if step % STEPS_PER_CHECKPOINT == 0 or step == steps:
-            scores = snapshot(scores)
-    totals = scores.groupBy("cab_color").agg(F.sum("score").alias("total"))
-    return (
-        nodes.join(scores, NODE)
-        .join(F.broadcast(totals), "cab_color")
-        .select(*nodes.columns, (F.col("score") / F.col("total")).alias("flow_rank"))
+    jumps = zones.select(here, hub, F.when(departures > 0, (1 - DAMPING) * stay).otherwise(1.0))
+    landings = zones.join(fleets, "cab_color").select(hub, here, DAMPING / F.col("count"))
+    waits = fleets.select(hub, hub, F.lit(1 - DAMPING))
+    return drives.union(jumps).union(landings).union(waits).toDF("node", "next_node", "chance")
+
+
+def _long_run_visits(moves: DataFrame, zone_count: int, tolerance: float) -> DataFrame:
+    """Walk from the hubs until the share of ``visits`` to each node has settled.
+
+    The shares of one step ``earlier`` travel along, which shows the change without another join.
+    Moves are partitioned by where they lead, so a step with broadcast shares needs no shuffle.
+    """
+    chance = F.col("chance")
+    onward = [F.sum(chance * F.col(share)).alias(share) for share in ("visits", "earlier")]
+    is_moving = F.abs(F.col("visits") - F.col("earlier")) > tolerance
+    shares = moves.where(F.isnull("node.location_id")).select(
+        F.col("next_node").alias("node"),
+        chance.alias("visits"),
+        F.isnull("next_node.location_id").cast("double").alias("earlier"),
     )
+    tasks = min(1 + moves.count() // MOVES_PER_TASK, moves.sparkSession.sparkContext.defaultParallelism)
+    with cached(moves.repartition(tasks, "next_node")) as moves:
+        moves.count()
+        # Each step shrinks the change at least by the damping, so these steps are always enough.
+        for _ in range(0, math.ceil(math.log(tolerance, DAMPING)), STEPS_PER_SNAPSHOT):
+            for _ in range(STEPS_PER_SNAPSHOT):
+                arriving = moves.join(broadcast_if_small(shares, zone_count), "node")
+                shares = arriving.groupBy("next_node").agg(*onward).toDF("node", "visits", "earlier")
+            shares = snapshot(shares)
+            if shares.where(is_moving).isEmpty():
+                break
+    return shares

@@ -3,13 +3,14 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Row
+from pyspark.sql import DataFrame, Row
 
 from cabcarbon.functions.trips import picked_up_in
-from cabcarbon.jobs.findings import log_rows
-from cabcarbon.operators import checks
+from cabcarbon.jobs.findings import log_each, log_rows
+from cabcarbon.operators.checks import check_cleaning, stage_counts
 from cabcarbon.operators.cleaning import clean, rejected_records
-from cabcarbon.sources.store import Store
+from cabcarbon.session import in_parallel
+from cabcarbon.sources.store import StageTable, Store
 from cabcarbon.sources.tables import gather_months
 
 log = logging.getLogger(__name__)
@@ -29,15 +30,15 @@ class CleaningSummary:
 
 def run_cleaning(store: Store) -> CleaningSummary:
     """Replace the stored clean trips, then run the five checks on what was written."""
-    settings = store.settings
     raw = store.current_raw()
-    store.clean.replace(gather_months(clean(raw, settings.limits)))
+    store.clean.replace(gather_months(clean(raw, store.settings.limits)))
 
-    stored = store.clean.read()
+    counts = stage_counts({"raw_rows": raw, "clean_rows": store.clean.read()}, store.settings)
+    fleets, checks = log_each(log, {"Cleaned": counts, "Check": verify_clean_trips(store)})
     summary = CleaningSummary(
-        raw_rows=dict(log_rows(log, "Before cleaning", checks.rows_per_fleet(raw, settings))),
-        clean_rows=dict(log_rows(log, "After cleaning", checks.rows_per_fleet(stored, settings))),
-        checks=log_rows(log, "Check", checks.check_cleaning(stored, settings)),
+        raw_rows={fleet.cab_color: fleet.raw_rows for fleet in fleets},
+        clean_rows={fleet.cab_color: fleet.clean_rows for fleet in fleets},
+        checks=checks,
     )
     for fleet, passed in summary.passed.items():
         level, verdict = (logging.INFO, "passed") if passed else (logging.ERROR, "FAILED")
@@ -45,11 +46,22 @@ def run_cleaning(store: Store) -> CleaningSummary:
     return summary
 
 
+def verify_clean_trips(store: Store) -> DataFrame:
+    """The five checks on the stored clean trips.
+
+    Looking for duplicates shuffles every trip, so the outcome is kept until the trips change.
+    """
+    if not store.checks.stage.is_current():
+        store.checks.replace(check_cleaning(store.clean.read(), store.settings))
+    return store.checks.read()
+
+
 def run_quarantine(store: Store) -> None:
     """Split the raw trips into the accepted trips and a table of all others, kept by reason."""
     settings = store.settings
     raw = store.current_raw()
     accepted = clean(raw, settings.limits).where(picked_up_in(settings.period))
-    store.accepted.replace(gather_months(accepted))
-    store.quarantine.replace(rejected_records(raw, settings))
+    rejected = rejected_records(raw, settings).hint("rebalance", "reason")
+    writes = [(store.accepted, accepted), (store.quarantine, rejected)]
+    in_parallel(store.spark, lambda write: StageTable.replace(*write), writes)
     log_rows(log, "Quarantined", store.quarantine.read().groupBy("reason").count())

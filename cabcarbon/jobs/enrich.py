@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cabcarbon.functions.emissions import total_kg
-from cabcarbon.jobs.findings import log_rows
+from cabcarbon.jobs.findings import log_each, log_rows
 from cabcarbon.operators import checks
 from cabcarbon.operators.enrichment import enrich
 from cabcarbon.operators.factors import FactorPolicy, with_factor
@@ -35,16 +35,19 @@ def run_enrichment(store: Store) -> EnrichmentSummary:
     settings = store.settings
     store.enriched.replace(enrich(clean_in_period(store), store.factors.read(), settings))
 
-    months = log_rows(log, "Enriched", _source_rows(store))
+    stages = {"clean_rows": store.clean.read(), "enriched_rows": store.enriched.read()}
+    months, fleets = log_each(
+        log, {"Read": _source_rows(store), "Enriched": checks.stage_counts(stages, settings)}
+    )
     summary = EnrichmentSummary(
-        {FleetMonth(row.cab_color, row.month_start): row.source_rows for row in months},
-        dict(log_rows(log, "Clean", checks.rows_per_fleet(store.clean.read(), settings))),
-        dict(log_rows(log, "Written", checks.rows_per_fleet(store.enriched.read(), settings))),
+        source_rows={FleetMonth(row.cab_color, row.month_start): row.source_rows for row in months},
+        clean_rows={fleet.cab_color: fleet.clean_rows for fleet in fleets},
+        enriched_rows={fleet.cab_color: fleet.enriched_rows for fleet in fleets},
     )
-    for fleet, written in summary.enriched_rows.items():
+    for fleet, rows in summary.enriched_rows.items():
         read = sum(row.source_rows for row in months if row.cab_color == fleet)
-        if written != read:
-            log.warning("%d %s trips became %d: the lookup repeats their type", read, fleet, written)
+        if rows != read:
+            log.warning("%d %s trips became %d: the lookup repeats their type", read, fleet, rows)
     return summary
 
 

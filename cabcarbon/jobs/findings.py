@@ -1,9 +1,12 @@
 """Logging the small frames in which jobs report counts and checks."""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Row
 
+from cabcarbon.session import in_parallel
+
 
 def log_rows(log: logging.Logger, title: str, findings: DataFrame) -> list[Row]:
     """Log and return the rows of a frame whose size is set by fleets, checks and months."""
@@ -12,3 +15,9 @@ def log_rows(log: logging.Logger, title: str, findings: DataFrame) -> list[Row]:
         values = ", ".join(f"{name}={value}" for name, value in row.asDict().items())
         log.info("%s: %s", title, values)
     return rows
+
+
+def log_each(log: logging.Logger, findings: Mapping[str, DataFrame]) -> list[list[Row]]:
+    """``log_rows`` for several frames by title, which are computed side by side."""
+    spark = next(iter(findings.values())).sparkSession
+    return in_parallel(spark, lambda title: log_rows(log, title, findings[title]), findings)

@@ -1,22 +1,28 @@
 """Merging newly arrived files into the stored clean trips without a rebuild."""
 
 import logging
+from collections.abc import Mapping
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabcarbon.operators.cleaning import clean, is_valid
-from cabcarbon.operators.joins import join_null_safe
+from cabcarbon.operators.cleaning import is_valid
+from cabcarbon.operators.frames import stack
+from cabcarbon.operators.joins import MAX_BROADCAST_ROWS
 from cabcarbon.operators.reissues import FILE
 from cabcarbon.schemas import TRIP_KEY
 from cabcarbon.sources.store import Store
-from cabcarbon.sources.tables import gather_months, months_of
+from cabcarbon.sources.tables import FleetMonth, gather_months, in_months, rows_by_month, with_month
 
 log = logging.getLogger(__name__)
 
 # The revision of a file that was never reissued.
 FIRST_ISSUE = 0
 
+# Records count as stragglers if their month gets under this share of what the fullest one gets.
+STRAGGLER_SHARE = 0.1
+
 
 def merge_delivery(store: Store, delivery: DataFrame, delivery_no: int) -> None:
     """Add the clean trips of a delivery of raw records that are not stored yet.
@@ -26,10 +32,10 @@ def merge_delivery(store: Store, delivery: DataFrame, delivery_no: int) -> None:
     that is also how a merge that was cut short is finished. A store that keeps raw trips keeps
     the delivery's files too, so that a later rebuild does not lose them.
     """
-    limits, stored = store.settings.limits, store.clean
-    months = months_of(delivery.where(is_valid(limits)))
-    known = stored.table.read_months(months).select(*TRIP_KEY)
-    unseen = join_null_safe(clean(delivery, limits), known, TRIP_KEY, "left_anti")
+    stored = store.clean
+    valid = delivery.where(is_valid(store.settings.limits))
+    months = rows_by_month(valid)
+    unseen = unseen_trips(valid, stored.table.read_months(months), months)
     job = f"merge of delivery {delivery_no}"
     with stored.stage.updating(job):
         stored.table.append(gather_months(unseen.withColumn("first_delivery", F.lit(delivery_no))))
@@ -38,3 +44,37 @@ def merge_delivery(store: Store, delivery: DataFrame, delivery_no: int) -> None:
             with store.later_files.stage.updating(job):
                 store.later_files.table.replace_partitions(files.hint("rebalance", *FILE))
     log.info("Merged delivery %d into %d months", delivery_no, len(months))
+
+
+def unseen_trips(
+    arriving: DataFrame, stored: DataFrame, months: Mapping[FleetMonth, int]
+) -> DataFrame:
+    """The trips among valid arriving records that are not stored, each once.
+
+    One grouping both removes copies and compares the sides. A few late records would drag all
+    stored trips of their months into that shuffle, so those months are first cut down to the
+    arriving pickup times.
+
+    Args:
+        arriving: The valid records of a delivery.
+        stored: The rows of a ``MonthlyTable`` in the months of the delivery.
+        months: The number of arriving records in each month, which bounds the broadcast.
+    """
+    is_late = in_months(_months_of_stragglers(months))
+    late_pickups = with_month(arriving).where(is_late).select("pickup_datetime")
+    rivals = stored.where(is_late).join(F.broadcast(late_pickups), "pickup_datetime", "left_semi")
+    sides = [(arriving, False), (stored.where(~is_late), True), (rivals, True)]
+    return (
+        stack(trips.select(*TRIP_KEY, F.lit(known).alias("known")) for trips, known in sides)
+        .groupBy(*TRIP_KEY)
+        .agg(F.bool_or("known").alias("known"))
+        .where(~F.col("known"))
+        .drop("known")
+    )
+
+
+def _months_of_stragglers(months: Mapping[FleetMonth, int]) -> list[FleetMonth]:
+    few = STRAGGLER_SHARE * max(months.values(), default=0)
+    thin = sorted((month for month in months if months[month] < few), key=months.get)
+    so_far = accumulate(months[month] for month in thin)
+    return [month for month, rows in zip(thin, so_far) if rows <= MAX_BROADCAST_ROWS]

@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 
 from cabcarbon.functions.emissions import CO2_DECIMALS
 from cabcarbon.functions.numeric import round_half_away
-from cabcarbon.functions.trips import pickup_month
 from cabcarbon.operators import reports
 from cabcarbon.operators.cleaning import clean, is_valid
 from cabcarbon.operators.enrichment import enrich
 from cabcarbon.operators.frames import stack
-from cabcarbon.operators.joins import join_lookup
+from cabcarbon.operators.joins import join_lookup, prune_by
 from cabcarbon.operators.reissues import FILE, VERSION, newer_revisions, replace_files
 from cabcarbon.session import cached, materialize
+from cabcarbon.sources.keyed_table import KeyedTable
 from cabcarbon.sources.store import Store
-from cabcarbon.sources.tables import FleetMonth, KeyedTable, gather_months, in_months, months_of
+from cabcarbon.sources.tables import FleetMonth, gather_months, in_months, rows_by_month, with_month
 
 log = logging.getLogger(__name__)
 
@@ -43,10 +43,11 @@ def apply_reissues(store: Store, reissued: DataFrame) -> set[FleetMonth]:
         log.info("No file has a revision that is not applied yet")
         return set()
 
-    raw = store.current_raw()
-    old_records = join_lookup(raw, versions.select(*FILE), FILE, "left_semi")
+    raw, reissued, files = store.current_raw(), with_month(reissued), versions.select(*FILE)
+    old_records = join_lookup(prune_by(raw, files, "file_id"), files, FILE, "left_semi")
     new_records = join_lookup(reissued, versions, VERSION, "left_semi")
-    months = months_of(stack([old_records, new_records]).where(is_valid(store.settings.limits)))
+    affected = stack([old_records, new_records]).where(is_valid(store.settings.limits))
+    months = set(rows_by_month(affected))
     with ExitStack() as updates:
         for stage in [*kept, store.later_files.stage]:
             updates.enter_context(stage.updating(JOB))
@@ -58,9 +59,9 @@ def apply_reissues(store: Store, reissued: DataFrame) -> set[FleetMonth]:
 
 def _rebuild_months(store: Store, raw: DataFrame, months: set[FleetMonth]) -> None:
     settings = store.settings
-    records = raw.where(in_months(months, pickup_month()))
+    records = raw.where(in_months(months))
     with cached(gather_months(clean(records, settings.limits))) as clean_trips:
-        emptied = months - months_of(clean_trips)
+        emptied = months - rows_by_month(clean_trips).keys()
         enriched = enrich(clean_trips, store.factors.read(), settings)
         for stored, trips in [(store.clean, clean_trips), (store.enriched, enriched)]:
             if stored.stage.exists():
@@ -74,12 +75,12 @@ def _rebuild_months(store: Store, raw: DataFrame, months: set[FleetMonth]) -> No
 def upsert_totals(table: KeyedTable, totals: DataFrame, months: Collection[FleetMonth]) -> None:
     """Insert, update and delete stored totals until the given months hold exactly ``totals``."""
     stored = table.read().withColumn("cab_color", F.lower("taxi_type"))
-    changes = compare_totals(stored.where(in_months(months, F.col("month_start"))), totals)
+    changes = compare_totals(stored.where(in_months(months)), totals)
     kind = F.col("change_kind")
     rows = changes.where(kind != "unchanged").withColumns(
         {"total_co2_kg": F.col("new_co2_kg"), "deleted": kind == "deleted"}
     )
-    table.upsert(rows, max(table.changes()) + 1)
+    table.upsert(rows, table.next_change_no())
 
 
 def compare_totals(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -100,13 +100,14 @@ def publish(store: Store, due: Mapping[str, Report]) -> list[str]:
 
 def report_lines(store: Store, names: Iterable[str]) -> DataFrame:
     """The data lines of written main reports, in one frame."""
-    frames = [empty_frame(store.spark, REPORT_LINE)]
-    for name in names:
+    shared = {column: REPORT_LINE[column] for column in list(REPORT_LINE)[2:]}
+
+    def read(name: str) -> DataFrame:
         co2 = MAIN_REPORTS[name]
-        columns = {column: REPORT_LINE[column] for column in list(REPORT_LINE)[2:]}
-        lines = read_report(store.spark, store.reports.path, name, columns | {co2: "double"})
-        frames.append(lines.withColumns({"report": F.lit(name), "co2_kg": F.col(co2)}).drop(co2))
-    return stack(frames)
+        lines = read_report(store.spark, store.reports.path, name, shared | {co2: "double"})
+        return lines.withColumns({"report": F.lit(name), "co2_kg": F.col(co2)}).drop(co2)
+
+    return stack([empty_frame(store.spark, REPORT_LINE), *in_parallel(store.spark, read, names)])
 
 
 def best_stages(store: Store) -> dict[str, str]:

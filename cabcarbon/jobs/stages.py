@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabcarbon.functions.emissions import total_kg
-from cabcarbon.jobs.clean import run_cleaning
+from cabcarbon.jobs.clean import run_cleaning, verify_clean_trips
 from cabcarbon.jobs.enrich import clean_in_period, run_enrichment
 from cabcarbon.jobs.load import TripSource, run_load
 from cabcarbon.jobs.report import MONTHLY_TOTALS, report_lines, run_reports
-from cabcarbon.operators.checks import check_cleaning
-from cabcarbon.operators.frames import fleet_frame
+from cabcarbon.operators.checks import stage_counts
 from cabcarbon.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -54,24 +53,27 @@ def reconcile_stages(store: Store) -> DataFrame:
     ``in_period_rows`` and ``enriched_rows`` differ only if the lookup repeats the fleet's type.
     """
     store.reports.require_finished()
-    clean, enriched = store.clean.read(), store.enriched.read()
-    counted = {
+    enriched = store.enriched.read()
+    stages = {
         "raw_rows": store.current_raw(),
-        "clean_rows": clean,
+        "clean_rows": store.clean.read(),
         "in_period_rows": clean_in_period(store),
         "enriched_rows": enriched,
     }
-    figures = [
-        trips.groupBy("cab_color").agg(F.count("*").alias(name)) for name, trips in counted.items()
-    ]
-    verdicts = check_cleaning(clean, store.settings).groupBy("cab_color")
-    figures.append(verdicts.agg(F.bool_and("passed").alias("checks_passed")))
+    checks = verify_clean_trips(store).groupBy("cab_color")
+    verdicts = checks.agg(F.bool_and("passed").alias("checks_passed"))
     lines = report_lines(store, [] if enriched.isEmpty() else [MONTHLY_TOTALS])
     reported = lines.groupBy(F.lower("taxi_type").alias("cab_color"))
-    figures.append(reported.agg(total_kg("co2_kg").alias("total_co2_kg")))
-
-    lookup_rows = F.lit(store.factors.read().count()).cast("bigint")
-    fleets = fleet_frame(store.spark, store.settings).withColumn("lookup_rows", lookup_rows)
-    for per_fleet in figures:
-        fleets = fleets.join(F.broadcast(per_fleet), "cab_color", "left")
-    return fleets.withColumns({name: F.zeroifnull(name) for name in [*counted, "total_co2_kg"]})
+    totals = reported.agg(total_kg("co2_kg").alias("total_co2_kg"))
+    return (
+        stage_counts(stages, store.settings)
+        .join(F.broadcast(verdicts), "cab_color")
+        .join(F.broadcast(totals), "cab_color", "left")
+        .select(
+            "cab_color",
+            F.lit(store.factors.read().count()).cast("bigint").alias("lookup_rows"),
+            *stages,
+            "checks_passed",
+            F.zeroifnull("total_co2_kg").alias("total_co2_kg"),
+        )
+    )

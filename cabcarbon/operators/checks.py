@@ -1,6 +1,6 @@
 """Counts, profiles and data-quality checks. Each returns its findings as a small frame."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from cabcarbon.config import DEFAULTS, Settings
 from cabcarbon.functions.numeric import sum_where
 from cabcarbon.functions.trips import picked_up_in
 from cabcarbon.operators.cleaning import rule_violations
-from cabcarbon.operators.frames import for_every_fleet
+from cabcarbon.operators.frames import fleet_frame, for_every_fleet, stack
 from cabcarbon.operators.quantiles import exact_percentiles
 from cabcarbon.schemas import TRIP_KEY
 
@@ -20,10 +20,13 @@ PLAUSIBLE_PASSENGERS = (0, 8)
 REQUIRED_COLUMNS = ("pickup_datetime", "trip_co2_kgs")
 
 
-def rows_per_fleet(trips: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """``n_rows`` of each configured fleet, 0 for one without rows."""
-    counts = trips.groupBy("cab_color").agg(F.count("*").alias("n_rows"))
-    return for_every_fleet(counts, settings, ["n_rows"])
+def stage_counts(stages: Mapping[str, DataFrame], settings: Settings = DEFAULTS) -> DataFrame:
+    """One row per fleet with its number of rows in each of the named frames, 0 if it has none."""
+    counts = [
+        rows.groupBy("cab_color").agg(F.count("*").alias(name)) for name, rows in stages.items()
+    ]
+    fleets = stack([fleet_frame(counts[0].sparkSession, settings), *counts]).groupBy("cab_color")
+    return fleets.agg(*[F.zeroifnull(F.max(name)).alias(name) for name in stages])
 
 
 def plausible_records(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

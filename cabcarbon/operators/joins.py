@@ -1,14 +1,13 @@
 """Joins that stay balanced when one key holds a large part of the rows."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Lookups are cut down to a few short columns first, so this many rows are some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
+MAX_LITERALS = 500
 SALTS = 32
 
 
@@ -17,6 +16,11 @@ def has_at_most(frame: DataFrame, rows: int) -> bool:
     return frame.select().offset(rows).isEmpty()
 
 
+def broadcast_if_small(frame: DataFrame, at_most_rows: int) -> DataFrame:
+    """Mark a narrow frame for broadcast if a known bound on its rows allows it."""
+    return F.broadcast(frame) if at_most_rows <= MAX_BROADCAST_ROWS else frame
+
+
 def join_lookup(
     facts: DataFrame,
     lookup: DataFrame,
@@ -38,11 +42,10 @@ def join_lookup(
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
-def join_null_safe(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """An inner or left join in which nulls match each other. The keys come from the left side."""
-    aliases = {name: f"_right_{name}" for name in on}
-    matches = [F.equal_null(name, alias) for name, alias in aliases.items()]
-    joined = left.join(right.withColumnsRenamed(aliases), reduce(and_, matches), how)
-    return joined.drop(*aliases.values())
+def prune_by(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Leave out facts that a join on ``key`` would drop, if the lookup has only a few keys.
+
+    Unlike the join itself, a list of literals reaches the scan and lets it skip row groups.
+    """
+    keys = [row[key] for row in lookup.select(key).distinct().take(MAX_LITERALS + 1)]
+    return facts.where(F.col(key).isin(keys)) if len(keys) <= MAX_LITERALS else facts

@@ -32,6 +32,14 @@ FACTOR: Schema = {"vehicle_type": "string", "co2_grams_per_mile": "double"}
 
 EDITION_LINE: Schema = {"edition_date": "date", "line_no": "int"} | FACTOR
 
+CLEANING_CHECK: Schema = {
+    "cab_color": "string",
+    "check_name": "string",
+    "violations": "bigint",
+    "passed": "boolean",
+    "all_passed": "boolean",
+}
+
 MONTHLY_TOTAL: Schema = {"taxi_type": "string", "month_start": "date", "total_co2_kg": "double"}
 
 

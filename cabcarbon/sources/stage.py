@@ -17,7 +17,7 @@ class StageNotReadyError(RuntimeError):
 class Stage:
     """A folder that a job fills, with a marker that is written after everything else.
 
-    The marker gives the content a version and records what it was made from: the versions of the
+    The marker gives the content a version and records what it was made from: the versions of all
     stages upstream, and the ``recipe``, a text that changes whenever the settings behind it do.
     One job at a time may write to a stage.
     """
@@ -55,13 +55,8 @@ class Stage:
 
     def is_current(self) -> bool:
         """Whether the stage is finished for all fleets and nothing upstream has changed since."""
-        state = self._state()
-        return (
-            "version" in state
-            and state["fleets"] == self._fleets
-            and state["inputs"] == self._inputs()
-            and all(stage.is_current() for stage in self._upstream if stage.exists())
-        )
+        stages = [self, *[stage for stage in self._upstream if stage.exists()]]
+        return all(stage._is_in_step() for stage in stages)
 
     def require_finished(self) -> None:
         if not self.is_finished():
@@ -97,6 +92,11 @@ class Stage:
         held = self._fleets if fleets is None else list(fleets)
         self._save({"version": uuid.uuid4().hex, "fleets": held, "inputs": self._inputs()})
 
+    def _is_in_step(self) -> bool:
+        state = self._state()
+        is_whole = "version" in state and state["fleets"] == self._fleets
+        return is_whole and state["inputs"] == self._inputs()
+
     def _inputs(self) -> dict[str, str | None]:
         versions = {stage.name: stage._state().get("version") for stage in self._upstream}
         return {"recipe": self._recipe} | versions

@@ -10,6 +10,7 @@ from cabcarbon.config import DEFAULTS, Settings
 from cabcarbon.operators.reissues import latest_revisions, replace_files
 from cabcarbon.schemas import (
     CLEAN_TRIP,
+    CLEANING_CHECK,
     EDITION_LINE,
     ENRICHED_TRIP,
     FACTOR,
@@ -19,10 +20,11 @@ from cabcarbon.schemas import (
 )
 from cabcarbon.session import materialize, scratch_folder
 from cabcarbon.sources.filesystem import FileSystem
+from cabcarbon.sources.keyed_table import KeyedTable
 from cabcarbon.sources.stage import Stage
-from cabcarbon.sources.tables import KeyedTable, MonthlyTable, Table
+from cabcarbon.sources.tables import MonthlyTable, RecordTable, Table
 
-AnyTable = TypeVar("AnyTable", Table, MonthlyTable, KeyedTable)
+AnyTable = TypeVar("AnyTable", Table, RecordTable, MonthlyTable, KeyedTable)
 
 LOADED_TRIP: Schema = RAW_TRIP | {"file_id": "bigint", "file_name": "string"}
 MONTHLY_SKETCH: Schema = {
@@ -73,21 +75,23 @@ class Store:
 
         self.factors = self._plain("emission_factors", FACTOR)
         self.editions = Table(spark, self._at("factor_editions"), EDITION_LINE, ["edition_date"])
-        self.raw = self._plain("raw_trips", LOADED_TRIP, ["cab_color"])
-        self.later_files = self._plain(
+        self.raw = self._records("raw_trips", LOADED_TRIP, ["cab_color"])
+        self.later_files = self._records(
             "later_files", LOADED_TRIP | {"revision": "bigint"}, ["cab_color", "file_id"]
         )
 
         loaded = [self.raw, self.later_files]
         self.clean = self._monthly("clean_trips", CLEAN_TRIP, loaded, cleaning, "first_delivery")
+        cleaned = [*loaded, self.clean]
+        self.checks = self._plain("cleaning_checks", CLEANING_CHECK, [], cleaned, cleaning)
 
         both = f"{cleaning}, {enriching}"
-        self.accepted = self._monthly("accepted_trips", CLEAN_TRIP, loaded, both)
+        self.accepted = self._plain("accepted_trips", CLEAN_TRIP, [], loaded, both)
         self.quarantine = self._plain(
             "quarantined_trips", RAW_TRIP | {"reason": "string"}, ["reason"], loaded, both
         )
 
-        rated = [*loaded, self.clean, self.factors]
+        rated = [*cleaned, self.factors]
         self.staging = self._monthly("staging_trips", ENRICHED_TRIP, rated, both)
         self.enriched = self._monthly("enriched_trips", ENRICHED_TRIP, rated, both, "run_no")
 
@@ -134,6 +138,12 @@ class Store:
         table = Table(self.spark, self._at(name), schema, partition_by)
         return StageTable(table, self._stage(name, upstream, recipe), list(schema))
 
+    def _records(
+        self, name: str, schema: Schema, partition_by: Sequence[str]
+    ) -> StageTable[RecordTable]:
+        table = RecordTable(self.spark, self._at(name), schema, partition_by)
+        return StageTable(table, self._stage(name, (), ""), list(table.schema))
+
     def _monthly(
         self,
         name: str,

@@ -1,4 +1,4 @@
-"""Parquet tables with a declared schema: plain ones, ones kept by month, and ones updated by key."""
+"""Parquet tables with a declared schema, and the two layouts in which trips are kept."""
 
 from collections.abc import Collection, Sequence
 from datetime import date
@@ -20,22 +20,35 @@ class FleetMonth(NamedTuple):
     month_start: date
 
 
-def months_of(trips: DataFrame) -> set[FleetMonth]:
-    """The fleets and pickup months that trips fall in. The calendar bounds their number."""
-    months = trips.select("cab_color", pickup_month()).dropna().distinct()
-    return {FleetMonth(*row) for row in months.collect()}
+def with_month(trips: DataFrame) -> DataFrame:
+    """Add the ``month_start`` of each pickup."""
+    return trips.withColumn("month_start", pickup_month())
 
 
-def in_months(months: Collection[FleetMonth], month_start: Column) -> Column:
-    """Whether a row's ``cab_color`` and the given month column are one of the months."""
+def rows_by_month(trips: DataFrame) -> dict[FleetMonth, int]:
+    """How many trips each fleet and pickup month has. The calendar bounds the size of this."""
+    months = trips.groupBy("cab_color", pickup_month()).count().dropna()
+    return {FleetMonth(fleet, first_day): rows for fleet, first_day, rows in months.collect()}
+
+
+def in_months(months: Collection[FleetMonth]) -> Column:
+    """Whether a row's ``cab_color`` and ``month_start`` are one of the months."""
     condition = F.lit(False)
     for fleet in sorted({month.cab_color for month in months}):
-        days = sorted(str(month.month_start) for month in months if month.cab_color == fleet)
-        literals = [F.expr(f"date'{day}'") for day in days]
-        condition |= (F.col("cab_color") == fleet) & month_start.isin(literals)
+        days = ", ".join(f"date'{day}'" for owner, day in sorted(months) if owner == fleet)
+        condition |= (F.col("cab_color") == fleet) & F.expr(f"month_start IN ({days})")
     return condition
 
 
+def gather_months(trips: DataFrame) -> DataFrame:
+    """Shuffle trips by fleet and month before they go to a ``MonthlyTable``.
+
+    Otherwise every task writes a small file into every month. Spark splits a month that is too
+    large for one task and merges small ones. Trips read from a monthly table do not need this.
+    """
+    return with_month(trips).hint("rebalance", "cab_color", "month_start")
+
+
 class Table:
     """A Parquet folder. Its schema is declared, so it is the same with rows as without."""
 
@@ -49,10 +62,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """All rows; none if nothing was written yet."""
-        if not FileSystem(self.spark, self.path).exists(self.path):
-            return empty_frame(self.spark, self.schema)
-        stored = self.spark.read.schema(ddl(self.schema)).parquet(escape_glob(self.path))
-        return stored.selectExpr(*self.schema)
+        return self._read_folders([self.path])
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table. Columns that the rows lack read back as null."""
@@ -71,9 +81,21 @@ class Table:
 
     def empty_partition(self, *values: str | int | date) -> None:
         """Replace one partition by no rows, which ``replace_partitions`` cannot express."""
-        folders = [f"{name}={value}" for name, value in zip(self.partition_by, values, strict=True)]
+        if len(values) != len(self.partition_by):
+            raise ValueError(f"A partition of {self.path} is named by {self.partition_by}")
         columns = {name: self.schema[name] for name in self.schema if name not in self.partition_by}
-        Table(self.spark, "/".join([self.path, *folders]), columns).empty()
+        Table(self.spark, self._folder(*values), columns).empty()
+
+    def _folder(self, *values: str | int | date) -> str:
+        levels = [f"{name}={value}" for name, value in zip(self.partition_by, values)]
+        return "/".join([self.path, *levels])
+
+    def _read_folders(self, folders: Collection[str]) -> DataFrame:
+        present = sorted(filter(FileSystem(self.spark, self.path).exists, folders))
+        if not present:
+            return empty_frame(self.spark, self.schema)
+        reader = self.spark.read.schema(ddl(self.schema)).option("basePath", self.path)
+        return reader.parquet(*map(escape_glob, present)).selectExpr(*self.schema)
 
     def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
         declared = rows.selectExpr(*[name for name in self.schema if name in rows.columns])
@@ -81,6 +103,24 @@ class Table:
         return writer.option("partitionOverwriteMode", overwrite_mode)
 
 
+class RecordTable(Table):
+    """Raw records, kept as they were delivered, since a load should not need a shuffle.
+
+    Each task orders its records by file and pickup month. Parquet's statistics then let a reader
+    that filters on ``file_id`` or ``month_start`` skip the pages of all others.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: Schema, partition_by: Sequence[str]
+    ) -> None:
+        super().__init__(spark, path, schema | {"month_start": "date"}, partition_by)
+
+    def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
+        order = [name for name in ("cab_color", "file_id") if name in rows.columns]
+        in_order = with_month(rows).sortWithinPartitions(*order, "month_start")
+        return super()._writer(in_order, overwrite_mode)
+
+
 class MonthlyTable(Table):
     """Trips kept by fleet and pickup month, so that a month can be read or replaced alone.
 
@@ -93,7 +133,9 @@ class MonthlyTable(Table):
         super().__init__(spark, path, schema | MONTH_FOLDERS, [*MONTH_FOLDERS, *within_month])
 
     def read_months(self, months: Collection[FleetMonth]) -> DataFrame:
-        return self.read().where(in_months(months, F.col("month_start")))
+        """The trips of some months. Other months are not opened, and other years not listed."""
+        years = {self._folder(fleet, first_day.year) for fleet, first_day in months}
+        return self._read_folders(years).where(in_months(months))
 
     def empty_months(self, months: Collection[FleetMonth]) -> None:
         for fleet, first_day in months:
@@ -102,63 +144,3 @@ class MonthlyTable(Table):
     def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
         placed = rows.withColumns({"pickup_year": pickup_year(), "month_start": pickup_month()})
         return super()._writer(placed, overwrite_mode)
-
-
-def gather_months(trips: DataFrame) -> DataFrame:
-    """Shuffle trips by fleet and month before they go to a ``MonthlyTable``.
-
-    Otherwise every task writes a small file into every month. Spark splits a month that is too
-    large for one task and merges small ones. Trips read from a monthly table do not need this.
-    """
-    placed = trips.withColumn("month_start", pickup_month())
-    return placed.hint("rebalance", "cab_color", "month_start")
-
-
-class KeyedTable:
-    """A table whose rows are inserted, updated and deleted by key.
-
-    Parquet files cannot be edited, and overwriting a table with something computed from itself
-    loses it if the job dies halfway. So each numbered change is a folder of the rows it touches,
-    and a reader takes the latest row of each key. Repeating a change replaces only its own folder.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: Schema, keys: Sequence[str]) -> None:
-        self.spark = spark
-        self.path = path
-        self.schema = schema
-        self.keys = list(keys)
-        self._storage = FileSystem(spark, path)
-
-    def changes(self) -> list[int]:
-        """The numbers of the completely written changes, in order."""
-        markers = self._storage.files(self.path, "change_no=*/_SUCCESS")
-        return sorted(int(marker.split("/")[-2].removeprefix("change_no=")) for marker in markers)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those of the time before the change with the given number."""
-        numbers = [number for number in self.changes() if before is None or number < before]
-        if not numbers:
-            return empty_frame(self.spark, self.schema)
-        history = (
-            self.spark.read.schema(ddl(self.schema | {"deleted": "boolean", "change_no": "bigint"}))
-            .option("basePath", self.path)
-            .parquet(*[f"{escape_glob(self.path)}/change_no={number}" for number in numbers])
-        )
-        if len(numbers) > 1:
-            values = [name for name in [*self.schema, "deleted"] if name not in self.keys]
-            latest = [F.max_by(name, "change_no").alias(name) for name in values]
-            history = history.groupBy(*self.keys).agg(*latest)
-        return history.where(~F.col("deleted")).select(*self.schema)
-
-    def replace(self, rows: DataFrame) -> None:
-        """Start again from these rows, as change 0."""
-        Table(self.spark, self.path, self.schema, self.keys[:1]).empty()
-        self.upsert(rows, 0)
-
-    def upsert(self, rows: DataFrame, change_no: int) -> None:
-        """Store one row per key. A row with a true ``deleted`` column deletes its key instead."""
-        deleted = F.col("deleted") if "deleted" in rows.columns else F.lit(False)
-        writer = rows.select(*self.schema, deleted.eqNullSafe(True).alias("deleted")).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(
-            f"{self.path}/change_no={change_no}", mode="overwrite"
-        )

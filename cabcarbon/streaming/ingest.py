@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabcarbon.functions.trips import picked_up_in
+from cabcarbon.jobs.merge import unseen_trips
 from cabcarbon.operators.cleaning import is_valid
 from cabcarbon.operators.enrichment import enrich
-from cabcarbon.operators.joins import join_null_safe
 from cabcarbon.schemas import ENRICHED_TRIP, RAW_TRIP, TRIP_KEY
-from cabcarbon.sources.tables import FleetMonth, MonthlyTable, Table, gather_months, months_of
+from cabcarbon.sources.tables import FleetMonth, MonthlyTable, Table, gather_months, rows_by_month
 from cabcarbon.streaming.feed import TripFeed
 
 
@@ -30,7 +30,7 @@ class StoredBatch:
     table: MonthlyTable
 
     def new_trips(self) -> DataFrame:
-        return self.table.read().where(F.col("batch_no") == self.number)
+        return self.table.read_months(self.months).where(F.col("batch_no") == self.number)
 
 
 def load_arriving_trips(feed: TripFeed, output_dir: str) -> Table:
@@ -54,20 +54,18 @@ def enrich_arriving_trips(
     again gives the same result.
     """
     settings = feed.settings
-    table = MonthlyTable(
-        feed.spark, f"{output_dir}/enriched_trips", ENRICHED_TRIP | {"batch_no": "int"}, ["batch_no"]
-    )
+    columns = ENRICHED_TRIP | {"batch_no": "int"}
+    table = MonthlyTable(feed.spark, f"{output_dir}/enriched_trips", columns, ["batch_no"])
 
     def store_batch(records: DataFrame, number: int) -> None:
-        months = months_of(records)
+        months = rows_by_month(records)
         if not months:
             return
-        known = table.read_months(months).where(F.col("batch_no") < number).select(*TRIP_KEY)
-        unseen = join_null_safe(records.distinct(), known, TRIP_KEY, "left_anti")
-        enriched = enrich(gather_months(unseen), lookup, settings)
+        known = table.read_months(months).where(F.col("batch_no") < number)
+        enriched = enrich(gather_months(unseen_trips(records, known, months)), lookup, settings)
         table.replace_partitions(enriched.withColumn("batch_no", F.lit(number)))
         if after_batch:
-            after_batch(StoredBatch(number, months, table))
+            after_batch(StoredBatch(number, set(months), table))
 
     usable = feed.raw_trips().where(is_valid(settings.limits) & picked_up_in(settings.period))
     feed.run(usable.select(*TRIP_KEY).writeStream.foreachBatch(store_batch), output_dir)

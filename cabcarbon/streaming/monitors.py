@@ -8,7 +8,7 @@ from cabcarbon.operators import reports
 from cabcarbon.operators.cleaning import is_invalid, is_valid, rule_violations
 from cabcarbon.operators.enrichment import enrich
 from cabcarbon.operators.reissues import FILE
-from cabcarbon.sources.tables import KeyedTable
+from cabcarbon.sources.keyed_table import KeyedTable
 from cabcarbon.streaming.feed import TripFeed
 
 # The state is one row per file, or per fleet and year.

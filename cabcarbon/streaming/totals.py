@@ -9,7 +9,7 @@ from cabcarbon.functions.emissions import co2_per_trip, summed_trips_and_co2
 from cabcarbon.operators import reports
 from cabcarbon.operators.frames import stack
 from cabcarbon.schemas import Schema
-from cabcarbon.sources.tables import KeyedTable
+from cabcarbon.sources.keyed_table import KeyedTable
 from cabcarbon.streaming.feed import TripFeed
 from cabcarbon.streaming.ingest import StoredBatch, enrich_arriving_trips
 

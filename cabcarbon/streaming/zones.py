@@ -3,11 +3,11 @@
 from collections.abc import Collection
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabcarbon.config import Settings
-from cabcarbon.functions.clock import elapsed_seconds, epoch_seconds, slot_of
+from cabcarbon.functions.clock import elapsed_seconds, epoch_seconds, month_start, slot_of
 from cabcarbon.functions.emissions import (
     CO2_DECIMALS,
     summed_trips_and_co2,
@@ -17,7 +17,8 @@ from cabcarbon.functions.emissions import (
 from cabcarbon.functions.numeric import round_half_away
 from cabcarbon.functions.trips import taxi_type
 from cabcarbon.operators.frames import stack
-from cabcarbon.sources.tables import FleetMonth, KeyedTable
+from cabcarbon.sources.keyed_table import KeyedTable
+from cabcarbon.sources.tables import FleetMonth
 from cabcarbon.streaming.feed import TripFeed
 from cabcarbon.streaming.ingest import StoredBatch, enrich_arriving_trips
 from cabcarbon.streaming.totals import TOTALS
@@ -61,7 +62,7 @@ def revised_hotspots(trips: DataFrame, min_co2_kg: float) -> DataFrame:
     Trips are totalled per quarter hour before they are handed to their four windows.
     """
 
-    def is_hot(total: str):
+    def is_hot(total: str) -> Column:
         return round_half_away(F.col(total), CO2_DECIMALS) >= min_co2_kg
 
     earlier_co2 = total_kg(F.when(~F.col("is_new"), F.col("trip_co2_kgs")))
@@ -96,14 +97,26 @@ def track_spells(
     table = KeyedTable(feed.spark, f"{output_dir}/spells", columns, keys)
 
     def update(batch: StoredBatch) -> None:
-        stored = table.read(before=batch.number)
+        stored = table.read(batch.number, only=_reaches(batch.months, max_gap_seconds))
         table.upsert(revised_spells(stored, batch.new_trips(), max_gap_seconds), batch.number)
 
     enrich_arriving_trips(feed, lookup, output_dir, update)
     return table
 
 
+def _reaches(months: Collection[FleetMonth], max_gap_seconds: int) -> Column:
+    """Whether a spell lies in one of the months, or reaches across the border of any month.
+
+    No trip of those months can join any other spell. Spells only grow, so this never turns false.
+    """
+    gap = F.make_dt_interval(secs=F.lit(max_gap_seconds))
+    first, last = month_start(F.col("first_pickup") - gap), month_start(F.col("last_pickup") + gap)
+    days = ", ".join(f"date'{day}'" for day in sorted({month.month_start for month in months}))
+    return (first != last) | F.array_contains(F.expr(f"array({days})"), first)
+
+
 def busy_spells(spells: DataFrame, min_trips: int = 3) -> DataFrame:
+    """The spells that are long enough to report."""
     return spells.where(F.col("trips") >= min_trips)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cabcarbon.operators.components import connected_components
 from cabcarbon.operators.frames import repeat_rows
-from cabcarbon.operators.joins import has_at_most, join_lookup, join_null_safe
+from cabcarbon.operators.joins import MAX_LITERALS, has_at_most, join_lookup, prune_by
 from cabcarbon.operators.quantiles import exact_percentiles
 from tests.builders import frame
 from tests.comparing import assert_same_rows, rows_of
@@ -55,10 +55,9 @@ def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, how):
     assert_same_rows(salted, facts.join(lookup, "key", how))
 
 
-def test_null_safe_join_matches_nulls(spark):
-    keys = frame(spark, [(None,), (1,), (2,)], {"key": "int"})
-    known = keys.where("key IS NULL OR key = 1")
-    assert rows_of(join_null_safe(keys, known, ["key"], "left_anti")) == [(2,)]
+@pytest.mark.parametrize(("keys", "kept"), [(0, 0), (3, 3), (MAX_LITERALS + 1, 1000)])
+def test_facts_are_pruned_only_by_a_short_list_of_keys(spark, keys, kept):
+    assert prune_by(spark.range(1000), spark.range(keys), "id").count() == kept
 
 
 def test_rows_are_repeated_across_chunks(spark):

@@ -1,4 +1,4 @@
-"""The zone graph algorithms, both in one task and by joins, against plain definitions."""
+"""The zone graph algorithms, with and without broadcasts, against plain definitions."""
 
 import heapq
 import random
@@ -9,6 +9,7 @@ import pytest
 from cabcarbon.graphs.communities import districts
 from cabcarbon.graphs.distances import PAIR, observed_legs, shortest_miles
 from cabcarbon.graphs.flow_rank import flow_rank
+from cabcarbon.operators import joins
 from cabcarbon.plans.zone_graph import zone_communities
 from tests.builders import clean_frame, frame, trip
 from tests.comparing import rows_of, stage_rows
@@ -19,7 +20,8 @@ def on_routes(spark, routes):
 
 
 @pytest.mark.parametrize(("limit", "tolerance"), [(1000, 1e-14), (0, 1e-3)])
-def test_flow_rank_is_the_walkers_long_run_share(spark, limit, tolerance):
+def test_flow_rank_is_the_walkers_long_run_share(spark, monkeypatch, limit, tolerance):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", limit)
     routes = [(0, 1)] * 3 + [(0, 2), (1, 1), (1, 0), (2, 3), (4, 0)]
     trips = np.zeros((5, 5))
     np.add.at(trips, tuple(zip(*routes)), 1)
@@ -27,7 +29,7 @@ def test_flow_rank_is_the_walkers_long_run_share(spark, limit, tolerance):
     long_run = np.linalg.matrix_power(0.85 * follow + 0.15 / 5, 500)[0]
 
     others = [trip(route=(None, 9)), trip(route=(7, 7), cab_color="green")]
-    ranks = flow_rank(on_routes(spark, routes).union(clean_frame(spark, others)), tolerance, limit)
+    ranks = flow_rank(on_routes(spark, routes).union(clean_frame(spark, others)), tolerance)
     green, *yellow = rows_of(ranks)
     assert green == ("green", 7, 1, 1, 1.0)
     assert [row[1:4] for row in yellow] == list(zip(range(5), trips.sum(1), trips.sum(0)))
@@ -43,7 +45,8 @@ def test_a_leg_is_the_median_of_enough_trips_between_real_zones(spark):
 
 
 @pytest.mark.parametrize("limit", [1000, 0])
-def test_shortest_miles_equal_dijkstra(spark, limit):
+def test_shortest_miles_equal_dijkstra(spark, monkeypatch, limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", limit)
     draw = random.Random(5)
     legs = {tuple(draw.sample(range(12), 2)): draw.randrange(1, 40) / 4 for _ in range(24)}
     expected = []
@@ -60,15 +63,16 @@ def test_shortest_miles_equal_dijkstra(spark, limit):
 
     columns = dict.fromkeys(PAIR, "bigint") | {"direct_miles": "double"}
     table = frame(spark, [(*pair, miles) for pair, miles in legs.items()], columns)
-    assert rows_of(shortest_miles(table, limit)) == expected
+    assert rows_of(shortest_miles(table)) == expected
 
 
-@pytest.mark.parametrize("limit", [1000, 12, 0])
-def test_planted_districts_are_found(spark, limit):
+@pytest.mark.parametrize("limit", [1000, 0])
+def test_planted_districts_are_found(spark, monkeypatch, limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", limit)
     groups = [(1, 4, 7, 9), (2, 5, 8), (3, 6), (20, 21)]
     inside = [(a, b) for group in groups for a in group for b in group]
     trips = on_routes(spark, inside * 5 + [(1, 2), (5, 3), (None, 1)])
-    found = rows_of(districts(trips, limit), "location_id", "community_id")
+    found = rows_of(districts(trips), "location_id", "community_id")
     assert found == sorted((zone, group[0]) for group in groups for zone in group)
 
 

@@ -14,8 +14,8 @@ from cabcarbon.operators.cleaning import clean
 from cabcarbon.operators.enrichment import enrich
 from cabcarbon.operators.reports import monthly_totals, reportable
 from cabcarbon.schemas import EDITION_LINE
+from cabcarbon.sources.keyed_table import KeyedTable
 from cabcarbon.sources.store import Store
-from cabcarbon.sources.tables import KeyedTable
 from tests.builders import frame, lookup_frame, raw_frame, reissued_frame, trip
 from tests.comparing import assert_same_rows, column_of, data_files, rows_of
 
@@ -93,6 +93,13 @@ def test_merging_adds_late_trips_but_not_resent_ones(spark, cleaned):
     assert_same_rows(cleaned.clean.read(), expected)
 
 
+def test_stragglers_of_a_large_delivery_are_compared_in_full(spark, cleaned):
+    july = [trip("2020-07-05", seconds=seconds) for seconds in range(40)]
+    late = [IN_BOTH_FILES, IN_BOTH_FILES | {"total_amount": None}, trip("2020-03-06", miles=3.0)]
+    merge_delivery(cleaned, raw_frame(spark, [row | {"file_id": 3} for row in july + late]), 2)
+    assert_same_rows(cleaned.clean.read(), clean(raw_frame(spark, ORIGINAL + july + late)))
+
+
 def test_reissues_rewrite_only_the_months_they_touch(spark, store):
     before = data_files(store.enriched.table.path)
     old_totals = store.monthly_totals.read()

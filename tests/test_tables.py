@@ -8,9 +8,10 @@ import pytest
 from cabcarbon import CleaningLimits, Settings
 from cabcarbon.schemas import CLEAN_TRIP
 from cabcarbon.session import scratch_folder, shared_folder
+from cabcarbon.sources.keyed_table import KeyedTable
 from cabcarbon.sources.stage import MARKER, StageNotReadyError
 from cabcarbon.sources.store import Store
-from cabcarbon.sources.tables import FleetMonth, KeyedTable, MonthlyTable
+from cabcarbon.sources.tables import FleetMonth, MonthlyTable
 from tests.builders import clean_frame, frame, raw_frame, trip
 from tests.comparing import column_of, data_files, rows_of
 
@@ -43,6 +44,23 @@ def test_rows_are_inserted_updated_and_deleted_by_key(spark, tmp_path):
     assert rows_of(table.read()) == [("z", 0)]
 
 
+@pytest.mark.parametrize("markers_survive", [True, False])
+def test_a_long_history_is_read_from_its_last_whole_change(spark, tmp_path, markers_survive):
+    columns = {"key": "int", "value": "int"}
+    table = KeyedTable(spark, str(tmp_path), columns, ["key"], max_changes_to_merge=2)
+    for number in range(6):
+        change = [(None, number, False), (number, 0, False), (number - 3, 0, True)]
+        table.upsert(frame(spark, change, columns | {"deleted": "boolean"}), number)
+    if markers_survive:
+        read = {path.split("/")[-2] for path in table.read().inputFiles()}
+        assert read == {"change_no=4", "change_no=5"}
+    else:
+        for marker in tmp_path.glob("*/_WHOLE"):
+            marker.unlink()
+    assert rows_of(table.read()) == [(None, 5), (3, 0), (4, 0), (5, 0)]
+    assert rows_of(table.read(before=4)) == [(None, 3), (1, 0), (2, 0), (3, 0)]
+
+
 def test_a_half_written_change_is_not_read(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), {"id": "bigint"}, ["id"])
     table.upsert(spark.range(3), 0)
