@@ -72,12 +72,12 @@ def daily_peaks(clean_trips: DataFrame) -> DataFrame:
     def first_peak(level: Column) -> Column:
         return F.max(F.struct(level.alias("level"), (-at).alias("earliness"), at)).alias("peak")
 
-    in_block = Window.partitionBy("cab_color", "block").orderBy("at")
+    in_block = Window.partitionBy("block", "cab_color").orderBy("at")
     so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     blocks = (
         changes.withColumn("block", slot_of(at, SWEEP_BLOCK))
         .withColumn("level", F.sum("change").over(so_far))
-        .groupBy("cab_color", "block")
+        .groupBy("block", "cab_color")
         .agg(F.sum("change").alias("change"), first_peak(F.col("level")))
         .select("cab_color", "change", "peak.level", "peak.at")
         .withColumn("service_day", day_of(from_epoch_micros(at)))

@@ -6,7 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabcarbon.config import DEFAULTS, CleaningLimits, Settings
-from cabcarbon.functions.emissions import summed_trips_and_co2, total_kg, trips_and_co2
+from cabcarbon.functions.emissions import (
+    PLAUSIBLE_MPH,
+    summed_trips_and_co2,
+    total_kg,
+    trips_and_co2,
+)
 from cabcarbon.functions.numeric import ratio, round_half_away, sum_where
 from cabcarbon.functions.trips import picked_up_in, pickup_year, taxi_type
 from cabcarbon.operators.cleaning import (
@@ -24,9 +29,6 @@ from cabcarbon.schemas import TRIP_KEY
 MILE_LIMITS = (50, 100, 200)
 SECOND_LIMITS = (10_800, 86_400, 172_800)
 
-# A cab is believed to average between these speeds, both included.
-PLAUSIBLE_MPH = (1, 80)
-
 # What two bills for the same journey have in common.
 RIDE_KEY = [name for name in TRIP_KEY if name != "total_amount"]
 

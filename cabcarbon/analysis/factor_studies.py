@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabcarbon.config import DEFAULTS, Settings
-from cabcarbon.functions.emissions import trips_and_co2
-from cabcarbon.functions.trips import pickup_day, pickup_month
-from cabcarbon.operators.enrichment import trip_co2
+from cabcarbon.functions.emissions import PLAUSIBLE_MPH, total_kg, trips_and_co2
+from cabcarbon.functions.numeric import clamp, ratio
+from cabcarbon.functions.trips import pickup_day, pickup_month, taxi_type
+from cabcarbon.operators.enrichment import trip_co2, trip_features
 from cabcarbon.operators.factors import GRAMS, mean_factors, or_default, own_entries
 from cabcarbon.operators.frames import stack
 from cabcarbon.operators.joins import join_lookup
@@ -14,6 +15,11 @@ from cabcarbon.session import materialize
 
 CASE = ["edition_date", "cab_color"]
 
+# The mean speeds of the US fuel economy test cycles, and the city's share in a combined rating.
+CITY_MPH = 21.2
+HIGHWAY_MPH = 48.3
+CITY_SHARE = 0.55
+
 
 def compare_policies(
     clean_trips: DataFrame, editions: DataFrame, settings: Settings = DEFAULTS
@@ -85,3 +91,39 @@ def totals_with_dated_factors(
         .groupBy("cab_color", pickup_month(), "edition_date", GRAMS)
         .agg(*trips_and_co2())
     )
+
+
+def totals_with_speed_factors(
+    clean_trips: DataFrame, vehicles: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Per fleet and hour of the day, CO2 by the flat factor and by one that follows the speed.
+
+    The flat factor is taken to be the vehicle's combined rating. A trip burns fuel at the city rate
+    up to the speed of the city cycle, at the highway rate from that of the highway cycle, and
+    linearly in between. Without a believable speed or both ratings, it keeps the flat factor.
+
+    Args:
+        clean_trips: The clean trips of the period.
+        vehicles: The lookup with ``mpg_city`` and ``mpg_highway``.
+        settings: The fleets and the default factor.
+    """
+    city, highway = (F.when(F.col(mpg) > 0, 1 / F.col(mpg)) for mpg in ("mpg_city", "mpg_highway"))
+    combined = CITY_SHARE * city + (1 - CITY_SHARE) * highway
+    ratings = own_entries(vehicles, settings).select(
+        "cab_color", GRAMS, (city / combined).alias("slow"), (highway / combined).alias("fast")
+    )
+    mph, slow, fast, flat = F.col("avg_mph"), F.col("slow"), F.col("fast"), F.col("trip_co2_kgs")
+    pace = clamp((mph - CITY_MPH) / (HIGHWAY_MPH - CITY_MPH), 0, 1)
+    thirst = F.when(mph.between(*PLAUSIBLE_MPH), slow + pace * (fast - slow))
+    return (
+        join_lookup(clean_trips.withColumns(trip_features()), ratings, ["cab_color"], "left")
+        .withColumn(GRAMS, or_default(settings))
+        .withColumn("trip_co2_kgs", trip_co2())
+        .groupBy(taxi_type(), "hour_of_day")
+        .agg(
+            F.count("*").alias("trips"),
+            total_kg(flat).alias("flat_co2_kg"),
+            F.sum(F.coalesce(flat * thirst, flat)).alias("adjusted_co2_kg"),
+        )
+        .withColumn("adjustment_ratio", ratio("adjusted_co2_kg", "flat_co2_kg"))
+    )

@@ -28,7 +28,7 @@ def poolable_by_month(trips: DataFrame, wait_seconds: int = 300, seats: int = 4)
     wait, parties = wait_seconds * MICROS_PER_SECOND, range(1, seats)
     at, width = F.col("at"), wait * WAITS_PER_BLOCK
     blocks = F.sequence(slot_of(at - wait, width), slot_of(at + wait, width))
-    in_time_order = Window.partitionBy(*ROUTE, "block").orderBy("at")
+    in_time_order = Window.partitionBy("block", *ROUTE).orderBy("at")
 
     def has_partner(party: int) -> Column:
         fits = f"smallest_party <= {seats - party}"

@@ -1,4 +1,4 @@
-"""CO2 over time. Trips are totalled first, so windows see one row per fleet and day at most."""
+"""CO2 over time. Trips are totalled first, so windows see days or zones and never trips."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from cabcarbon.config import DEFAULTS, Settings
 from cabcarbon.functions.emissions import co2_per_trip, summed_trips_and_co2, trips_and_co2
 from cabcarbon.functions.numeric import ratio, round_half_away
-from cabcarbon.functions.trips import pickup_day, taxi_type
+from cabcarbon.functions.trips import pickup_day, pickup_year, taxi_type
 from cabcarbon.operators.frames import each_day, fleet_frame
 
+FLEET_YEAR = ["taxi_type", "pickup_year"]
+
 
 def year_over_year(monthly_totals: DataFrame) -> DataFrame:
     """Each month's CO2, trips and CO2 per trip over those of the same month a year before."""
@@ -80,3 +82,43 @@ def weekday_hour_grid(trips: DataFrame) -> DataFrame:
         .agg(*summed_trips_and_co2())
         .select("*", co2_per_trip())
     )
+
+
+def change_decomposition(trips: DataFrame) -> DataFrame:
+    """Why a fleet's CO2 changed from one year to the next, as three effects that add up to it.
+
+    ``volume_effect_kg`` is owed to the number of trips, ``zone_mix_effect_kg`` to trips shifting
+    between pickup zones, and ``per_trip_effect_kg`` to the CO2 of a trip within each zone. Every
+    change is valued at the mean of both years. A zone with trips in only one of them is all mix.
+    """
+    n, co2, is_now = F.col("trips"), F.col("total_co2_kg"), F.col("years_on") == 0
+    zone_years = trips.groupBy("taxi_type", pickup_year(), "pu_location_id").agg(*trips_and_co2())
+    measures = {"trips": n, "share": F.col("share"), "per_trip": co2 / n}
+    # Each year takes part in two comparisons: with the year before it and with the year after.
+    compared = (
+        zone_years.withColumn("share", n / F.sum(n).over(Window.partitionBy(*FLEET_YEAR)))
+        .withColumn("years_on", F.explode(F.lit([0, 1])))
+        .withColumn("pickup_year", F.col("pickup_year") + F.col("years_on"))
+        .groupBy(*FLEET_YEAR, "pu_location_id")
+        .agg(
+            *[F.max(F.when(~is_now, measures[name])).alias(f"old_{name}") for name in measures],
+            *[F.max(F.when(is_now, measures[name])).alias(f"new_{name}") for name in measures],
+        )
+    )
+    old_trips, new_trips = F.sum("old_trips"), F.sum("new_trips")
+    old_share, new_share = F.zeroifnull("old_share"), F.zeroifnull("new_share")
+    old_kg = F.coalesce("old_per_trip", "new_per_trip")
+    new_kg = F.coalesce("new_per_trip", "old_per_trip")
+    old_mean, new_mean = F.sum(old_share * old_kg), F.sum(new_share * new_kg)
+    mix = F.sum((new_share - old_share) * (old_kg + new_kg) / 2)
+    within_zones = F.sum((new_kg - old_kg) * (old_share + new_share) / 2)
+    return (
+        compared.groupBy(*FLEET_YEAR)
+        .agg(
+            (new_trips * new_mean - old_trips * old_mean).alias("change_kg"),
+            ((new_trips - old_trips) * (old_mean + new_mean) / 2).alias("volume_effect_kg"),
+            (mix * (old_trips + new_trips) / 2).alias("zone_mix_effect_kg"),
+            (within_zones * (old_trips + new_trips) / 2).alias("per_trip_effect_kg"),
+        )
+        .where(F.isnotnull("change_kg"))
+    )

@@ -49,7 +49,11 @@ def whole_seconds_between(start: Column, end: Column) -> Column:
 
 def epoch_micros(moment: Column) -> Column:
     """Microseconds since 1970: a time as an integer that can be binned and compared cheaply."""
-    return (_exact_seconds(wall_clock(EPOCH), moment) * MICROS_PER_SECOND).cast("bigint")
+    # An interval casts to its whole seconds. Going through a decimal takes twice as long.
+    elapsed = moment - wall_clock(EPOCH)
+    seconds = elapsed.cast("bigint")
+    fraction = elapsed - seconds.cast("interval second")
+    return seconds * MICROS_PER_SECOND + (fraction * MICROS_PER_SECOND).cast("bigint")
 
 
 def from_epoch_micros(micros: Column) -> Column:

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from cabcarbon.operators.cleaning import is_valid
 from cabcarbon.operators.frames import stack
-from cabcarbon.operators.joins import MAX_BROADCAST_ROWS
+from cabcarbon.operators.joins import MAX_BROADCAST_ROWS, join_lookup
 from cabcarbon.operators.reissues import FILE
 from cabcarbon.schemas import TRIP_KEY
+from cabcarbon.session import materialize
 from cabcarbon.sources.store import Store
 from cabcarbon.sources.tables import FleetMonth, gather_months, in_months, rows_by_month, with_month
 
@@ -25,14 +26,14 @@ STRAGGLER_SHARE = 0.1
 
 
 def merge_delivery(store: Store, delivery: DataFrame, delivery_no: int) -> None:
-    """Add the clean trips of a delivery of raw records that are not stored yet.
+    """Add the clean trips of a delivery, the raw records of whole files, that are not stored yet.
 
     Only the stored months that the delivery's trips fall in are read, however old they are, and
     no stored file is rewritten. Merging a delivery again adds exactly what is still missing, so
     that is also how a merge that was cut short is finished. A store that keeps raw trips keeps
     the delivery's files too, so that a later rebuild does not lose them.
     """
-    stored = store.clean
+    stored, delivery = store.clean, _without_reissued_files(store, delivery)
     valid = delivery.where(is_valid(store.settings.limits))
     months = rows_by_month(valid)
     unseen = unseen_trips(valid, stored.table.read_months(months), months)
@@ -46,6 +47,14 @@ def merge_delivery(store: Store, delivery: DataFrame, delivery_no: int) -> None:
     log.info("Merged delivery %d into %d months", delivery_no, len(months))
 
 
+def _without_reissued_files(store: Store, delivery: DataFrame) -> DataFrame:
+    """A file that is sent again after it was corrected must not bring back its old trips."""
+    if not store.later_files.stage.exists():
+        return delivery
+    corrected = store.later_files.table.read().where(F.col("revision") > FIRST_ISSUE)
+    return join_lookup(delivery, materialize(corrected.select(*FILE).distinct()), FILE, "left_anti")
+
+
 def unseen_trips(
     arriving: DataFrame, stored: DataFrame, months: Mapping[FleetMonth, int]
 ) -> DataFrame:

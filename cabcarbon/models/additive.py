@@ -54,6 +54,19 @@ class Term:
         per_knot = (self.high - self.low) / (self.knots - 1)
         return (clamp(self.value, self.low, self.high) - self.low) / per_knot
 
+    def effect(self, heights: np.ndarray) -> Column:
+        """The term's part of an estimate, given its learned effect at each knot.
+
+        The expression is kept short, since the JVM does not compile generated code beyond 8 KB.
+        """
+        if not self.smooth:
+            return F.get(_array(heights), self.value)
+        slopes = np.diff(heights, append=heights[-1])
+        intercepts = heights - slopes * np.arange(self.knots)
+        position = self.position
+        knot = position.cast("int")
+        return F.get(_array(intercepts), knot) + F.get(_array(slopes), knot) * position
+
 
 @dataclass(frozen=True)
 class Formula:
@@ -68,11 +81,7 @@ class Formula:
             return F.lit(None).cast("double")
         estimate, first = F.lit(float(coefficients[0])), 1
         for term in self.terms:
-            heights = coefficients[first : first + term.knots]
-            position = term.position
-            knot = position.cast("int")
-            slope = F.get(_array(np.diff(heights, append=heights[-1])), knot)
-            estimate += F.get(_array(heights), knot) + slope * (position - knot)
+            estimate += term.effect(coefficients[first : first + term.knots])
             first += term.knots
         return estimate
 

@@ -19,13 +19,14 @@ from cabcarbon.config import DEFAULTS, Settings
 from cabcarbon.functions.clock import elapsed_seconds, epoch_seconds, month_start, slot_of
 from cabcarbon.functions.emissions import co2_kg
 from cabcarbon.functions.numeric import ratio
-from cabcarbon.functions.trips import pickup_month, taxi_type
+from cabcarbon.functions.trips import ROUTE, pickup_month, taxi_type
 from cabcarbon.operators.factors import GRAMS, total_factors
 from cabcarbon.operators.joins import join_lookup
-from cabcarbon.schemas import TRIP_KEY
-from cabcarbon.session import materialize
+from cabcarbon.session import cached, materialize
 
-POOL = ["cab_color", "area", "slot"]
+POOL = ["slot", "area", "cab_color"]
+MONTH = ["cab_color", "month_start"]
+JOURNEY = ["pickup_datetime", "dropoff_datetime", *ROUTE, "trip_distance"]
 
 
 @dataclass(frozen=True)
@@ -61,6 +62,7 @@ def chain_trips(
 
     usual = materialize(usual_route_miles(clean_trips, 1).toDF("origin", "target", "usual_miles"))
     legs = in_area.where(is_pair).select(
+        "cab_color",
         "before",
         "after",
         F.col("before.do_location_id").alias("origin"),
@@ -76,7 +78,7 @@ def chain_trips(
         join_lookup(legs, usual, ["origin", "target"], "left")
         .where(F.zeroifnull(transit) <= reach)
         .withColumn("empty_miles", F.greatest(transit, hours * rules.cruising_mph))
-        .select("before", "after", "wait_seconds", "empty_miles")
+        .select("cab_color", "before", "after", "wait_seconds", "empty_miles")
     )
 
 
@@ -100,7 +102,7 @@ def _stands(clean_trips: DataFrame, zones: DataFrame, rules: ChainingRules) -> D
     )
     trip, is_cab = F.col("trip"), F.col("is_cab")
     stands = clean_trips.where("dropoff_datetime > pickup_datetime").select(
-        "cab_color", F.struct(*TRIP_KEY).alias("trip"), F.inline(both)
+        "cab_color", F.struct(*JOURNEY).alias("trip"), F.inline(both)
     )
     return join_lookup(stands, areas, ["zone"]).select(
         *POOL, "zone", F.when(is_cab, trip).alias("before"), F.when(~is_cab, trip).alias("after")
@@ -141,19 +143,20 @@ def empty_running_by_month(
 
     A leg counts in the month of the pickup that it leads to.
     """
-    month = ["cab_color", "month_start"]
-    paid = clean_trips.groupBy("cab_color", pickup_month()).agg(
-        F.count("*").alias("trips"), F.sum("trip_distance").alias("paid_miles")
-    )
-    empty = (
-        chain_trips(clean_trips, zones, rules)
-        .groupBy("after.cab_color", month_start(F.col("after.pickup_datetime")).alias(month[1]))
-        .agg(F.count("*").alias("empty_legs"), F.sum("empty_miles").alias("empty_miles"))
-    )
+    with cached(clean_trips.select("cab_color", *JOURNEY)) as trips:
+        paid = trips.groupBy("cab_color", pickup_month()).agg(
+            F.count("*").alias("trips"), F.sum("trip_distance").alias("paid_miles")
+        )
+        empty = (
+            chain_trips(trips, zones, rules)
+            .withColumn("month_start", month_start(F.col("after.pickup_datetime")))
+            .groupBy(*MONTH)
+            .agg(F.count("*").alias("empty_legs"), F.sum("empty_miles").alias("empty_miles"))
+        )
+        months = materialize(paid.join(F.broadcast(empty), MONTH, "left"))
     paid_miles, empty_miles = F.col("paid_miles"), F.col("empty_miles")
     return (
-        paid.join(F.broadcast(empty), month, "left")
-        .fillna(0, ["empty_legs", "empty_miles"])
+        months.fillna(0, ["empty_legs", "empty_miles"])
         .join(F.broadcast(total_factors(lookup, settings)), "cab_color")
         .select(
             taxi_type(),

@@ -12,6 +12,7 @@ from cabcarbon.operators.cleaning import rule_violations
 from cabcarbon.operators.frames import fleet_frame, for_every_fleet, stack
 from cabcarbon.operators.quantiles import exact_percentiles
 from cabcarbon.schemas import TRIP_KEY
+from cabcarbon.session import materialize
 
 # What a raw record must lie within to be profiled, both ends included.
 PLAUSIBLE_MILES = (0, 200)
@@ -40,18 +41,26 @@ def plausible_records(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFram
 
 def profile(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per fleet, the count, passengers, miles and time span of its plausible raw records."""
-    records = plausible_records(raw, settings)
     passengers, miles, n_rows = F.col("passenger_count"), F.col("trip_distance"), F.col("n_rows")
+    counts = materialize(
+        plausible_records(raw, settings)
+        .groupBy("cab_color", passengers, miles)
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.min("pickup_datetime").alias("first_pickup"),
+            F.max("pickup_datetime").alias("last_pickup"),
+        )
+    )
     # Nine rows per fleet, few enough for Spark's own weighted median.
-    by_party_size = records.groupBy("cab_color", passengers).agg(
-        F.count("*").alias("n_rows"),
-        F.sum(miles).alias("miles"),
+    by_party_size = counts.groupBy("cab_color", passengers).agg(
+        F.sum(miles * n_rows).alias("miles"),
+        F.sum(n_rows).alias("n_rows"),
         F.min(miles).alias("min_miles"),
         F.max(miles).alias("max_miles"),
-        F.min("pickup_datetime").alias("first_pickup"),
-        F.max("pickup_datetime").alias("last_pickup"),
+        F.min("first_pickup").alias("first_pickup"),
+        F.max("last_pickup").alias("last_pickup"),
     )
-    median_miles = exact_percentiles(records, ["cab_color"], miles, {"med_miles": 0.5})
+    median_miles = exact_percentiles(counts, ["cab_color"], miles, {"med_miles": 0.5}, n_rows)
     per_fleet = (
         by_party_size.join(F.broadcast(median_miles), "cab_color")
         .groupBy("cab_color")

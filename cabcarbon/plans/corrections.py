@@ -186,3 +186,28 @@ SELECT cab_color, date_trunc('month', pickup_datetime)::DATE AS month_start, edi
     sum(round(trip_distance * coalesce(grams, 300) / 1000, 6)) AS total_co2_kg
 FROM in_period ASOF LEFT JOIN usable ON cab_color = fleet AND pickup_datetime >= edition_date
 GROUP BY ALL"""
+
+
+def speed_adjusted_co2(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """How far the flat factor misses each hour's CO2, given that slow traffic burns more fuel."""
+    data = TripData(spark, source_dir, settings)
+    trips = data.clean_in_period()
+    return factor_studies.totals_with_speed_factors(trips, data.source.vehicles(), settings)
+
+
+SPEED_ADJUSTED_CO2_SQL = f"""{STAGES_SQL},
+rated AS (
+    SELECT upper(cab_color) AS taxi_type, hour_of_day,
+        round(trip_distance * coalesce(co2_grams_per_mile, 300) / 1000, 6) AS flat,
+        least(greatest((avg_mph - 21.2) / (48.3 - 21.2), 0), 1) AS pace,
+        if(avg_mph BETWEEN 1 AND 80 AND mpg_city > 0 AND mpg_highway > 0,
+            ((1 - pace) / mpg_city + pace / mpg_highway) / (0.55 / mpg_city + 0.45 / mpg_highway),
+            1) AS thirst
+    FROM staging LEFT JOIN lookup ON lower(vehicle_type) = cab_color || '_taxi'
+)
+SELECT taxi_type, hour_of_day, count(*) AS trips, sum(flat) AS flat_co2_kg,
+    sum(flat * thirst) AS adjusted_co2_kg,
+    adjusted_co2_kg / nullif(flat_co2_kg, 0) AS adjustment_ratio
+FROM rated GROUP BY taxi_type, hour_of_day"""

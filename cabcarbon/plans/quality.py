@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabcarbon.analysis import cleaning_effects, deliveries
+from cabcarbon.analysis import cleaning_effects, completeness, deliveries
 from cabcarbon.analysis.near_duplicates import drifted_copies
 from cabcarbon.config import DEFAULTS, Settings
 from cabcarbon.operators import checks
@@ -224,6 +224,32 @@ SELECT cab_color, min(pickup_day) AS first_day, max(pickup_day) AS last_day,
 FROM calendar WHERE one IS NULL GROUP BY cab_color, covered_so_far"""
 
 
+def monthly_co2_revisions(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """How each month's CO2 grew as late files arrived: a guide to when a total can be published."""
+    data = TripData(spark, source_dir, settings)
+    files = data.source.trip_files()
+    return completeness.totals_by_arrival(data.raw(), files, data.factors(), settings)
+
+
+MONTHLY_CO2_REVISIONS_SQL = f"""{STAGES_SQL},
+first_seen AS (
+    SELECT {TRIP_KEY_SQL}, date_trunc('month', min(arrived_at))::DATE AS arrival_month
+    FROM raw LEFT JOIN trip_files USING (cab_color, file_id)
+    WHERE {IS_VALID_SQL} AND {IN_PERIOD_SQL} GROUP BY ALL
+),
+added AS (
+    SELECT upper(cab_color) AS taxi_type, date_trunc('month', pickup_datetime)::DATE AS month_start,
+        arrival_month, count(*) AS added_trips,
+        sum(round(trip_distance * grams / 1000, 6)) AS added_co2_kg
+    FROM first_seen JOIN exact_factors USING (cab_color) GROUP BY ALL
+)
+SELECT *, sum(added_co2_kg) OVER (whole ORDER BY arrival_month NULLS LAST) AS known_co2_kg,
+    known_co2_kg / nullif(sum(added_co2_kg) OVER whole, 0) AS known_share
+FROM added WINDOW whole AS (PARTITION BY taxi_type, month_start)"""
+
+
 def cleaning_losses(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

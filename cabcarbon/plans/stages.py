@@ -12,6 +12,7 @@ from cabcarbon.jobs.enrich import run_enrichment, run_staging
 from cabcarbon.jobs.load import run_load
 from cabcarbon.jobs.report import MAIN_REPORTS, report_lines, run_reports
 from cabcarbon.jobs.stages import reconcile_stages, run_stages
+from cabcarbon.operators.checks import stage_counts
 from cabcarbon.plans.reports import BUCKETS_SQL, LARGEST_SQL
 from cabcarbon.plans.trip_data import (
     IN_PERIOD_SQL,
@@ -179,3 +180,16 @@ def monthly_trip_counts(
 MONTHLY_TRIP_COUNTS_SQL = f"""{STAGES_SQL}
 SELECT cab_color, date_trunc('month', pickup_datetime)::DATE AS month_start, count(*) AS source_rows
 FROM in_period GROUP BY ALL"""
+
+
+def stage_row_counts(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each fleet's rows as delivered, after cleaning and after enrichment. Nothing is stored."""
+    data = TripData(spark, source_dir, settings)
+    stages = {"raw_rows": data.raw(), "clean_rows": data.clean(), "enriched_rows": data.enriched()}
+    return stage_counts(stages, settings)
+
+
+STAGE_ROW_COUNTS_SQL = f"""
+SELECT cab_color, raw_rows, clean_rows, enriched_rows FROM ({RUN_ALL_STAGES_SQL})"""

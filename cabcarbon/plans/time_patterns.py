@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabcarbon.analysis import activity, distributions, trends
+from cabcarbon.analysis import activity, completeness, distributions, trends
 from cabcarbon.config import DEFAULTS, Settings
 from cabcarbon.plans.trip_data import STAGES_SQL, TripData
 
@@ -23,6 +23,34 @@ FROM totals this LEFT JOIN totals past
     ON past.taxi_type = this.taxi_type AND past.month_start + INTERVAL 1 YEAR = this.month_start"""
 
 
+def co2_change_decomposition(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each year's change in CO2, split into number of trips, mix of zones and CO2 per trip."""
+    return trends.change_decomposition(TripData(spark, source_dir, settings).reportable())
+
+
+CO2_CHANGE_DECOMPOSITION_SQL = f"""{STAGES_SQL},
+zones AS (
+    SELECT taxi_type, pickup_year, [pu_location_id] AS zone, count(*) AS n, avg(trip_co2_kgs) AS kg
+    FROM trips GROUP BY ALL
+),
+pairs AS (
+    SELECT taxi_type, pickup_year, coalesce(n0, 0) AS n0, coalesce(n, 0) AS n1,
+        coalesce(kg0, kg) AS kg0, coalesce(kg, kg0) AS kg1,
+        sum(n0) OVER fleet AS all0, sum(n) OVER fleet AS all1
+    FROM zones FULL JOIN (
+        SELECT taxi_type, pickup_year + 1 AS pickup_year, zone, n AS n0, kg AS kg0 FROM zones
+    ) USING (taxi_type, pickup_year, zone)
+    WINDOW fleet AS (PARTITION BY taxi_type, pickup_year)
+)
+SELECT taxi_type, pickup_year, sum(n1 * kg1 - n0 * kg0) AS change_kg,
+    sum((all1 - all0) * (n0 / all0 * kg0 + n1 / all1 * kg1)) / 2 AS volume_effect_kg,
+    sum((all0 + all1) * (n1 / all1 - n0 / all0) * (kg0 + kg1)) / 4 AS zone_mix_effect_kg,
+    sum((all0 + all1) * (n1 / all1 + n0 / all0) * (kg1 - kg0)) / 4 AS per_trip_effect_kg
+FROM pairs WHERE all0 > 0 AND all1 > 0 GROUP BY ALL"""
+
+
 def daily_co2_trend(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -65,6 +93,34 @@ FROM daily JOIN usual USING (taxi_type, pickup_day)
 WHERE usual_co2_kg > 0 AND round(co2_ratio, 6) NOT BETWEEN 0.5 AND 2"""
 
 
+def gap_filled_co2_totals(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Monthly CO2 as reported, and with an estimate for the days that have no usable trips."""
+    trips = TripData(spark, source_dir, settings).reportable()
+    return completeness.fill_empty_days(trends.daily_totals(trips, settings))
+
+
+GAP_FILLED_CO2_TOTALS_SQL = f"""{STAGES_SQL}, {_DAILY_SQL},
+covered AS (
+    SELECT taxi_type AS fleet, pickup_day AS day, total_co2_kg AS kg FROM daily WHERE trips > 0
+),
+estimated AS (
+    SELECT daily.*, if(trips > 0, 0, coalesce(
+        (a.kg * (b.day - pickup_day) + b.kg * (pickup_day - a.day)) / (b.day - a.day), a.kg, b.kg, 0
+    )) AS missing
+    FROM daily
+    ASOF LEFT JOIN covered a
+        ON a.fleet = taxi_type AND isodow(a.day) = isodow(pickup_day) AND pickup_day > a.day
+    ASOF LEFT JOIN covered b
+        ON b.fleet = taxi_type AND isodow(b.day) = isodow(pickup_day) AND pickup_day < b.day
+)
+SELECT taxi_type, date_trunc('month', pickup_day)::DATE AS month_start,
+    count(*) FILTER (trips = 0) AS empty_days, sum(total_co2_kg) AS reported_co2_kg,
+    sum(missing) AS missing_co2_kg, sum(total_co2_kg + missing) AS completed_co2_kg
+FROM estimated GROUP BY ALL"""
+
+
 def co2_weekday_hour_grid(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
@@ -35,9 +35,22 @@ class FileSystem:
 
     def files(self, folder: str, pattern: str) -> list[str]:
         """The files that match a pattern below a folder, sorted. The folder may be absent."""
-        matches = self._fs.globStatus(self._path(f"{escape_glob(folder)}/{pattern}")) or []
+        matches = self._matches(folder, pattern)
         return sorted(match.getPath().toString() for match in matches if match.isFile())
 
+    def folders(self, folder: str, pattern: str) -> list[str]:
+        """Like ``files``, for folders."""
+        matches = self._matches(folder, pattern)
+        return sorted(match.getPath().toString() for match in matches if match.isDirectory())
+
+    def first_file(self, folder: str, pattern: str) -> str | None:
+        """One of the ``files``, without fetching the names of all others."""
+        matches = self._matches(folder, pattern)
+        return next((match.getPath().toString() for match in matches if match.isFile()), None)
+
+    def _matches(self, folder: str, pattern: str) -> Sequence:
+        return self._fs.globStatus(self._path(f"{escape_glob(folder)}/{pattern}")) or []
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:

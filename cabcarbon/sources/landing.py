@@ -3,6 +3,9 @@
 Over the years the files changed the order, spelling and types of their columns. Spark cannot read
 a column as an integer from one file and as a double from the next, so files are grouped by what
 their footers say about the wanted columns, and each group gets a scan of its own.
+
+A month too large for one file may be a folder of parts under the same name. Its parts share their
+columns, so one footer is read for each delivery however large it is.
 """
 
 import logging
@@ -25,9 +28,6 @@ log = logging.getLogger(__name__)
 FACTORS_FILE = "vehicle_emissions.csv"
 FOOTER_READERS = 16
 
-# A delivery is one file, or a folder of parts. The number says where its name is in a path.
-_NAME_POSITIONS = {"*.parquet": -1, "*.parquet/[^_.]*": -2}
-
 
 @dataclass(frozen=True)
 class LandingFolder:
@@ -51,9 +51,8 @@ class LandingFolder:
 
     def _scans(self, fleet: Fleet) -> list[DataFrame]:
         groups = [
-            self.spark.read.parquet(*map(escape_glob, paths)).withColumn("file_name", _name(at))
-            for pattern, at in _NAME_POSITIONS.items()
-            for paths in self._files_by_layout(fleet, pattern)
+            self.spark.read.parquet(*map(escape_glob, paths)).withColumn("file_name", _name(depth))
+            for (depth, _), paths in self._deliveries_by_layout(fleet).items()
         ]
         if not groups:
             log.warning("No files for the %s fleet under %s", fleet.name, self.path)
@@ -61,20 +60,26 @@ class LandingFolder:
         require_trip_times([name for group in groups for name in group.columns], fleet)
         return [normalize_trips(group, fleet, ["file_name"]) for group in groups]
 
-    def _files_by_layout(self, fleet: Fleet, pattern: str) -> list[list[str]]:
+    def _deliveries_by_layout(self, fleet: Fleet) -> dict[tuple[int, frozenset[str]], list[str]]:
+        """The paths of a fleet's deliveries, by how deep their data lies and by their columns."""
         storage = FileSystem(self.spark, self.path)
         years = ",".join(map(str, self.settings.period.years))
-        paths = storage.files(f"{self.path}/{fleet.name}", f"{{{years}}}/{pattern}")
+        place = f"{self.path}/{fleet.name}", f"{{{years}}}/*.parquet"
+        samples = {path: path for path in storage.files(*place)}
+        for folder in storage.folders(*place):
+            if part := storage.first_file(folder, "[^_.]*"):
+                samples[folder] = part
+
         wanted = set(source_columns(fleet).values())
         by_layout = defaultdict(list)
         with ThreadPoolExecutor(FOOTER_READERS) as pool:
-            for path, columns in zip(paths, pool.map(storage.parquet_columns, paths)):
+            for path, columns in zip(samples, pool.map(storage.parquet_columns, samples.values())):
                 layout = frozenset(text for text in columns if wanted & set(text.lower().split()))
-                by_layout[layout].append(path)
-        return list(by_layout.values())
+                by_layout[1 if samples[path] == path else 2, layout].append(path)
+        return by_layout
 
 
-def _name(position: int) -> Column:
-    encoded = F.split_part("_metadata.file_path", F.lit("/"), F.lit(position))
+def _name(depth: int) -> Column:
+    encoded = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-depth))
     # In a path, unlike in a query string, a plus sign stands for itself.
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))

@@ -33,8 +33,11 @@ class SourceFolder:
 
     def factors(self) -> DataFrame:
         """The emission factor lookup in use."""
-        lookup = self.table("vehicle_emissions")
-        return lookup.select("vehicle_type", F.col(GRAMS).cast("double"))
+        return self.vehicles().select("vehicle_type", F.col(GRAMS).cast("double"))
+
+    def vehicles(self) -> DataFrame:
+        """That lookup with all of its columns, such as fuel and miles per gallon."""
+        return self.table("vehicle_emissions")
 
     def factor_editions(self) -> DataFrame:
         """The lines of all dated editions of the lookup, as unchecked text."""

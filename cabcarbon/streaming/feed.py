@@ -4,6 +4,7 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cabcarbon.config import DEFAULTS, Fleet, Settings
@@ -37,7 +38,10 @@ class TripFeed:
     poll_every: str | None = None
 
     def raw_trips(self) -> DataFrame:
-        """The arriving records of all fleets as one stream of raw trips with their ``file_id``."""
+        """The arriving records of all fleets as one stream of raw trips with their ``file_id``.
+
+        Records that bring no ``file_id`` get one that follows from the name of their file.
+        """
         return stack(self._fleet_stream(fleet) for fleet in self.settings.fleets)
 
     def run(self, writer: DataStreamWriter, output_dir: str, state_tasks: int | None = None) -> None:
@@ -74,4 +78,5 @@ class TripFeed:
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         records = reader.parquet(escape_glob(folder), recursiveFileLookup=True)
-        return normalize_trips(records, fleet, ["file_id"])
+        file_id = F.coalesce("file_id", F.xxhash64("_metadata.file_name"))
+        return normalize_trips(records.withColumn("file_id", file_id), fleet, ["file_id"])

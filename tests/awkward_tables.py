@@ -33,12 +33,12 @@ AMOUNTS = [None, NAN, -0.0, 0.0, 12.5, 12.5, 12.5, -12.5]
 
 # Yellow is listed twice and once more without a factor; green only appears inside other types.
 LOOKUP = [
-    ("yellow_taxi", 400.0),
-    ("YELLOW_Taxi", 353.75),
-    ("Yellow_taxi", None),
-    ("green_taxi ", 100.0),
-    ("evergreen_bus", 650.5),
-    (None, 480.0),
+    ("yellow_taxi", 400.0, 20, 28),
+    ("YELLOW_Taxi", 353.75, 0, 30),
+    ("Yellow_taxi", None, 50, 45),
+    ("green_taxi ", 100.0, 60, None),
+    ("evergreen_bus", 650.5, 9, 12),
+    (None, 480.0, None, None),
 ]
 
 EDITIONS = [
@@ -111,7 +111,14 @@ def write_awkward_tables(folder, records):
     def write(name, rows, **schema):
         write_parquet(folder / f"{name}.parquet", rows, schema)
 
-    write("vehicle_emissions", LOOKUP, vehicle_type="string", co2_grams_per_mile="double")
+    write(
+        "vehicle_emissions",
+        LOOKUP,
+        vehicle_type="string",
+        co2_grams_per_mile="double",
+        mpg_city="int",
+        mpg_highway="int",
+    )
     write(
         "factor_editions",
         EDITIONS,

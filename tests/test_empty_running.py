@@ -55,7 +55,7 @@ def test_chains_are_possible_for_one_cab(spark, zones, lane_size):
     rules = ChainingRules(lane_size=lane_size)
     legs = chain_trips(clean_frame(spark, trips), zones, rules).collect()
     assert len({leg.before for leg in legs}) == len({leg.after for leg in legs}) == len(legs) > 300
-    for before, after, wait_seconds, empty_miles in legs:
+    for _, before, after, wait_seconds, empty_miles in legs:
         assert (after.pickup_datetime - before.dropoff_datetime).total_seconds() == wait_seconds
         assert 0 < wait_seconds < 2 * rules.slot_seconds
         assert 0 < empty_miles <= wait_seconds / 3600 * rules.transit_mph

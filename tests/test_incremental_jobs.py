@@ -131,6 +131,13 @@ def test_a_later_revision_undoes_what_an_earlier_one_added(spark, store):
     assert_same_rows(store.enriched.read(), rebuilt(spark, AFTER_REISSUE))
 
 
+def test_a_file_resent_after_its_correction_changes_nothing(spark, store):
+    apply_reissues(store, reissued_frame(spark, REISSUED))
+    merge_delivery(store, raw_frame(spark, ORIGINAL), 2)
+    for trips in (store.clean.read(), clean(store.current_raw())):
+        assert_same_rows(trips, clean(raw_frame(spark, AFTER_REISSUE)))
+
+
 def test_an_interrupted_reissue_is_finished_by_running_it_again(spark, store, monkeypatch):
     def die(*_):
         raise InterruptedError
