@@ -20,8 +20,8 @@ def totals_by_arrival(
 ) -> DataFrame:
     """How each month's CO2 grew with every month in which more of its trips arrived.
 
-    A trip arrives with the first file that holds it. Trips that only unlisted files hold have a null
-    ``arrival_month`` and count as the last to arrive.
+    A trip arrives with the first file that holds it. Trips that only unlisted files hold have a
+    null ``arrival_month`` and count as the last to arrive.
     """
     arrivals = trip_files.select(*FILE, month_start(F.col("arrived_at")).alias("arrival_month"))
     usable = raw.where(is_valid(settings.limits) & picked_up_in(settings.period))

@@ -42,8 +42,9 @@ def borough_rollup(trips: DataFrame, zones: DataFrame) -> DataFrame:
         F.sum("trip_distance").alias("total_miles"), *trips_and_co2()
     )
     for end in ("pu", "do"):
-        boroughs = zones.select("location_id", "borough").toDF(f"{end}_location_id", f"{end}_borough")
-        routes = routes.join(boroughs, f"{end}_location_id", "left")
+        zone = f"{end}_location_id"
+        boroughs = zones.select("location_id", "borough").toDF(zone, f"{end}_borough")
+        routes = routes.join(boroughs, zone, "left")
     grain = (
         F.when(F.grouping("taxi_type") == 1, "all")
         .when(F.grouping("pu_borough") == 1, "fleet")
@@ -79,7 +80,7 @@ def usual_route_miles(clean_trips: DataFrame, min_trips: int) -> DataFrame:
 
 
 def detours(trips: DataFrame, min_trips: int = 5, factor: float = 2.0) -> DataFrame:
-    """Trips over ``factor`` times as long as is usual on their route, with the CO2 of the excess."""
+    """Trips over ``factor`` times as long as is usual on their route, with their excess CO2."""
     usual = materialize(usual_route_miles(trips, min_trips))
     miles, usual_miles = F.col("trip_distance"), F.col("usual_miles")
     return (

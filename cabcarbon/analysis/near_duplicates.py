@@ -125,7 +125,7 @@ def _cluster_cells(cells: DataFrame) -> DataFrame:
             "node", F.last("head", ignorenulls=True).over(stretch)
         )
     )
-    outgoing = runs.select("signature", F.explode("links").alias("cell"), F.col("node").alias("src"))
+    outgoing = runs.select("signature", F.explode("links"), "node").toDF(*PLACE, "src")
     bridges = outgoing.join(runs.select(*PLACE, F.col("node").alias("dst")), PLACE)
     return runs.join(connected_components(bridges), "node", "left").withColumn(
         "cluster", F.coalesce("component", "node")

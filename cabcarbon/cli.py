@@ -129,7 +129,8 @@ class Commands:
         if options.job in RAW_STREAMS:
             RAW_STREAMS[options.job](feed, options.output)
         else:
-            CO2_STREAMS[options.job](feed, read_factors(self.spark, options.factors), options.output)
+            lookup = read_factors(self.spark, options.factors)
+            CO2_STREAMS[options.job](feed, lookup, options.output)
 
     def query(self) -> None:
         """Run a ready-made query, and show its first rows or write all of them."""

@@ -33,9 +33,8 @@ class ZoneGraph:
 
     def __init__(self, clean_trips: DataFrame) -> None:
         routes = clean_trips.where("pu_location_id != do_location_id").groupBy(*ROUTE).count()
-        ends = [F.struct(F.col(a).alias("src"), F.col(b).alias("dst")) for a, b in (ROUTE, ROUTE[::-1])]
-        both_ways = routes.select(F.inline(F.array(*ends)), "count").groupBy("src", "dst")
-        self.edges = snapshot(both_ways.agg(F.sum("count").alias("trips")))
+        both_ways = routes.union(routes.select(*reversed(ROUTE), "count"))
+        self.edges = snapshot(both_ways.groupBy(*ROUTE).sum("count").toDF("src", "dst", "trips"))
         self.zones = snapshot(self.edges.groupBy("src").sum("trips").toDF("zone", "trip_ends"))
         self.size, self.trip_ends = self.zones.agg(F.count("*"), F.sum("trip_ends")).first()
 

@@ -57,7 +57,7 @@ def _zones(routes: DataFrame) -> DataFrame:
 
 
 def _moves(routes: DataFrame, zones: DataFrame) -> DataFrame:
-    """The ``chance`` of going from a ``node`` to a ``next_node``. A hub is a node without a zone."""
+    """The ``chance`` of going from a ``node`` to a ``next_node``. A hub has no zone."""
 
     def node(zone: Column) -> Column:
         return F.struct("cab_color", zone.cast("bigint").alias("location_id"))
@@ -90,14 +90,16 @@ def _long_run_visits(moves: DataFrame, zone_count: int, tolerance: float) -> Dat
         chance.alias("visits"),
         F.isnull("next_node.location_id").cast("double").alias("earlier"),
     )
-    tasks = min(1 + moves.count() // MOVES_PER_TASK, moves.sparkSession.sparkContext.defaultParallelism)
+    cores = moves.sparkSession.sparkContext.defaultParallelism
+    tasks = min(1 + moves.count() // MOVES_PER_TASK, cores)
     with cached(moves.repartition(tasks, "next_node")) as moves:
+        # Spark knows how a cached frame is partitioned only once it is filled.
         moves.count()
         # Each step shrinks the change at least by the damping, so these steps are always enough.
         for _ in range(0, math.ceil(math.log(tolerance, DAMPING)), STEPS_PER_SNAPSHOT):
             for _ in range(STEPS_PER_SNAPSHOT):
                 arriving = moves.join(broadcast_if_small(shares, zone_count), "node")
-                shares = arriving.groupBy("next_node").agg(*onward).toDF("node", "visits", "earlier")
+                shares = arriving.groupBy(F.col("next_node").alias("node")).agg(*onward)
             shares = snapshot(shares)
             if shares.where(is_moving).isEmpty():
                 break

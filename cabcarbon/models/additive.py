@@ -27,6 +27,8 @@ STIFFNESS = 5.0
 # bend it their way wherever they have a range of values to themselves.
 SHARE_TO_BEND = 0.005
 
+_MOMENT_PART = "model int, cell int, part double"
+
 
 @dataclass(frozen=True)
 class Term:
@@ -110,7 +112,7 @@ def _least_squares(
     ]
     sums = (
         rows.select(*[values.alias(f"model_{index}") for index, values in enumerate(inputs)])
-        .mapInArrow(lambda batches: _sum_moments(batches, knots), "model int, cell int, part double")
+        .mapInArrow(lambda batches: _sum_moments(batches, knots), _MOMENT_PART)
         .groupBy("model", "cell")
         .sum("part")
         .collect()

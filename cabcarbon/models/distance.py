@@ -78,7 +78,7 @@ class DistanceWitnesses:
         return cls(by_fare, by_duration, unweighed.routes, spread)
 
     def _testify(self, evidence: DataFrame) -> DataFrame:
-        # A trip that was learned from is taken out of its route's mean, or it would vouch for itself.
+        # A trip is taken out of its own route's mean, or it would vouch for itself.
         others = F.col("route_trips") - F.isnotnull("log_miles").cast("int")
         by_route = F.try_divide(F.col("route_sum") - F.zeroifnull("log_miles"), others)
         estimates = dict(zip(WITNESSES, [self.by_fare, self.by_duration, by_route]))

@@ -86,8 +86,8 @@ def _stands(clean_trips: DataFrame, zones: DataFrame, rules: ChainingRules) -> D
     """Each trip as a free cab (``before``) and as a waiting fare (``after``), by zone and slot."""
 
     def stand(is_cab: bool, zone: str, time: str) -> Column:
-        slot = slot_of(epoch_seconds(F.col(time)), rules.slot_seconds) + int(is_cab)
-        return F.struct(F.lit(is_cab).alias("is_cab"), F.col(zone).alias("zone"), slot.alias("slot"))
+        slot = (slot_of(epoch_seconds(F.col(time)), rules.slot_seconds) + int(is_cab)).alias("slot")
+        return F.struct(F.lit(is_cab).alias("is_cab"), F.col(zone).alias("zone"), slot)
 
     both = F.array(
         stand(True, "do_location_id", "dropoff_datetime"),
@@ -119,7 +119,9 @@ def _in_lanes(stands: DataFrame, lane_size: int) -> DataFrame:
     )
 
 
-def _pair_off(stands: DataFrame, queue: list[str], already_paired: Column | None = None) -> DataFrame:
+def _pair_off(
+    stands: DataFrame, queue: list[str], already_paired: Column | None = None
+) -> DataFrame:
     """Within each queue, give the n-th free cab the n-th fare. The rest keep a null partner."""
     time = F.coalesce("before.dropoff_datetime", "after.pickup_datetime")
     paired = F.lit(False) if already_paired is None else already_paired

@@ -41,7 +41,7 @@ def hourly_profiles(trips: DataFrame) -> DataFrame:
 
 
 def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
-    """Each zone's ``cluster_no`` and its ``squared_distance`` from the centre, which is its nearest.
+    """Each zone's ``cluster_no`` and its ``squared_distance`` from its centre, the nearest one.
 
     Clusters are numbered from 1 by their lowest zone. There are fewer only for lack of profiles.
     """
@@ -72,8 +72,9 @@ def _assign(profiles: DataFrame, centres: Sequence[Centre]) -> DataFrame:
             zip_with(profile, centre, (a, b) -> (a - b) * (a - b)), 0D, (sum, part) -> sum + part
         ))"""
     )
+    literal = F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")
     return (
-        profiles.withColumn("centres", F.from_json(F.lit(json.dumps(centres)), "array<array<double>>"))
+        profiles.withColumn("centres", literal)
         .withColumn("distances", distances)
         .selectExpr(
             *profiles.columns,
@@ -89,7 +90,8 @@ def _with_seeds(profiles: DataFrame, centres: Sequence[Centre], count: int) -> l
     while len(centres) < count:
         distance = F.coalesce("squared_distance", F.lit(1.0))
         candidates = _assign(profiles, centres).where(distance > 0)
-        seed = candidates.orderBy((distance * F.col("total_co2_kg")).desc(), "pu_location_id").first()
+        far_co2 = distance * F.col("total_co2_kg")
+        seed = candidates.orderBy(far_co2.desc(), "pu_location_id").first()
         if seed is None:
             break
         centres.append(seed.profile)
@@ -99,8 +101,8 @@ def _with_seeds(profiles: DataFrame, centres: Sequence[Centre], count: int) -> l
 def _means(profiles: DataFrame, centres: Sequence[Centre]) -> list[Centre]:
     """The mean profile of each centre that is nearest to some zone."""
     sums = ", ".join(f"sum(bigint(rint(profile[{hour}] * {SHARE_UNITS})))" for hour in HOURS)
-    groups = _assign(profiles, centres).groupBy("centre").agg(F.count("*"), F.expr(f"array({sums})"))
+    groups = _assign(profiles, centres).groupBy("centre")
     return [
         [units / (zones * SHARE_UNITS) for units in totals]
-        for _, zones, totals in sorted(groups.collect())
+        for _, zones, totals in sorted(groups.agg(F.count("*"), F.expr(f"array({sums})")).collect())
     ]

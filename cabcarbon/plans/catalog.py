@@ -16,7 +16,16 @@ from cabcarbon.plans import (
     zone_graph,
 )
 
-MODULES = (stages, reports, corrections, quality, time_patterns, trip_patterns, zone_graph, estimates)
+MODULES = (
+    stages,
+    reports,
+    corrections,
+    quality,
+    time_patterns,
+    trip_patterns,
+    zone_graph,
+    estimates,
+)
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function

@@ -102,7 +102,7 @@ FROM steps LEFT JOIN sides USING (cab_color, file_id, revision) GROUP BY ALL"""
 def restate_with_new_factors(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Restate the stored trips with the latest valid factor edition; yearly CO2 before and after."""
+    """Restate the stored trips with the latest valid edition; yearly CO2 before and after."""
     data = TripData(spark, source_dir, settings)
     return restate(data.stored("factors", "clean", "enriched"), data.editions())
 

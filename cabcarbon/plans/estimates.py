@@ -36,7 +36,7 @@ def approx_co2_quantiles(
 def approx_distinct_routes(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """How many routes each fleet serves per month, year and overall, from stored monthly sketches."""
+    """How many routes each fleet serves per month, year and overall, from monthly sketches."""
     data = TripData(spark, source_dir, settings)
     stored = data.store.route_sketches
     if not stored.stage.is_current():
@@ -75,7 +75,7 @@ def predict_trip_duration(
 def score_suspect_trips(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Each clean trip of the period with a score for being faulty, and the CO2 that this distorts."""
+    """Each clean trip with a score for being faulty, and the CO2 that this distorts."""
     data = TripData(spark, source_dir, settings)
     return score_trips(data.clean_in_period(), data.factors(), settings)
 
@@ -83,7 +83,7 @@ def score_suspect_trips(
 def forecast_monthly_co2(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The last year's monthly CO2 per fleet and zone as forecast from earlier years, and as it was."""
+    """The last year's monthly CO2 per fleet and zone, as forecast beforehand and as it was."""
     trips = TripData(spark, source_dir, settings).reportable()
     return forecast_year(trips, settings.period.last_year)
 

@@ -79,7 +79,7 @@ FROM counts UNPIVOT (violations FOR check_name IN (
 def not_null_checks(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Missing pickups and CO2 in the staging trips, and in the raw trips had they not been cleaned."""
+    """Missing pickups and CO2 in the staging trips, and in the raw trips if left uncleaned."""
     data = TripData(spark, source_dir, settings)
     lookup = data.factors()
 
@@ -213,7 +213,9 @@ def coverage_gaps(spark: SparkSession, source_dir: str, settings: Settings = DEF
 
 COVERAGE_GAPS_SQL = f"""{STAGES_SQL},
 covered AS (SELECT DISTINCT cab_color, pickup_datetime::DATE AS pickup_day, 1 AS one FROM clean),
-records AS (SELECT cab_color, pickup_datetime::DATE AS pickup_day, count(*) AS n FROM raw GROUP BY ALL),
+records AS (
+    SELECT cab_color, pickup_datetime::DATE AS pickup_day, count(*) AS n FROM raw GROUP BY ALL
+),
 calendar AS (
     SELECT *, count(one) OVER (PARTITION BY cab_color ORDER BY pickup_day) AS covered_so_far
     FROM fleets CROSS JOIN days

@@ -31,7 +31,9 @@ def co2_by_hour(spark: SparkSession, source_dir: str, settings: Settings = DEFAU
     return reports.ranked_buckets(trips, "hour_of_day")
 
 
-def co2_by_weekday(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def co2_by_weekday(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each fleet's weekdays, Sunday 0 to Saturday 6, ranked by mean CO2 per trip."""
     trips = TripData(spark, source_dir, settings).reportable()
     return reports.ranked_buckets(trips, "day_of_week")

@@ -83,7 +83,8 @@ lines AS (
         pickup_datetime AS pickup_ts, trip_co2_kgs AS co2_kg
     FROM trips ORDER BY taxi_type, {LARGEST_SQL})
     UNION ALL BY NAME
-    SELECT 'buckets_' || dimension AS report, taxi_type, bucket, avg_co2 AS co2_kg, trips, bucket_rank
+    SELECT 'buckets_' || dimension AS report, taxi_type, bucket, avg_co2 AS co2_kg, trips,
+        bucket_rank
     FROM buckets
     UNION ALL BY NAME
     SELECT 'monthly_totals_co2_by_month' AS report, taxi_type, month_start,
@@ -91,13 +92,15 @@ lines AS (
     FROM trips GROUP BY ALL
 )
 SELECT report,
-    row_number() OVER (PARTITION BY report ORDER BY taxi_type DESC, bucket_rank, month_start)::INTEGER
-        AS line_no,
+    row_number() OVER (PARTITION BY report ORDER BY taxi_type DESC, bucket_rank, month_start)
+        ::INTEGER AS line_no,
     taxi_type, bucket, month_start, pickup_ts, co2_kg, trips
 FROM lines"""
 
 
-def run_all_stages(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def run_all_stages(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Go from source to reports in two runs, and reconcile the row counts of the stages.
 
     The first run ends after cleaning. The second shares nothing with it but the stored tables.

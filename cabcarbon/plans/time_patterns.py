@@ -15,7 +15,9 @@ def co2_year_over_year(
 
 
 CO2_YEAR_OVER_YEAR_SQL = f"""{STAGES_SQL},
-totals AS (SELECT taxi_type, month_start, count(*) AS n, sum(trip_co2_kgs) AS co2 FROM trips GROUP BY ALL)
+totals AS (
+    SELECT taxi_type, month_start, count(*) AS n, sum(trip_co2_kgs) AS co2 FROM trips GROUP BY ALL
+)
 SELECT this.taxi_type, this.month_start, this.n AS trips, this.co2 AS total_co2_kg,
     this.co2 / nullif(past.co2, 0) AS co2_ratio, this.n / past.n AS trips_ratio,
     (this.co2 / this.n) / nullif(past.co2 / past.n, 0) AS per_trip_ratio
@@ -148,21 +150,23 @@ shares AS (
             - epoch_us(greatest(pickup_datetime, hour_start)))
         / (epoch_us(dropoff_datetime) - epoch_us(pickup_datetime)) AS co2
     FROM (
-        SELECT *, unnest(range(date_trunc('hour', pickup_datetime), dropoff_datetime, INTERVAL 1 HOUR))
-            AS hour_start
+        SELECT *, unnest(
+            range(date_trunc('hour', pickup_datetime), dropoff_datetime, INTERVAL 1 HOUR)
+        ) AS hour_start
         FROM trips WHERE dropoff_datetime > pickup_datetime
     )
     UNION ALL
     SELECT taxi_type, date_trunc('hour', pickup_datetime), trip_co2_kgs
     FROM trips WHERE dropoff_datetime <= pickup_datetime
 )
-SELECT taxi_type, hour_start, count(*) AS active_trips, sum(co2) AS co2_kg FROM shares GROUP BY ALL"""
+SELECT taxi_type, hour_start, count(*) AS active_trips, sum(co2) AS co2_kg
+FROM shares GROUP BY ALL"""
 
 
 def peak_concurrent_trips(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Each day's highest number of trips under way at once: the fewest cabs a fleet can have had."""
+    """Each day's highest number of trips under way at once: the fewest cabs that a fleet had."""
     return activity.daily_peaks(TripData(spark, source_dir, settings).clean_in_period())
 
 

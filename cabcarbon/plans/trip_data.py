@@ -103,9 +103,10 @@ _FEATURES_SQL = """CASE WHEN dropoff_datetime > pickup_datetime THEN trip_distan
 
 # Common table expressions over the source tables alone.
 SOURCES_SQL = f"""
-fleets AS (SELECT cab_color, upper(cab_color) AS taxi_type FROM (VALUES ('yellow'), ('green')) f(cab_color)),
+fleets(cab_color, taxi_type) AS (VALUES ('yellow', 'YELLOW'), ('green', 'GREEN')),
 days AS (
-    SELECT range::DATE AS pickup_day FROM range(DATE '2015-01-01', DATE '2025-01-01', INTERVAL 1 DAY)
+    SELECT range::DATE AS pickup_day
+    FROM range(DATE '2015-01-01', DATE '2025-01-01', INTERVAL 1 DAY)
 ),
 delivered AS (
     SELECT 'yellow' AS cab_color, tpep_pickup_datetime AS pickup_datetime,
@@ -167,6 +168,7 @@ editions AS (
     FROM factor_editions
     WHERE edition_date NOT IN (
         SELECT edition_date FROM factor_editions
-        WHERE NOT regexp_full_match(co2_grams_per_mile, ' *([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)? *')
+        WHERE NOT regexp_full_match(
+            co2_grams_per_mile, ' *([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)? *')
     )
 )"""

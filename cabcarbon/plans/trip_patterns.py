@@ -44,8 +44,8 @@ placed AS (
     LEFT JOIN taxi_zones origin ON origin.location_id = pu_location_id
     LEFT JOIN taxi_zones target ON target.location_id = do_location_id
 )
-SELECT ['pair', 'origin', 'fleet', 'all'][1 + bit_count(grouping(taxi_type, pu_borough, do_borough))]
-        AS grain,
+SELECT ['pair', 'origin', 'fleet', 'all']
+        [1 + bit_count(grouping(taxi_type, pu_borough, do_borough))] AS grain,
     taxi_type, pu_borough, do_borough, count(*) AS trips, sum(trip_distance) AS total_miles,
     sum(trip_co2_kgs) AS total_co2_kg
 FROM placed GROUP BY ROLLUP (taxi_type, pu_borough, do_borough) HAVING count(*) > 0"""
@@ -90,7 +90,9 @@ FROM trips JOIN (
 WHERE round(trip_distance / usual_miles, 6) > 2"""
 
 
-def poolable_trips(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def poolable_trips(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Per fleet and month, the trips and CO2 that could have shared a cab with another trip."""
     return poolable_by_month(TripData(spark, source_dir, settings).reportable())
 

@@ -9,8 +9,10 @@ from cabcarbon.graphs.flow_rank import flow_rank
 from cabcarbon.plans.trip_data import TripData
 
 
-def zone_flow_rank(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Where the flow of trips carries each fleet's cabs in the long run: a guide to charger sites."""
+def zone_flow_rank(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Where the flow of trips carries each fleet's cabs in the long run: sites for chargers."""
     return flow_rank(TripData(spark, source_dir, settings).clean_in_period())
 
 

@@ -44,7 +44,9 @@ class TripFeed:
         """
         return stack(self._fleet_stream(fleet) for fleet in self.settings.fleets)
 
-    def run(self, writer: DataStreamWriter, output_dir: str, state_tasks: int | None = None) -> None:
+    def run(
+        self, writer: DataStreamWriter, output_dir: str, state_tasks: int | None = None
+    ) -> None:
         """Run a job, with its progress kept in ``<output_dir>/checkpoint``.
 
         A job whose state is tiny can keep it in a few ``state_tasks``, and not in as many as the

@@ -30,7 +30,7 @@ def track_largest_trips(feed: TripFeed, lookup: DataFrame, output_dir: str) -> K
 
 
 def track_file_quality(feed: TripFeed, output_dir: str) -> KeyedTable:
-    """Keep a table of each file's records and violations, and flag files that are largely invalid."""
+    """Keep a table of each file's records and violations, and flag largely invalid files."""
     limits = feed.settings.limits
     counted = rule_violations(limits) | {"invalid_rows": is_invalid(limits)}
     quality = (

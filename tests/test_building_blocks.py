@@ -50,7 +50,8 @@ def test_size_check_is_exact(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, how):
     facts = spark.range(300).select("id", F.nullif(F.col("id") % 5, F.lit(4)).alias("key"))
-    lookup = frame(spark, [(0, "a"), (0, "b"), (1, "c"), (None, "d")], {"key": "bigint", "v": "string"})
+    entries = [(0, "a"), (0, "b"), (1, "c"), (None, "d")]
+    lookup = frame(spark, entries, {"key": "bigint", "v": "string"})
     salted = join_lookup(facts, lookup, ["key"], how, max_broadcast_rows=1)
     assert_same_rows(salted, facts.join(lookup, "key", how))
 
@@ -61,7 +62,8 @@ def test_facts_are_pruned_only_by_a_short_list_of_keys(spark, keys, kept):
 
 
 def test_rows_are_repeated_across_chunks(spark):
-    counts = frame(spark, [("a", 0), ("b", 1), ("c", 3), ("d", 10)], {"key": "string", "n": "bigint"})
+    rows = [("a", 0), ("b", 1), ("c", 3), ("d", 10)]
+    counts = frame(spark, rows, {"key": "string", "n": "bigint"})
     repeated = repeat_rows(counts, "n", chunk=3)
     assert rows_of(repeated.groupBy("key").count()) == [("b", 1), ("c", 3), ("d", 10)]
 

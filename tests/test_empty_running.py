@@ -13,7 +13,8 @@ from tests.comparing import rows_of
 @pytest.fixture(scope="module")
 def zones(spark):
     rows = [(1, "North", "core"), (2, "North", "core"), (3, "South", "outer"), (4, None, None)]
-    return frame(spark, rows, {"location_id": "bigint", "borough": "string", "service_zone": "string"})
+    columns = {"location_id": "bigint", "borough": "string", "service_zone": "string"}
+    return frame(spark, rows, columns)
 
 
 def test_a_planted_shift_is_recovered(spark, zones):

@@ -63,7 +63,14 @@ def test_calendar_parts(spark, text, parts):
 
 @pytest.mark.parametrize(
     ("value", "rounded"),
-    [(0.5, 1), (2.5, 3), (-2.5, -3), (0.49999999999999994, 0), (1e300, 1e300), (math.inf, math.inf)],
+    [
+        (0.5, 1),
+        (2.5, 3),
+        (-2.5, -3),
+        (0.49999999999999994, 0),
+        (1e300, 1e300),
+        (math.inf, math.inf),
+    ],
 )
 def test_halves_round_away_from_zero(spark, value, rounded):
     assert evaluate(spark, round_half_away(F.lit(value), 0)) == rounded

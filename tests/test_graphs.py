@@ -37,7 +37,8 @@ def test_flow_rank_is_the_walkers_long_run_share(spark, monkeypatch, limit, tole
 
 
 def test_a_leg_is_the_median_of_enough_trips_between_real_zones(spark):
-    miles = {(1, 2): [1, 2, 4, 90], (2, 1): [1, 2], (1, 1): [1] * 3, (1, 3): [1] * 3, (9, 1): [1] * 3}
+    miles = {(1, 2): [1, 2, 4, 90], (2, 1): [1, 2]}
+    miles |= {route: [1] * 3 for route in [(1, 1), (1, 3), (9, 1)]}
     trips = [trip(miles=value, route=route) for route, values in miles.items() for value in values]
     zones = [(1, "core"), (2, "outer"), (3, None)]
     zones = frame(spark, zones, {"location_id": "bigint", "service_zone": "string"})

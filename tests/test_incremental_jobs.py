@@ -150,7 +150,8 @@ def test_an_interrupted_reissue_is_finished_by_running_it_again(spark, store, mo
     apply_reissues(store, reissued_frame(spark, REISSUED))
     expected = rebuilt(spark, AFTER_REISSUE)
     assert_same_rows(store.enriched.read(), expected)
-    assert_same_rows(store.monthly_totals.read(), monthly_totals(reportable(expected)).drop("trips"))
+    totals = monthly_totals(reportable(expected)).drop("trips")
+    assert_same_rows(store.monthly_totals.read(), totals)
 
 
 def test_restating_rewrites_only_fleets_whose_factor_changes(spark, store):
@@ -168,5 +169,6 @@ def test_restating_rewrites_only_fleets_whose_factor_changes(spark, store):
         ("YELLOW", 2020, 5, 16.4, 4.1),
     ]
     assert months_with(before & data_files(store.enriched.table.path)) == {("green", "02")}
-    assert rows_of(store.factors.read()) == [("GREEN_TAXI", 200), ("Yellow_Taxi", 100), ("van", 500)]
+    lookup = rows_of(store.factors.read())
+    assert lookup == [("GREEN_TAXI", 200), ("Yellow_Taxi", 100), ("van", 500)]
     assert store.enriched.stage.is_current()

@@ -38,7 +38,9 @@ def data(spark, small_dir):
 def test_additive_fit_recovers_curves_despite_outliers(spark):
     draw = random.Random(6)
     points = [(draw.uniform(0, 6), draw.randrange(3)) for _ in range(6000)]
-    rows = [(x, kind, math.sin(x) + kind, 5.0 * (n % 50 == 0)) for n, (x, kind) in enumerate(points)]
+    rows = [
+        (x, kind, math.sin(x) + kind, 5.0 * (n % 50 == 0)) for n, (x, kind) in enumerate(points)
+    ]
     columns = {"x": "double", "kind": "int", "truth": "double", "fault": "double"}
     table = frame(spark, [*rows, (None, 1, 9.0, 0.0)], columns)
     terms = [Term(F.col("x"), 0, 6, knots=25), Term.categories(F.col("kind"), 3)]

@@ -72,7 +72,8 @@ def test_busiest_routes_among_far_more_routes_than_counters(spark):
     true_counts = dict(rows_of(trips.groupBy(ROUTE[0]).count().where("count >= 400")))
 
     found = sketches.busiest_routes(trips.repartition(3)).collect()
-    assert {zone for zone, count in true_counts.items() if count >= 800} <= {row[1] for row in found}
+    frequent = {zone for zone, count in true_counts.items() if count >= 800}
+    assert frequent <= {row[1] for row in found}
     for route in found:
         assert route.fleet_trips == 200_000
         assert route.approx_trips == pytest.approx(true_counts[route.pu_location_id], abs=200)
@@ -96,5 +97,6 @@ def test_a_sample_has_the_exact_size_in_any_row_order(spark):
 def test_a_sample_estimates_the_total_miles(spark, medium_dir):
     trips = TripData(spark, medium_dir).clean_in_period()
     [true_miles] = trips.agg(F.sum("trip_distance")).first()
-    [estimate] = stratified_sample(trips, 20).selectExpr("sum(trip_distance * sample_weight)").first()
+    weighted = stratified_sample(trips, 20)
+    [estimate] = weighted.selectExpr("sum(trip_distance * sample_weight)").first()
     assert estimate == pytest.approx(true_miles, rel=0.1)

@@ -17,16 +17,19 @@ TIMES = {"tpep_pickup_datetime": "timestamp_ntz", "tpep_dropoff_datetime": "time
 
 
 def test_files_are_aligned_by_name_whatever_their_types(spark, tmp_path):
+    loud_pickup = {"TPEP_PICKUP_DATETIME": "timestamp_ntz"}
+    with_extra = TIMES | {"passenger_count": "bigint", "y": "string"}
     layouts = {
-        "2015/a.parquet": ((NOON, NOON, 2, "x"), TIMES | {"passenger_count": "bigint", "y": "string"}),
+        "2015/a.parquet": ((NOON, NOON, 2, "x"), with_extra),
         "2015/b.parquet": ((2.6, NOON, NOON), {"Passenger_Count": "double"} | TIMES),
-        "2019/c [1]+%20.parquet": ((NOON, 4), {"TPEP_PICKUP_DATETIME": "timestamp_ntz", "y": "int"}),
+        "2019/c [1]+%20.parquet": ((NOON, 4), loud_pickup | {"y": "int"}),
         "2024/d.parquet/part-0": ((NOON, NOON, 5), TIMES | {"passenger_count": "int"}),
     }
     for name, (row, schema) in layouts.items():
         write_parquet(tmp_path / "yellow" / name, [row], schema)
     trips = LandingFolder(spark, str(tmp_path)).raw_trips()
-    assert rows_of(trips, "file_name", "pickup_datetime", "dropoff_datetime", "passenger_count") == [
+    shown = ["file_name", "pickup_datetime", "dropoff_datetime", "passenger_count"]
+    assert rows_of(trips, *shown) == [
         ("a.parquet", NOON, NOON, 2),
         ("b.parquet", NOON, NOON, 3),
         ("c [1]+%20.parquet", NOON, None, None),
@@ -35,7 +38,8 @@ def test_files_are_aligned_by_name_whatever_their_types(spark, tmp_path):
 
 
 def test_other_files_are_ignored_and_a_fleet_without_any_is_skipped(spark, tmp_path, caplog):
-    for name in ["2014/a.parquet", "2025/a.parquet", "2020/a.part", "a.parquet", "2020/x/a.parquet"]:
+    strays = ["2014/a.parquet", "2025/a.parquet", "2020/a.part", "a.parquet", "2020/x/a.parquet"]
+    for name in strays:
         write_parquet(tmp_path / "yellow" / name, [(NOON, NOON)], TIMES)
     assert column_of(LandingFolder(spark, str(tmp_path)).raw_trips(), "file_name") == []
     assert "No files for the yellow fleet" in caplog.text

@@ -71,7 +71,8 @@ def test_times_labelled_as_utc_keep_their_reading(spark):
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 @pytest.mark.parametrize(
-    "value", ["double('NaN') AS passenger_count", "3e9 AS passenger_count", "3000000000 payment_type"]
+    "value",
+    ["double('NaN') AS passenger_count", "3e9 AS passenger_count", "3000000000 payment_type"],
 )
 def test_a_number_that_fits_no_int_stops_the_job(spark, value, ansi):
     session = spark.newSession()

@@ -56,7 +56,8 @@ def test_enriched_trips_equal_the_batch_result(deliver, data, thirds):
 
 
 def test_bucket_means_equal_the_batch_result(deliver, data, thirds):
-    expected = reports.bucket_means(reports.bucket_totals(reports.calendar_cells(data.reportable())))
+    cells = reports.calendar_cells(data.reportable())
+    expected = reports.bucket_means(reports.bucket_totals(cells))
     stored = deliver(totals.track_bucket_means, *thirds, lookup=data.factors())
     assert_same_rows(stored.drop("total_co2_kg"), expected)
 

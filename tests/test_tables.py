@@ -20,7 +20,8 @@ JANUARY = FleetMonth("yellow", date(2020, 1, 1))
 
 def test_a_month_is_replaced_and_emptied_alone(spark, tmp_path):
     table = MonthlyTable(spark, str(tmp_path), CLEAN_TRIP)
-    table.replace(clean_frame(spark, [trip("2020-01-05", miles=1.0), trip("2020-02-05", miles=2.0)]))
+    trips = [trip("2020-01-05", miles=1.0), trip("2020-02-05", miles=2.0)]
+    table.replace(clean_frame(spark, trips))
     february = {path for path in data_files(tmp_path) if "2020-02-01" in path}
 
     table.replace_partitions(clean_frame(spark, [trip("2020-01-09", miles=3.0)]))

@@ -38,7 +38,8 @@ def test_clusters_equal_those_from_all_pairs(spark):
 
 def test_a_chain_of_days_is_one_cluster(spark):
     chain = [trip(after(60 * step)) for step in range(4000)]
-    apart = [trip(after(-60.000001)), trip(after(30), cab_color="green"), trip(after(30), miles=9.0)]
+    apart = [trip(after(-60.000001)), trip(after(30), cab_color="green")]
+    apart.append(trip(after(30), miles=9.0))
     found = drifted_copies(clean_frame(spark, chain + apart))
     assert rows_of(found.groupBy("cluster_size", "kept_pickup").count()) == [(4000, MIDNIGHT, 4000)]
 
@@ -46,7 +47,8 @@ def test_a_chain_of_days_is_one_cluster(spark):
 def test_partners_must_be_near_fit_and_be_other_rides(spark):
     def pair(zone, party, other_party, gap, **other):
         first = trip(after(-100), route=(zone, 1), passenger_count=party)
-        return [first, trip(after(gap - 100), route=(zone, 1), passenger_count=other_party, **other)]
+        second = trip(after(gap - 100), route=(zone, 1), passenger_count=other_party, **other)
+        return [first, second]
 
     partners = pair(1, 1, 3, 300, cab_color="green") + pair(2, 2, 2, 0, miles=5.0)
     strangers = pair(3, 1, 1, 300.000001) + pair(4, 2, 3, 1) + pair(5, 1, -1, 1)
