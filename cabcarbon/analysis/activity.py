@@ -6,16 +6,13 @@ from pyspark.sql import functions as F
 from cabcarbon.functions.clock import (
     MICROS_PER_DAY,
     MICROS_PER_HOUR,
-    MICROS_PER_MINUTE,
+    MICROS_PER_SECOND,
     day_of,
     epoch_micros,
     from_epoch_micros,
     slot_of,
 )
 
-# Starts and ends are put in order within blocks of this length, which must divide a day.
-SWEEP_BLOCK = 15 * MICROS_PER_MINUTE
-
 
 def _with_span(trips: DataFrame) -> DataFrame:
     pickup, dropoff = F.col("pickup_datetime"), F.col("dropoff_datetime")
@@ -51,48 +48,64 @@ def hourly_inventory(trips: DataFrame) -> DataFrame:
 def daily_peaks(clean_trips: DataFrame) -> DataFrame:
     """Per fleet and day, the most trips under way at one instant, and the first such instant.
 
-    This is a running sum over starts (+1) and ends (-1). A trip that passes midnight starts again
-    on the new day, which makes days independent. Within a day the sum is taken in two levels, first
-    inside short blocks and then over the blocks, so that no task sorts a whole day.
+    This is a running sum over starts (+1) and ends (-1). Instants between two whole seconds are
+    summed up apart first, so a day's window has 172,800 rows at most, however many trips it has.
+    """
+    changes = _changes(clean_trips)
+    on_the_second = changes.where("NOT has_fraction").withColumn("level", F.col("change"))
+    in_second = Window.partitionBy("second", "cab_color").orderBy("at")
+    between_seconds = (
+        changes.where("has_fraction")
+        .withColumn("level", F.sum("change").over(in_second))
+        .groupBy("second", "cab_color", "has_fraction")
+        .agg(F.sum("change").alias("change"), *_first_peak(F.col("at")))
+    )
+
+    in_day = Window.partitionBy("day", "cab_color").orderBy("at")
+    carried = F.sum("change").over(in_day.rowsBetween(Window.unboundedPreceding, -1))
+    peak_at = from_epoch_micros(F.col("at"))
+    return (
+        on_the_second.unionByName(between_seconds)
+        .withColumn("day", slot_of(F.col("at"), MICROS_PER_DAY))
+        .withColumn("level", F.zeroifnull(carried) + F.col("level"))
+        .groupBy("day", "cab_color")
+        .agg(*_first_peak(2 * F.col("second") + F.col("has_fraction").cast("int")))
+        .select(
+            "cab_color",
+            day_of(peak_at).alias("service_day"),
+            F.col("level").alias("peak_trips"),
+            peak_at.alias("peak_at"),
+        )
+    )
+
+
+def _changes(clean_trips: DataFrame) -> DataFrame:
+    """The net ``change`` in a fleet's trips under way ``at`` each instant.
+
+    A trip that passes midnight starts again on the new day, which makes days independent.
     """
     at, midnight = F.col("at"), F.col("day") * MICROS_PER_DAY
     start_and_end = F.array(
         F.struct(F.greatest("start", midnight).alias("at"), F.lit(1).alias("change")),
         F.struct(F.col("end").alias("at"), F.lit(-1).alias("change")),
     )
-    changes = (
+    # Filters on an aggregate stay above its shuffle, so readers of either kind of instant share it.
+    has_fraction = F.bool_or(at % MICROS_PER_SECOND != 0).alias("has_fraction")
+    return (
         _with_span(clean_trips.where("dropoff_datetime > pickup_datetime"))
         .withColumn("day", _slots_touched(MICROS_PER_DAY))
         .select("cab_color", "day", F.inline(start_and_end))
         .where(at < midnight + MICROS_PER_DAY)
         .groupBy("cab_color", "at")
-        .agg(F.sum("change").alias("change"))
+        .agg(F.sum("change").alias("change"), has_fraction)
+        .withColumn("second", slot_of(at, MICROS_PER_SECOND))
     )
 
-    def first_peak(level: Column) -> Column:
-        return F.max(F.struct(level.alias("level"), (-at).alias("earliness"), at)).alias("peak")
-
-    in_block = Window.partitionBy("block", "cab_color").orderBy("at")
-    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    blocks = (
-        changes.withColumn("block", slot_of(at, SWEEP_BLOCK))
-        .withColumn("level", F.sum("change").over(so_far))
-        .groupBy("block", "cab_color")
-        .agg(F.sum("change").alias("change"), first_peak(F.col("level")))
-        .select("cab_color", "change", "peak.level", "peak.at")
-        .withColumn("service_day", day_of(from_epoch_micros(at)))
-    )
 
-    in_day = Window.partitionBy("cab_color", "service_day").orderBy("at")
-    carried = F.sum("change").over(in_day.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        blocks.withColumn("carried", F.zeroifnull(carried))
-        .groupBy("cab_color", "service_day")
-        .agg(first_peak(F.col("carried") + F.col("level")))
-        .select(
-            "cab_color",
-            "service_day",
-            F.col("peak.level").alias("peak_trips"),
-            from_epoch_micros(F.col("peak.at")).alias("peak_at"),
-        )
-    )
+def _first_peak(step: Column) -> list[Column]:
+    """Aggregates: the highest ``level``, and the ``at`` of the lowest step that reaches it.
+
+    The steps of a group must differ by less than a million.
+    """
+    earliest = F.max_by("at", F.col("level") * 1_000_000 - step)
+    return [earliest.alias("at"), F.max("level").alias("level")]

@@ -6,7 +6,7 @@ the tolerance, all trips of a cell are linked and other links can only lead to a
 So clusters are found among cells, and pairs of trips are never formed.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cabcarbon.functions.clock import MICROS_PER_SECOND, epoch_micros, epoch_seconds, slot_of
@@ -16,7 +16,8 @@ from cabcarbon.session import materialize
 
 TIMES = ["pickup_datetime", "dropoff_datetime"]
 SIGNATURE = [name for name in TRIP_KEY if name not in TIMES]
-PLACE = ["signature", "cell"]
+PLACE = ["cell", "signature"]
+BORDER = ["earlier", "later", "signature"]
 
 # The steps from a cell to those of its eight neighbours that come after it.
 LATER_NEIGHBOURS = [(0, 1), (1, -1), (1, 0), (1, 1)]
@@ -24,6 +25,9 @@ LATER_NEIGHBOURS = [(0, 1), (1, -1), (1, 0), (1, 1)]
 # Straight runs of cells are merged within stretches of this many cells along the pickup axis.
 STRETCH = 1440
 
+# A crowded cell is sorted in strips this wide, which hold at most as many different pickups.
+STRIP_MICROS = 100_000
+
 
 def drifted_copies(valid_trips: DataFrame, tolerance_seconds: int = 60) -> DataFrame:
     """Each trip in a cluster of two or more, with the cluster's size and its earliest trip.
@@ -86,29 +90,71 @@ def _with_company(trips: DataFrame, tolerance_seconds: int) -> DataFrame:
 
 
 def _earlier_links(points: DataFrame, reach: int) -> DataFrame:
-    """For each cell, the ``links``: the adjoining earlier cells with a trip near one of its own.
+    """For each cell, the ``links``: the adjoining earlier cells with a trip near one of its own."""
+    borders = materialize(_open_borders(points, reach))
+    crossed = _crossed_borders(points, borders.where(~F.col("certain")), reach)
+    linked = borders.where("certain").select(*BORDER).union(crossed)
+    later_cells = linked.groupBy(F.col("later").alias("cell"), "signature")
+    return later_cells.agg(F.collect_set("earlier").alias("links"))
+
+
+def _open_borders(points: DataFrame, reach: int) -> DataFrame:
+    """The adjoining cells whose bounding boxes come within reach of each other.
 
-    Across a border, an earlier point ``a`` and a later point ``b`` are linked if
-    ``a.x >= b.x - reach`` and the same holds for ``y``, counted towards the later cell. A sweep
-    down ``x`` with a running maximum of ``y`` tells whether any such pair exists.
+    A link is ``certain`` if on one axis all of their points are within reach. That settles all but
+    cells with several points that touch at a corner.
     """
-    steps = F.array(*[_cell(F.lit(dx), F.lit(dy)) for dx, dy in LATER_NEIGHBOURS])
-    cell, step = F.col("cell"), F.col("step")
-    towards = F.col("y") * step.y
-    at_borders = points.withColumn("step", F.explode(steps))
-    offers = at_borders.withColumns(
-        {"cell": _cell(cell.x + step.x, cell.y + step.y), "offered": towards}
+    edges = [end(axis).alias(f"{end.__name__}_{axis}") for end in (F.min, F.max) for axis in "xy"]
+    boxes = points.groupBy("signature", "cell").agg(F.struct(*edges))
+    a, b, earlier = F.col("a"), F.col("b"), F.col("earlier")
+    neighbours = F.array(*[_cell(earlier.x + dx, earlier.y + dy) for dx, dy in LATER_NEIGHBOURS])
+
+    def apart(axis: str, start: str, end: str) -> Column:
+        start, end = f"{start}_{axis}", f"{end}_{axis}"
+        return F.greatest(b[end] - a[start], a[end] - b[start])
+
+    nearest = F.greatest(*[apart(axis, "max", "min") for axis in "xy"])
+    farthest = F.least(*[apart(axis, "min", "max") for axis in "xy"])
+    return (
+        boxes.toDF("signature", "earlier", "a")
+        .withColumn("later", F.explode(neighbours))
+        .join(boxes.toDF("signature", "later", "b"), ["later", "signature"])
+        .where(nearest <= reach)
+        .select(*BORDER, (farthest <= reach).alias("certain"))
     )
-    needs = at_borders.withColumns({"x": F.col("x") - reach, "needed": towards - reach})
-    sweep = Window.partitionBy(*PLACE, "step").orderBy(F.desc("x"))
+
+
+def _crossed_borders(points: DataFrame, corners: DataFrame, reach: int) -> DataFrame:
+    """The borders at corners across which two points are linked.
+
+    An earlier point ``a`` and a later point ``b`` are linked if ``a.x >= b.x - reach`` and the same
+    holds for ``y``, counted towards the later cell. A sweep down ``x`` with a running maximum of
+    ``y`` tells whether any such pair exists. It goes through short strips first and then over their
+    totals, so no task sorts a whole cell.
+    """
+    is_later = F.col("cell") == F.col("later")
+    at = F.col("x") - F.when(is_later, reach).otherwise(0)
+    towards = F.col("y") * (F.col("later.y") - F.col("earlier.y"))
+    sides = {"offered": F.when(~is_later, towards), "needed": F.when(is_later, towards - reach)}
+    best = [F.max("offered").alias("offered"), F.min("needed").alias("needed")]
+
+    def is_met(sweep: WindowSpec, up_to: int) -> Column:
+        so_far = sweep.rowsBetween(Window.unboundedPreceding, up_to)
+        return F.max("offered").over(so_far) >= F.col("needed")
+
+    in_strip = Window.partitionBy("strip", *BORDER).orderBy(F.desc("at"))
+    over_strips = Window.partitionBy(*BORDER).orderBy(F.desc("strip"))
     return (
-        offers.unionByName(needs, allowMissingColumns=True)
-        .groupBy(*PLACE, "step", "x")
-        .agg(F.max("offered").alias("offered"), F.min("needed").alias("needed"))
-        .withColumn("best_offer", F.max("offered").over(sweep))
-        .where("best_offer >= needed")
-        .groupBy(*PLACE)
-        .agg(F.collect_set(_cell(cell.x - step.x, cell.y - step.y)).alias("links"))
+        points.join(corners.withColumn("cell", F.explode(F.array("earlier", "later"))), PLACE)
+        .withColumns(sides | {"at": at, "strip": slot_of(at, STRIP_MICROS)})
+        .groupBy("strip", *BORDER, "at")
+        .agg(*best)
+        .withColumn("met", is_met(in_strip, Window.currentRow))
+        .groupBy("strip", *BORDER)
+        .agg(*best, F.bool_or("met").alias("met"))
+        .withColumn("met", F.col("met") | is_met(over_strips, -1))
+        .where("met")
+        .select(*BORDER)
     )
 
 
@@ -125,8 +171,9 @@ def _cluster_cells(cells: DataFrame) -> DataFrame:
             "node", F.last("head", ignorenulls=True).over(stretch)
         )
     )
-    outgoing = runs.select("signature", F.explode("links"), "node").toDF(*PLACE, "src")
-    bridges = outgoing.join(runs.select(*PLACE, F.col("node").alias("dst")), PLACE)
+    node = F.col("node")
+    outgoing = runs.select(F.explode("links").alias("cell"), "signature", node.alias("src"))
+    bridges = outgoing.join(runs.select(*PLACE, node.alias("dst")), PLACE)
     return runs.join(connected_components(bridges), "node", "left").withColumn(
         "cluster", F.coalesce("component", "node")
     )

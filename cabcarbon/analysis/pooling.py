@@ -29,10 +29,11 @@ def poolable_by_month(trips: DataFrame, wait_seconds: int = 300, seats: int = 4)
     at, width = F.col("at"), wait * WAITS_PER_BLOCK
     blocks = F.sequence(slot_of(at - wait, width), slot_of(at + wait, width))
     in_time_order = Window.partitionBy("block", *ROUTE).orderBy("at")
+    earlier = in_time_order.rowsBetween(Window.unboundedPreceding, -1)
 
     def has_partner(party: int) -> Column:
         fits = f"smallest_party <= {seats - party}"
-        before = F.expr(f"lag(if({fits}, at, NULL)) IGNORE NULLS").over(in_time_order)
+        before = F.expr(f"max(if({fits}, last_at, NULL))").over(earlier)
         after = F.expr(f"lead(if({fits}, at, NULL)) IGNORE NULLS").over(in_time_order)
         return F.expr(f"{fits} AND rides > 1") | (at - before <= wait) | (after - at <= wait)
 
@@ -40,7 +41,7 @@ def poolable_by_month(trips: DataFrame, wait_seconds: int = 300, seats: int = 4)
         return sum(sum_where(F.col(f"pools_{n}"), F.col(f"{measure}_{n}")) for n in parties)
 
     return (
-        _departures(trips, parties)
+        _departures(trips, wait, seats)
         .withColumn("block", F.explode_outer(blocks))
         .withColumns({f"pools_{party}": has_partner(party) for party in parties})
         .where(F.equal_null("block", slot_of(at, width)))
@@ -53,12 +54,14 @@ def poolable_by_month(trips: DataFrame, wait_seconds: int = 300, seats: int = 4)
     )
 
 
-def _departures(trips: DataFrame, parties: range) -> DataFrame:
-    """The rides of a route and instant by their smallest party, with trips and CO2 by party size.
+def _departures(trips: DataFrame, wait: int, seats: int) -> DataFrame:
+    """Bunches of rides on a route from ``at`` to ``last_at``, with trips and CO2 by party size.
 
+    Parties that fill half a cab at most all fit beside each other, so those within one wait are
+    bunched, however many they are. Larger parties are bunched only if they leave at one instant.
     Trips that can have no partner lose their route and times, and so collapse to a row per month.
     """
-    party = F.col("party")
+    parties, party, at = range(1, seats), F.col("party"), F.col("at")
     could_share = has_route() & F.col("passenger_count").isin(*parties)
     ride = {
         **{name: F.col(name) for name in [*ROUTE, "dropoff_datetime", "trip_distance"]},
@@ -74,7 +77,17 @@ def _departures(trips: DataFrame, parties: range) -> DataFrame:
         trips.withColumn("month_start", pickup_month())
         .withColumns({name: F.when(could_share, value) for name, value in masked.items()})
         .groupBy(*MONTH, *ride)
-        .agg(F.min(party).alias("smallest_party"), *[totals[name].alias(name) for name in totals])
-        .groupBy(*MONTH, *ROUTE, "at", "smallest_party")
-        .agg(F.count("*").alias("rides"), *[F.sum(name).alias(name) for name in totals])
+        .agg(
+            F.min(party).alias("smallest_party"),
+            (2 * F.max(party) <= seats).alias("is_small"),
+            *[total.alias(name) for name, total in totals.items()],
+        )
+        .withColumn("bunch", F.when(F.col("is_small"), slot_of(at, wait)).otherwise(at))
+        .groupBy(*MONTH, *ROUTE, "smallest_party", "is_small", "bunch")
+        .agg(
+            F.max(at).alias("last_at"),
+            F.min(at).alias("at"),
+            F.count("*").alias("rides"),
+            *[F.sum(name).alias(name) for name in totals],
+        )
     )

@@ -23,8 +23,8 @@ OUTLIER_RESIDUAL = 0.3
 # Penalties, in rows of evidence, on the size of an effect and on a bend in a curve.
 SHRINKAGE = 0.01
 STIFFNESS = 5.0
-# A curve runs straight through knots with a smaller share of the rows. Faulty rows would otherwise
-# bend it their way wherever they have a range of values to themselves.
+# A curve bends only where a knot and both of its neighbours have this share of the rows. Faulty
+# rows would otherwise bend it their way wherever they have a range of values to themselves.
 SHARE_TO_BEND = 0.005
 
 _MOMENT_PART = "model int, cell int, part double"
@@ -166,7 +166,7 @@ def _solve(moment: np.ndarray, terms: Sequence[Term]) -> np.ndarray | None:
         normal[own, own] += SHRINKAGE * np.eye(term.knots)
         if term.smooth:
             bends = np.diff(np.eye(term.knots), n=2, axis=0)
-            is_thin = moment[0, own][1:-1] < SHARE_TO_BEND * rows
+            is_thin = np.abs(bends) @ (moment[0, own] < SHARE_TO_BEND * rows) > 0
             normal[own, own] += bends.T * (STIFFNESS * np.where(is_thin, rows, 1)) @ bends
         first += term.knots
     return np.linalg.solve(normal, moment[:-1, -1])

@@ -42,12 +42,12 @@ SPREAD_RANGE = (0.02, 1.0)
 
 @dataclass(frozen=True)
 class DistanceWitnesses:
-    """The fitted witnesses, and the ``spread`` by which each typically misses."""
+    """The fitted witnesses, and the ``spreads`` by which they typically miss, by column name."""
 
     by_fare: Column
     by_duration: Column
     routes: DataFrame
-    spread: dict[str, float]
+    spreads: dict[str, Column]
 
     @classmethod
     def learn(cls, evidence: DataFrame, settings: Settings = DEFAULTS) -> "DistanceWitnesses":
@@ -66,16 +66,7 @@ class DistanceWitnesses:
         routes = known.where(has_route()).groupBy(*ROUTE)
         routes = routes.agg(F.sum(target).alias("route_sum"), F.count("*").alias("route_trips"))
         unweighed = cls(by_fare, by_duration, materialize(routes), {})
-
-        # Capping each miss keeps faulty trips from inflating the spread. The factor makes it the
-        # standard deviation of a normal distribution.
-        tightest, widest = SPREAD_RANGE
-        misses = [F.avg(clamp(F.abs(F.col(name) - target), 0, widest)) for name in WITNESSES]
-        spread = {
-            name: widest if miss is None else max(tightest, miss * math.sqrt(math.pi / 2))
-            for name, miss in zip(WITNESSES, unweighed._testify(known).agg(*misses).first())
-        }
-        return cls(by_fare, by_duration, unweighed.routes, spread)
+        return cls(by_fare, by_duration, unweighed.routes, _spreads(unweighed._testify(known)))
 
     def _testify(self, evidence: DataFrame) -> DataFrame:
         # A trip is taken out of its own route's mean, or it would vouch for itself.
@@ -85,23 +76,47 @@ class DistanceWitnesses:
         return join_lookup(evidence, self.routes, ROUTE, "left").withColumns(estimates)
 
     def consult(self, evidence: DataFrame) -> DataFrame:
-        """Add each witness's estimate under its name, and their ``consensus``; all logarithms.
+        """Add each witness's estimate and spread, and their ``consensus``; all logarithms.
 
         The consensus weighs each witness by its precision, after pulling it to within two of its
         spreads from the middle one. It is null if no witness has anything to say.
         """
         middle, votes, weights = F.col("middle"), [], []
-        for name, spread in self.spread.items():
-            offset = clamp(F.col(name) - middle, -2 * spread, 2 * spread)
-            votes.append(F.zeroifnull(offset) / spread**2)
-            weights.append(F.isnotnull(name).cast("int") / spread**2)
+        for name in WITNESSES:
+            spread = F.col(f"{name}_spread")
+            pull = F.greatest(F.least(F.col(name) - middle, 2 * spread), -2 * spread)
+            weights.append(F.zeroifnull(spread**-2))
+            votes.append(F.zeroifnull(pull) * weights[-1])
         return (
             self._testify(evidence)
+            .withColumns(self.spreads)
             .withColumn("middle", middle_of(*map(F.col, WITNESSES)))
             .withColumn("consensus", middle + F.try_divide(sum(votes), sum(weights)))
         )
 
 
+def _spreads(testimony: DataFrame) -> dict[str, Column]:
+    """Learn each witness's ``<name>_spread`` as a trend in its estimate, null where that is.
+
+    Short trips are missed by more than long ones, as the base fare and one red light weigh more.
+    Capping each miss keeps faulty trips from inflating the spread.
+    """
+    tightest, widest = SPREAD_RANGE
+
+    def trend(name: str) -> Column:
+        miss = clamp(F.abs(F.col(name) - F.col("log_miles")), 0, widest)
+        return F.struct(F.avg(miss), F.regr_slope(miss, name), F.avg(name))
+
+    spreads = {}
+    for name, (miss, slope, usual) in zip(WITNESSES, testimony.agg(*map(trend, WITNESSES)).first()):
+        # The factor turns a mean miss into the standard deviation of a normal distribution.
+        typical = widest if miss is None else miss * math.sqrt(math.pi / 2)
+        growth = slope / miss if slope and miss > tightest else 0.0
+        spread = typical * F.exp(growth * (F.col(name) - (usual or 0.0)))
+        spreads[f"{name}_spread"] = clamp(spread, max(tightest, typical / 2), widest)
+    return spreads
+
+
 def middle_of(first: Column, second: Column, third: Column) -> Column:
     """The median of those of three values that are not null."""
     ends = F.least(first, second, third) + F.greatest(first, second, third)

@@ -3,7 +3,7 @@
 Records do not say which cab made a trip, so trips are chained by supply and demand. Time is cut
 into slots. A cab that drops off in one slot takes a pickup of its fleet in the next: in its own
 zone if there is one, else in its borough. Each trip gets at most one successor and one predecessor,
-and a chain of them is a likely shift.
+and a chain of them is a likely shift. No chain goes on past one of the daily changes of shift.
 
 The estimate is a lower bound. It leaves out the way to and from the garage, and cabs that wait
 longer or change boroughs count as ending their shift.
@@ -25,6 +25,7 @@ from cabcarbon.operators.joins import join_lookup
 from cabcarbon.session import cached, materialize
 
 POOL = ["slot", "area", "cab_color"]
+LANE = [*POOL, "lane"]
 MONTH = ["cab_color", "month_start"]
 JOURNEY = ["pickup_datetime", "dropoff_datetime", *ROUTE, "trip_distance"]
 
@@ -35,6 +36,8 @@ class ChainingRules:
 
     Attributes:
         slot_seconds: The length of a slot. A cab waits between nothing and two slots.
+        shift_hours: The time between two changes of shift.
+        handover_hour: The hour of the day of one of those changes.
         cruising_mph: The mean speed of a cab that looks for a fare, standing included.
         transit_mph: The speed of a cab that heads for another zone, which limits its reach.
         lane_size: A crowd of more cabs and fares than this in one borough and slot is dealt out
@@ -42,10 +45,16 @@ class ChainingRules:
     """
 
     slot_seconds: int = 900
+    shift_hours: int = 12
+    handover_hour: int = 5
     cruising_mph: float = 4.0
     transit_mph: float = 25.0
     lane_size: int = 100_000
 
+    def shift_of(self, seconds: Column) -> Column:
+        """The number of the shift that holds a time, given in seconds since 1970."""
+        return slot_of(seconds - self.handover_hour * 3600, self.shift_hours * 3600)
+
 
 def chain_trips(
     clean_trips: DataFrame, zones: DataFrame, rules: ChainingRules = ChainingRules()
@@ -56,12 +65,8 @@ def chain_trips(
     is more. Between zones that no trip connects, the cab is taken to drive for the whole wait.
     """
     stands = _in_lanes(_stands(clean_trips, zones, rules), rules.lane_size)
-    in_zone = _pair_off(stands, [*POOL, "lane", "zone"])
-    is_pair = F.isnotnull("before") & F.isnotnull("after")
-    in_area = _pair_off(in_zone, [*POOL, "lane"], already_paired=is_pair)
-
     usual = materialize(usual_route_miles(clean_trips, 1).toDF("origin", "target", "usual_miles"))
-    legs = in_area.where(is_pair).select(
+    legs = _pair_off(stands).select(
         "cab_color",
         "before",
         "after",
@@ -83,7 +88,7 @@ def chain_trips(
 
 
 def _stands(clean_trips: DataFrame, zones: DataFrame, rules: ChainingRules) -> DataFrame:
-    """Each trip as a free cab (``before``) and as a waiting fare (``after``), by zone and slot."""
+    """Each trip twice, by zone and slot: as a waiting fare, and afterwards as a free cab."""
 
     def stand(is_cab: bool, zone: str, time: str) -> Column:
         slot = (slot_of(epoch_seconds(F.col(time)), rules.slot_seconds) + int(is_cab)).alias("slot")
@@ -100,40 +105,52 @@ def _stands(clean_trips: DataFrame, zones: DataFrame, rules: ChainingRules) -> D
         F.col("location_id").alias("zone"),
         F.when(F.isnull("borough"), F.col("location_id")).otherwise(lowest).alias("area"),
     )
-    trip, is_cab = F.col("trip"), F.col("is_cab")
-    stands = clean_trips.where("dropoff_datetime > pickup_datetime").select(
-        "cab_color", F.struct(*JOURNEY).alias("trip"), F.inline(both)
-    )
-    return join_lookup(stands, areas, ["zone"]).select(
-        *POOL, "zone", F.when(is_cab, trip).alias("before"), F.when(~is_cab, trip).alias("after")
+    began = epoch_seconds(F.col("trip.pickup_datetime"))
+    stands_at = F.col("slot") * rules.slot_seconds
+    stands = (
+        clean_trips.where("dropoff_datetime > pickup_datetime")
+        .select("cab_color", F.struct(*JOURNEY).alias("trip"), F.inline(both))
+        .where(rules.shift_of(began) == rules.shift_of(stands_at))
     )
+    return join_lookup(stands, areas, ["zone"])
 
 
 def _in_lanes(stands: DataFrame, lane_size: int) -> DataFrame:
     crowds = stands.groupBy(*POOL).agg(F.ceil(F.count("*") / lane_size).alias("lanes"))
-    lane = F.zeroifnull(F.pmod(F.xxhash64("before", "after"), F.col("lanes")))
+    lane = F.zeroifnull(F.pmod(F.xxhash64("trip"), F.col("lanes")))
     return (
         join_lookup(stands, materialize(crowds.where("lanes > 1")), POOL, "left")
         .withColumn("lane", lane)
-        .repartition(*POOL, "lane")
+        .repartition(*LANE)
     )
 
 
-def _pair_off(
-    stands: DataFrame, queue: list[str], already_paired: Column | None = None
-) -> DataFrame:
-    """Within each queue, give the n-th free cab the n-th fare. The rest keep a null partner."""
-    time = F.coalesce("before.dropoff_datetime", "after.pickup_datetime")
-    paired = F.lit(False) if already_paired is None else already_paired
-    line = Window.partitionBy(*queue, "paired", F.isnull("after")).orderBy(time, "before", "after")
+def _pair_off(stands: DataFrame) -> DataFrame:
+    """Give the n-th free cab the n-th fare: first within each zone, then among those left over."""
+    trip, is_cab, in_zone = F.col("trip"), F.col("is_cab"), F.isnotnull("zone_turn")
+    time = F.when(is_cab, trip.dropoff_datetime).otherwise(trip.pickup_datetime)
     return (
-        stands.withColumn("paired", paired)
-        .withColumn("turn", F.row_number().over(line))
-        .groupBy(*queue, "paired", "turn")
-        .agg(F.max("before").alias("before"), F.max("after").alias("after"))
+        stands.withColumn("time", time)
+        .withColumn("zone_turn", _turn([*LANE, "zone"], F.lit(True)))
+        .withColumn("area_turn", _turn(LANE, ~in_zone))
+        .where(in_zone | F.isnotnull("area_turn"))
+        .groupBy(*LANE, F.when(in_zone, F.col("zone")), "zone_turn", "area_turn")
+        .agg(
+            F.max(F.when(is_cab, trip)).alias("before"), F.max(F.when(~is_cab, trip)).alias("after")
+        )
     )
 
 
+def _turn(queue: list[str], is_waiting: Column) -> Column:
+    """A waiting cab's or fare's place among its kind. Null if the other kind runs out before."""
+    line, is_cab = Window.partitionBy(*queue).orderBy("time", "trip"), F.col("is_cab")
+    so_far = line.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = line.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    cabs, fares = F.count_if(is_waiting & is_cab), F.count_if(is_waiting & ~is_cab)
+    place = F.when(is_cab, cabs.over(so_far)).otherwise(fares.over(so_far))
+    return F.when(is_waiting & (place <= F.least(cabs.over(whole), fares.over(whole))), place)
+
+
 def empty_running_by_month(
     clean_trips: DataFrame,
     zones: DataFrame,

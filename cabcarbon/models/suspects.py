@@ -41,8 +41,8 @@ def score_trips(
         witnesses = DistanceWitnesses.learn(evidence, settings)
 
     deviations = {
-        f"{name}_z": (F.col("log_miles") - F.col(name)) / spread
-        for name, spread in witnesses.spread.items()
+        f"{name}_z": (F.col("log_miles") - F.col(name)) / F.col(f"{name}_spread")
+        for name in WITNESSES
     }
     was_recorded = {"fare": F.isnotnull("total_amount"), "duration": F.lit(True)}
     doubts = {

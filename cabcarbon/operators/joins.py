@@ -37,7 +37,8 @@ def join_lookup(
     """
     if has_at_most(lookup, max_broadcast_rows):
         return facts.join(F.broadcast(lookup), list(on), how)
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), F.lit(SALTS)))
+    # This salt also spreads identical rows, and a task that is run again gives the same one.
+    salted = facts.withColumn("_salt", F.spark_partition_id() % SALTS)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 

@@ -2,6 +2,7 @@
 
 import sys
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -17,6 +18,9 @@ Result = TypeVar("Result")
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 PARALLEL_ACTIONS = 8
 
+_ADAPT_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_CHANGING_SETTINGS = threading.RLock()
+
 # No result depends on these, so the library also runs in a session that was built elsewhere.
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -76,10 +80,24 @@ def snapshot(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str | int | bool) -> Iterator[None]:
+    """Change a setting inside the block, for something that copies the settings as it starts."""
+    with _CHANGING_SETTINGS:
+        usual = spark.conf.get(name)
+        spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(name, usual)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame for the actions inside the block. Lost blocks are computed again."""
-    frame.persist()
+    # By default, Spark neither splits the large partitions of a cached plan nor merges small ones.
+    with session_setting(frame.sparkSession, _ADAPT_CACHED_PLANS, True):
+        frame.persist()
     try:
         yield frame
     finally:

@@ -12,6 +12,7 @@ import logging
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from cabcarbon.config import DEFAULTS, Fleet, Settings
 from cabcarbon.operators.frames import empty_frame, stack
 from cabcarbon.operators.normalize import normalize_trips, require_trip_times, source_columns
 from cabcarbon.schemas import RAW_TRIP
+from cabcarbon.session import in_parallel
 from cabcarbon.sources.factor_csv import read_factors
 from cabcarbon.sources.filesystem import FileSystem, escape_glob
 
@@ -29,6 +31,13 @@ FACTORS_FILE = "vehicle_emissions.csv"
 FOOTER_READERS = 16
 
 
+class Layout(NamedTuple):
+    """What deliveries must have in common to be read by one scan."""
+
+    columns: frozenset[str]
+    is_folder: bool
+
+
 @dataclass(frozen=True)
 class LandingFolder:
     """The monthly files of all fleets, with the factor lookup as a CSV file beside them."""
@@ -50,18 +59,20 @@ class LandingFolder:
         return read_factors(self.spark, f"{self.path}/{FACTORS_FILE}")
 
     def _scans(self, fleet: Fleet) -> list[DataFrame]:
-        groups = [
-            self.spark.read.parquet(*map(escape_glob, paths)).withColumn("file_name", _name(depth))
-            for (depth, _), paths in self._deliveries_by_layout(fleet).items()
-        ]
+        layouts = self._deliveries_by_layout(fleet)
+
+        def scan(layout: Layout) -> DataFrame:
+            records = self.spark.read.parquet(*map(escape_glob, layouts[layout]))
+            return records.withColumn("file_name", _delivery_name(layout.is_folder))
+
+        groups = in_parallel(self.spark, scan, layouts)
         if not groups:
             log.warning("No files for the %s fleet under %s", fleet.name, self.path)
             return []
         require_trip_times([name for group in groups for name in group.columns], fleet)
         return [normalize_trips(group, fleet, ["file_name"]) for group in groups]
 
-    def _deliveries_by_layout(self, fleet: Fleet) -> dict[tuple[int, frozenset[str]], list[str]]:
-        """The paths of a fleet's deliveries, by how deep their data lies and by their columns."""
+    def _deliveries_by_layout(self, fleet: Fleet) -> dict[Layout, list[str]]:
         storage = FileSystem(self.spark, self.path)
         years = ",".join(map(str, self.settings.period.years))
         place = f"{self.path}/{fleet.name}", f"{{{years}}}/*.parquet"
@@ -74,12 +85,12 @@ class LandingFolder:
         by_layout = defaultdict(list)
         with ThreadPoolExecutor(FOOTER_READERS) as pool:
             for path, columns in zip(samples, pool.map(storage.parquet_columns, samples.values())):
-                layout = frozenset(text for text in columns if wanted & set(text.lower().split()))
-                by_layout[1 if samples[path] == path else 2, layout].append(path)
+                declared = frozenset(text for text in columns if wanted & set(text.lower().split()))
+                by_layout[Layout(declared, is_folder=samples[path] != path)].append(path)
         return by_layout
 
 
-def _name(depth: int) -> Column:
-    encoded = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-depth))
+def _delivery_name(is_folder: bool) -> Column:
+    encoded = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2 if is_folder else -1))
     # In a path, unlike in a query string, a plus sign stands for itself.
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))

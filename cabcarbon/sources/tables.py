@@ -73,7 +73,9 @@ class Table:
         self._writer(rows, "dynamic").parquet(self.path, mode="overwrite")
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(rows, "static").parquet(self.path, mode="append")
+        """Add rows. A task's rows for a partition are one file, so they land together or not."""
+        writer = self._writer(rows, "static").option("maxRecordsPerFile", 0)
+        writer.parquet(self.path, mode="append")
 
     def empty(self) -> None:
         """Replace the whole table by no rows."""
@@ -127,10 +129,8 @@ class MonthlyTable(Table):
     Months lie in year folders, which keeps every folder small enough to be listed without a job.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: Schema, within_month: Sequence[str] = ()
-    ) -> None:
-        super().__init__(spark, path, schema | MONTH_FOLDERS, [*MONTH_FOLDERS, *within_month])
+    def __init__(self, spark: SparkSession, path: str, schema: Schema) -> None:
+        super().__init__(spark, path, schema | MONTH_FOLDERS, list(MONTH_FOLDERS))
 
     def read_months(self, months: Collection[FleetMonth]) -> DataFrame:
         """The trips of some months. Other months are not opened, and other years not listed."""

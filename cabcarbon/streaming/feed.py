@@ -11,6 +11,7 @@ from cabcarbon.config import DEFAULTS, Fleet, Settings
 from cabcarbon.operators.frames import stack
 from cabcarbon.operators.normalize import normalize_trips, source_columns
 from cabcarbon.schemas import RAW_TRIP, ddl
+from cabcarbon.session import session_setting
 from cabcarbon.sources.filesystem import FileSystem, escape_glob
 
 log = logging.getLogger(__name__)
@@ -18,8 +19,6 @@ log = logging.getLogger(__name__)
 # The types of the raw columns in arriving files, where they are wider than in raw trips.
 ARRIVING_TYPES = RAW_TRIP | {"passenger_count": "double", "payment_type": "bigint"}
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 @dataclass(frozen=True)
 class TripFeed:
@@ -64,13 +63,8 @@ class TripFeed:
     def _start(self, writer: DataStreamWriter, state_tasks: int | None) -> StreamingQuery:
         if state_tasks is None:
             return writer.start()
-        # A query copies the session's settings as it starts, so they can be put back at once.
-        usual = self.spark.conf.get(_SHUFFLE_PARTITIONS)
-        self.spark.conf.set(_SHUFFLE_PARTITIONS, state_tasks)
-        try:
+        with session_setting(self.spark, "spark.sql.shuffle.partitions", state_tasks):
             return writer.start()
-        finally:
-            self.spark.conf.set(_SHUFFLE_PARTITIONS, usual)
 
     def _fleet_stream(self, fleet: Fleet) -> DataFrame:
         folder = f"{self.path}/{fleet.name}"

@@ -50,20 +50,19 @@ def enrich_arriving_trips(
 
     A copy can come years after its original, so streaming state would have to hold every trip for
     ever. The table itself is that memory: a batch is compared with the stored months that it falls
-    in. It writes only folders of its own number and ignores them when it compares, so running it
-    again gives the same result.
+    in. A batch that is run again after a failure therefore adds only what it had not yet written.
     """
     settings = feed.settings
     columns = ENRICHED_TRIP | {"batch_no": "int"}
-    table = MonthlyTable(feed.spark, f"{output_dir}/enriched_trips", columns, ["batch_no"])
+    table = MonthlyTable(feed.spark, f"{output_dir}/enriched_trips", columns)
 
     def store_batch(records: DataFrame, number: int) -> None:
         months = rows_by_month(records)
         if not months:
             return
-        known = table.read_months(months).where(F.col("batch_no") < number)
-        enriched = enrich(gather_months(unseen_trips(records, known, months)), lookup, settings)
-        table.replace_partitions(enriched.withColumn("batch_no", F.lit(number)))
+        unseen = unseen_trips(records, table.read_months(months), months)
+        enriched = enrich(gather_months(unseen), lookup, settings)
+        table.append(enriched.withColumn("batch_no", F.lit(number)))
         if after_batch:
             after_batch(StoredBatch(number, set(months), table))
 

@@ -41,6 +41,13 @@ def test_a_planted_shift_is_recovered(spark, zones):
     ]
 
 
+def test_no_chain_goes_on_past_a_change_of_shift(spark, zones):
+    pickups = ["2020-01-01 16:40", "2020-01-01 17:20"]
+    trips = clean_frame(spark, [trip(pickup, route=(1, 1)) for pickup in pickups])
+    assert chain_trips(trips, zones).isEmpty()
+    assert chain_trips(trips, zones, ChainingRules(handover_hour=6)).count() == 1
+
+
 @pytest.mark.parametrize("lane_size", [100_000, 40])
 def test_chains_are_possible_for_one_cab(spark, zones, lane_size):
     draw = random.Random(8)

@@ -4,6 +4,8 @@ import random
 from datetime import datetime, timedelta
 from itertools import combinations
 
+import pytest
+
 from cabcarbon.analysis.activity import daily_peaks, hourly_inventory
 from cabcarbon.analysis.near_duplicates import drifted_copies
 from cabcarbon.analysis.pooling import poolable_by_month
@@ -17,9 +19,22 @@ def after(seconds):
     return MIDNIGHT + timedelta(seconds=seconds)
 
 
-def test_clusters_equal_those_from_all_pairs(spark):
-    draw = random.Random(3)
-    points = sorted({(draw.randrange(-80, 80) * 10, draw.randrange(150) * 10) for _ in range(190)})
+def scattered_points(draw):
+    return {(draw.randrange(-80, 80) * 10, draw.randrange(150) * 10) for _ in range(190)}
+
+
+def points_across_corners(draw):
+    """Pairs of tight clumps that lie within fractions of a second of a minute apart, diagonally."""
+    return {
+        (600 * pair + 30 + dx + draw.randrange(8) / 32, 900 + 30 + dy + draw.randrange(8) / 32)
+        for pair in range(60)
+        for dx, dy in [(0, 0), (60, draw.choice([-60, 60]))] * 2
+    }
+
+
+@pytest.mark.parametrize("make_points", [scattered_points, points_across_corners])
+def test_clusters_equal_those_from_all_pairs(spark, make_points):
+    points = sorted(make_points(random.Random(3)))
     cluster = {point: {point} for point in points}
     for a, b in combinations(points, 2):
         if abs(a[0] - b[0]) <= 60 and abs(a[1] - b[1]) <= 60:
@@ -59,10 +74,26 @@ def test_partners_must_be_near_fit_and_be_other_rides(spark):
     assert sum(column_of(months, "poolable_co2_kg")) == 4 + 2 + 4 + 2
 
 
-def test_peaks_equal_counting_at_every_start(spark):
+def test_poolable_trips_equal_those_from_all_pairs(spark):
+    draw = random.Random(9)
+    rides = {
+        (draw.randrange(40), draw.randrange(-1200, 1200, 25) + draw.choice([0, 0, 0.5]), party)
+        for party in draw.choices([1, 2, 2, 3, 3, 4], k=500)
+    }
+    expected = sum(
+        any(z == zone and 0 < abs(t - at) <= 300 and p + party <= 4 for z, t, p in rides)
+        for zone, at, party in rides
+    )
+    trips = [trip(after(at), route=(zone, 1), passenger_count=party) for zone, at, party in rides]
+    months = poolable_by_month(reportable_frame(spark, trips))
+    assert sum(column_of(months, "poolable_trips")) == expected
+
+
+@pytest.mark.parametrize("step", [300, 1 / 64])
+def test_peaks_equal_counting_at_every_start(spark, step):
     draw = random.Random(4)
-    starts = [draw.randrange(-300, 300) * 300 for _ in range(150)]
-    spans = {(start, start + draw.choice([300, 900, 7200, 86_400])) for start in starts}
+    starts = [draw.randrange(-300, 300) * step for _ in range(150)]
+    spans = {(start, start + step * draw.choice([1, 3, 24, 288])) for start in starts}
     peaks = {}
     for instant in sorted({*starts, *range(-2 * 86_400, 3 * 86_400, 86_400)}):
         under_way = sum(start <= instant < end for start, end in spans)
