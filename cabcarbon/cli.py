@@ -5,7 +5,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabcarbon.config import DEFAULTS, CleaningLimits, Fleet, Period, Settings
@@ -21,6 +21,7 @@ from cabcarbon.jobs.stages import STAGES, reconcile_stages, run_stages
 from cabcarbon.plans.catalog import QUERIES
 from cabcarbon.session import build_session
 from cabcarbon.sources.factor_csv import read_factors
+from cabcarbon.sources.keyed_table import KeyedTable
 from cabcarbon.sources.landing import LandingFolder
 from cabcarbon.sources.source_folder import SourceFolder
 from cabcarbon.sources.store import Store
@@ -134,7 +135,13 @@ class Commands:
 
     def query(self) -> None:
         """Run a ready-made query, and show its first rows or write all of them."""
-        result = QUERIES[self.options.name](self.spark, self.options.source, self.settings)
+        self._deliver(QUERIES[self.options.name](self.spark, self.options.source, self.settings))
+
+    def show(self) -> None:
+        """Show or write the current rows of a table that is updated by key, such as a stream's."""
+        self._deliver(KeyedTable.open(self.spark, self.options.table).read())
+
+    def _deliver(self, result: DataFrame) -> None:
         if self.options.output:
             result.write.parquet(self.options.output)
         else:
@@ -207,6 +214,10 @@ def build_parser() -> argparse.ArgumentParser:
     add("--source", required=True, help="a folder of source tables")
     add("--store", help="read the stages that are current in this store")
     add("--output", help="a new folder to write the result to as Parquet")
+
+    add = command(Commands.show).add_argument
+    add("table", help="the folder of the table, such as <output>/monthly_totals")
+    add("--output", help="a new folder to write the rows to as Parquet")
     return parser
 
 

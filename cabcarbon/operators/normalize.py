@@ -51,12 +51,19 @@ def normalize_trips(records: DataFrame, fleet: Fleet, keep: Sequence[str] = ())
     """
     fields = {field.name.lower(): field for field in reversed(records.schema.fields)}
     converted = [
-        _convert(fields.get(source), RAW_TRIP[name]).alias(name)
-        for name, source in source_columns(fleet).items()
+        _raw_column(name, fields.get(source)) for name, source in source_columns(fleet).items()
     ]
     return records.select(F.lit(fleet.name).alias("cab_color"), *converted, *keep)
 
 
+def _raw_column(name: str, field: StructField | None) -> Column:
+    kind = RAW_TRIP[name]
+    # A needless alias would keep the two sides of a union from sharing their shuffles.
+    if field and (field.name, field.dataType.simpleString()) == (name, kind):
+        return F.col(name)
+    return _convert(field, kind).alias(name)
+
+
 def _convert(field: StructField | None, kind: str) -> Column:
     if field is None:
         return F.lit(None).cast(kind)

@@ -2,7 +2,8 @@
 
 Spark's ``percentile`` gathers all distinct values of a group in one task's memory. Here values are
 counted, the counts are binned by magnitude, and running totals over the bins tell which bins hold
-the wanted ranks. Only those are sorted, each in a task of its own.
+the wanted ranks. Only those are sorted. If too many values crowd into them, they are first narrowed
+down again by finer bins.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -12,15 +13,22 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A bin spans about 0.1% of a value's size, so all doubles together fill under 1.5 million bins.
-_BINS_PER_UNIT = 1024
+from cabcarbon.operators.joins import has_at_most
+from cabcarbon.session import materialize
+
+MAX_VALUES_TO_SORT = 500_000
+
+# A coarse bin spans about 0.1% of a value's size, so all doubles fill under 1.5 million of them.
+# Each has about a million fine bins, and a fine bin above 1 has room for a few million doubles.
+_BINS_PER_UNIT = {"coarse_bin": 2**10, "fine_bin": 2**30}
 _BEYOND_FINITE = 711.0
 
 
-def _bin_of(value: Column) -> Column:
-    """A bin number that never falls as the value rises. Infinities and NaN take the end bins."""
+def _bins_of(value: Column) -> dict[str, Column]:
+    """Bin numbers that never fall as the value rises. Infinities and NaN take the end bins."""
     magnitude = F.least(F.log1p(F.abs(value)), F.lit(_BEYOND_FINITE))
-    return F.floor(F.when(value < 0, -magnitude).otherwise(magnitude) * _BINS_PER_UNIT)
+    signed = F.when(value < 0, -magnitude).otherwise(magnitude)
+    return {name: F.zeroifnull(F.floor(signed * bins)) for name, bins in _BINS_PER_UNIT.items()}
 
 
 def values_at_ranks(
@@ -49,36 +57,41 @@ def values_at_ranks(
         rows.where(F.expr(" AND ".join(f"{key} IS NOT NULL" for key in keys)))
         .groupBy(*keys, value.cast("double").alias("value"))
         .agg(F.sum(F.lit(1) if weight is None else weight).alias("value_rows"))
-        .withColumn("bin", F.coalesce(_bin_of(F.col("value")), F.lit(0)))
-        .withColumn("value_sum", F.col("value") * F.col("value_rows"))
+        .withColumns(_bins_of(F.col("value")) | {"value_sum": F.col("value") * F.col("value_rows")})
     )
     before = F.col("rows_before")
     is_wanted = holds_wanted_rank(before, before + F.col("value_rows"), F.col("group_rows"))
+    totals = [F.sum(name).alias(name) for name in ("value_rows", "value_sum")]
+
+    def wanted(parts: DataFrame, within: Sequence[str], order: str) -> DataFrame:
+        """Move each part behind the lower ones of its bin, and keep it if it has a wanted place."""
+        in_order = Window.partitionBy(*within).orderBy(order)
+        lower = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        moved = {
+            "rows_before": before + F.zeroifnull(F.sum("value_rows").over(lower)),
+            "sum_before": F.col("sum_before") + F.zeroifnull(F.sum("value_sum").over(lower)),
+        }
+        return parts.withColumns(moved).where(is_wanted)
 
     group = Window.partitionBy(*keys)
-    lower_bins = group.orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
-    wanted_bins = (
-        counts.groupBy(*keys, "bin")
-        .agg(F.sum("value_rows").alias("value_rows"), F.sum("value_sum").alias("value_sum"))
-        .select(
-            "*",
-            F.zeroifnull(F.sum("value_rows").over(lower_bins)).alias("rows_before"),
-            F.zeroifnull(F.sum("value_sum").over(lower_bins)).alias("sum_before"),
-            F.sum("value_rows").over(group).alias("group_rows"),
-            F.sum("value_sum").over(group).alias("group_sum"),
-        )
-        .where(is_wanted)
-        .drop("value_rows", "value_sum")
-    )
-
-    in_bin = Window.partitionBy(*keys, "bin").orderBy("value")
-    lower_values = in_bin.rowsBetween(Window.unboundedPreceding, -1)
-    running = {
-        "rows_before": before + F.zeroifnull(F.sum("value_rows").over(lower_values)),
-        "sum_before": F.col("sum_before") + F.zeroifnull(F.sum("value_sum").over(lower_values)),
+    place = {
+        "rows_before": F.lit(0),
+        "sum_before": F.lit(0.0),
+        "group_rows": F.sum("value_rows").over(group),
+        "group_sum": F.sum("value_sum").over(group),
     }
-    placed = counts.join(wanted_bins, [*keys, "bin"]).withColumns(running)
-    return placed.where(is_wanted).drop("bin", "value_sum")
+    candidates, parent = counts, keys
+    for level in _BINS_PER_UNIT:
+        if candidates is counts:
+            bins = counts.groupBy(*keys, level).agg(*totals).withColumns(place)
+        else:
+            bins = candidates.groupBy(*parent, level, *place).agg(*totals)
+        chosen = wanted(bins, parent, level).select(*keys, level, *place)
+        parent = [*keys, level]
+        candidates = materialize(candidates.drop(*place).join(chosen, parent))
+        if has_at_most(candidates, MAX_VALUES_TO_SORT):
+            break
+    return wanted(candidates, parent, "value").select(*keys, "value", "value_rows", *place)
 
 
 def exact_percentiles(

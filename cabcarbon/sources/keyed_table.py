@@ -1,5 +1,6 @@
 """Upserts on plain Parquet, for totals that late and corrected trips keep changing."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,7 @@ MAX_CHANGES_TO_MERGE = 16
 
 _CHANGE: Schema = {"deleted": "boolean", "change_no": "bigint"}
 _WRITTEN, _WHOLE = "_SUCCESS", "_WHOLE"
+_DEFINITION = "_table.json"
 
 
 class KeyedTable:
@@ -40,6 +42,12 @@ class KeyedTable:
         self._max_changes_to_merge = max_changes_to_merge
         self._storage = FileSystem(spark, path)
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "KeyedTable":
+        """A table that a job has written to, with the columns and keys that the job gave it."""
+        definition = FileSystem(spark, path).read_text(f"{path}/{_DEFINITION}")
+        return cls(spark, path, **json.loads(definition))
+
     def next_change_no(self) -> int:
         return max(self._changes_marked(_WRITTEN), default=-1) + 1
 
@@ -71,6 +79,9 @@ class KeyedTable:
             kept = self.read(before=change_no).selectExpr("*", "false", "0 AS change_no")
             change = self._latest(change.withColumn("change_no", F.lit(1)).union(kept))
 
+        if not earlier:
+            definition = json.dumps({"schema": self.schema, "keys": self.keys})
+            self._storage.write_text(f"{self.path}/{_DEFINITION}", definition)
         folder = f"{self.path}/change_no={change_no}"
         writer = change.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(folder, mode="overwrite")

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cabcarbon.operators import quantiles
 from cabcarbon.operators.components import connected_components
 from cabcarbon.operators.frames import repeat_rows
 from cabcarbon.operators.joins import MAX_LITERALS, has_at_most, join_lookup, prune_by
@@ -15,7 +16,9 @@ from tests.builders import frame
 from tests.comparing import assert_same_rows, rows_of
 
 
-def test_percentiles_equal_numpy(spark):
+@pytest.mark.parametrize("limit", [quantiles.MAX_VALUES_TO_SORT, 0])
+def test_percentiles_equal_numpy(spark, monkeypatch, limit):
+    monkeypatch.setattr(quantiles, "MAX_VALUES_TO_SORT", limit)
     draw = np.random.default_rng(1)
     groups = {
         "single": [3.0],
@@ -23,6 +26,7 @@ def test_percentiles_equal_numpy(spark):
         "ties": [2.0] * 50 + [3.0] * 50,
         "wide": draw.standard_cauchy(501) ** 3,
         "narrow": 7 + draw.random(400) * 1e-9,
+        "crowded": 7 + draw.random(400) * 1e-8,
         "signed zeros": [-1.0, -0.0, 0.0, 0.0, 5e-324],
     }
     fractions = {"low": 0.0, "p10": 0.1, "p50": 0.5, "p99": 0.99, "high": 1.0}

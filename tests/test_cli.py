@@ -52,6 +52,14 @@ def test_a_stream_works_off_what_has_landed(spark, run, tmp_path):
         run("stream enrich --feed ~/in --output ~/out")
 
 
+def test_a_streams_totals_can_be_written_out_as_plain_parquet(spark, run, tmp_path):
+    factors = "--factors ~/in/vehicle_emissions.csv"
+    assert run(f"stream monthly-totals --feed ~/in --output ~/out {factors}") == 0
+    assert run("show ~/out/monthly_totals --output ~/plain") == 0
+    written = spark.read.parquet(str(tmp_path / "plain"))
+    assert rows_of(written, "taxi_type", "trips", "total_co2_kg") == [("YELLOW", 1, 4.0)]
+
+
 def test_a_query_takes_its_settings_from_the_options(spark, run, small_dir, tmp_path):
     options = "--fleet green:lpep --years 2020 2021"
     assert run(f"query monthly_co2_series --source {small_dir} --output ~/out {options}") == 0

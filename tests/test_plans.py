@@ -9,11 +9,12 @@ from cabcarbon import Settings
 from cabcarbon.operators.enrichment import enrich
 from cabcarbon.plans.catalog import QUERIES
 from cabcarbon.plans.trip_data import TripData
+from cabcarbon.session import session_setting
 from cabcarbon.sources.tables import FleetMonth, in_months
 
 FEBRUARY = FleetMonth("yellow", date(2020, 2, 1))
 
-# The queries of these modules are one plan each, and run no jobs of their own before it.
+# The queries of these modules do their work in the plan that they return.
 SINGLE_PLANS = ("reports", "quality", "time_patterns", "trip_patterns")
 
 
@@ -65,6 +66,13 @@ def test_a_month_of_raw_records_is_filtered_in_the_scan(store, plan_of):
     assert "EqualTo(month_start,2020-02-01)" in plan
 
 
+@pytest.mark.parametrize("name", ["peak_concurrent_trips", "stratified_trip_sample"])
+def test_two_passes_over_the_trips_share_one_scan(spark, small_dir, plan_of, name):
+    with session_setting(spark, "spark.sql.adaptive.enabled", False):
+        plan = plan_of(QUERIES[name](spark, small_dir))
+    assert plan.count("yellow_tripdata") == 1
+
+
 @pytest.mark.parametrize(
     "name", [name for name, query in QUERIES.items() if query.__module__.endswith(SINGLE_PLANS)]
 )
