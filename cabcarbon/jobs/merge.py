@@ -2,19 +2,28 @@
 
 import logging
 from collections.abc import Mapping
+from contextlib import nullcontext
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabcarbon.operators.cleaning import is_valid
+from cabcarbon.operators.enrichment import enrich
 from cabcarbon.operators.frames import stack
 from cabcarbon.operators.joins import MAX_BROADCAST_ROWS, join_lookup
 from cabcarbon.operators.reissues import FILE
 from cabcarbon.schemas import TRIP_KEY
 from cabcarbon.session import materialize
 from cabcarbon.sources.store import Store
-from cabcarbon.sources.tables import FleetMonth, gather_months, in_months, rows_by_month, with_month
+from cabcarbon.sources.tables import (
+    FleetMonth,
+    MonthlyTable,
+    gather_months,
+    in_months,
+    rows_by_month,
+    with_month,
+)
 
 log = logging.getLogger(__name__)
 
@@ -30,16 +39,26 @@ def merge_delivery(store: Store, delivery: DataFrame, delivery_no: int) -> None:
 
     Only the stored months that the delivery's trips fall in are read, however old they are, and
     no stored file is rewritten. Merging a delivery again adds exactly what is still missing, so
-    that is also how a merge that was cut short is finished. A store that keeps raw trips keeps
-    the delivery's files too, so that a later rebuild does not lose them.
+    that is also how a merge that was cut short is finished. Enriched trips that are current are
+    extended in the same way. A store that keeps raw trips keeps the delivery's files too, so that
+    a later rebuild does not lose them.
     """
-    stored, delivery = store.clean, _without_reissued_files(store, delivery)
-    valid = delivery.where(is_valid(store.settings.limits))
+    settings, job = store.settings, f"merge of delivery {delivery_no}"
+    delivery = _without_reissued_files(store, delivery)
+    valid = delivery.where(is_valid(settings.limits))
     months = rows_by_month(valid)
-    unseen = unseen_trips(valid, stored.table.read_months(months), months)
-    job = f"merge of delivery {delivery_no}"
-    with stored.stage.updating(job):
-        stored.table.append(gather_months(unseen.withColumn("first_delivery", F.lit(delivery_no))))
+
+    def missing_from(table: MonthlyTable) -> DataFrame:
+        return gather_months(unseen_trips(valid, table.read_months(months), months))
+
+    clean, enriched = store.clean, store.enriched
+    also_enrich = enriched.stage.can_be_updated_by(job)
+    with enriched.stage.updating(job) if also_enrich else nullcontext(), clean.stage.updating(job):
+        new_trips = missing_from(clean.table)
+        clean.table.append(new_trips.withColumn("first_delivery", F.lit(delivery_no)))
+        if also_enrich:
+            new_trips = missing_from(enriched.table)
+            enriched.table.append(enrich(new_trips, store.factors.read(), settings))
         if store.raw.stage.exists():
             files = delivery.withColumn("revision", F.lit(FIRST_ISSUE).cast("bigint"))
             with store.later_files.stage.updating(job):

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from cabcarbon.config import DEFAULTS, Settings
 from cabcarbon.functions.numeric import sum_where
 from cabcarbon.functions.trips import picked_up_in
+from cabcarbon.operators import quantiles
 from cabcarbon.operators.cleaning import rule_violations
 from cabcarbon.operators.frames import fleet_frame, for_every_fleet, stack
-from cabcarbon.operators.quantiles import exact_percentiles
+from cabcarbon.operators.joins import has_at_most
 from cabcarbon.schemas import TRIP_KEY
 from cabcarbon.session import materialize
 
@@ -51,31 +52,23 @@ def profile(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
             F.max("pickup_datetime").alias("last_pickup"),
         )
     )
-    # Nine rows per fleet, few enough for Spark's own weighted median.
-    by_party_size = counts.groupBy("cab_color", passengers).agg(
-        F.sum(miles * n_rows).alias("miles"),
+    # Spark's own median holds all different values in one task. Party sizes are nine at most.
+    if has_at_most(counts, quantiles.MAX_VALUES_TO_SORT):
+        median_miles = F.percentile(miles, 0.5, n_rows)
+    else:
+        medians = quantiles.exact_percentiles(counts, ["cab_color"], miles, {"median": 0.5}, n_rows)
+        counts, median_miles = counts.join(F.broadcast(medians), "cab_color"), F.max("median")
+    per_fleet = counts.groupBy("cab_color").agg(
         F.sum(n_rows).alias("n_rows"),
+        (F.sum(passengers * n_rows) / F.sum(n_rows)).alias("avg_pax"),
+        F.percentile(passengers, 0.5, n_rows).alias("med_pax"),
+        (F.sum(miles * n_rows) / F.sum(n_rows)).alias("avg_miles"),
+        median_miles.alias("med_miles"),
         F.min(miles).alias("min_miles"),
         F.max(miles).alias("max_miles"),
         F.min("first_pickup").alias("first_pickup"),
         F.max("last_pickup").alias("last_pickup"),
     )
-    median_miles = exact_percentiles(counts, ["cab_color"], miles, {"med_miles": 0.5}, n_rows)
-    per_fleet = (
-        by_party_size.join(F.broadcast(median_miles), "cab_color")
-        .groupBy("cab_color")
-        .agg(
-            F.sum(n_rows).alias("n_rows"),
-            (F.sum(passengers * n_rows) / F.sum(n_rows)).alias("avg_pax"),
-            F.percentile(passengers, 0.5, n_rows).alias("med_pax"),
-            (F.sum("miles") / F.sum(n_rows)).alias("avg_miles"),
-            F.max("med_miles").alias("med_miles"),
-            F.min("min_miles").alias("min_miles"),
-            F.max("max_miles").alias("max_miles"),
-            F.min("first_pickup").alias("first_pickup"),
-            F.max("last_pickup").alias("last_pickup"),
-        )
-    )
     return for_every_fleet(per_fleet, settings, ["n_rows"])
 
 

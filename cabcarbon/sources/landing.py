@@ -91,6 +91,9 @@ class LandingFolder:
 
 
 def _delivery_name(is_folder: bool) -> Column:
-    encoded = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2 if is_folder else -1))
+    """The name of a record's delivery. It runs for every row, so plain names skip decoding."""
+    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    encoded = folder if is_folder else F.col("_metadata.file_name")
     # In a path, unlike in a query string, a plus sign stands for itself.
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return F.when(encoded.contains("%"), decoded).otherwise(encoded)

@@ -77,20 +77,33 @@ class Stage:
         If the block is cut short, only the same job or a rebuild can finish the stage, since no
         other job knows which part was being changed.
         """
-        if self.exists() and self._state().get("job") != job and not self.is_current():
+        if self.exists() and not self.can_be_updated_by(job):
             raise StageNotReadyError(f"{self.path} is half written or outdated; rebuild it first")
         self.begin(job)
         yield
-        self.finish()
+        self.finish(by=job)
+
+    def can_be_updated_by(self, job: str) -> bool:
+        """Whether the stage is current, or the job was cut short and nothing else has run since."""
+        state = self._state()
+        if state.get("job") != job:
+            return self.is_current()
+        changed = {name for name, now in self._inputs().items() if now != state["inputs"].get(name)}
+        return changed <= {stage.name for stage in self._upstream if stage._last_writer() == job}
 
     def begin(self, job: str) -> None:
         """Mark the stage as being changed by a job."""
         self._save({"job": job, "inputs": self._inputs()})
 
-    def finish(self, fleets: Sequence[str] | None = None) -> None:
+    def finish(self, fleets: Sequence[str] | None = None, by: str | None = None) -> None:
         """Mark the stage as finished for the given fleets, or for all."""
         held = self._fleets if fleets is None else list(fleets)
-        self._save({"version": uuid.uuid4().hex, "fleets": held, "inputs": self._inputs()})
+        version = uuid.uuid4().hex
+        self._save({"version": version, "fleets": held, "inputs": self._inputs(), "by": by})
+
+    def _last_writer(self) -> str | None:
+        state = self._state()
+        return state.get("job") or state.get("by")
 
     def _is_in_step(self) -> bool:
         state = self._state()

@@ -77,6 +77,18 @@ def test_planted_districts_are_found(spark, monkeypatch, limit):
     assert found == sorted((zone, group[0]) for group in groups for zone in group)
 
 
+def test_zones_that_would_swap_places_for_ever_end_up_together(spark):
+    star = [(hub, hub + spoke) for hub in (10, 20) for spoke in range(1, 6)]
+    found = rows_of(districts(on_routes(spark, star)), "location_id", "community_id")
+    assert found == [(hub + spoke, hub) for hub in (10, 20) for spoke in range(6)]
+
+
+def test_ties_between_districts_do_not_depend_on_row_order(spark):
+    ring = [(zone, (zone + 1) % 12) for zone in range(12)]
+    shuffled = on_routes(spark, ring[::-1]).repartition(5)
+    assert rows_of(districts(on_routes(spark, ring))) == rows_of(districts(shuffled))
+
+
 def test_districts_are_connected_and_as_modular_as_boroughs(spark, small_dir):
     zones = zone_communities(spark, small_dir).toPandas().set_index("location_id")
     ends = stage_rows("in_period", small_dir)[["pu_location_id", "do_location_id"]].dropna()

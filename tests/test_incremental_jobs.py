@@ -15,7 +15,9 @@ from cabcarbon.operators.enrichment import enrich
 from cabcarbon.operators.reports import monthly_totals, reportable
 from cabcarbon.schemas import EDITION_LINE
 from cabcarbon.sources.keyed_table import KeyedTable
+from cabcarbon.sources.stage import StageNotReadyError
 from cabcarbon.sources.store import Store
+from cabcarbon.sources.tables import RecordTable
 from tests.builders import frame, lookup_frame, raw_frame, reissued_frame, trip
 from tests.comparing import assert_same_rows, column_of, data_files, rows_of
 
@@ -54,6 +56,10 @@ def rebuilt(spark, trips, *lookup):
     return enrich(clean(raw_frame(spark, trips)), lookup_frame(spark, *lookup))
 
 
+def die(*_):
+    raise InterruptedError
+
+
 def months_with(files):
     return {re.search(r"cab_color=(\w+).*2020-(\d\d)-01", path).groups() for path in files}
 
@@ -93,6 +99,26 @@ def test_merging_adds_late_trips_but_not_resent_ones(spark, cleaned):
     assert_same_rows(cleaned.clean.read(), expected)
 
 
+def test_a_merge_keeps_enriched_trips_current_even_if_it_is_interrupted(spark, store, monkeypatch):
+    arriving = [row | {"file_id": 3} for row in (IN_BOTH_FILES, trip(), trip("2003-01-01"))]
+    before = data_files(store.enriched.table.path)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(RecordTable, "replace_partitions", die)
+        merge_delivery(store, raw_frame(spark, arriving), 2)
+
+    merge_delivery(store, raw_frame(spark, arriving), 2)
+    assert store.enriched.stage.is_current() and before < data_files(store.enriched.table.path)
+    assert_same_rows(store.enriched.read(), rebuilt(spark, ORIGINAL + arriving))
+
+
+def test_an_interrupted_update_is_not_resumed_on_other_factors(spark, store):
+    with pytest.raises(InterruptedError), store.enriched.stage.updating("reissue"):
+        die()
+    store.factors.replace(lookup_frame(spark, [("yellow_taxi", 1.0)]))
+    with pytest.raises(StageNotReadyError), store.enriched.stage.updating("reissue"):
+        pass
+
+
 def test_stragglers_of_a_large_delivery_are_compared_in_full(spark, cleaned):
     july = [trip("2020-07-05", seconds=seconds) for seconds in range(40)]
     late = [IN_BOTH_FILES, IN_BOTH_FILES | {"total_amount": None}, trip("2020-03-06", miles=3.0)]
@@ -139,9 +165,6 @@ def test_a_file_resent_after_its_correction_changes_nothing(spark, store):
 
 
 def test_an_interrupted_reissue_is_finished_by_running_it_again(spark, store, monkeypatch):
-    def die(*_):
-        raise InterruptedError
-
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(KeyedTable, "upsert", die)
         apply_reissues(store, reissued_frame(spark, REISSUED))

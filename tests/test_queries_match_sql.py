@@ -4,6 +4,7 @@ import sys
 
 import pytest
 
+from cabcarbon.operators import quantiles
 from cabcarbon.plans.catalog import QUERIES
 from tests.comparing import assert_same_rows, run_sql
 
@@ -20,6 +21,12 @@ def test_query_matches_its_sql(spark, request, name, folder):
     assert_same_rows(QUERIES[name](spark, source_dir), run_sql(STATEMENTS[name], source_dir))
 
 
+@pytest.mark.parametrize("name", ["raw_trip_profile", "co2_concentration", "route_detour_co2"])
+def test_query_still_matches_with_too_many_values_to_sort(spark, small_dir, monkeypatch, name):
+    monkeypatch.setattr(quantiles, "MAX_VALUES_TO_SORT", 0)
+    assert_same_rows(QUERIES[name](spark, small_dir), run_sql(STATEMENTS[name], small_dir))
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if not STATEMENTS[name]])
 def test_other_query_has_the_same_columns_without_trips(spark, awkward_dir, tripless_dir, name):
     with_trips = QUERIES[name](spark, awkward_dir).toArrow()

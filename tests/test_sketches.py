@@ -1,6 +1,5 @@
 """Approximate answers stay within their error bounds of the exact ones."""
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 

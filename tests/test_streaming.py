@@ -55,6 +55,24 @@ def test_enriched_trips_equal_the_batch_result(deliver, data, thirds):
     assert_same_rows(stored.select(*ENRICHED_TRIP), data.enriched())
 
 
+def test_a_batch_that_was_written_in_part_is_completed(spark, deliver, tmp_path):
+    job, lookup = totals.track_monthly_totals, lookup_frame(spark)
+    expected = rows_of(deliver(job, [trip("2020-01-05"), trip("2020-02-05")], lookup=lookup))
+    for lost in ("**/month_start=2020-02-01/*", "checkpoint/commits/*", "monthly_totals/*/*"):
+        for path in (tmp_path / "output").glob(lost):
+            path.unlink()
+    again = job(TripFeed(spark, str(tmp_path / "feed")), lookup, str(tmp_path / "output"))
+    assert rows_of(again.read()) == expected and len(expected) == 2
+
+
+def test_files_without_an_id_are_told_apart_by_name(spark, tmp_path):
+    for name, records in [("a", 1), ("b", 2)]:
+        write_records(tmp_path / f"feed/yellow/{name}.parquet", "yellow", [trip()] * records, ())
+    feed = TripFeed(spark, str(tmp_path / "feed"), files_per_batch=1)
+    quality = monitors.track_file_quality(feed, str(tmp_path / "output"))
+    assert rows_of(quality.read(), "n_rows") == [(1,), (2,)]
+
+
 def test_bucket_means_equal_the_batch_result(deliver, data, thirds):
     cells = reports.calendar_cells(data.reportable())
     expected = reports.bucket_means(reports.bucket_totals(cells))
@@ -114,6 +132,16 @@ def test_a_late_trip_unites_two_spells(spark, deliver):
     ]
 
 
+def test_a_spell_is_extended_from_the_next_month_and_others_are_kept(spark, deliver):
+    first = [trip("2020-01-10"), trip("2020-01-31 23:40"), trip("2020-01-31 23:45")]
+    later = [[trip("2020-02-01")], [trip("2020-02-01 00:15")]]
+    spells = deliver(zones.track_spells, first, *later, lookup=lookup_frame(spark))
+    assert rows_of(spells, "last_pickup", "trips") == [
+        (datetime(2020, 1, 10), 1),
+        (datetime(2020, 2, 1, 0, 15), 4),
+    ]
+
+
 def test_spells_equal_those_from_sorting_all_trips(deliver, data, thirds, awkward_dir):
     trips = stage_rows("trips", awkward_dir).dropna(subset="pu_location_id")
     trips = trips.sort_values([*zones.STAND, "pickup_datetime"])
