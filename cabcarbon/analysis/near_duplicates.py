@@ -41,7 +41,7 @@ def drifted_copies(valid_trips: DataFrame, tolerance_seconds: int = 60) -> DataF
         _with_company(valid_trips.select(*TRIP_KEY), tolerance_seconds)
         .distinct()
         .withColumns({"signature": F.struct(*SIGNATURE), "x": pickup, "y": dropoff})
-        .withColumn("cell", _cell(slot_of(F.col("x"), reach), slot_of(F.col("y"), reach)))
+        .withColumn("cell", _xy(slot_of(F.col("x"), reach), slot_of(F.col("y"), reach)))
     )
     cells = points.groupBy(*PLACE).agg(
         F.count("*").alias("trips"), F.min(F.struct(*TIMES)).alias("kept")
@@ -61,8 +61,8 @@ def drifted_copies(valid_trips: DataFrame, tolerance_seconds: int = 60) -> DataF
     )
 
 
-def _cell(column: Column, row: Column) -> Column:
-    return F.struct(column.alias("x"), row.alias("y"))
+def _xy(x: Column, y: Column) -> Column:
+    return F.struct(x.alias("x"), y.alias("y"))
 
 
 def _with_company(trips: DataFrame, tolerance_seconds: int) -> DataFrame:
@@ -104,23 +104,18 @@ def _open_borders(points: DataFrame, reach: int) -> DataFrame:
     A link is ``certain`` if on one axis all of their points are within reach. That settles all but
     cells with several points that touch at a corner.
     """
-    edges = [end(axis).alias(f"{end.__name__}_{axis}") for end in (F.min, F.max) for axis in "xy"]
-    boxes = points.groupBy("signature", "cell").agg(F.struct(*edges))
+    low, high = _xy(F.min("x"), F.min("y")), _xy(F.max("x"), F.max("y"))
+    boxes = points.groupBy("signature", "cell").agg(F.struct(low.alias("low"), high.alias("high")))
     a, b, earlier = F.col("a"), F.col("b"), F.col("earlier")
-    neighbours = F.array(*[_cell(earlier.x + dx, earlier.y + dy) for dx, dy in LATER_NEIGHBOURS])
-
-    def apart(axis: str, start: str, end: str) -> Column:
-        start, end = f"{start}_{axis}", f"{end}_{axis}"
-        return F.greatest(b[end] - a[start], a[end] - b[start])
-
-    nearest = F.greatest(*[apart(axis, "max", "min") for axis in "xy"])
-    farthest = F.least(*[apart(axis, "min", "max") for axis in "xy"])
+    neighbours = F.array(*[_xy(earlier.x + dx, earlier.y + dy) for dx, dy in LATER_NEIGHBOURS])
+    gaps = [F.greatest(b.low[axis] - a.high[axis], a.low[axis] - b.high[axis]) for axis in "xy"]
+    spans = [F.greatest(b.high[axis] - a.low[axis], a.high[axis] - b.low[axis]) for axis in "xy"]
     return (
         boxes.toDF("signature", "earlier", "a")
         .withColumn("later", F.explode(neighbours))
         .join(boxes.toDF("signature", "later", "b"), ["later", "signature"])
-        .where(nearest <= reach)
-        .select(*BORDER, (farthest <= reach).alias("certain"))
+        .where(F.greatest(*gaps) <= reach)
+        .select(*BORDER, (F.least(*spans) <= reach).alias("certain"))
     )
 
 

@@ -18,12 +18,14 @@ from cabcarbon.jobs.reissue import apply_reissues
 from cabcarbon.jobs.report import run_reports
 from cabcarbon.jobs.restate import restate
 from cabcarbon.jobs.stages import STAGES, reconcile_stages, run_stages
+from cabcarbon.operators.normalize import MissingColumnError
 from cabcarbon.plans.catalog import QUERIES
 from cabcarbon.session import build_session
-from cabcarbon.sources.factor_csv import read_factors
+from cabcarbon.sources.factor_csv import BadFactorError, read_factors
 from cabcarbon.sources.keyed_table import KeyedTable
 from cabcarbon.sources.landing import LandingFolder
 from cabcarbon.sources.source_folder import SourceFolder
+from cabcarbon.sources.stage import StageNotReadyError
 from cabcarbon.sources.store import Store
 from cabcarbon.streaming import ingest, monitors, totals, zones
 from cabcarbon.streaming.feed import TripFeed
@@ -222,12 +224,16 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run a command. The exit status is 1 if the data failed a check."""
+    """Run a command. The exit status is 1 if data failed a check, and 2 if input is unusable."""
     parser = build_parser()
     options = parser.parse_args(argv)
     if getattr(options, "job", None) in CO2_STREAMS and not options.factors:
         parser.error(f"the {options.job} stream needs --factors")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("cabcarbon").setLevel(logging.INFO)
-    passed = options.action(Commands(spark or build_session(), options))
+    try:
+        passed = options.action(Commands(spark or build_session(), options))
+    except (BadFactorError, FileNotFoundError, MissingColumnError, StageNotReadyError) as error:
+        log.error("%s: %s", type(error).__name__, error)
+        return 2
     return 1 if passed is False else 0

@@ -8,7 +8,7 @@ in integers, so the same trips always give the same clusters.
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabcarbon.functions.emissions import total_kg
@@ -52,16 +52,9 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
         visited.append(centres)
         centres = _means(profiles, _with_seeds(profiles, centres, clusters))
 
-    assigned = _assign(profiles, centres)
-    # The window sees one row per cluster.
-    order = Window.partitionBy(F.isnull("lowest")).orderBy("lowest")
-    numbers = (
-        assigned.groupBy("centre")
-        .agg(F.min("pu_location_id").alias("lowest"))
-        .withColumn("cluster_no", F.row_number().over(order))
-    )
-    return assigned.join(F.broadcast(numbers), "centre").select(
-        "pu_location_id", "total_co2_kg", "cluster_no", "squared_distance"
+    cluster_no = F.col("centre").cast("int").alias("cluster_no")
+    return _assign(profiles, centres).select(
+        "pu_location_id", "total_co2_kg", cluster_no, "squared_distance"
     )
 
 
@@ -99,10 +92,11 @@ def _with_seeds(profiles: DataFrame, centres: Sequence[Centre], count: int) -> l
 
 
 def _means(profiles: DataFrame, centres: Sequence[Centre]) -> list[Centre]:
-    """The mean profile of each centre that is nearest to some zone."""
+    """The mean profile of each centre that is nearest to some zone, in order of its lowest."""
     sums = ", ".join(f"sum(bigint(rint(profile[{hour}] * {SHARE_UNITS})))" for hour in HOURS)
     groups = _assign(profiles, centres).groupBy("centre")
+    summed = groups.agg(F.min("pu_location_id"), F.count("*"), F.expr(f"array({sums})"))
     return [
         [units / (zones * SHARE_UNITS) for units in totals]
-        for _, zones, totals in sorted(groups.agg(F.count("*"), F.expr(f"array({sums})")).collect())
+        for _, zones, totals in sorted(summed.drop("centre").collect())
     ]

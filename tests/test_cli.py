@@ -44,6 +44,11 @@ def test_stages_can_be_run_one_by_one(run, tmp_path):
     assert (tmp_path / "store/reports/largest_co2_trip.csv").exists()
 
 
+def test_a_stage_without_its_input_says_so(run, caplog):
+    assert run("enrich --store ~/store") == 2
+    assert "clean_trips is missing or half written" in caplog.text
+
+
 def test_a_stream_works_off_what_has_landed(spark, run, tmp_path):
     assert run("stream enrich --feed ~/in --output ~/out --factors ~/in/vehicle_emissions.csv") == 0
     stored = spark.read.parquet(str(tmp_path / "out/enriched_trips"))
