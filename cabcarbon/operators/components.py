@@ -3,6 +3,7 @@
 The method is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
 analysis", 2020): every node joins its neighbour with the lowest hash. That shrinks each component
 by a constant factor per step, so even a chain takes only logarithmically many steps.
+In the first steps nodes join their lowest neighbour instead, which finishes stars at once.
 """
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 
 from cabcarbon.session import materialize, snapshot
 
+ORDERED_STEPS = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every node that an edge from ``src`` to ``dst`` links.
@@ -42,7 +45,8 @@ def rename_nodes(edges: DataFrame, components: DataFrame) -> DataFrame:
 
 def _leaders(edges: DataFrame, step: int) -> DataFrame:
     def drawn(node: str):
-        return F.struct(F.xxhash64(node, F.lit(step)).alias("lot"), F.col(node).alias("node"))
+        lot = F.lit(0) if step < ORDERED_STEPS else F.xxhash64(node, F.lit(step))
+        return F.struct(lot.alias("lot"), F.col(node).alias("node"))
 
     ends = edges.select(
         F.explode(F.array("src", "dst")).alias("node"),
