@@ -31,8 +31,10 @@ class BoostedTrees:
         return self.features.shape[1].bit_length()
 
     @classmethod
-    def fit(cls, samples: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 5) -> "BoostedTrees":
-        """Newton boosting of the logistic loss, with the splits of each level found by histograms."""
+    def fit(
+        cls, samples: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 5
+    ) -> "BoostedTrees":
+        """Newton boosting of the logistic loss, with splits found level by level in histograms."""
         features, thresholds = np.zeros((2, trees, 2**depth - 1), np.int64)
         leaves, margins = np.zeros((trees, 2**depth)), np.zeros(len(labels))
         width, values = samples.shape[1], samples.max(initial=0) + 1
@@ -44,10 +46,14 @@ class BoostedTrees:
             for count in 2 ** np.arange(depth):
                 places = (node[:, None] * (width * values) + cells).ravel()
                 pull, mass = (
-                    np.bincount(places, np.repeat(weight, width), count * width * values).reshape(count, width, values).cumsum(axis=2)
+                    np.bincount(places, np.repeat(weight, width), count * width * values)
+                    .reshape(count, width, values)
+                    .cumsum(axis=2)
                     for weight in (slopes, curvatures)
                 )
-                gains = pull**2 / (mass + RIDGE) + (pull[..., -1:] - pull) ** 2 / (mass[..., -1:] - mass + RIDGE)
+                gains = pull**2 / (mass + RIDGE) + (pull[..., -1:] - pull) ** 2 / (
+                    mass[..., -1:] - mass + RIDGE
+                )
                 feature, threshold = np.divmod(gains.reshape(count, -1).argmax(axis=1), values)
                 level = slice(count - 1, 2 * count - 1)
                 features[tree, level], thresholds[tree, level] = feature, threshold
@@ -61,7 +67,11 @@ class BoostedTrees:
         trees, rows = np.arange(len(self.leaves)), np.arange(len(samples))[:, None]
         node = np.zeros((len(samples), len(trees)), np.int64)
         for _ in range(self.depth):
-            node = 2 * node + 1 + (samples[rows, self.features[trees, node]] > self.thresholds[trees, node])
+            node = (
+                2 * node
+                + 1
+                + (samples[rows, self.features[trees, node]] > self.thresholds[trees, node])
+            )
         return self.leaves[trees, node - self.features.shape[1]].sum(axis=1)
 
     def probabilities(self, samples: np.ndarray) -> np.ndarray:
@@ -82,21 +92,31 @@ class BoostedTrees:
         """``probabilities`` for an array column. It is read many times, so it should be cheap."""
         rows = zip(self.features.tolist(), self.thresholds.tolist(), self.leaves.tolist())
         trees = F.from_json(
-            F.lit(json.dumps([dict(zip(("features", "thresholds", "leaves"), row)) for row in rows])),
+            F.lit(
+                json.dumps([dict(zip(("features", "thresholds", "leaves"), row)) for row in rows])
+            ),
             "array<struct<features: array<int>, thresholds: array<int>, leaves: array<double>>>",
         )
 
         def add_leaf(margin: Column, tree: Column) -> Column:
             def descend(node: Column, _: Column) -> Column:
-                return 2 * node + 1 + (sample[tree["features"][node]] > tree["thresholds"][node]).cast("int")
+                return (
+                    2 * node
+                    + 1
+                    + (sample[tree["features"][node]] > tree["thresholds"][node]).cast("int")
+                )
 
             leaf = F.aggregate(F.array_repeat(F.lit(0), self.depth), F.lit(0), descend)
             return margin + tree["leaves"][leaf - self.features.shape[1]]
 
-        return 1 / (1 + F.exp(-self.slope * F.aggregate(trees, F.lit(0.0), add_leaf) - self.intercept))
+        return 1 / (
+            1 + F.exp(-self.slope * F.aggregate(trees, F.lit(0.0), add_leaf) - self.intercept)
+        )
 
 
-def threshold_for_precision(probabilities: np.ndarray, labels: np.ndarray, precision: float) -> float:
+def threshold_for_precision(
+    probabilities: np.ndarray, labels: np.ndarray, precision: float
+) -> float:
     """The lowest threshold from one half up at which that share of the selected samples is right.
 
     If none reaches it, the threshold selects nothing.

@@ -57,13 +57,15 @@ def drop_exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFram
 
 
 def heavy_hitters(digests: DataFrame, counters: int) -> DataFrame:
-    """``keep_id`` and ``group_size`` of each copied ``digest`` with over 1 / (counters + 1) of rows.
+    """The exact ``keep_id`` and ``group_size`` of each frequent ``digest``.
 
-    There are at most ``counters`` of those, whatever the size of the input.
+    Those are copied and hold over 1 / (counters + 1) of the rows, so at most ``counters`` exist.
     """
     rows = digests.count()
     candidates = misra_gries(digests.select(F.xxhash64("digest").alias("item")), counters, rows)
-    named = digests.join(F.broadcast(candidates), F.xxhash64("digest") == F.col("item"), "left_semi")
+    named = digests.join(
+        F.broadcast(candidates), F.xxhash64("digest") == F.col("item"), "left_semi"
+    )
     return _winners(named).where(F.col("group_size") > max(1, rows // (counters + 1)))
 
 
@@ -77,7 +79,9 @@ def misra_gries(items: DataFrame, counters: int, rows: int) -> DataFrame:
     rows_per_block = counters * SUMMARIES_PER_MERGE
     blocks = rows // rows_per_block + SUMMARIES_PER_MERGE
     run = F.xxhash64(F.floor(F.monotonically_increasing_id() / counters))
-    summary = items.select(F.pmod(run, F.lit(blocks)).alias("block"), "item", F.lit(1).alias("weight"))
+    summary = items.select(
+        F.pmod(run, F.lit(blocks)).alias("block"), "item", F.lit(1).alias("weight")
+    )
     summary = _decrement(summary, counters)
     while blocks > 1:
         blocks = -(-blocks // SUMMARIES_PER_MERGE)
@@ -89,10 +93,14 @@ def _decrement(weighted: DataFrame, counters: int) -> DataFrame:
     """Add up each block's counters, and lower them all until at most ``counters`` are left."""
     totals = weighted.groupBy("block", "item").agg(F.sum("weight").alias("weight"))
     block = Window.partitionBy("block").orderBy(F.desc("weight"), "item")
-    largest = totals.withColumn("place", F.row_number().over(block)).where(F.col("place") <= counters + 1)
+    largest = totals.withColumn("place", F.row_number().over(block)).where(
+        F.col("place") <= counters + 1
+    )
     whole_block = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     floor = F.max(F.when(F.col("place") > counters, F.col("weight")).otherwise(0)).over(whole_block)
-    return largest.select("block", "item", (F.col("weight") - floor).alias("weight")).where("weight > 0")
+    return largest.select(
+        "block", "item", (F.col("weight") - floor).alias("weight")
+    ).where("weight > 0")
 
 
 def _winners(digests: DataFrame) -> DataFrame:

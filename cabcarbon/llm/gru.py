@@ -22,7 +22,7 @@ SYMBOLS_PER_WINDOW = 8192
 
 
 def initial_weights(frequencies: np.ndarray, hidden: int, seed: int) -> Weights:
-    """A network that predicts the given frequencies, indexed by class and member, in any context."""
+    """A network that always predicts the given frequencies, indexed by class and member."""
     random = np.random.default_rng(seed)
     classes, members = frequencies.shape
     bias = np.zeros((3 * hidden, 1), np.float32)
@@ -34,9 +34,13 @@ def initial_weights(frequencies: np.ndarray, hidden: int, seed: int) -> Weights:
         "recurrent": random_matrix(random, 3 * hidden, hidden, inputs=4 * hidden),
         "bias": bias,
         "class": np.zeros((classes, hidden), np.float32),
-        "class_bias": np.log(frequencies.sum(axis=1, keepdims=True) / frequencies.sum()).astype(np.float32),
+        "class_bias": np.log(
+            frequencies.sum(axis=1, keepdims=True) / frequencies.sum()
+        ).astype(np.float32),
         "member": np.zeros((classes, members, hidden), np.float32),
-        "member_bias": np.log(frequencies / frequencies.sum(axis=1, keepdims=True))[..., None].astype(np.float32),
+        "member_bias": np.log(
+            frequencies / frequencies.sum(axis=1, keepdims=True)
+        )[..., None].astype(np.float32),
     }
 
 
@@ -93,7 +97,11 @@ class _Prediction:
         of_class += weights["class_bias"]
         of_member = np.empty((members, len(targets)), states.dtype)
         for number, rows in self._classes:
-            np.add(weights["member"][number] @ self._states[rows].T, weights["member_bias"][number], out=of_member[:, rows])
+            np.add(
+                weights["member"][number] @ self._states[rows].T,
+                weights["member_bias"][number],
+                out=of_member[:, rows],
+            )
         self._odds, self._totals = (of_class, of_member), []
         self.log_probabilities = np.zeros(len(targets))
         for logits, chosen in zip(self._odds, self._chosen):
@@ -127,7 +135,11 @@ class _Prediction:
 
 
 def window_gradients(
-    weights: Weights, inputs: np.ndarray, targets: np.ndarray, importance: np.ndarray, state: np.ndarray
+    weights: Weights,
+    inputs: np.ndarray,
+    targets: np.ndarray,
+    importance: np.ndarray,
+    state: np.ndarray,
 ) -> tuple[float, Weights, np.ndarray]:
     """The weighted loss of a window, its gradients, and the state after it.
 
@@ -158,7 +170,9 @@ def window_gradients(
     gradients["bias"] = of_gates.sum(axis=0).sum(axis=1, keepdims=True)
     of_embedded = (weights["input"].T @ of_gates).transpose(1, 0, 2).reshape(size, -1)
     symbols, rows = inputs.ravel().astype(np.intp), len(weights["embedding"])
-    gradients["embedding"] = np.array([np.bincount(symbols, row, rows) for row in of_embedded], state.dtype).T
+    gradients["embedding"] = np.array(
+        [np.bincount(symbols, row, rows) for row in of_embedded], state.dtype
+    ).T
     return -float(prediction.log_probabilities @ importance.ravel()), gradients, run.states[-1]
 
 
@@ -175,14 +189,20 @@ class Trainer:
         lanes = int(np.clip(len(symbols) // (self._window * MIN_UPDATES), 1, MAX_LANES))
         padded = np.pad(symbols, (1, -len(symbols) % lanes), constant_values=END)
         is_real = (np.arange(len(padded) - 1) < len(symbols)).astype(np.float32)
-        inputs, targets, is_real = (v.reshape(lanes, -1).T for v in (padded[:-1], padded[1:], is_real))
+        inputs, targets, is_real = (
+            v.reshape(lanes, -1).T for v in (padded[:-1], padded[1:], is_real)
+        )
         state = np.zeros((self.weights["class"].shape[1], lanes), np.float32)
         for first in range(0, len(inputs), self._window):
             steps = slice(first, first + self._window)
             importance = is_real[steps] / np.float32(lanes * self._window)
-            _, gradients, state = window_gradients(self.weights, inputs[steps], targets[steps], importance, state)
+            _, gradients, state = window_gradients(
+                self.weights, inputs[steps], targets[steps], importance, state
+            )
             # Few lanes give noisy gradients, and the last steps should settle.
-            self._adam.step(gradients, self._rate * (lanes / MAX_LANES) ** 0.25 * (1 - first / len(inputs)))
+            self._adam.step(
+                gradients, self._rate * (lanes / MAX_LANES) ** 0.25 * (1 - first / len(inputs))
+            )
 
 
 def log_likelihoods(weights: Weights, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -201,7 +221,9 @@ def log_likelihoods(weights: Weights, symbols: np.ndarray, lengths: np.ndarray)
             steps = np.arange(done, done + count)[:, None]
             places = starts[docs] + np.minimum(steps, lengths[docs] - 1)
             run = _unroll(weights, inputs[places], state)
-            scores = _Prediction(weights, run.state_rows(), symbols[places].ravel()).log_probabilities
+            scores = _Prediction(
+                weights, run.state_rows(), symbols[places].ravel()
+            ).log_probabilities
             totals[docs] += (scores.reshape(places.shape) * (steps < lengths[docs])).sum(axis=0)
             done += count
             docs = docs[lengths[docs] > done]

@@ -24,7 +24,15 @@ from pyspark.sql import functions as F
 
 from cabcarbon.llm.matching import ENTRIES_PER_BUCKET, Batches, matched_entries
 from cabcarbon.llm.shingles import POSTING, Partition, ShingleSets, allocate_probes, spanning_links
-from cabcarbon.llm.steps import Store, broadcast_if_few, packed, stored, unpacked, whole_text, working_tables
+from cabcarbon.llm.steps import (
+    Store,
+    broadcast_if_few,
+    packed,
+    stored,
+    unpacked,
+    whole_text,
+    working_tables,
+)
 from cabcarbon.llm.text import slices_by_size, small_batches
 from cabcarbon.operators.components import connected_components
 
@@ -33,7 +41,10 @@ SETS_PER_BLOCK = 1 << 10
 
 
 def near_duplicate_groups(
-    docs: DataFrame, shingle_words: int = 5, percent: int = 80, block_shingles: int = SHINGLES_PER_BLOCK
+    docs: DataFrame,
+    shingle_words: int = 5,
+    percent: int = 80,
+    block_shingles: int = SHINGLES_PER_BLOCK,
 ) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``text_hash`` for every row.
 
@@ -52,7 +63,9 @@ def near_duplicate_groups(
     with working_tables(docs.sparkSession) as store:
         ordered = F.struct(F.col("row_key.doc_id").isNull(), "row_key")
         distinct = store(
-            rows.where("size > 0").groupBy("digest", "size").agg(F.min(ordered)["row_key"].alias("row_key"))
+            rows.where("size > 0")
+            .groupBy("digest", "size")
+            .agg(F.min(ordered)["row_key"].alias("row_key"))
         )
         suspects = store(_sets_with_shared_segments(texts, distinct, shingle_words, partition))
         their_texts = texts.join(broadcast_if_few(suspects), "row_key", "left_semi")
@@ -61,7 +74,9 @@ def near_duplicate_groups(
 
         members = store(_neighbourhoods(sets, partition, store))
         components = _components(members, _Verifier(sets, percent, block_shingles, store), store)
-        linked = store(components.join(sets, "node").select("component", "digest", "row_key.doc_id"))
+        linked = store(
+            components.join(sets, "node").select("component", "digest", "row_key.doc_id")
+        )
         names = store(linked.groupBy("component").agg(F.min("doc_id").alias("doc_id")))
         reached = linked.drop("doc_id").join(names, "component").drop("component")
         ids = distinct.select("digest", "row_key.doc_id").unionByName(reached)
@@ -82,11 +97,15 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     groups = near_duplicate_groups(docs, shingle_words, percent)
     others = groups.where("NOT doc_id <=> component_id")
     dropped = stored(others.select(F.struct("doc_id", "text_hash").alias("row_key")).distinct())
-    return unpacked(packed(docs, row_key=_row_key()).join(broadcast_if_few(dropped), "row_key", "left_anti"))
+    return unpacked(
+        packed(docs, row_key=_row_key()).join(broadcast_if_few(dropped), "row_key", "left_anti")
+    )
 
 
 def _row_key() -> Column:
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
+    return F.struct(
+        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash")
+    )
 
 
 def _total_size(sets: DataFrame) -> int:
@@ -97,10 +116,19 @@ def _shingle_sets(texts: DataFrame, width: int, with_shingles: bool) -> DataFram
     def describe(batches: Batches) -> Batches:
         for batch in small_batches(batches):
             sets = ShingleSets.of_texts(batch["text"], width)
-            columns = {"row_key": batch["row_key"], "size": sets.sizes.astype(np.int32), "digest": sets.digests()}
-            yield pa.record_batch(columns | ({"shingles": sets.to_arrow()} if with_shingles else {}))
-
-    schema = "row_key struct<doc_id: long, text_hash: long>, size int, digest struct<high: long, low: long>"
+            columns = {
+                "row_key": batch["row_key"],
+                "size": sets.sizes.astype(np.int32),
+                "digest": sets.digests(),
+            }
+            yield pa.record_batch(
+                columns | ({"shingles": sets.to_arrow()} if with_shingles else {})
+            )
+
+    schema = (
+        "row_key struct<doc_id: long, text_hash: long>, size int, "
+        "digest struct<high: long, low: long>"
+    )
     return texts.mapInArrow(describe, schema + ", shingles array<long>" * with_shingles)
 
 
@@ -116,7 +144,9 @@ def _sets_with_shared_segments(
     payload = {"owner": pa.int64(), "needed": pa.int32()}
     shared = matched_entries(texts.select("text"), entries, payload, _total_size(distinct) * 2 // 3)
     owners = shared.groupBy("owner", "needed").count().where("count >= needed")
-    return distinct.join(owners, F.col("digest.high") == F.col("owner"), "left_semi").select("row_key")
+    return distinct.join(
+        owners, F.col("digest.high") == F.col("owner"), "left_semi"
+    ).select("row_key")
 
 
 def _neighbourhoods(sets: DataFrame, partition: Partition, store: Store) -> DataFrame:
@@ -132,17 +162,24 @@ def _neighbourhoods(sets: DataFrame, partition: Partition, store: Store) -> Data
                 yield partition.postings(some, batch["node"][rows].to_numpy())
 
     shingles = _total_size(sets)
-    postings = store(matched_entries(sets.select("node", "size", "shingles"), entries, POSTING, 2 * shingles))
+    postings = store(
+        matched_entries(sets.select("node", "size", "shingles"), entries, POSTING, 2 * shingles)
+    )
     tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     batch = F.pmod(F.xxhash64("node"), F.lit(max(2 * tasks, shingles // ENTRIES_PER_BUCKET)))
     by_set = postings.where("is_home").groupBy(batch)
     probes = store(
-        by_set.applyInArrow(lambda own: allocate_probes(own, partition), "key long, anchor boolean, node long, size int")
+        by_set.applyInArrow(
+            lambda own: allocate_probes(own, partition),
+            "key long, anchor boolean, node long, size int",
+        )
     )
     visits = postings.select(*probes.columns, F.lit(False).alias("probes")).union(
         probes.withColumn("probes", F.lit(True))
     )
-    lists = visits.groupBy("key", "anchor").agg(F.min("node").alias("group"), F.max("probes").alias("probed"))
+    lists = visits.groupBy("key", "anchor").agg(
+        F.min("node").alias("group"), F.max("probes").alias("probed")
+    )
     probed = store(lists.where("probed").drop("probed"))
     return (
         visits.join(probed, ["key", "anchor"])
@@ -152,7 +189,7 @@ def _neighbourhoods(sets: DataFrame, partition: Partition, store: Store) -> Data
 
 
 class _Verifier:
-    """Compares the probing members of groups with the indexed ones, a tile of two blocks at a time."""
+    """Compares the probing members of groups with the indexed ones, in tiles of two blocks."""
 
     def __init__(self, sets: DataFrame, percent: int, block_shingles: int, store: Store) -> None:
         self._sets = sets.select("node", "shingles")
@@ -162,7 +199,9 @@ class _Verifier:
 
     def with_blocks(self, members: DataFrame) -> DataFrame:
         """Add each group's number of ``rows`` of probing blocks and ``columns`` of indexed ones."""
-        load = F.least(F.greatest(F.col("size") / self._block_shingles, F.lit(1 / SETS_PER_BLOCK)), F.lit(1))
+        load = F.least(
+            F.greatest(F.col("size") / self._block_shingles, F.lit(1 / SETS_PER_BLOCK)), F.lit(1)
+        )
         shapes = members.groupBy("group").agg(
             F.ceil(F.sum(F.when(F.col("probes"), load))).alias("rows"),
             F.ceil(F.sum(F.when(F.col("indexed"), load))).alias("columns"),
@@ -174,8 +213,11 @@ class _Verifier:
         last_row = F.lit(0).cast("long") if first_row_only else F.col("rows") - 1
         own_row, own_column = (F.pmod(F.xxhash64("node"), count) for count in ("rows", "columns"))
         across = members.where(F.col("probes") & (own_row <= last_row)).select(
-            "group", "node", own_row.alias("row"),
-            F.explode(F.sequence(F.lit(0), F.col("columns") - 1)).alias("column"), F.lit(True).alias("probes"),
+            "group",
+            "node",
+            own_row.alias("row"),
+            F.explode(F.sequence(F.lit(0), F.col("columns") - 1)).alias("column"),
+            F.lit(True).alias("probes"),
         )
         down = members.where("indexed").select(
             "group", "node", F.explode(F.sequence(F.lit(0), last_row)).alias("row"),
@@ -200,7 +242,11 @@ def _components(members: DataFrame, verifier: _Verifier, store: Store) -> DataFr
     labelled = unfinished.join(components, "node", "left")
     labelled = store(labelled.withColumn("component", F.coalesce("component", "node")))
     by_size = Window.partitionBy("group").orderBy(F.desc("count"), "component")
-    sizes = labelled.groupBy("group", "component").count().withColumn("place", F.row_number().over(by_size))
+    sizes = (
+        labelled.groupBy("group", "component")
+        .count()
+        .withColumn("place", F.row_number().over(by_size))
+    )
     main = store(sizes.where("place = 1").select("group", F.col("component").alias("main")))
     inside, probes, indexed = F.col("component") == F.col("main"), F.col("probes"), F.col("indexed")
     # Outsiders probe everyone, and the main component probes only outsiders.
@@ -208,7 +254,9 @@ def _components(members: DataFrame, verifier: _Verifier, store: Store) -> DataFr
         F.struct((probes & ~inside).alias("probes"), indexed.alias("indexed")),
         F.struct((probes & inside).alias("probes"), (indexed & ~inside).alias("indexed")),
     )
-    split = labelled.join(broadcast_if_few(main), "group").select("group", "node", "size", F.posexplode(halves))
+    split = labelled.join(broadcast_if_few(main), "group").select(
+        "group", "node", "size", F.posexplode(halves)
+    )
     rest = split.select(F.struct("group", "pos").alias("group"), "node", "size", "col.*")
     links = verifier.links(verifier.with_blocks(rest))
     return connected_components(links.union(components.select("node", "component")))

@@ -68,7 +68,9 @@ class LanguageModel:
     distinct_tokens: int
 
 
-def fit_language_model(docs: DataFrame, shape: NetworkShape = NetworkShape(), seed: int = 0) -> LanguageModel:
+def fit_language_model(
+    docs: DataFrame, shape: NetworkShape = NetworkShape(), seed: int = 0
+) -> LanguageModel:
     """Count and learn from every token of every ``text``, once. Repeated rows count each time.
 
     In each round, every task trains the network on its own documents, and the results are averaged
@@ -92,9 +94,17 @@ def fit_language_model(docs: DataFrame, shape: NetworkShape = NetworkShape(), se
     weights = initial_weights(masses.reshape(shape.classes, -1), shape.hidden, seed)
     lot = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1 << 20)) / (1 << 20)
     for low, high in pairwise((0.0, *ROUNDS)):
-        weights = _train_round(texts.where((lot >= low) & (lot < high)), weights, common_words, shape)
+        weights = _train_round(
+            texts.where((lot >= low) & (lot < high)), weights, common_words, shape
+        )
     return LanguageModel(
-        shape, weights, vocabulary, common_words, masses, sum(row[1] for row in totals), sum(row[2] for row in totals)
+        shape,
+        weights,
+        vocabulary,
+        common_words,
+        masses,
+        sum(row[1] for row in totals),
+        sum(row[2] for row in totals),
     )
 
 
@@ -111,11 +121,16 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def read(batches: Batches) -> Batches:
         encoder = _Encoder(*common_words.value, shape)
         for batch in batches:
-            parts = [encoder.tally(batch["text"][rows], log_masses) for rows in text_slices(batch["text"])]
+            parts = [
+                encoder.tally(batch["text"][rows], log_masses)
+                for rows in text_slices(batch["text"])
+            ]
             tallies = pa.concat_batches([tally for _, tally in parts])
             symbols = np.concatenate([symbols for symbols, _ in parts])
             scores = log_likelihoods(weights, symbols, tallies["n_tokens"].to_numpy()) / np.log(10)
-            yield tallies.append_column("of_symbols", pa.array(scores)).append_column("doc_id", batch["doc_id"])
+            yield tallies.append_column("of_symbols", pa.array(scores)).append_column(
+                "doc_id", batch["doc_id"]
+            )
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     schema = (
@@ -125,9 +140,12 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     rows = stored(texts.mapInArrow(read, schema).withColumn("row", F.monotonically_increasing_id()))
     known = rows.select("row", F.explode("rare").alias("word")).join(model.vocabulary, "word")
     rare = known.groupBy("row").agg(
-        F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") / SMOOTHING + 1)).alias("of_rare")
+        F.count("*").alias("n_rare"),
+        F.sum(F.log10(F.col("count") / SMOOTHING + 1)).alias("of_rare"),
+    )
+    of_counts = (
+        F.col("of_common") + F.col("of_rare") + F.col("n_tokens") * float(np.log10(SMOOTHING))
     )
-    of_counts = F.col("of_common") + F.col("of_rare") + F.col("n_tokens") * float(np.log10(SMOOTHING))
     all_mass = model.tokens + SMOOTHING * (model.distinct_tokens + 1)
     return rows.join(rare, "row", "left").fillna(0, ["n_rare", "of_rare"]).select(
         "doc_id",
@@ -150,7 +168,9 @@ class _Tokens(NamedTuple):
         words = words_of(texts, lower=True)
         last = words.starts + words.lengths - 1
         outline = words.data[words.starts].astype(np.uint32) << 16
-        outline |= words.data[np.minimum(words.starts + 1, last)].astype(np.uint32) << 8 | words.data[last]
+        outline |= (
+            words.data[np.minimum(words.starts + 1, last)].astype(np.uint32) << 8 | words.data[last]
+        )
         spellings = (scramble(outline).astype(np.uint32) % shape.shared_symbols).astype(np.int32)
         ends = offsets_of(words.per_text)[1:]
         hashes = np.insert(words.hashes().view(np.int64), ends, _END_HASH)
@@ -194,7 +214,9 @@ def _count_words(texts: DataFrame, shape: NetworkShape) -> DataFrame:
             codes, words = pd.factorize(tokens.hashes)
             spellings = np.empty(len(words), np.int32)
             spellings[codes] = tokens.spellings
-            yield pa.record_batch({"word": words, "spelling": spellings, "count": np.bincount(codes)})
+            yield pa.record_batch(
+                {"word": words, "spelling": spellings, "count": np.bincount(codes)}
+            )
 
     counted = texts.mapInArrow(count, "word long, spelling int, count long")
     return counted.groupBy("word", "spelling").agg(F.sum("count").alias("count"))
@@ -210,17 +232,24 @@ def _most_frequent(vocabulary: DataFrame) -> Iterator[np.ndarray]:
     is_end = F.col("word") == _END_HASH
     frequent = vocabulary.where(is_end | (F.col("count") >= least))
     ranked = frequent.orderBy(is_end.desc(), F.desc("count"), "word").limit(COMMON_WORDS).toArrow()
-    return (ranked[name].to_numpy() if len(ranked) else np.array([END]) for name in ("word", "count", "spelling"))
+    return (
+        ranked[name].to_numpy() if len(ranked) else np.array([END])
+        for name in ("word", "count", "spelling")
+    )
 
 
-def _train_round(texts: DataFrame, weights: Weights, common_words: Broadcast, shape: NetworkShape) -> Weights:
+def _train_round(
+    texts: DataFrame, weights: Weights, common_words: Broadcast, shape: NetworkShape
+) -> Weights:
     """Train in every task and average. Sums of whole numbers do not depend on their order."""
 
     def train(batches: Batches) -> Batches:
         encoder = _Encoder(*common_words.value, shape)
         trainer, tokens = Trainer(weights, shape.window, shape.learning_rate), 0
         for batch in batches:
-            symbols = np.concatenate([encoder.encode(part["text"])[0] for part in small_batches([batch])])
+            symbols = np.concatenate(
+                [encoder.encode(part["text"])[0] for part in small_batches([batch])]
+            )
             trainer.learn(symbols)
             tokens += len(symbols)
         if votes := -(-tokens // _TOKENS_PER_VOTE):
@@ -229,9 +258,18 @@ def _train_round(texts: DataFrame, weights: Weights, common_words: Broadcast, sh
             yield pa.record_batch({"place": np.arange(len(flat)), "weighted": weighted})
 
     trained = texts.mapInArrow(train, "place long, weighted long")
-    sums = trained.groupBy("place").agg(F.sum("weighted").alias("sum")).toArrow().sort_by("place")["sum"].to_numpy()
+    sums = (
+        trained.groupBy("place")
+        .agg(F.sum("weighted").alias("sum"))
+        .toArrow()
+        .sort_by("place")["sum"]
+        .to_numpy()
+    )
     if not len(sums):
         return weights
     bounds = pairwise(offsets_of([values.size for values in weights.values()]))
     mean = (sums / sums[-1]).astype(np.float32)
-    return {name: mean[start:end].reshape(values.shape) for (name, values), (start, end) in zip(weights.items(), bounds)}
+    return {
+        name: mean[start:end].reshape(values.shape)
+        for (name, values), (start, end) in zip(weights.items(), bounds)
+    }

@@ -10,7 +10,7 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
 
 
 def random_matrix(random: np.random.Generator, *shape: int, inputs: int) -> np.ndarray:
-    """Starting weights under which a sum of ``inputs`` values of unit variance has unit variance."""
+    """Starting weights that keep the variance of a weighted sum of so many ``inputs``."""
     return (random.normal(size=shape) / np.sqrt(inputs)).astype(np.float32)
 
 

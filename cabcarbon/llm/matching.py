@@ -77,7 +77,7 @@ def _values(batch: pa.RecordBatch, name: str) -> np.ndarray:
 
 
 def _tally(entries: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:
-    """The distinct entries with their counts, which of them their key can spare, and their hashes."""
+    """The distinct entries with their counts, which of them a key can spare, and their hashes."""
     hashes = np.zeros(len(entries), np.uint64)
     for number, name in enumerate(entries.schema.names, 1):
         if name != "crowded":

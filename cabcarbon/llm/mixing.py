@@ -37,7 +37,9 @@ class Level:
             raise ValueError("Weights must be finite and not negative")
 
     def weight_of(self, label: str) -> Column:
-        return look_up(label, {name: float(w) for name, w in self.weights.items()}, float(self.other))
+        return look_up(
+            label, {name: float(w) for name, w in self.weights.items()}, float(self.other)
+        )
 
 
 def look_up(column: str, table: Mapping, other) -> Column:
@@ -119,7 +121,7 @@ def _divide(nodes: DataFrame, parent: list[str], key: str) -> DataFrame:
     first_to_run_out = siblings.orderBy(F.col("capacity") / F.col("weight"), key)
     last_to_run_out = siblings.orderBy((F.col("capacity") / F.col("weight")).desc(), F.desc(key))
     exhausted = F.sum("capacity").over(first_to_run_out) - F.col("capacity")
-    # Tokens per weight if exactly the siblings before this one run out. The largest is the true one.
+    # Tokens per weight if exactly the siblings before this one run out. The largest rate holds.
     rate = (F.col("available") - exhausted) / F.sum("weight").over(last_to_run_out)
     exact = F.least("capacity", F.col("weight") * F.max("rate").over(siblings))
     shares = nodes.withColumn("rate", rate).withColumn("exact", exact)
@@ -137,7 +139,9 @@ def _lot() -> Column:
     return F.xxhash64("identity", "full_epochs")
 
 
-def _last_documents(sizes: DataFrame, budgets: DataFrame, keys: list[str], store: Store) -> DataFrame:
+def _last_documents(
+    sizes: DataFrame, budgets: DataFrame, keys: list[str], store: Store
+) -> DataFrame:
     """For each leaf, its ``full_epochs`` and the document in which its budget runs out.
 
     That document has the lot ``prefix`` and ``size`` tokens, of which ``rest`` are within budget.

@@ -85,7 +85,9 @@ def build_index(vectors: DataFrame, sample: np.ndarray, rows: int, seed: int = 0
 
     @F.arrow_udf("int")
     def list_of(embeddings: pa.Array) -> pa.Array:
-        return pa.array(_nearest_lists(_rotated(_matrix(embeddings, length), rotation), centroids, 1)[:, 0])
+        return pa.array(
+            _nearest_lists(_rotated(_matrix(embeddings, length), rotation), centroids, 1)[:, 0]
+        )
 
     def segment(members: pa.Table) -> pa.Table:
         originals = _matrix(members["embedding"], length)
@@ -120,7 +122,9 @@ def probes_for_recall(
 ) -> int:
     """How many lists hold that share of the trial queries' neighbours, found by brute force."""
     rotation, centroids, length = index.rotation, index.centroids, len(index.rotation)
-    trial_ids, trial_vectors = trials["vec_id"].to_numpy(), _rotated(_matrix(trials["embedding"], length), rotation)
+    trial_ids, trial_vectors = trials["vec_id"].to_numpy(), _rotated(
+        _matrix(trials["embedding"], length), rotation
+    )
     probe_that_finds = np.argsort(_nearest_lists(trial_vectors, centroids, len(centroids))) + 1
 
     def exhaustive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,8 +143,10 @@ def probes_for_recall(
     return math.ceil(nearest.agg(F.percentile("probes", recall)).first()[0])
 
 
-def search(index: VectorIndex, queries: DataFrame, k: int, probes: int, margin: float = 2.1) -> DataFrame:
-    """Scan the ``probes`` nearest lists of each query. A wider ``margin`` abandons fewer candidates."""
+def search(
+    index: VectorIndex, queries: DataFrame, k: int, probes: int, margin: float = 2.1
+) -> DataFrame:
+    """Scan the ``probes`` nearest lists of each query. A wider ``margin`` abandons fewer rows."""
     rotation, centroids, length = index.rotation, index.centroids, len(index.rotation)
     first_shard, shards_of = index.first_shard, index.last_shard - index.first_shard + 1
 
@@ -153,18 +159,24 @@ def search(index: VectorIndex, queries: DataFrame, k: int, probes: int, margin:
             query, lists = visit // lists.shape[1], lists.ravel()[visit]
             stop = (first_shard[lists] + extra) * len(batch) + query
             stops, sizes = np.unique(stop, return_counts=True)
-            routed = batch.take(stops % len(batch)).append_column("shard", pa.array(stops // len(batch)))
+            routed = batch.take(stops % len(batch)).append_column(
+                "shard", pa.array(stops // len(batch))
+            )
             yield routed.append_column("lists", lists_of(lists[np.argsort(stop)], sizes))
 
     def scan(visitors: pa.Table, segments: pa.Table) -> pa.Table:
         return _scan_shard(visitors, segments, rotation, k, margin)
 
-    routed = queries.mapInArrow(route, "vec_id long, embedding array<double>, shard long, lists array<int>")
+    routed = queries.mapInArrow(
+        route, "vec_id long, embedding array<double>, shard long, lists array<int>"
+    )
     # A shard with many visitors is copied, and each copy meets one block of them.
     blocks = F.ceil(F.count("*") * length / VALUES_PER_TASK).alias("copies")
     copies = stored(routed.groupBy("shard").agg(blocks))
     visitors = join_lookup(routed, copies, ["shard"]).select(
-        F.col("shard").alias("shard"), F.pmod(F.xxhash64("vec_id"), "copies").alias("copy"), *routed.drop("shard").columns
+        F.col("shard").alias("shard"),
+        F.pmod(F.xxhash64("vec_id"), "copies").alias("copy"),
+        *routed.drop("shard").columns,
     )
     segments = join_lookup(index.segments, copies, ["shard"]).withColumn(
         "copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
@@ -200,7 +212,9 @@ def adaptive_scan(
     return query, candidate, partial
 
 
-def _scan_shard(visitors: pa.Table, segments: pa.Table, rotation: np.ndarray, k: int, margin: float) -> pa.Table:
+def _scan_shard(
+    visitors: pa.Table, segments: pa.Table, rotation: np.ndarray, k: int, margin: float
+) -> pa.Table:
     length, query_ids = len(rotation), visitors["vec_id"].to_numpy()
     originals = _matrix(visitors["embedding"], length)
     blocks = _column_blocks(_rotated(originals, rotation))
@@ -210,7 +224,9 @@ def _scan_shard(visitors: pa.Table, segments: pa.Table, rotation: np.ndarray, k:
 
     for segment in segments.sort_by("list").to_pylist():
         ids = np.array(segment["ids"], np.int64)
-        candidates = np.frombuffer(segment["blocks"], np.float32).reshape(-1, len(ids), BLOCK_COLUMNS)
+        candidates = np.frombuffer(segment["blocks"], np.float32).reshape(
+            -1, len(ids), BLOCK_COLUMNS
+        )
         stored_originals = np.frombuffer(segment["originals"]).reshape(-1, length)
         probing = wanted_by[wanted == segment["list"]]
         step = max(1, PAIRS_PER_STEP // len(ids))
@@ -223,7 +239,11 @@ def _scan_shard(visitors: pa.Table, segments: pa.Table, rotation: np.ndarray, k:
 
     query, place = np.nonzero(best.scores > -np.inf)
     return pa.table(
-        {"query_id": query_ids[query], "vec_id": best.ids[query, place], "score": best.scores[query, place]}
+        {
+            "query_id": query_ids[query],
+            "vec_id": best.ids[query, place],
+            "score": best.scores[query, place],
+        }
     )
 
 
@@ -248,25 +268,33 @@ class _Leaders:
         self.scores[query[order], place] = scores[order]
 
 
-def _cosines(left: np.ndarray, ours: np.ndarray, right: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+def _cosines(
+    left: np.ndarray, ours: np.ndarray, right: np.ndarray, theirs: np.ndarray
+) -> np.ndarray:
     """The cosines of pairs of rows. Each is summed on its own, so equal vectors tie exactly."""
     cosines, step = np.empty(len(ours)), max(1, VALUES_PER_TASK // left.shape[1])
     for at in range(0, len(ours), step):
         a, b = left[ours[at : at + step]], right[theirs[at : at + step]]
-        cosines[at : at + step] = (a * b).sum(1) / (np.sqrt((a * a).sum(1)) * np.sqrt((b * b).sum(1)))
+        cosines[at : at + step] = (a * b).sum(1) / (
+            np.sqrt((a * a).sum(1)) * np.sqrt((b * b).sum(1))
+        )
     return cosines
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:
     distinct = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return distinct.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    return distinct.select(
+        "query_id", rank.alias("rank"), "vec_id", "score"
+    ).where(F.col("rank") <= k)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
     typed = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
-    return typed.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0))
+    return typed.where(
+        F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0)
+    )
 
 
 def _sample(vectors: DataFrame, wanted: int, rows: int, seed: int) -> pa.Table:
@@ -295,7 +323,11 @@ def _nearest_lists(vectors: np.ndarray, centroids: np.ndarray, count: int) -> np
     nearest = []
     for some in np.array_split(vectors, 1 + len(vectors) * len(centroids) // PAIRS_PER_STEP):
         scores = some @ centroids.T
-        nearest.append(scores.argmax(1)[:, None] if count == 1 else np.argsort(-scores, kind="stable")[:, :count])
+        nearest.append(
+            scores.argmax(1)[:, None]
+            if count == 1
+            else np.argsort(-scores, kind="stable")[:, :count]
+        )
     return np.concatenate(nearest).astype(np.int32)
 
 

@@ -27,8 +27,10 @@ class SpanModel:
     thresholds: list[float]
 
 
-def fit_span_model(annotated: DataFrame, precision: float = 0.95, max_candidates: int = 20_000) -> SpanModel:
-    """Learn from a ``text`` column and its true ``spans``, each with ``start``, ``end`` and ``kind``.
+def fit_span_model(
+    annotated: DataFrame, precision: float = 0.95, max_candidates: int = 20_000
+) -> SpanModel:
+    """Learn from each ``text`` and its true ``spans``, with their ``start``, ``end`` and ``kind``.
 
     A loose match is right if a true span of its kind covers it. At most ``max_candidates`` matches
     are drawn. Those of a quarter of the texts are held out, to calibrate the probabilities and to
@@ -39,7 +41,9 @@ def fit_span_model(annotated: DataFrame, precision: float = 0.95, max_candidates
     proposed = texts.withColumn("match", F.explode(candidates(text, text.rlike("[0-9]"), LOOSE)))
     is_right = F.exists(
         "spans",
-        lambda span: (span["kind"] == match["kind"]) & (span["start"] <= match["start"]) & (match["end"] <= span["end"]),
+        lambda span: (span["kind"] == match["kind"])
+        & (span["start"] <= match["start"])
+        & (match["end"] <= span["end"]),
     )
     described = proposed.select(
         F.xxhash64(text).alias("lot"), "match.start", "match.generator",
@@ -55,7 +59,11 @@ def fit_span_model(annotated: DataFrame, precision: float = 0.95, max_candidates
     trees = trees.calibrated(samples[held_out], labels[held_out])
     of_generator = (held_out & (generators == number) for number in range(len(LOOSE)))
     return SpanModel(
-        trees, [threshold_for_precision(trees.probabilities(samples[own]), labels[own], precision) for own in of_generator]
+        trees,
+        [
+            threshold_for_precision(trees.probabilities(samples[own]), labels[own], precision)
+            for own in of_generator
+        ],
     )
 
 
@@ -70,12 +78,16 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     text, has_digit = F.col("text"), F.col("has_digit")
 
     def is_selected(match: Column) -> Column:
-        return let(features(match), model.trees.probability) >= F.lit(model.thresholds)[match["generator"]]
+        return let(
+            features(match), model.trees.probability
+        ) >= F.lit(model.thresholds)[match["generator"]]
 
     strict = _ranked(F.filter(candidates(text, has_digit, STRICT), is_valid), 0)
     loose = _ranked(F.filter(candidates(text, has_digit, LOOSE), is_selected), len(STRICT))
     # Behind a generator, the arrays are computed once however often later steps read them.
-    found = rows.select("row", F.inline(F.array(F.struct(strict.alias("strict"), loose.alias("loose")))))
+    found = rows.select(
+        "row", F.inline(F.array(F.struct(strict.alias("strict"), loose.alias("loose"))))
+    )
     spans = _without_covered(F.concat("strict", "loose"))
     return unpacked(found, strict_spans=_in_order(F.col("strict")), spans=_in_order(spans))
 
@@ -91,14 +103,19 @@ def redact(docs: DataFrame, model: SpanModel) -> DataFrame:
         def up_to_mark(span: Column, at: Column) -> Column:
             done = F.coalesce(F.get(reaches, at - 1), F.lit(0))
             between = F.array_join(F.slice(characters, done + 1, span["start"] - done), "")
-            return F.when(span["start"] >= done, F.concat(between, F.lit("["), F.upper(span["kind"]), F.lit("]")))
+            return F.when(
+                span["start"] >= done,
+                F.concat(between, F.lit("["), F.upper(span["kind"]), F.lit("]")),
+            )
 
         rest = F.substr("text", F.element_at(reaches, -1) + 1)
         return F.concat(F.array_join(F.transform(spans, up_to_mark), ""), rest)
 
     redacted = let(
         F.split("text", ""),
-        lambda characters: let(running(spans["end"], F.greatest), lambda reaches: rewrite(characters, reaches)),
+        lambda characters: let(
+            running(spans["end"], F.greatest), lambda reaches: rewrite(characters, reaches)
+        ),
     )
     found = find_personal_data(docs, model)
     return found.withColumn("text", F.when(F.size(spans) > 0, redacted).otherwise(F.col("text")))
@@ -123,7 +140,9 @@ def _without_covered(spans: Column) -> Column:
         def keep(farthest: Column) -> Column:
             return F.filter(
                 ordered,
-                lambda span, at: (span["rank"] < len(STRICT)) | (at == 0) | (span["longest_first"] < F.get(farthest, at - 1)),
+                lambda span, at: (span["rank"] < len(STRICT))
+                | (at == 0)
+                | (span["longest_first"] < F.get(farthest, at - 1)),
             )
 
         return let(running(ordered["longest_first"], F.least), keep)
@@ -135,7 +154,10 @@ def _in_order(spans: Column) -> Column:
     keyed = F.transform(
         spans,
         lambda span: F.struct(
-            span["start"].alias("start"), span["rank"].alias("rank"), (-span["longest_first"]).alias("end"), span["kind"].alias("kind")
+            span["start"].alias("start"),
+            span["rank"].alias("rank"),
+            (-span["longest_first"]).alias("end"),
+            span["kind"].alias("kind"),
         ),
     )
     return F.transform(F.sort_array(keyed), lambda span: span.dropFields("rank"))

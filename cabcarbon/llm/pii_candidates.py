@@ -42,13 +42,19 @@ LOOSE = (
         ("[at]", "(at)", " @ "),
     ),
     Generator("ip", r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])", ":"),
-    Generator("card", r"(?<![0-9])[0-9]{4}(?:(?:[ .-]?[0-9]{4}){3}|[ .-]?[0-9]{6}[ .-]?[0-9]{5})(?![0-9])"),
+    Generator(
+        "card", r"(?<![0-9])[0-9]{4}(?:(?:[ .-]?[0-9]{4}){3}|[ .-]?[0-9]{6}[ .-]?[0-9]{5})(?![0-9])"
+    ),
     Generator(
         "phone",
-        r"(?=[0-9+(])(?<![0-9])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)|[0-9]{2,4})[ ./-]?[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9])",
+        r"(?=[0-9+(])(?<![0-9])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)|[0-9]{2,4})"
+        r"[ ./-]?[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9])",
     ),
     Generator("national_id", r"(?<![0-9])[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}(?![0-9])"),
-    Generator("account", r"(?<![A-Z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?(?![A-Z0-9])"),
+    Generator(
+        "account",
+        r"(?<![A-Z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?(?![A-Z0-9])",
+    ),
     Generator("secret", r"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])[\w+/-]{20,}+"),
 )
 
@@ -59,7 +65,18 @@ CUES = {
     "national_id": ("ssn", "social security", "taxpayer", "passport"),
     "account": ("iban", "account", "konto", "compte", "cuenta"),
     "secret": ("token", "secret", "key", "password", "bearer", "passwort"),
-    "harmless": ("order", "invoice", "isbn", "serial", "version", "commit", "checksum", "tracking", "part", "total"),
+    "harmless": (
+        "order",
+        "invoice",
+        "isbn",
+        "serial",
+        "version",
+        "commit",
+        "checksum",
+        "tracking",
+        "part",
+        "total",
+    ),
 }
 
 # Classes of characters that are counted in a candidate.
@@ -77,11 +94,16 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     def widen(partial: Column, doubling: Column) -> Column:
         reach = F.pow(2, doubling).cast("int")
         return F.transform(
-            partial, lambda own, at: F.when(at >= reach, combine(F.get(partial, at - reach), own)).otherwise(own)
+            partial,
+            lambda own, at: F.when(
+                at >= reach, combine(F.get(partial, at - reach), own)
+            ).otherwise(own),
         )
 
     def scan(array: Column) -> Column:
-        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(array) + 1).cast("int")), array, widen)
+        return F.aggregate(
+            F.sequence(F.lit(0), F.log2(F.size(array) + 1).cast("int")), array, widen
+        )
 
     return let(values, scan)
 
@@ -103,7 +125,12 @@ def candidates(text: Column, has_digit: Column, generators: Sequence[Generator])
 def _matches(text: Column, number: int, generator: Generator) -> Column:
     def with_gaps(values: Column) -> Column:
         gaps = F.split(text, generator.pattern)
-        fields = {"generator": F.lit(number), "kind": F.lit(generator.kind), "values": values, "gaps": gaps}
+        fields = {
+            "generator": F.lit(number),
+            "kind": F.lit(generator.kind),
+            "values": values,
+            "gaps": gaps,
+        }
         return F.when(F.size(values) > 0, _struct(**fields))
 
     return let(F.regexp_extract_all(text, F.lit(generator.pattern), 0), with_gaps)
@@ -139,13 +166,19 @@ def passes_luhn(digits: Column) -> Column:
     # Doubling a digit and adding up the digits of the result is a substitution.
     terms = F.transform(
         F.split(F.reverse(digits), ""),
-        lambda digit, at: F.when(at % 2 == 1, F.translate(digit, "0123456789", "0246813579")).otherwise(digit),
+        lambda digit, at: F.when(
+            at % 2 == 1, F.translate(digit, "0123456789", "0246813579")
+        ).otherwise(digit),
     )
-    return F.aggregate(terms, F.lit(0), lambda total, term: total + F.ascii(term) - ord("0")) % 10 == 0
+    return F.aggregate(
+        terms, F.lit(0), lambda total, term: total + F.ascii(term) - ord("0")
+    ) % 10 == 0
 
 
 def _is_card_number(value: Column) -> Column:
-    return let(_digits(value), lambda digits: F.length(digits).between(12, 19) & passes_luhn(digits))
+    return let(
+        _digits(value), lambda digits: F.length(digits).between(12, 19) & passes_luhn(digits)
+    )
 
 
 def is_valid(span: Column) -> Column:
@@ -175,6 +208,9 @@ def features(span: Column) -> Column:
         before.rlike(r"(?:[A-Za-z0-9_/]|[0-9][.,-])\z"),
         before.rlike(r"[=:] ?[\"']?\z"),
         after.rlike(r"^(?:[A-Za-z0-9_/]|[.,-][0-9])"),
-        *(before.rlike(rf"(?iu)(?<!\p{{L}})(?:{'|'.join(words)})(?!\p{{L}})") for words in CUES.values()),
+        *(
+            before.rlike(rf"(?iu)(?<!\p{{L}})(?:{'|'.join(words)})(?!\p{{L}})")
+            for words in CUES.values()
+        ),
     ]
     return F.array(*(F.least(feature.cast("int"), F.lit(63)) for feature in described))

@@ -26,11 +26,27 @@ ALPHABETS = {
 TELLING = {
     "email": ("~~~~~ [at] ~~~~~~ [dot] ~~~", "~~~.~~~~##(at)~~~~~.~~", "~~~~~~ @ ~~~~.~~~~~~~.~~~"),
     "ip": ("2001:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%", "2001:%%%::%%%%:%%%", "fe80::%%%%:%%%%:%%%%"),
-    "card": ("#### #### #### ####", "####-####-####-####", "####.####.####.####", "#### ###### #####"),
-    "phone": ("(###) ###-####", "###-###-####", "###.###.####", "+# (###) ###-####", "+## ## #### ####", "0##/#######"),
+    "card": (
+        "#### #### #### ####",
+        "####-####-####-####",
+        "####.####.####.####",
+        "#### ###### #####",
+    ),
+    "phone": (
+        "(###) ###-####",
+        "###-###-####",
+        "###.###.####",
+        "+# (###) ###-####",
+        "+## ## #### ####",
+        "0##/#######",
+    ),
     "national_id": ("###-##-####",),
     "account": ("^^## #### #### #### #### ##", "^^##^^^^##############", "^^####################"),
-    "secret": ("^^^^!!!!!!!#!!!!!!!!", "~~~_*****************#******************", "~~-***********#************"),
+    "secret": (
+        "^^^^!!!!!!!#!!!!!!!!",
+        "~~~_*****************#******************",
+        "~~-***********#************",
+    ),
 }
 
 # Formats that are personal data only after a cue of their kind.
@@ -38,54 +54,105 @@ AMBIGUOUS = {
     "card": ("#" * 16, "#" * 15),
     "phone": ("#" * 10, "### ### ###", "#### #### ###", "#" * 8),
     "national_id": ("#" * 9, "### ## ####"),
-    "secret": ("%" * 40, "%" * 32, "%" * 64, "*" * 24, "*" * 40, "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%"),
+    "secret": (
+        "%" * 40,
+        "%" * 32,
+        "%" * 64,
+        "*" * 24,
+        "*" * 40,
+        "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%",
+    ),
 }
 
 # Times, amounts, book numbers, years, paths and other look-alikes that are never personal.
 HARMLESS = (
-    "##:##:##", "#:##:##", "##.###.###", "###.###.###", "#.#########", "978-#-###-#####-#", "978##########",
-    "19##-20##", "20######-######", "~~~~~/~~~~~~/20##/~~~~~~~~", "~~~~~~-~~~~~~~-~~~~~-##", "## @ #.##",
-    "#" * 24, "~~~~~~~~~~~~~~~~~~~~~~#",
+    "##:##:##",
+    "#:##:##",
+    "##.###.###",
+    "###.###.###",
+    "#.#########",
+    "978-#-###-#####-#",
+    "978##########",
+    "19##-20##",
+    "20######-######",
+    "~~~~~/~~~~~~/20##/~~~~~~~~",
+    "~~~~~~-~~~~~~~-~~~~~-##",
+    "## @ #.##",
+    "#" * 24,
+    "~~~~~~~~~~~~~~~~~~~~~~#",
 )
 
 # How a value follows its cue, and what closes it.
 JOINTS = ((" ", ""), (": ", ""), (" is ", "."), (" number ", ","), (' = "', '"'), ("=", ""))
 
 
-def planted_examples(docs: DataFrame, passages: int = 500, per_passage: int = 12, seed: int = 0) -> DataFrame:
+def planted_examples(
+    docs: DataFrame, passages: int = 500, per_passage: int = 12, seed: int = 0
+) -> DataFrame:
     """Short texts with one value each, and its span in ``spans`` if it is personal.
 
     The prose around the values comes from at most ``passages`` documents, without its digits.
     """
     lot = F.xxhash64(F.lit(seed), whole_text())
-    place = F.pmod(lot, F.greatest(F.length(whole_text()) - 2 * CONTEXT_CHARS, F.lit(1))).cast("int") + 1
-    drawn = docs.select(lot.alias("lot"), F.substring(whole_text(), place, 2 * CONTEXT_CHARS).alias("prose"))
+    place = F.pmod(
+        lot, F.greatest(F.length(whole_text()) - 2 * CONTEXT_CHARS, F.lit(1))
+    ).cast("int") + 1
+    drawn = docs.select(
+        lot.alias("lot"), F.substring(whole_text(), place, 2 * CONTEXT_CHARS).alias("prose")
+    )
     # Numbered blanks stand in for the passages that a small corpus lacks.
-    blanks = docs.sparkSession.range(0, passages, numPartitions=1).select(F.col("id").alias("lot"), F.lit("").alias("prose"))
+    blanks = docs.sparkSession.range(0, passages, numPartitions=1).select(
+        F.col("id").alias("lot"), F.lit("").alias("prose")
+    )
     prose = drawn.union(blanks).groupBy(F.pmod("lot", F.lit(passages)).alias("passage")).agg(
         F.max_by("prose", F.struct(F.col("prose") != "", "lot")).alias("prose")
     )
     numbered = prose.select(
         F.regexp_replace("prose", "[0-9@]", "").alias("prose"),
-        F.explode(F.sequence(F.col("passage") * per_passage, (F.col("passage") + 1) * per_passage - 1)).alias("number"),
+        F.explode(
+            F.sequence(F.col("passage") * per_passage, (F.col("passage") + 1) * per_passage - 1)
+        ).alias("number"),
     )
 
     def pick(options: Column, *salts: Column | str) -> Column:
         choice = F.xxhash64(F.lit(seed), "number", *map(F.lit, salts))
         return F.get(options, F.pmod(choice, F.size(options)).cast("int"))
 
-    alphabets = _literal({sign: list(letters) for sign, letters in ALPHABETS.items()}, "map<string, array<string>>")
+    alphabets = _literal(
+        {sign: list(letters) for sign, letters in ALPHABETS.items()}, "map<string, array<string>>"
+    )
     cases = _literal(_cases(), "array<struct<kind: string, format: string, cues: array<string>>>")
-    chosen = numbered.withColumns({"case": pick(cases, "case"), "joint": pick(_literal(JOINTS, "array<array<string>>"), "joint")})
+    chosen = numbered.withColumns(
+        {
+            "case": pick(cases, "case"),
+            "joint": pick(_literal(JOINTS, "array<array<string>>"), "joint"),
+        }
+    )
     characters = F.transform(
-        F.split("case.format", ""), lambda sign, at: F.coalesce(pick(F.try_element_at(alphabets, sign), at), sign)
+        F.split("case.format", ""),
+        lambda sign, at: F.coalesce(pick(F.try_element_at(alphabets, sign), at), sign),
+    )
+    lead = F.concat(
+        F.left("prose", F.lit(CONTEXT_CHARS)),
+        F.lit(" "),
+        pick(F.col("case.cues"), "cue"),
+        F.col("joint")[0],
     )
-    lead = F.concat(F.left("prose", F.lit(CONTEXT_CHARS)), F.lit(" "), pick(F.col("case.cues"), "cue"), F.col("joint")[0])
     planted = chosen.withColumns({"lead": lead, "value": F.array_join(characters, "")})
     start = F.length("lead")
-    span = F.struct(start.alias("start"), (start + F.length("value")).alias("end"), F.col("case.kind").alias("kind"))
+    span = F.struct(
+        start.alias("start"),
+        (start + F.length("value")).alias("end"),
+        F.col("case.kind").alias("kind"),
+    )
     return planted.select(
-        F.concat("lead", "value", F.col("joint")[1], F.lit(" "), F.substr("prose", F.lit(CONTEXT_CHARS + 1))).alias("text"),
+        F.concat(
+            "lead",
+            "value",
+            F.col("joint")[1],
+            F.lit(" "),
+            F.substr("prose", F.lit(CONTEXT_CHARS + 1)),
+        ).alias("text"),
         F.filter(F.array(span), lambda own: own["kind"].isNotNull()).alias("spans"),
     )
 

@@ -18,7 +18,16 @@ from pyspark.sql import functions as F
 from cabcarbon.llm.learning import Adam, Weights, random_matrix, sigmoid
 from cabcarbon.llm.matching import Batches
 from cabcarbon.llm.steps import whole_text, working_tables
-from cabcarbon.llm.text import enumerate_groups, gram_hashes, lists_of, offsets_of, run_starts, small_batches, text_slices, words_of
+from cabcarbon.llm.text import (
+    enumerate_groups,
+    gram_hashes,
+    lists_of,
+    offsets_of,
+    run_starts,
+    small_batches,
+    text_slices,
+    words_of,
+)
 
 PASSAGE_WORDS = 64
 ENCODING_SIZE = 32
@@ -64,7 +73,11 @@ def fit_quality_model(
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
     drawn = known.groupBy("doc_id").agg(F.avg("label").alias("label"))
-    drawn = drawn.withColumn("lot", F.xxhash64(F.lit(seed), "doc_id")).orderBy("lot").limit(max_documents)
+    drawn = (
+        drawn.withColumn("lot", F.xxhash64(F.lit(seed), "doc_id"))
+        .orderBy("lot")
+        .limit(max_documents)
+    )
 
     def encode(batches: Batches) -> Batches:
         for batch in small_batches(batches):
@@ -74,7 +87,9 @@ def fit_quality_model(
 
     with working_tables(docs.sparkSession) as store:
         texts = docs.select("doc_id", whole_text().alias("text"))
-        sample = store(texts.join(F.broadcast(drawn), "doc_id").select("lot", "label", "text").distinct())
+        sample = store(
+            texts.join(F.broadcast(drawn), "doc_id").select("lot", "label", "text").distinct()
+        )
         sizes = sample.groupBy("lot").agg(F.sum(F.octet_length("text") + PASSAGE_WORDS)).collect()
         too_large = []
         for lot, size in sorted(sizes):
@@ -83,7 +98,9 @@ def fit_quality_model(
             else:
                 too_large.append(lot)
         fitting = sample.where(~F.col("lot").isin(too_large))
-        encoded = fitting.mapInArrow(encode, "lot long, label double, passages array<float>").toArrow()
+        encoded = fitting.mapInArrow(
+            encode, "lot long, label double, passages array<float>"
+        ).toArrow()
     if not len(encoded):
         return None
     passages = pc.list_flatten(encoded["passages"]).to_numpy().reshape(-1, FEATURES)
@@ -193,10 +210,16 @@ def gradients(model: Weights, bags: Bags, labels: np.ndarray) -> Weights:
     run = forward(model, bags)
     errors = ((run.scores - labels) / len(labels)).astype(run.scores.dtype)
     share = np.repeat(errors, bags.sizes) * run.attention
-    of_relevance = share * (run.encodings @ model["output"] - np.repeat(run.summaries @ model["output"], bags.sizes))
+    of_relevance = share * (
+        run.encodings @ model["output"] - np.repeat(run.summaries @ model["output"], bags.sizes)
+    )
     of_gated = np.outer(of_relevance, model["relevance"]) * run.gate
     of_content, of_gate = of_gated * (1 - run.content**2), of_gated * run.content * (1 - run.gate)
-    of_encodings = np.outer(share, model["output"]) + of_content @ model["content"].T + of_gate @ model["gate"].T
+    of_encodings = (
+        np.outer(share, model["output"])
+        + of_content @ model["content"].T
+        + of_gate @ model["gate"].T
+    )
     of_encodings *= 1 - run.encodings**2
     return {
         "encoder": run.inputs.T @ of_encodings,

@@ -36,7 +36,9 @@ def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each page, the longest rule that fits its URL. Pages without one are allowed."""
     listed = F.array(*(F.struct(*map(F.lit, rule)) for rule in recipe.URL_RULES))
-    rules = spark.range(0, 1, numPartitions=1).select(F.inline(listed)).toDF("host", "path", "verdict")
+    rules = (
+        spark.range(0, 1, numPartitions=1).select(F.inline(listed)).toDF("host", "path", "verdict")
+    )
     return judge_urls(read_table(spark, sf_dir, "pages"), rules)
 
 
@@ -64,12 +66,14 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How likely each document is to be of good quality, and whether that is enough to keep it."""
     docs = read_table(spark, sf_dir, "documents")
     score = recipe.learned_quality(docs, read_table(spark, sf_dir, "labels"))
-    scored = docs.select("doc_id", recipe.held_out_from_quality_model().alias("held_out"), score.alias("score"))
+    scored = docs.select(
+        "doc_id", recipe.held_out_from_quality_model().alias("held_out"), score.alias("score")
+    )
     return scored.withColumn("predicted", (F.col("score") >= recipe.MIN_QUALITY).cast("int"))
 
 
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's strict matches by kind and as a digest, and all its spans of personal data."""
+    """Each document's strict matches by kind and as a digest, and all its personal spans."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     found = find_personal_data(docs, fit_span_model(planted_examples(docs)))
 
@@ -77,7 +81,9 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
         return F.size(F.filter("strict_spans", lambda span: span["kind"] == kind)).cast("long")
 
     def listed(spans: str) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+        return F.array_join(
+            F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ","
+        )
 
     return found.select(
         "doc_id",
@@ -99,12 +105,16 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The documents of the training mix, once for each epoch that they are in."""
     mixed = recipe.training_mix(read_table(spark, sf_dir, "documents"))
-    return mixed.select("doc_id", recipe.domain().alias("domain"), "lang", "source", "epoch", "n_tokens")
+    return mixed.select(
+        "doc_id", recipe.domain().alias("domain"), "lang", "source", "epoch", "n_tokens"
+    )
 
 
 def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text."""
-    encoded = encode_documents(read_table(spark, sf_dir, "documents").select("doc_id", "text"), read_model())
+    encoded = encode_documents(
+        read_table(spark, sf_dir, "documents").select("doc_id", "text"), read_model()
+    )
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
@@ -127,7 +137,8 @@ URL_VERDICTS_SQL = f"""
 WITH rules(host, path, verdict) AS (VALUES {", ".join(map(str, recipe.URL_RULES))}),
 addresses AS (
     SELECT row_number() OVER () AS number, page_id,
-           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1), {_UPPER}, {_LOWER}) AS host,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     {_UPPER}, {_LOWER}) AS host,
            regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
     FROM pages
 )
@@ -145,7 +156,9 @@ shingles AS (
     )) AS shingle
     FROM texts WHERE len(words) > 0
 ),
-sizes AS (SELECT doc_id, count(shingle) AS n FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
+sizes AS (
+    SELECT doc_id, count(shingle) AS n FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY ALL
+),
 shared AS (
     SELECT a.doc_id AS src, b.doc_id AS dst, count(*) AS n
     FROM shingles a JOIN shingles b ON a.shingle = b.shingle AND a.doc_id != b.doc_id GROUP BY ALL
@@ -183,6 +196,7 @@ judged AS (
     FROM repeats
 )
 SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
-       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), ''))
+           AS kept_sha256
 FROM texts LEFT JOIN judged USING (doc_id) GROUP BY doc_id
 """

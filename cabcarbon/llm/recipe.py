@@ -51,7 +51,9 @@ def held_out_from_quality_model() -> Column:
 def learned_quality(docs: DataFrame, labels: DataFrame) -> Column:
     """The score of a model fitted to the ``quality`` of the labels that are not held out."""
     training = labels.where(~held_out_from_quality_model())
-    return quality_score(fit_quality_model(docs, training.select("doc_id", F.col("quality").alias("label"))))
+    return quality_score(
+        fit_quality_model(docs, training.select("doc_id", F.col("quality").alias("label")))
+    )
 
 
 def domain() -> Column:

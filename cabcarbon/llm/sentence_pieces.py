@@ -60,22 +60,32 @@ def encode_documents(docs: DataFrame, model: bytes, chunk_chars: int = CHUNK_CHA
     rows = packed(docs.withColumn("token_ids", F.lit(0)), text=whole_text())
     rows = rows.withColumn("row", F.col("row").dropFields("text"))
     is_giant = F.octet_length("text") > chunk_chars
-    encode = _column_function(model, Tokenizer.encode_and_check, "token_ids array<int>, lossless boolean")
-    small = rows.where(~is_giant).select("row", encode("text").alias("encoded")).select("row", "encoded.*")
+    encode = _column_function(
+        model, Tokenizer.encode_and_check, "token_ids array<int>, lossless boolean"
+    )
+    small = (
+        rows.where(~is_giant)
+        .select("row", encode("text").alias("encoded"))
+        .select("row", "encoded.*")
+    )
     encoded = small.unionByName(_encode_in_chunks(rows.where(is_giant), model, chunk_chars))
     return unpacked(encoded, token_ids=F.col("token_ids"), lossless=F.col("lossless"))
 
 
 def decoded_text(token_ids: Column | str, model: bytes) -> Column:
-    """The text of a column of ids. It is null if the ids are, or one is null or not in the model."""
+    """The text of a column of ids. It is null if the ids are, or if one is null or unknown."""
     return _column_function(model, Tokenizer.decode, "string")(token_ids)
 
 
 def _encode_in_chunks(rows: DataFrame, model: bytes, chunk_chars: int) -> DataFrame:
     split = _column_function(
-        model, lambda tokenizer, texts: tokenizer.chunks(texts, chunk_chars), "array<struct<text: string, start: int, end: int>>"
+        model,
+        lambda tokenizer, texts: tokenizer.chunks(texts, chunk_chars),
+        "array<struct<text: string, start: int, end: int>>",
+    )
+    transfer = _column_function(
+        model, Tokenizer.transfers, "entries array<int>, exits array<int>, scores array<double>"
     )
-    transfer = _column_function(model, Tokenizer.transfers, "entries array<int>, exits array<int>, scores array<double>")
     trace = _column_function(model, Tokenizer.encode_normalized, "array<int>")
 
     numbered = rows.select(
@@ -83,18 +93,28 @@ def _encode_in_chunks(rows: DataFrame, model: bytes, chunk_chars: int) -> DataFr
         F.struct("row", F.sha2("text", 256).alias("digest")).alias("source"),
         split("text").alias("chunks"),
     )
-    cut = numbered.select("document", "source", F.posexplode_outer("chunks").alias("number", "chunk"))
+    cut = numbered.select(
+        "document", "source", F.posexplode_outer("chunks").alias("number", "chunk")
+    )
     chunks = stored(cut.withColumn("source", F.when(F.col("number") == 0, F.col("source"))))
 
     matrices = chunks.select("document", "number", transfer("chunk").alias("transfer"))
-    stretches = matrices.groupBy("document").applyInArrow(_stretches, "document long, number int, start int, end int")
+    stretches = matrices.groupBy("document").applyInArrow(
+        _stretches, "document long, number int, start int, end int"
+    )
     stretch = F.substring("chunk.text", F.col("start") + 1, F.col("end") - F.col("start"))
     traced = chunks.join(stretches, ["document", "number"]).select(
         "document", F.struct("number", trace(stretch).alias("ids")).alias("part")
     )
-    joined = traced.groupBy("document").agg(F.flatten(F.sort_array(F.collect_list("part"))["ids"]).alias("token_ids"))
-    return joined.join(chunks.where("number = 0").select("document", "source.*"), "document").select(
-        "row", "token_ids", (F.sha2(decoded_text("token_ids", model), 256) == F.col("digest")).alias("lossless")
+    joined = traced.groupBy("document").agg(
+        F.flatten(F.sort_array(F.collect_list("part"))["ids"]).alias("token_ids")
+    )
+    return (
+        joined.join(chunks.where("number = 0").select("document", "source.*"), "document").select(
+            "row",
+            "token_ids",
+            (F.sha2(decoded_text("token_ids", model), 256) == F.col("digest")).alias("lossless"),
+        )
     )
 
 
@@ -103,7 +123,10 @@ def _stretches(chunks: pa.Table) -> pa.Table:
     chunks = chunks.sort_by("number")
     transfers = chunks["transfer"].combine_chunks()
     entries, exits = transfers.field("entries").to_pylist(), transfers.field("exits").to_pylist()
-    matrices = [flat.values.to_numpy().reshape(len(rows), -1) for flat, rows in zip(transfers.field("scores"), entries)]
+    matrices = [
+        flat.values.to_numpy().reshape(len(rows), -1)
+        for flat, rows in zip(transfers.field("scores"), entries)
+    ]
     states = best_states(matrices)
     start = pa.array([places[state] for places, state in zip(entries, states)], pa.int32())
     end = pa.array([places[state] for places, state in zip(exits, states[1:])], pa.int32())
@@ -137,7 +160,9 @@ def best_states(matrices: Sequence[np.ndarray]) -> list[int]:
     return states
 
 
-def _column_function(model: bytes, method: Callable[["Tokenizer", pa.Array], pa.Array], returns: str):
+def _column_function(
+    model: bytes, method: Callable[["Tokenizer", pa.Array], pa.Array], returns: str
+):
     """A method of ``Tokenizer`` as a function of a column. A task loads the model once."""
 
     @F.arrow_udf(returns)
@@ -146,7 +171,11 @@ def _column_function(model: bytes, method: Callable[["Tokenizer", pa.Array], pa.
         for values in batches:
             tokenizer = tokenizer or Tokenizer(model)
             bulk = values.field("text") if pa.types.is_struct(values.type) else values
-            sizes = pc.list_value_length(bulk) if pa.types.is_list(bulk.type) else pc.binary_length(bulk)
+            sizes = (
+                pc.list_value_length(bulk)
+                if pa.types.is_list(bulk.type)
+                else pc.binary_length(bulk)
+            )
             for rows in slices_by_size(sizes.fill_null(0).to_numpy(), SLICE_VALUES):
                 yield method(tokenizer, values[rows])
 
@@ -173,8 +202,12 @@ class Tokenizer:
         self._known_ids = pa.array([], pa.list_(pa.int32()))
 
     def encode_and_check(self, texts: pa.Array) -> pa.StructArray:
-        ids = self.encode_normalized(pa.array(map(self._whole.normalize, texts.to_pylist()), pa.string()))
-        return pa.StructArray.from_arrays([ids, pc.equal(self.decode(ids), texts)], ["token_ids", "lossless"])
+        ids = self.encode_normalized(
+            pa.array(map(self._whole.normalize, texts.to_pylist()), pa.string())
+        )
+        return pa.StructArray.from_arrays(
+            [ids, pc.equal(self.decode(ids), texts)], ["token_ids", "lossless"]
+        )
 
     def encode_normalized(self, texts: pa.Array) -> pa.ListArray:
         if not self._keeps_words_apart:
@@ -188,34 +221,51 @@ class Tokenizer:
         values = ids.values.fill_null(-1).to_numpy()
         rows = [values[start:end] for start, end in pairwise(ids.offsets.to_pylist())]
         texts = [
-            self._whole.decode(row.tolist()) if given and 0 <= row.min(initial=0) and row.max(initial=0) < len(self._scores) else None
+            self._whole.decode(row.tolist())
+            if given and 0 <= row.min(initial=0) and row.max(initial=0) < len(self._scores)
+            else None
             for row, given in zip(rows, ids.is_valid().to_pylist())
         ]
         return pa.array(texts, pa.string())
 
     def chunks(self, texts: pa.Array, size: int) -> pa.ListArray:
-        """Each text normalized and cut up. A chunk lies from ``start`` to ``end`` of its ``text``."""
+        """Each text normalized and cut up. A chunk is its ``text`` from ``start`` to ``end``."""
         reach, cut = self.longest_piece, []
         for text in map(self._whole.normalize, texts.to_pylist()):
             starts = range(0, max(len(text), 1), size)
             margins = ((at, min(at, reach), min(size, len(text) - at)) for at in starts)
-            cut.append([(text[at - lead : at + own + reach], lead, lead + own) for at, lead, own in margins])
-        return pa.array(cut, pa.list_(pa.struct({"text": pa.string(), "start": pa.int32(), "end": pa.int32()})))
+            cut.append(
+                [
+                    (text[at - lead : at + own + reach], lead, lead + own)
+                    for at, lead, own in margins
+                ]
+            )
+        return pa.array(
+            cut, pa.list_(pa.struct({"text": pa.string(), "start": pa.int32(), "end": pa.int32()}))
+        )
 
     def transfers(self, chunks: pa.StructArray) -> pa.StructArray:
         """Where the pieces at each chunk's two cuts start, and its matrix row by row."""
         places, scores = pa.list_(pa.int32()), pa.list_(pa.float64())
         transfers = [self._transfer(**chunk) for chunk in chunks.to_pylist()]
-        return pa.array(transfers, pa.struct({"entries": places, "exits": places, "scores": scores}))
+        return pa.array(
+            transfers, pa.struct({"entries": places, "exits": places, "scores": scores})
+        )
 
-    def _transfer(self, text: str, start: int, end: int) -> tuple[list[int], list[int], list[float]]:
+    def _transfer(
+        self, text: str, start: int, end: int
+    ) -> tuple[list[int], list[int], list[float]]:
         entries, exits = self._states(text, start), self._states(text, end)
         # Whole words in the middle add the same score to every path, so they are left out.
         middle = self._whole_words(text, start + self.longest_piece, end - self.longest_piece)
 
         @cache
         def path(first: int, last: int) -> tuple[list[int], float]:
-            ids = self._bare.encode(text[first : middle.start] + text[middle.stop : last] if middle else text[first:last])
+            ids = self._bare.encode(
+                text[first : middle.start] + text[middle.stop : last]
+                if middle
+                else text[first:last]
+            )
             return ids, self._scores[ids].sum()
 
         scores = []
@@ -235,7 +285,9 @@ class Tokenizer:
             return [(cut, cut, [])]
         states = [(cut, cut + 1, self._bare.encode(text[cut]))]
         for start in range(cut - self.longest_piece + 1, cut + 1):
-            for end in range(max(cut + 1, start + 2), min(start + self.longest_piece, len(text)) + 1):
+            for end in range(
+                max(cut + 1, start + 2), min(start + self.longest_piece, len(text)) + 1
+            ):
                 if text[start:end] in self._pieces:
                     states.append((start, end, [self._pieces[text[start:end]]]))
         return states
@@ -243,7 +295,11 @@ class Tokenizer:
     def _whole_words(self, text: str, start: int, end: int) -> range:
         """The longest stretch within these bounds that no piece can reach into or out of."""
         first = self._keeps_words_apart and _WORD_START.search(text, start, max(start, end))
-        return range(first.start(), len(text[: text.rfind(SPACE, 0, end)].rstrip(SPACE))) if first else range(0)
+        return (
+            range(first.start(), len(text[: text.rfind(SPACE, 0, end)].rstrip(SPACE)))
+            if first
+            else range(0)
+        )
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         strings = texts.to_numpy(zero_copy_only=False).tolist()
@@ -258,7 +314,9 @@ class Tokenizer:
         places[new] = len(matches) + np.arange(len(new))
         ids = pa.concat_arrays([self._known_ids, self._encode_each(words.take(new))])
         if ids.nbytes + self._known_words.nbytes < MEMO_BYTES:
-            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, words.take(new)]), ids
+            self._known_words, self._known_ids = pa.concat_arrays(
+                [self._known_words, words.take(new)]
+            ), ids
         return ids.take(places[:-1])
 
 
@@ -275,10 +333,14 @@ def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     data, bounds = utf8_bytes(texts)
     sign = SPACE.encode()
     is_space = np.zeros(len(data) + 1, bool)
-    is_space[: max(len(data) - 2, 0)] = (data[:-2] == sign[0]) & (data[1:-1] == sign[1]) & (data[2:] == sign[2])
+    is_space[: max(len(data) - 2, 0)] = (
+        (data[:-2] == sign[0]) & (data[1:-1] == sign[1]) & (data[2:] == sign[2])
+    )
     starts = is_space.copy()
     starts[len(sign) :] &= ~is_space[: -len(sign)]
     starts[bounds] = True
     offsets = np.flatnonzero(starts)
-    words = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
+    words = pa.LargeStringArray.from_buffers(
+        len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data)
+    )
     return words, np.searchsorted(offsets, bounds)

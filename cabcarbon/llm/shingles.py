@@ -10,10 +10,24 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from cabcarbon.llm.text import enumerate_groups, gram_hashes, lists_of, offsets_of, run_starts, scramble, words_of
+from cabcarbon.llm.text import (
+    enumerate_groups,
+    gram_hashes,
+    lists_of,
+    offsets_of,
+    run_starts,
+    scramble,
+    words_of,
+)
 
 # ``is_home`` marks a set's own size band, and ``length`` is the number of shingles behind the key.
-POSTING = {"node": pa.int64(), "size": pa.int32(), "is_home": pa.bool_(), "segment": pa.int32(), "length": pa.int8()}
+POSTING = {
+    "node": pa.int64(),
+    "size": pa.int32(),
+    "is_home": pa.bool_(),
+    "segment": pa.int32(),
+    "length": pa.int8(),
+}
 
 # Segments beyond the least possible number let a set pass over empty and crowded ones.
 SPARE_SEGMENTS = 0.35
@@ -53,7 +67,9 @@ class ShingleSets(NamedTuple):
         """128 bits that stand for each set."""
         bounds = pairwise(offsets_of(self.sizes).tolist())
         joined = b"".join(xxhash.xxh3_128_digest(self.hashes[start:end]) for start, end in bounds)
-        return pa.StructArray.from_arrays(np.frombuffer(joined, "<i8").reshape(-1, 2).T, ["high", "low"])
+        return pa.StructArray.from_arrays(
+            np.frombuffer(joined, "<i8").reshape(-1, 2).T, ["high", "low"]
+        )
 
 
 class _Segments(NamedTuple):
@@ -94,12 +110,14 @@ class Partition:
         return (self.max_difference(2**bands, 2**bands) * (1 + SPARE_SEGMENTS)).astype(np.int64) + 3
 
     def whole_segments(self, sets: ShingleSets) -> dict[str, np.ndarray]:
-        """Each segment's ``key`` and ``owner``, and how many equal segments a link has ``needed``."""
+        """Each segment's ``key`` and ``owner``, and the equal segments ``needed`` for a link."""
         owners, parts = sets.digests().field("high").to_numpy(), []
         for cut in self._segments(sets):
             partners = np.minimum(self.largest_partner(sets.sizes), 2**cut.bands)
             needed = self.segment_count(cut.bands) - self.max_difference(sets.sizes, partners)
-            parts.append({"key": scramble(cut.sums), "owner": owners[cut.row], "needed": needed[cut.row]})
+            parts.append(
+                {"key": scramble(cut.sums), "owner": owners[cut.row], "needed": needed[cut.row]}
+            )
         return _concatenate(parts)
 
     def postings(self, sets: ShingleSets, nodes: np.ndarray) -> dict[str, np.ndarray]:
@@ -131,10 +149,14 @@ class Partition:
             hashes = sets.hashes[np.repeat(taking_part, sets.sizes)]
             # A segment is a range of hashes, so its shingles lie side by side.
             place = (hashes >> np.uint64(32)).view(np.int64) * np.repeat(counts, sizes) >> 32
-            lengths = np.bincount(place + np.repeat(offsets_of(counts)[:-1], sizes), minlength=counts.sum())
+            lengths = np.bincount(
+                place + np.repeat(offsets_of(counts)[:-1], sizes), minlength=counts.sum()
+            )
             running = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes)])
             row, number = enumerate_groups(counts)
-            sums = np.diff(running[offsets_of(lengths)]) + scramble(number * 64 + (bands + step)[row])
+            sums = np.diff(running[offsets_of(lengths)]) + scramble(
+                number * 64 + (bands + step)[row]
+            )
             yield _Segments(row, number, lengths, sums, hashes, bands + step)
 
 
@@ -159,14 +181,20 @@ def allocate_probes(postings: pa.Table, partition: Partition) -> pa.Table:
 
     starts = run_starts(own["node"]) | run_starts(own["segment"])
     segment = np.cumsum(starts) - 1
-    first, second = np.bincount(segment, equal * whole), np.bincount(segment, equal * ~whole + longer)
+    first, second = np.bincount(segment, equal * whole), np.bincount(
+        segment, equal * ~whole + longer
+    )
     # The second unit comes only with the first, so a cheap one shares the first one's cost.
     mean = (first + second) / 2
     prices = np.stack([np.minimum(first, mean), np.maximum(second, mean)], axis=1).ravel()
     nodes, sizes = (np.repeat(own[name][starts], 2).astype(np.int64) for name in ("node", "size"))
     dearest_first = np.lexsort((-np.arange(len(prices)), -prices, nodes))
     _, place = enumerate_groups(np.unique(nodes, return_counts=True)[1])
-    spare = 2 * partition.segment_count(partition.band(sizes)) - partition.max_difference(sizes, sizes) - 1
+    spare = (
+        2 * partition.segment_count(partition.band(sizes))
+        - partition.max_difference(sizes, sizes)
+        - 1
+    )
     units = np.bincount(dearest_first[place >= spare] // 2, minlength=len(first))[segment]
 
     to_anchors = np.flatnonzero((equal > 0) & (units >= 2 - whole))
@@ -182,7 +210,9 @@ def spanning_links(tile: pa.Table, percent: int) -> pa.Table:
     sets, nodes = ShingleSets.from_arrow(tile["shingles"]), tile["node"].to_numpy()
     probes, indexed = tile["probes"].to_numpy(), tile["indexed"].to_numpy()
     overlaps = _overlaps(sets, probes, indexed)
-    linked = (100 + percent) * overlaps >= percent * (sets.sizes[probes, None] + sets.sizes[indexed])
+    linked = (100 + percent) * overlaps >= percent * (
+        sets.sizes[probes, None] + sets.sizes[indexed]
+    )
     ends = [np.flatnonzero(side)[at] for side, at in zip((probes, indexed), np.nonzero(linked))]
 
     roots = np.arange(len(nodes))
@@ -201,14 +231,18 @@ def _overlaps(sets: ShingleSets, left: np.ndarray, right: np.ndarray) -> np.ndar
     order = np.argsort(sets.hashes)
     row = np.repeat(np.arange(len(sets.sizes)), sets.sizes)[order]
     shingle = np.cumsum(run_starts(sets.hashes[order])) - 1
-    counts, on_left, on_right = (np.bincount(shingle, side) for side in (None, left[row], right[row]))
+    counts, on_left, on_right = (
+        np.bincount(shingle, side) for side in (None, left[row], right[row])
+    )
     shared = (counts > 1) & (on_left > 0) & (on_right > 0)
     row, column = row[shared[shingle]], (np.cumsum(shared) - 1)[shingle[shared[shingle]]]
 
     overlaps, columns = np.zeros((left.sum(), right.sum())), shared.sum()
     for first in range(0, columns, COLUMNS_PER_PRODUCT):
         cells = slice(*np.searchsorted(column, [first, first + COLUMNS_PER_PRODUCT]))
-        incidence = np.zeros((len(sets.sizes), min(COLUMNS_PER_PRODUCT, columns - first)), np.float32)
+        incidence = np.zeros(
+            (len(sets.sizes), min(COLUMNS_PER_PRODUCT, columns - first)), np.float32
+        )
         incidence[row[cells], column[cells] - first] = 1
         overlaps += incidence[left] @ incidence[right].T
     return overlaps

@@ -17,8 +17,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabcarbon.llm.matching import Batches, matched_entries
-from cabcarbon.llm.steps import broadcast_if_few, packed, stored, unpacked, whole_text, working_tables
-from cabcarbon.llm.text import Words, enumerate_groups, gram_hashes, lists_of, offsets_of, scramble, small_batches, text_slices, words_of
+from cabcarbon.llm.steps import (
+    broadcast_if_few,
+    packed,
+    stored,
+    unpacked,
+    whole_text,
+    working_tables,
+)
+from cabcarbon.llm.text import (
+    Words,
+    enumerate_groups,
+    gram_hashes,
+    lists_of,
+    offsets_of,
+    scramble,
+    small_batches,
+    text_slices,
+    words_of,
+)
 
 MINIMIZER_WORDS = 8
 MAX_BROADCAST_SPANS = 1_000_000
@@ -59,13 +76,17 @@ def remove_repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
         )
         spans = stored(repeats.join(originals, "origin").select("doc", "spans").union(copies))
 
-    @F.arrow_udf("text string, n_words long, n_removed long, removed array<struct<start: int, end: int>>")
+    @F.arrow_udf(
+        "text string, n_words long, n_removed long, removed array<struct<start: int, end: int>>"
+    )
     def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, spans in batches:
             for some in text_slices(texts):
                 yield _without_spans(texts[some], spans[some], window)
 
-    edited = rows.join(_broadcast_if_short(spans), "doc", "left").withColumn("cut", cut("text", "spans"))
+    edited = rows.join(_broadcast_if_short(spans), "doc", "left").withColumn(
+        "cut", cut("text", "spans")
+    )
     return unpacked(edited, **{name: F.col("cut")[name] for name in cut.returnType.names})
 
 
@@ -95,8 +116,12 @@ def _with_origins(documents: DataFrame) -> DataFrame:
     Coordinates are single numbers in the order of the corpus, with gaps between documents.
     """
     firsts = documents.groupBy("doc.high", "doc.low", "bytes").agg(F.min("doc").alias("doc"))
-    ranged = firsts.repartitionByRange("doc").withColumn("part", F.spark_partition_id().cast("long"))
-    before = F.sum(F.col("bytes") + 1).over(Window.partitionBy("part").orderBy("doc")) - F.col("bytes")
+    ranged = firsts.repartitionByRange("doc").withColumn(
+        "part", F.spark_partition_id().cast("long")
+    )
+    before = F.sum(F.col("bytes") + 1).over(
+        Window.partitionBy("part").orderBy("doc")
+    ) - F.col("bytes")
     origin = F.shiftleft("part", _COORDINATE_BITS_PER_PARTITION) + before
     return ranged.select("doc", "bytes", origin.alias("origin"))
 
@@ -125,13 +150,23 @@ def _suspect_windows(texts: DataFrame, originals: DataFrame, window: int) -> Dat
             row = np.searchsorted(offsets, chosen, side="right") - 1
             inside = chosen + width <= offsets[row + 1]
             chosen, row = chosen[inside], row[inside]
-            yield {"key": scramble(runs[chosen]), "high": batch["high"].to_numpy()[row], "place": chosen - offsets[row]}
+            yield {
+                "key": scramble(runs[chosen]),
+                "high": batch["high"].to_numpy()[row],
+                "place": chosen - offsets[row],
+            }
 
     size = originals.agg(F.sum("bytes")).first()[0] or 0
     payload = {"high": pa.int64(), "place": pa.int32()}
-    repeated = matched_entries(texts.select("doc.high", "text"), minimizers, payload, size // _BYTES_PER_MINIMIZER)
-    starts = repeated.selectExpr("high", f"greatest(place - {choices - 1}, 0) AS start", "place + 1 AS end")
-    return originals.join(_merged(starts, "high"), F.col("doc.high") == F.col("high")).select("doc", "origin", "spans")
+    repeated = matched_entries(
+        texts.select("doc.high", "text"), minimizers, payload, size // _BYTES_PER_MINIMIZER
+    )
+    starts = repeated.selectExpr(
+        "high", f"greatest(place - {choices - 1}, 0) AS start", "place + 1 AS end"
+    )
+    return originals.join(_merged(starts, "high"), F.col("doc.high") == F.col("high")).select(
+        "doc", "origin", "spans"
+    )
 
 
 def is_window_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -190,7 +225,7 @@ def _occurrences(suspects: DataFrame, window: int) -> DataFrame:
 
 
 def _repeated_edges(occurrences: DataFrame) -> DataFrame:
-    """Edges found at two coordinates, with the ``first``, and whether they have one way in and out."""
+    """Edges found twice, their ``first`` coordinate, and whether they have one way in and out."""
 
     def always_the_same(neighbour: str) -> Column:
         return (F.min(neighbour) == F.max(neighbour)) & (F.min(neighbour) != 0)
@@ -210,21 +245,38 @@ def _path_ends(edges: DataFrame) -> DataFrame:
     Two edges follow each other in a path if they share a node and their first coordinates are
     adjacent. A path is named after its first coordinate, and a path of one edge has one row.
     """
-    arriving = edges.selectExpr("dst AS node", "first + 1 AS at", "struct(src, dst) AS tail", "one_way_out")
-    leaving = edges.selectExpr("src AS node", "first AS at", "struct(src, dst) AS head", "one_way_in")
+    arriving = edges.selectExpr(
+        "dst AS node", "first + 1 AS at", "struct(src, dst) AS tail", "one_way_out"
+    )
+    leaving = edges.selectExpr(
+        "src AS node", "first AS at", "struct(src, dst) AS head", "one_way_in"
+    )
     passes = f"one_way_out AND one_way_in AND at % {_COORDINATES_PER_STRETCH} != 0"
     breaks = arriving.join(leaving, ["node", "at"], "full").where(f"({passes}) IS NOT TRUE")
     sides = F.array(
-        F.struct(F.col("head").alias("edge"), F.col("at").alias("first"), F.lit(False).alias("closes")),
-        F.struct(F.col("tail").alias("edge"), (F.col("at") - 1).alias("first"), F.lit(True).alias("closes")),
+        F.struct(
+            F.col("head").alias("edge"), F.col("at").alias("first"), F.lit(False).alias("closes")
+        ),
+        F.struct(
+            F.col("tail").alias("edge"),
+            (F.col("at") - 1).alias("first"),
+            F.lit(True).alias("closes"),
+        ),
     )
     ends = breaks.select(F.inline(sides)).where("edge IS NOT NULL")
     # Paths do not overlap at their first coordinates, so in that order heads and tails alternate.
-    stretch = Window.partitionBy(F.expr(f"first DIV {_COORDINATES_PER_STRETCH}")).orderBy("first", "closes")
-    other = F.when(F.col("closes"), F.lag("first").over(stretch)).otherwise(F.lead("first").over(stretch))
+    stretch = Window.partitionBy(
+        F.expr(f"first DIV {_COORDINATES_PER_STRETCH}")
+    ).orderBy("first", "closes")
+    other = F.when(F.col("closes"), F.lag("first").over(stretch)).otherwise(
+        F.lead("first").over(stretch)
+    )
     paired = ends.withColumn("other", other).where("NOT (closes AND other = first)")
     return paired.selectExpr(
-        "edge.*", "least(first, other) AS path", "greatest(first - other, 0) AS step", "abs(first - other) + 1 AS length"
+        "edge.*",
+        "least(first, other) AS path",
+        "greatest(first - other, 0) AS step",
+        "abs(first - other) + 1 AS length",
     )
 
 
@@ -232,7 +284,9 @@ def _later_spans(occurrences: DataFrame, ends: DataFrame, window: int) -> DataFr
     """``origin``, ``start`` and ``end`` of the words of each path wherever it is not the first."""
     found = occurrences.join(broadcast_if_few(ends), ["src", "dst"])
     later = found.withColumn("begins", F.col("at") - F.col("step")).where("begins > path")
-    spans = later.groupBy("origin", "begins", "path", "length").agg((F.max("at") - F.min("at")).alias("apart"))
+    spans = later.groupBy("origin", "begins", "path", "length").agg(
+        (F.max("at") - F.min("at")).alias("apart")
+    )
     return spans.where("apart = length - 1").selectExpr(
         "origin", "begins - origin AS start", f"begins - origin + apart + {window} AS end"
     )
@@ -256,8 +310,12 @@ def _without_spans(texts: pa.Array, spans: pa.ListArray, window: int) -> pa.Stru
 def _cut_words(words: Words, row: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
     first_word = offsets_of(words.per_text)[row]
     from_byte = words.starts[first_word + start]
-    to_byte = np.minimum(np.append(words.starts, len(words.data))[first_word + end], words.bounds[row + 1])
-    stretches = np.diff(np.stack([from_byte, to_byte], axis=1).ravel(), prepend=0, append=len(words.data))
+    to_byte = np.minimum(
+        np.append(words.starts, len(words.data))[first_word + end], words.bounds[row + 1]
+    )
+    stretches = np.diff(
+        np.stack([from_byte, to_byte], axis=1).ravel(), prepend=0, append=len(words.data)
+    )
     kept = words.data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
     lost = np.bincount(row, to_byte - from_byte, len(words.per_text)).astype(np.int64)
     bounds = (words.bounds - offsets_of(lost)).astype(np.int32)

@@ -44,7 +44,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     dealt = probes.unionByName(intervals.drop("depth"), allowMissingColumns=True).withColumn(
         "range", F.explode(ranges("key", F.col("rule").isNotNull()))
     )
-    merged = dealt.repartition("range").sortWithinPartitions("range", "key", F.asc_nulls_last("verdict"))
+    merged = dealt.repartition("range").sortWithinPartitions(
+        "range", "key", F.asc_nulls_last("verdict")
+    )
     swept = merged.mapInArrow(_sweep, merged.drop("range", "key").schema)
 
     precedence = F.struct(F.length("rule"), "host_length", "verdict", "rule")
@@ -52,14 +54,19 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         F.max(precedence).alias("best"), F.count_if("is_own_host").cast("int").alias("rows")
     )
     return judged.withColumn("best", F.explode(F.array_repeat("best", F.col("rows")))).select(
-        "page_id", "host", "path", "best.rule", F.coalesce("best.verdict", F.lit(default)).alias("verdict")
+        "page_id",
+        "host",
+        "path",
+        "best.rule",
+        F.coalesce("best.verdict", F.lit(default)).alias("verdict"),
     )
 
 
 def split_url(url: str) -> tuple[Column, Column]:
     """The ``host`` and the ``path`` of a URL column."""
     host, path = (
-        F.coalesce(F.regexp_extract(url, "://([^/?#]*)([^?#]*)", group), F.lit("")) for group in (1, 2)
+        F.coalesce(F.regexp_extract(url, "://([^/?#]*)([^?#]*)", group), F.lit(""))
+        for group in (1, 2)
     )
     return _lower(host).alias("host"), path.alias("path")
 
