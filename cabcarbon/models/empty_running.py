@@ -1,12 +1,13 @@
 """The CO2 of driving empty between fares, which the miles on the meter leave out.
 
-Records do not say which cab made a trip, so trips are chained by supply and demand. Time is cut
-into slots. A cab that drops off in one slot takes a pickup of its fleet in the next: in its own
-zone if there is one, else in its borough. Each trip gets at most one successor and one predecessor,
-and a chain of them is a likely shift. No chain goes on past one of the daily changes of shift.
-
-The estimate is a lower bound. It leaves out the way to and from the garage, and cabs that wait
-longer or change boroughs count as ending their shift.
+Records do not say which cab made a trip, so trips are chained by supply and demand, in three
+rounds. First, each fare takes the cab that most recently came free in its own zone. The cabs and
+fares left over then meet in the same way at the busiest zone of their borough, and last at that of
+the city. A cab counts as free at such a hub only once it could have driven there, and a fare claims
+it early enough to be reached from there, so every pair that is made is within reach.
+
+Each trip gets at most one successor and one predecessor, and a chain of them is a likely shift. No
+chain goes on past one of the daily changes of shift. The ways to and from the garage are left out.
 """
 
 from dataclasses import dataclass
@@ -21,13 +22,18 @@ from cabcarbon.functions.emissions import co2_kg
 from cabcarbon.functions.numeric import ratio
 from cabcarbon.functions.trips import ROUTE, pickup_month, taxi_type
 from cabcarbon.operators.factors import GRAMS, total_factors
+from cabcarbon.operators.frames import stack
 from cabcarbon.operators.joins import join_lookup
-from cabcarbon.session import cached, materialize
+from cabcarbon.session import materialize, snapshot
 
-POOL = ["slot", "area", "cab_color"]
-LANE = [*POOL, "lane"]
+POOL = ["cab_color", "shift", "hub"]
+MOMENT = ["second", "is_fare", "lot"]
 MONTH = ["cab_color", "month_start"]
 JOURNEY = ["pickup_datetime", "dropoff_datetime", *ROUTE, "trip_distance"]
+ROUNDS = ("zone", "borough", "city")
+
+# Cabs or fares of the same second take turns by lot, so a crowd is ranked by this many tasks.
+LOTS = 64
 
 
 @dataclass(frozen=True)
@@ -35,21 +41,18 @@ class ChainingRules:
     """The assumptions behind the chains.
 
     Attributes:
-        slot_seconds: The length of a slot. A cab waits between nothing and two slots.
+        max_idle_seconds: The longest that a cab waits for a fare, not counting the way to it.
         shift_hours: The time between two changes of shift.
         handover_hour: The hour of the day of one of those changes.
         cruising_mph: The mean speed of a cab that looks for a fare, standing included.
         transit_mph: The speed of a cab that heads for another zone, which limits its reach.
-        lane_size: A crowd of more cabs and fares than this in one borough and slot is dealt out
-            into lanes that are matched apart, so that no task has to sort all of it.
     """
 
-    slot_seconds: int = 900
+    max_idle_seconds: int = 3600
     shift_hours: int = 12
     handover_hour: int = 5
     cruising_mph: float = 4.0
     transit_mph: float = 25.0
-    lane_size: int = 100_000
 
     def shift_of(self, seconds: Column) -> Column:
         """The number of the shift that holds a time, given in seconds since 1970."""
@@ -61,94 +64,113 @@ def chain_trips(
 ) -> DataFrame:
     """One row per empty leg: the trips ``before`` and ``after`` it, its wait and its miles.
 
-    A leg is as long as the usual trip between its zones, or as the cruising during the wait if that
-    is more. Between zones that no trip connects, the cab is taken to drive for the whole wait.
+    A leg is as long as the usual trip between its zones or the way through its hub, whichever is
+    shorter, or as the cruising during the wait if that is more. The trips are read three times.
     """
-    stands = _in_lanes(_stands(clean_trips, zones, rules), rules.lane_size)
     usual = materialize(usual_route_miles(clean_trips, 1).toDF("origin", "target", "usual_miles"))
-    legs = _pair_off(stands).select(
+    hubs = materialize(ways_to_hubs(clean_trips, zones, usual))
+    waiting = clean_trips.where("dropoff_datetime > pickup_datetime").select(
         "cab_color",
-        "before",
-        "after",
-        F.col("before.do_location_id").alias("origin"),
-        F.col("after.pu_location_id").alias("target"),
-        elapsed_seconds(F.col("before.dropoff_datetime"), F.col("after.pickup_datetime")).alias(
-            "wait_seconds"
-        ),
-    )
-    hours = F.col("wait_seconds") / 3600
-    reach = hours * rules.transit_mph
-    transit = F.when(F.col("origin") != F.col("target"), F.coalesce("usual_miles", reach))
-    return (
-        join_lookup(legs, usual, ["origin", "target"], "left")
-        .where(F.zeroifnull(transit) <= reach)
-        .withColumn("empty_miles", F.greatest(transit, hours * rules.cruising_mph))
-        .select("cab_color", "before", "after", "wait_seconds", "empty_miles")
+        F.struct(*JOURNEY).alias("trip"),
+        F.explode(F.lit([False, True])).alias("is_fare"),
     )
+    pairs = []
+    for name in ROUNDS:
+        met = snapshot(
+            _pair_off(_at_hubs(waiting, hubs.where(F.col("round") == name), rules), rules)
+        )
+        pairs.append(met.where("is_fare AND partner IS NOT NULL"))
+        waiting = met.where("partner IS NULL").select(*waiting.columns)
 
+    legs = stack(pairs).selectExpr(
+        "cab_color",
+        "partner.trip AS before",
+        "trip AS after",
+        "partner.trip.do_location_id AS origin",
+        "trip.pu_location_id AS target",
+        "partner.hub_miles + hub_miles AS miles_by_hub",
+    )
+    wait = elapsed_seconds(F.col("before.dropoff_datetime"), F.col("after.pickup_datetime"))
+    miles = F.greatest(F.least("usual_miles", "miles_by_hub"), wait / 3600 * rules.cruising_mph)
+    return join_lookup(legs, usual, ["origin", "target"], "left").select(
+        "cab_color", "before", "after", wait.alias("wait_seconds"), miles.alias("empty_miles")
+    )
 
-def _stands(clean_trips: DataFrame, zones: DataFrame, rules: ChainingRules) -> DataFrame:
-    """Each trip twice, by zone and slot: as a waiting fare, and afterwards as a free cab."""
 
-    def stand(is_cab: bool, zone: str, time: str) -> Column:
-        slot = (slot_of(epoch_seconds(F.col(time)), rules.slot_seconds) + int(is_cab)).alias("slot")
-        return F.struct(F.lit(is_cab).alias("is_cab"), F.col(zone).alias("zone"), slot)
+def ways_to_hubs(clean_trips: DataFrame, zones: DataFrame, usual: DataFrame) -> DataFrame:
+    """For each ``round`` and ``zone``, its ``hub`` and the usual ``hub_miles`` between the two.
 
-    both = F.array(
-        stand(True, "do_location_id", "dropoff_datetime"),
-        stand(False, "pu_location_id", "pickup_datetime"),
-    )
-    # An area is a borough, named by its lowest zone. Unknown places belong to none.
-    places = zones.where(F.isnotnull("service_zone"))
-    lowest = F.min("location_id").over(Window.partitionBy("borough"))
-    areas = places.select(
-        F.col("location_id").alias("zone"),
-        F.when(F.isnull("borough"), F.col("location_id")).otherwise(lowest).alias("area"),
-    )
-    began = epoch_seconds(F.col("trip.pickup_datetime"))
-    stands_at = F.col("slot") * rules.slot_seconds
-    stands = (
-        clean_trips.where("dropoff_datetime > pickup_datetime")
-        .select("cab_color", F.struct(*JOURNEY).alias("trip"), F.inline(both))
-        .where(rules.shift_of(began) == rules.shift_of(stands_at))
-    )
-    return join_lookup(stands, areas, ["zone"])
+    A zone that no trip connects with the hub is its own. Unknown places have none.
+    """
+    pickups = clean_trips.groupBy(F.col("pu_location_id").alias("zone")).count()
+    places = zones.where(F.isnotnull("service_zone")).withColumnRenamed("location_id", "zone")
 
+    def busiest(*area: Column | str) -> Column:
+        return F.first("zone").over(Window.partitionBy(*area).orderBy(F.desc("count"), "zone"))
 
-def _in_lanes(stands: DataFrame, lane_size: int) -> DataFrame:
-    crowds = stands.groupBy(*POOL).agg(F.ceil(F.count("*") / lane_size).alias("lanes"))
-    lane = F.zeroifnull(F.pmod(F.xxhash64("trip"), F.col("lanes")))
+    zone = F.col("zone")
+    choices = [zone, busiest("borough", F.when(F.isnull("borough"), zone)), busiest(zone.isNull())]
+    rounds = places.join(pickups, "zone", "left").select(
+        zone.alias("place"), *[hub.alias(name) for name, hub in zip(ROUNDS, choices)]
+    )
+    both_ways = stack([usual.toDF("zone", "hub", "miles"), usual.toDF("hub", "zone", "miles")])
+    ways = both_ways.where("zone != hub").groupBy("zone", "hub").agg(F.avg("miles").alias("miles"))
     return (
-        join_lookup(stands, materialize(crowds.where("lanes > 1")), POOL, "left")
-        .withColumn("lane", lane)
-        .repartition(*LANE)
+        rounds.unpivot("place", list(ROUNDS), "round", "hub")
+        .withColumnRenamed("place", "zone")
+        .join(ways, ["zone", "hub"], "left")
+        .selectExpr(
+            "round", "zone", "if(miles IS NULL, zone, hub) AS hub", "zeroifnull(miles) AS hub_miles"
+        )
     )
 
 
-def _pair_off(stands: DataFrame) -> DataFrame:
-    """Give the n-th free cab the n-th fare: first within each zone, then among those left over."""
-    trip, is_cab, in_zone = F.col("trip"), F.col("is_cab"), F.isnotnull("zone_turn")
-    time = F.when(is_cab, trip.dropoff_datetime).otherwise(trip.pickup_datetime)
-    return (
-        stands.withColumn("time", time)
-        .withColumn("zone_turn", _turn([*LANE, "zone"], F.lit(True)))
-        .withColumn("area_turn", _turn(LANE, ~in_zone))
-        .where(in_zone | F.isnotnull("area_turn"))
-        .groupBy(*LANE, F.when(in_zone, F.col("zone")), "zone_turn", "area_turn")
-        .agg(
-            F.max(F.when(is_cab, trip)).alias("before"), F.max(F.when(~is_cab, trip)).alias("after")
-        )
+def _at_hubs(waiting: DataFrame, hubs: DataFrame, rules: ChainingRules) -> DataFrame:
+    """Cabs with the first whole ``second`` that they can be at their hub, fares with the last."""
+    trip, is_fare = F.col("trip"), F.col("is_fare")
+    zone = F.when(is_fare, trip.pu_location_id).otherwise(trip.do_location_id)
+    picked_up, dropped_off = (
+        epoch_seconds(trip.pickup_datetime), epoch_seconds(trip.dropoff_datetime)
     )
+    drive = F.ceil(F.col("hub_miles") * 3600 / rules.transit_mph)
+    return join_lookup(waiting.withColumn("zone", zone), hubs, ["zone"]).select(
+        *waiting.columns,
+        "hub",
+        "hub_miles",
+        rules.shift_of(picked_up).alias("shift"),
+        F.when(is_fare, picked_up - drive).otherwise(dropped_off + 1 + drive).alias("second"),
+        F.pmod(F.xxhash64(trip), F.lit(LOTS)).alias("lot"),
+    )
+
 
+def _pair_off(arrivals: DataFrame, rules: ChainingRules) -> DataFrame:
+    """Give each fare the cab that came last and is still free as its ``partner``, and the reverse.
 
-def _turn(queue: list[str], is_waiting: Column) -> Column:
-    """A waiting cab's or fare's place among its kind. Null if the other kind runs out before."""
-    line, is_cab = Window.partitionBy(*queue).orderBy("time", "trip"), F.col("is_cab")
-    so_far = line.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = line.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    cabs, fares = F.count_if(is_waiting & is_cab), F.count_if(is_waiting & ~is_cab)
-    place = F.when(is_cab, cabs.over(so_far)).otherwise(fares.over(so_far))
-    return F.when(is_waiting & (place <= F.least(cabs.over(whole), fares.over(whole))), place)
+    Cabs and fares then nest like brackets, and partners are neighbours at one depth. Depths come
+    from counts per moment, so no task sorts a crowd, and each depth has at most a cab and a fare
+    per second. A cab that has waited too long for one fare is of no use to later ones, so undoing
+    such pairs afterwards takes nothing from anyone.
+    """
+    is_fare = F.col("is_fare")
+    step = F.when(is_fare, -1).otherwise(1)
+    moments = arrivals.groupBy(*POOL, *MOMENT).agg(F.sum(step).alias("change"))
+    so_far = F.sum("change").over(Window.partitionBy(*POOL).orderBy(*MOMENT))
+    starts = moments.select(*POOL, *MOMENT, (so_far - F.col("change")).alias("start"))
+    turn = F.row_number().over(Window.partitionBy(*POOL, *MOMENT).orderBy("trip"))
+    depth = F.col("start") + step * turn + is_fare.cast("int")
+    nested = arrivals.join(starts, [*POOL, *MOMENT]).withColumn("depth", depth)
+
+    level = Window.partitionBy(*POOL, "depth").orderBy("second", "is_fare")
+    own = F.struct("trip", "second", "hub_miles")
+    neighbour = F.when(is_fare, F.lag(own).over(level)).otherwise(F.lead(own).over(level))
+    in_time = F.abs(F.col("second") - F.col("neighbour.second")) <= rules.max_idle_seconds
+    return nested.withColumn("neighbour", neighbour).select(
+        "cab_color",
+        "trip",
+        "is_fare",
+        "hub_miles",
+        F.when(in_time, F.col("neighbour")).alias("partner"),
+    )
 
 
 def empty_running_by_month(
@@ -162,17 +184,17 @@ def empty_running_by_month(
 
     A leg counts in the month of the pickup that it leads to.
     """
-    with cached(clean_trips.select("cab_color", *JOURNEY)) as trips:
-        paid = trips.groupBy("cab_color", pickup_month()).agg(
-            F.count("*").alias("trips"), F.sum("trip_distance").alias("paid_miles")
-        )
-        empty = (
-            chain_trips(trips, zones, rules)
-            .withColumn("month_start", month_start(F.col("after.pickup_datetime")))
-            .groupBy(*MONTH)
-            .agg(F.count("*").alias("empty_legs"), F.sum("empty_miles").alias("empty_miles"))
-        )
-        months = materialize(paid.join(F.broadcast(empty), MONTH, "left"))
+    trips = snapshot(clean_trips.select("cab_color", *JOURNEY))
+    paid = trips.groupBy("cab_color", pickup_month()).agg(
+        F.count("*").alias("trips"), F.sum("trip_distance").alias("paid_miles")
+    )
+    empty = (
+        chain_trips(trips, zones, rules)
+        .withColumn("month_start", month_start(F.col("after.pickup_datetime")))
+        .groupBy(*MONTH)
+        .agg(F.count("*").alias("empty_legs"), F.sum("empty_miles").alias("empty_miles"))
+    )
+    months = paid.join(F.broadcast(empty), MONTH, "left")
     paid_miles, empty_miles = F.col("paid_miles"), F.col("empty_miles")
     return (
         months.fillna(0, ["empty_legs", "empty_miles"])

@@ -1,11 +1,21 @@
 """Chaining trips into shifts."""
 
+import math
 import random
+from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
+from statistics import mean, median
 
 import pytest
+from pyspark.sql import functions as F
 
-from cabcarbon.models.empty_running import ChainingRules, chain_trips, empty_running_by_month
+from cabcarbon.models.empty_running import (
+    JOURNEY,
+    LOTS,
+    ChainingRules,
+    chain_trips,
+    empty_running_by_month,
+)
 from tests.builders import clean_frame, frame, lookup_frame, trip
 from tests.comparing import rows_of
 
@@ -48,23 +58,82 @@ def test_no_chain_goes_on_past_a_change_of_shift(spark, zones):
     assert chain_trips(trips, zones, ChainingRules(handover_hour=6)).count() == 1
 
 
-@pytest.mark.parametrize("lane_size", [100_000, 40])
-def test_chains_are_possible_for_one_cab(spark, zones, lane_size):
-    draw = random.Random(8)
-    trips = [
+def test_a_fare_takes_the_latest_free_cab_and_others_wait_on(spark, zones):
+    def cab(free_at, miles):
+        return trip(f"2020-01-01 {free_at}", 1, miles=miles, route=(4, 1))
+
+    def fare(pickup, miles):
+        return trip(f"2020-01-01 {pickup}", miles=miles, route=(1, 4))
+
+    cabs = [cab("08:00", 1.0), cab("09:45", 2.0), cab("10:01", 3.0)]
+    fares = [fare("10:04", 4.0), fare("10:29", 5.0), fare("10:30", 6.0)]
+    legs = chain_trips(clean_frame(spark, cabs + fares), zones)
+    assert rows_of(legs, "before.trip_distance", "after.trip_distance") == [(2.0, 5.0), (3.0, 4.0)]
+
+
+def test_a_cab_out_of_reach_of_one_fare_still_gets_a_later_one(spark, zones):
+    five_miles_apart = trip("2019-01-01", miles=5.0, route=(1, 2))
+    cab = trip("2020-01-01 10:00", 60, miles=1.0, route=(4, 1))
+    fares = [trip(f"2020-01-01 10:{minute}", miles=minute, route=(2, 4)) for minute in (12, 14)]
+    legs = chain_trips(clean_frame(spark, [five_miles_apart, cab, *fares]), zones)
+    assert rows_of(legs, "after.trip_distance", "empty_miles") == [(14.0, 5.0)]
+
+
+def match_one_by_one(lots, rules):
+    """The pairs from playing each round through in order of time, with a stack at each hub."""
+    miles = defaultdict(list)
+    for journey in lots:
+        miles[journey.pu_location_id, journey.do_location_id].append(journey.trip_distance)
+    pickups = Counter(journey.pu_location_id for journey in lots)
+    waiting, pairs = {(journey, is_fare) for journey in lots for is_fare in (False, True)}, []
+    for areas in ([[1], [2], [3]], [[1, 2], [3]], [[1, 2, 3]]):
+        hubs = {zone: max(area, key=pickups.get) for area in areas for zone in area}
+        events = []
+        for journey, is_fare in waiting:
+            time, zone = journey[0:3:2] if is_fare else journey[1:4:2]
+            hub, second = hubs[zone], (time - datetime(2020, 1, 1)).total_seconds()
+            way = 0 if zone == hub else mean([median(miles[zone, hub]), median(miles[hub, zone])])
+            drive = math.ceil(way * 3600 / rules.transit_mph)
+            events.append(
+                (
+                    second - drive if is_fare else second + 1 + drive,
+                    is_fare,
+                    lots[journey],
+                    journey,
+                    hub,
+                )
+            )
+        free = defaultdict(list)
+        for second, is_fare, _, journey, hub in sorted(events):
+            if not is_fare:
+                free[hub].append((second, journey))
+            elif free[hub] and second - free[hub][-1][0] <= rules.max_idle_seconds:
+                pairs.append((free[hub].pop()[1], journey))
+                waiting -= {(pairs[-1][0], False), (journey, True)}
+    return sorted(pairs)
+
+
+def test_legs_equal_those_of_matching_one_by_one_even_in_a_crowd(spark, zones):
+    draw, rules = random.Random(8), ChainingRules(max_idle_seconds=600)
+    records = [
         trip(
-            datetime(2020, 1, 1) + timedelta(seconds=draw.randrange(7200)),
+            datetime(2020, 1, 1) + timedelta(seconds=draw.randrange(7200) if number % 3 else 3000),
             draw.choice([-60, 0, 300, 900, 1200]),
             miles=draw.random(),
             route=(draw.choice([1, 1, 2, 3]), draw.choice([1, 2, 2, 3])),
         )
-        for _ in range(900)
+        for number in range(900)
     ]
-    rules = ChainingRules(lane_size=lane_size)
-    legs = chain_trips(clean_frame(spark, trips), zones, rules).collect()
-    assert len({leg.before for leg in legs}) == len({leg.after for leg in legs}) == len(legs) > 300
-    for _, before, after, wait_seconds, empty_miles in legs:
+    trips, journey = clean_frame(spark, records), F.struct(*JOURNEY)
+    lots = trips.where("dropoff_datetime > pickup_datetime").select(
+        journey, F.pmod(F.xxhash64(journey), LOTS)
+    )
+    legs = rows_of(
+        chain_trips(trips, zones, rules), "before", "after", "wait_seconds", "empty_miles"
+    )
+
+    assert [leg[:2] for leg in legs] == match_one_by_one(dict(lots.collect()), rules)
+    assert len({leg[0] for leg in legs}) == len({leg[1] for leg in legs}) == len(legs) > 300
+    for before, after, wait_seconds, empty_miles in legs:
         assert (after.pickup_datetime - before.dropoff_datetime).total_seconds() == wait_seconds
-        assert 0 < wait_seconds < 2 * rules.slot_seconds
         assert 0 < empty_miles <= wait_seconds / 3600 * rules.transit_mph
-        assert (before.do_location_id == 3) == (after.pu_location_id == 3)
