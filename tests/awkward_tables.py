@@ -104,6 +104,11 @@ def write_awkward_tables(folder, records):
     delivered = awkward_trips(records)
     revised = [row for row in delivered[::2] if row["file_id"] == 2]
     revised += [row | {"file_id": row["file_id"] * 2} for row in awkward_trips(records // 10, 1)]
+    return write_tables(folder, delivered, revised, LOOKUP, EDITIONS, ZONE_ROWS, _file_rows())
+
+
+def write_tables(folder, delivered, revised=(), lookup=(), editions=(), zones=(), files=()):
+    """Write all source tables from their rows, and return the folder."""
     for fleet in FLEETS:
         write_records(folder / f"{fleet}_tripdata.parquet", fleet, delivered)
         write_records(folder / f"{fleet}_reissued.parquet", fleet, revised, ["file_id", "revision"])
@@ -113,7 +118,7 @@ def write_awkward_tables(folder, records):
 
     write(
         "vehicle_emissions",
-        LOOKUP,
+        lookup,
         vehicle_type="string",
         co2_grams_per_mile="double",
         mpg_city="int",
@@ -121,7 +126,7 @@ def write_awkward_tables(folder, records):
     )
     write(
         "factor_editions",
-        EDITIONS,
+        editions,
         edition_date="date",
         line_no="int",
         vehicle_type="string",
@@ -129,7 +134,7 @@ def write_awkward_tables(folder, records):
     )
     write(
         "taxi_zones",
-        ZONE_ROWS,
+        zones,
         location_id="bigint",
         borough="string",
         zone_name="string",
@@ -137,7 +142,7 @@ def write_awkward_tables(folder, records):
     )
     write(
         "trip_files",
-        _file_rows(),
+        files,
         file_id="bigint",
         cab_color="string",
         folder_year="int",
