@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cabcarbon.config import DEFAULTS, CleaningLimits, Fleet, Period, Settings
 from cabcarbon.jobs.clean import run_cleaning, run_quarantine
+from cabcarbon.jobs.compact import MAX_FILE_ROWS, compact
 from cabcarbon.jobs.enrich import enrich_unfinished_months, run_enrichment, run_staging
 from cabcarbon.jobs.findings import log_rows
 from cabcarbon.jobs.load import load_factor_editions, run_load
@@ -76,8 +77,8 @@ class Commands:
         return all(fleet.checks_passed for fleet in fleets)
 
     def load(self) -> None:
-        """Replace the stored raw trips and factor lookup."""
-        run_load(self.source, self.store)
+        """Replace the stored factor lookup and raw trips, merged and streamed ones included."""
+        run_load(self.source, self.store, self.options.keep_reissues)
 
     def clean(self) -> bool:
         """Replace the stored clean trips and check them."""
@@ -123,6 +124,13 @@ class Commands:
         """Restate the stored trips with the latest stored factor edition."""
         log_rows(log, "Restated", restate(self.store, self.store.editions.read()))
 
+    def compact(self) -> None:
+        """Put each month of the clean and enriched trips into the fewest files."""
+        store = self.store
+        for trips in (store.clean, store.enriched):
+            if trips.stage.exists():
+                compact(trips, self.options.max_file_rows)
+
     def stream(self) -> None:
         """Keep a table current while trip files land."""
         options = self.options
@@ -130,10 +138,10 @@ class Commands:
             self.spark, options.feed, self.settings, options.files_per_batch, options.poll_every
         )
         if options.job in RAW_STREAMS:
-            RAW_STREAMS[options.job](feed, options.output)
+            RAW_STREAMS[options.job](feed, options.store)
         else:
-            lookup = read_factors(self.spark, options.factors)
-            CO2_STREAMS[options.job](feed, lookup, options.output)
+            lookup = read_factors(self.spark, options.factors) if options.factors else None
+            CO2_STREAMS[options.job](feed, lookup, options.store)
 
     def query(self) -> None:
         """Run a ready-made query, and show its first rows or write all of them."""
@@ -193,7 +201,9 @@ def build_parser() -> argparse.ArgumentParser:
     add = job(Commands.run, reads_source=True)
     add("--until", choices=STAGES, default=STAGES[-1], help="the last stage to run")
     add("--refresh", action="store_true", help="also run the stages that are up to date")
-    job(Commands.load, reads_source=True)
+    job(Commands.load, reads_source=True)(
+        "--keep-reissues", action="store_true", help="let corrected files outlive the load"
+    )
     for name in ("clean", "enrich", "report", "staging", "quarantine", "restate"):
         job(getattr(Commands, name))
     job(Commands.resume)("--before", type=date.fromisoformat, help="leave later months undone")
@@ -202,13 +212,14 @@ def build_parser() -> argparse.ArgumentParser:
         "--revision", type=int, default=1, help="the revision of the files under --landing"
     )
     job(Commands.editions)("files", type=_edition, nargs="+", metavar="DATE=CSV")
+    job(Commands.compact)("--max-file-rows", type=int, default=MAX_FILE_ROWS)
 
     add = command(Commands.stream).add_argument
     add("job", choices=[*RAW_STREAMS, *CO2_STREAMS])
-    add("--feed", required=True, help="the folder in whose <fleet> folders files land")
-    add("--output", required=True, help="the folder for the job's tables and progress")
-    add("--factors", help="the factor lookup as a CSV file, for the jobs that compute CO2")
-    add("--files-per-batch", type=int)
+    add("--feed", required=True, help="the folder in which <fleet>/<year>/*.parquet files land")
+    add("--store", "--output", required=True, help="the folder of the stage tables")
+    add("--factors", help="a factor lookup as a CSV file, in place of the store's")
+    add("--files-per-batch", type=int, default=TripFeed.files_per_batch)
     add("--poll-every", metavar="INTERVAL", help="keep running, such as '5 minutes'")
 
     add = command(Commands.query).add_argument
@@ -218,17 +229,14 @@ def build_parser() -> argparse.ArgumentParser:
     add("--output", help="a new folder to write the result to as Parquet")
 
     add = command(Commands.show).add_argument
-    add("table", help="the folder of the table, such as <output>/monthly_totals")
+    add("table", help="the folder of the table, such as <store>/monthly_totals")
     add("--output", help="a new folder to write the rows to as Parquet")
     return parser
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run a command. The exit status is 1 if data failed a check, and 2 if input is unusable."""
-    parser = build_parser()
-    options = parser.parse_args(argv)
-    if getattr(options, "job", None) in CO2_STREAMS and not options.factors:
-        parser.error(f"the {options.job} stream needs --factors")
+    options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("cabcarbon").setLevel(logging.INFO)
     try:

@@ -91,11 +91,12 @@ def enrich_unfinished_months(store: Store, before: date | None = None) -> set[Fl
     )
     unfinished = {FleetMonth(*month[:2]) for month in progress if not month.complete}
     due = {month for month in unfinished if before is None or month.month_start < before}
-    run_no = 1 + max((month.run_no or 0 for month in progress), default=0)
+    # A run that found no month due leaves no rows, so the marker counts the runs too.
+    run_no = 1 + max([enriched.stage.note("runs") or 0, *(month.run_no or 0 for month in progress)])
     log.info("Run %d: %d of %d months are to be written", run_no, len(due), len(progress))
 
     if unfinished:
-        enriched.stage.begin("enrichment by month")
+        enriched.stage.begin("enrichment by month", runs=run_no)
     if due:
         trips = enrich(store.clean.table.read_months(due), lookup, store.settings)
         enriched.table.replace_partitions(trips.withColumn("run_no", F.lit(run_no)))

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from cabcarbon.jobs.findings import log_rows
 from cabcarbon.operators import checks
 from cabcarbon.operators.factors import parse_factors, rejected_editions
-from cabcarbon.operators.frames import stack, values_frame
+from cabcarbon.operators.frames import empty_frame, stack, values_frame
+from cabcarbon.operators.reissues import FIRST_ISSUE
 from cabcarbon.schemas import FACTOR
-from cabcarbon.session import cached, in_parallel
+from cabcarbon.session import cached, in_parallel, materialize
 from cabcarbon.sources.factor_csv import read_factor_lines
 from cabcarbon.sources.store import Store
 
@@ -35,18 +36,28 @@ class LoadSummary:
     profile: list[Row]
 
 
-def load_raw_trips(source: TripSource, store: Store) -> None:
-    """Replace the stored raw trips by the source's records, unfiltered and without a shuffle."""
-    store.raw.replace(source.raw_trips())
+def load_raw_trips(source: TripSource, store: Store, keep_reissues: bool = False) -> None:
+    """Replace the stored raw trips by the source's records, unfiltered and without a shuffle.
+
+    What merges, streams and reissues brought goes too, so that the next cleaning sees exactly the
+    source. With ``keep_reissues``, corrected files go on taking the place of their originals.
+    """
+    records, later = source.raw_trips(), store.later_files
+    with store.raw.stage.rebuilding():
+        store.raw.table.replace(records)
+        if keep_reissues and later.stage.exists():
+            later.replace(materialize(later.read().where(F.col("revision") > FIRST_ISSUE)))
+        elif later.stage.exists():
+            later.replace(empty_frame(store.spark, later.table.schema))
 
 
-def run_load(source: TripSource, store: Store) -> LoadSummary:
+def run_load(source: TripSource, store: Store, keep_reissues: bool = False) -> LoadSummary:
     """Replace the stored lookup and raw trips, and profile what was loaded.
 
     A missing lookup or time column is noticed before anything in the store is changed.
     """
     factors = source.factors()
-    load_raw_trips(source, store)
+    load_raw_trips(source, store, keep_reissues)
     store.factors.replace(factors)
 
     lookup_rows = store.factors.read().count()
@@ -59,6 +70,7 @@ def load_factor_editions(files: Mapping[date, str], store: Store) -> list[date]:
     """Store dated factor CSV files, each replacing an earlier load of the same date.
 
     A file with a factor that is no number is refused whole, and the others are still stored.
+    Nothing then remains of its date, so that no date is both accepted and refused.
 
     Returns:
         The dates of the refused files.
@@ -77,7 +89,7 @@ def load_factor_editions(files: Mapping[date, str], store: Store) -> list[date]:
         refused = sorted(dates(rejected_editions(lines)))
         accepted = lines.where(~F.col("edition_date").isin(refused))
         store.editions.replace_partitions(parse_factors(accepted))
-        for edition in files.keys() - dates(lines):
+        for edition in (files.keys() - dates(accepted)) & dates(store.editions.read()):
             store.editions.empty_partition(edition)
     for edition in refused:
         log.warning("Refused %s: one of its factors is no number", files[edition])

@@ -1,9 +1,8 @@
 """Merging newly arrived files into the stored clean trips without a rebuild."""
 
 import logging
-from collections.abc import Mapping
-from contextlib import nullcontext
-from itertools import accumulate
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,62 +10,69 @@ from pyspark.sql import functions as F
 from cabcarbon.operators.cleaning import is_valid
 from cabcarbon.operators.enrichment import enrich
 from cabcarbon.operators.frames import stack
-from cabcarbon.operators.joins import MAX_BROADCAST_ROWS, join_lookup
-from cabcarbon.operators.reissues import FILE
+from cabcarbon.operators.joins import join_lookup, likely_matches
+from cabcarbon.operators.reissues import FILE, FIRST_ISSUE
 from cabcarbon.schemas import TRIP_KEY
-from cabcarbon.session import materialize
+from cabcarbon.session import cached, materialize
+from cabcarbon.sources.additions import record_addition
 from cabcarbon.sources.store import Store
-from cabcarbon.sources.tables import (
-    FleetMonth,
-    MonthlyTable,
-    gather_months,
-    in_months,
-    rows_by_month,
-    with_month,
-)
+from cabcarbon.sources.tables import MonthlyTable, gather_months, pickup_days
 
 log = logging.getLogger(__name__)
 
-# The revision of a file that was never reissued.
-FIRST_ISSUE = 0
-
-# Records count as stragglers if their month gets under this share of what the fullest one gets.
-STRAGGLER_SHARE = 0.1
-
 
 def merge_delivery(store: Store, delivery: DataFrame, delivery_no: int) -> None:
     """Add the clean trips of a delivery, the raw records of whole files, that are not stored yet.
 
-    Only the stored months that the delivery's trips fall in are read, however old they are, and
+    Only the stored days that the delivery's trips fall on are read, however old they are, and
     no stored file is rewritten. Merging a delivery again adds exactly what is still missing, so
     that is also how a merge that was cut short is finished. Enriched trips that are current are
     extended in the same way. A store that keeps raw trips keeps the delivery's files too, so that
-    a later rebuild does not lose them.
+    a later cleaning does not lose them.
+    """
+    job = f"merge of delivery {delivery_no}"
+    with cached(without_reissued_files(store, delivery)) as records:
+        with extending_stages(store, records, job, delivery_no):
+            if store.raw.stage.exists():
+                files = records.withColumn("revision", F.lit(FIRST_ISSUE).cast("bigint"))
+                with store.later_files.stage.updating(job):
+                    store.later_files.table.replace_partitions(files.hint("rebalance", *FILE))
+
+
+@contextmanager
+def extending_stages(
+    store: Store, records: DataFrame, job: str, delivery_no: int | None = None
+) -> Iterator[None]:
+    """Append the unseen trips of raw records to the clean trips, and to current enriched ones.
+
+    The block is for storing the records themselves. Both stages are current again after it.
     """
-    settings, job = store.settings, f"merge of delivery {delivery_no}"
-    delivery = _without_reissued_files(store, delivery)
-    valid = delivery.where(is_valid(settings.limits))
-    months = rows_by_month(valid)
+    valid = records.where(is_valid(store.settings.limits))
+    days = pickup_days(valid)
 
     def missing_from(table: MonthlyTable) -> DataFrame:
-        return gather_months(unseen_trips(valid, table.read_months(months), months))
+        return gather_months(unseen_trips(valid, table.read_days(days)))
 
     clean, enriched = store.clean, store.enriched
-    also_enrich = enriched.stage.can_be_updated_by(job)
-    with enriched.stage.updating(job) if also_enrich else nullcontext(), clean.stage.updating(job):
-        new_trips = missing_from(clean.table)
-        clean.table.append(new_trips.withColumn("first_delivery", F.lit(delivery_no)))
-        if also_enrich:
-            new_trips = missing_from(enriched.table)
-            enriched.table.append(enrich(new_trips, store.factors.read(), settings))
-        if store.raw.stage.exists():
-            files = delivery.withColumn("revision", F.lit(FIRST_ISSUE).cast("bigint"))
-            with store.later_files.stage.updating(job):
-                store.later_files.table.replace_partitions(files.hint("rebalance", *FILE))
-    log.info("Merged delivery %d into %d months", delivery_no, len(months))
-
-
-def _without_reissued_files(store: Store, delivery: DataFrame) -> DataFrame:
+    in_step, version = enriched.stage.is_current(), None
+    with ExitStack() as updates:
+        if in_step or enriched.stage.can_be_updated_by(job):
+            version = updates.enter_context(enriched.stage.updating(job, only_appending=True))
+        updates.enter_context(clean.stage.updating(job))
+
+        # Unless a run was cut short between them, both tables lack the same trips.
+        new_trips = materialize(missing_from(clean.table)) if in_step else missing_from(clean.table)
+        clean.table.append(new_trips.withColumn("first_delivery", F.lit(delivery_no).cast("int")))
+        if version:
+            new_trips = new_trips if in_step else missing_from(enriched.table)
+            added = enrich(new_trips, store.factors.read(), store.settings)
+            enriched.table.append(added.withColumn("added_in", F.lit(version)))
+            record_addition(enriched.table, version, days)
+        yield
+    log.info("The %s had trips on %d days of the fleets", job, len(days))
+
+
+def without_reissued_files(store: Store, delivery: DataFrame) -> DataFrame:
     """A file that is sent again after it was corrected must not bring back its old trips."""
     if not store.later_files.stage.exists():
         return delivery
@@ -74,24 +80,13 @@ def _without_reissued_files(store: Store, delivery: DataFrame) -> DataFrame:
     return join_lookup(delivery, materialize(corrected.select(*FILE).distinct()), FILE, "left_anti")
 
 
-def unseen_trips(
-    arriving: DataFrame, stored: DataFrame, months: Mapping[FleetMonth, int]
-) -> DataFrame:
+def unseen_trips(arriving: DataFrame, stored: DataFrame) -> DataFrame:
     """The trips among valid arriving records that are not stored, each once.
 
-    One grouping both removes copies and compares the sides. A few late records would drag all
-    stored trips of their months into that shuffle, so those months are first cut down to the
-    arriving pickup times.
-
-    Args:
-        arriving: The valid records of a delivery.
-        stored: The rows of a ``MonthlyTable`` in the months of the delivery.
-        months: The number of arriving records in each month, which bounds the broadcast.
+    One grouping both removes copies and compares the sides. Only the stored trips that are likely
+    to have come again enter that shuffle, so its size follows from what arrives.
     """
-    is_late = in_months(_months_of_stragglers(months))
-    late_pickups = with_month(arriving).where(is_late).select("pickup_datetime")
-    rivals = stored.where(is_late).join(F.broadcast(late_pickups), "pickup_datetime", "left_semi")
-    sides = [(arriving, False), (stored.where(~is_late), True), (rivals, True)]
+    sides = [(arriving, False), (likely_matches(stored, arriving, TRIP_KEY), True)]
     return (
         stack(trips.select(*TRIP_KEY, F.lit(known).alias("known")) for trips, known in sides)
         .groupBy(*TRIP_KEY)
@@ -99,10 +94,3 @@ def unseen_trips(
         .where(~F.col("known"))
         .drop("known")
     )
-
-
-def _months_of_stragglers(months: Mapping[FleetMonth, int]) -> list[FleetMonth]:
-    few = STRAGGLER_SHARE * max(months.values(), default=0)
-    thin = sorted((month for month in months if months[month] < few), key=months.get)
-    so_far = accumulate(months[month] for month in thin)
-    return [month for month, rows in zip(thin, so_far) if rows <= MAX_BROADCAST_ROWS]

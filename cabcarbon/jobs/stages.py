@@ -2,15 +2,18 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabcarbon.functions.emissions import total_kg
+from cabcarbon.functions.trips import pickup_month
 from cabcarbon.jobs.clean import run_cleaning, verify_clean_trips
 from cabcarbon.jobs.enrich import clean_in_period, run_enrichment
 from cabcarbon.jobs.load import TripSource, run_load
 from cabcarbon.jobs.report import MONTHLY_TOTALS, report_lines, run_reports
 from cabcarbon.operators.checks import stage_counts
+from cabcarbon.operators.frames import stack
+from cabcarbon.session import materialize
 from cabcarbon.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -47,6 +50,30 @@ def run_stages(
     return ran
 
 
+def refresh_store(source: TripSource, store: Store) -> DataFrame:
+    """Run all stages again, so that the store equals a new one made from the source.
+
+    Returns:
+        For each fleet and pickup month, its clean trips before and its rows and CO2 afterwards.
+    """
+
+    def by_month(trips: DataFrame, name: str, *more: Column) -> DataFrame:
+        return trips.groupBy("cab_color", pickup_month()).agg(F.count("*").alias(name), *more)
+
+    before = materialize(by_month(store.clean.table.read(), "clean_before"))
+    run_stages(source, store, refresh=True)
+    counts = stack(
+        [
+            before,
+            by_month(store.current_raw(), "raw_rows"),
+            by_month(store.clean.read(), "clean_rows"),
+            by_month(store.enriched.read(), "enriched_rows", total_kg().alias("total_co2_kg")),
+        ]
+    )
+    merged = [F.zeroifnull(F.max(name)).alias(name) for name in counts.columns[2:]]
+    return counts.groupBy("cab_color", "month_start").agg(*merged)
+
+
 def reconcile_stages(store: Store) -> DataFrame:
     """One row per fleet that follows its trips from the load to the monthly report.
 

@@ -1,14 +1,16 @@
 """Joins that stay balanced when one key holds a large part of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Lookups are cut down to a few short columns first, so this many rows are some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
 MAX_LITERALS = 500
 SALTS = 32
+BLOOM_WORDS = 1 << 20
 
 
 def has_at_most(frame: DataFrame, rows: int) -> bool:
@@ -43,6 +45,22 @@ def join_lookup(
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def likely_matches(facts: DataFrame, wanted: DataFrame, on: Sequence[Column | str]) -> DataFrame:
+    """All facts that equal a wanted row in these columns, nulls included, and few others.
+
+    The facts are not shuffled. They pass a Bloom filter, which is a table of at most
+    ``BLOOM_WORDS`` words however many rows are wanted, and lets more through as it fills up.
+    """
+    hashed = F.xxhash64(*on)
+    word = F.pmod(hashed, F.lit(BLOOM_WORDS))
+    places = [F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52)]
+    one = F.lit(1).cast("long")
+    mask = reduce(Column.bitwiseOR, [F.call_function("shiftleft", one, place) for place in places])
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return facts.join(F.broadcast(words), passes, "left_semi")
+
+
 def prune_by(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """Leave out facts that a join on ``key`` would drop, if the lookup has only a few keys.
 

@@ -18,6 +18,9 @@ from cabcarbon.session import materialize
 FILE = ["cab_color", "file_id"]
 VERSION = [*FILE, "revision"]
 
+# The revision of a file that was never reissued.
+FIRST_ISSUE = 0
+
 
 def latest_revisions(reissued: DataFrame) -> DataFrame:
     """The highest ``revision`` of each file."""

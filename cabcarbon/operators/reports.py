@@ -56,7 +56,7 @@ def reportable(trips: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 
 def largest_trip(trips: DataFrame, by: Sequence[str] = ("taxi_type",)) -> DataFrame:
-    """The trip with the most CO2 in each group. It also works on a stream.
+    """The trip with the most CO2 in each group.
 
     Ties are common at the distance limit. They go to the earliest pickup, then the earliest
     dropoff, the fewest passengers and the shortest distance.

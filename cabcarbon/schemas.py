@@ -14,6 +14,8 @@ RAW_TRIP: Schema = {
     "total_amount": "double",
 }
 
+LOADED_TRIP: Schema = RAW_TRIP | {"file_id": "bigint", "file_name": "string", "folder_year": "int"}
+
 CLEAN_TRIP: Schema = {name: kind for name, kind in RAW_TRIP.items() if name != "payment_type"}
 
 # Trips have no id: two records are the same trip if they agree in all of these columns.

@@ -1,5 +1,6 @@
 """File operations through Hadoop, so that every path Spark can read works here too."""
 
+import json
 import re
 import uuid
 from collections.abc import Iterator, Sequence
@@ -33,6 +34,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def full_name(self, path: str) -> str:
+        """A path as listings spell it, with its scheme."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def files(self, folder: str, pattern: str) -> list[str]:
         """The files that match a pattern below a folder, sorted. The folder may be absent."""
         matches = self._matches(folder, pattern)
@@ -62,6 +67,16 @@ class FileSystem:
         finally:
             stream.close()
 
+    def read_note(self, path: str) -> dict:
+        """A small JSON file. One that is missing or half written is empty."""
+        try:
+            return json.loads(self.read_text(path)) if self.exists(path) else {}
+        except (json.JSONDecodeError, TornFileError):
+            return {}
+
+    def write_note(self, path: str, note: dict) -> None:
+        self.write_text(path, json.dumps(note))
+
     def write_text(self, path: str, text: str) -> None:
         stream = self._fs.create(self._path(path), True)
         try:

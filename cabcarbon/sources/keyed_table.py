@@ -1,9 +1,10 @@
 """Upserts on plain Parquet, for totals that late and corrected trips keep changing."""
 
 import json
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabcarbon.operators.frames import empty_frame
@@ -11,7 +12,7 @@ from cabcarbon.schemas import Schema, ddl
 from cabcarbon.sources.filesystem import FileSystem, escape_glob
 from cabcarbon.sources.tables import Table
 
-# After this many changes the next one repeats all rows, so no reader has to merge more.
+# After this many changes to a section the next one repeats its rows, so no reader merges more.
 MAX_CHANGES_TO_MERGE = 16
 
 _CHANGE: Schema = {"deleted": "boolean", "change_no": "bigint"}
@@ -25,6 +26,9 @@ class KeyedTable:
     Parquet files cannot be edited, and overwriting a table with something computed from itself
     loses it if the job dies halfway. So each numbered change is a folder of the rows it touches,
     and a reader takes the latest row of each key. Repeating a change replaces only its own folder.
+
+    A large table names a key column of plain strings as its ``section``. Each section lies in
+    folders of its own, and is read and compacted apart from the others.
     """
 
     def __init__(
@@ -34,11 +38,13 @@ class KeyedTable:
         schema: Schema,
         keys: Sequence[str],
         max_changes_to_merge: int = MAX_CHANGES_TO_MERGE,
+        section: str | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
         self.keys = list(keys)
+        self.section = section
         self._max_changes_to_merge = max_changes_to_merge
         self._storage = FileSystem(spark, path)
 
@@ -49,60 +55,76 @@ class KeyedTable:
         return cls(spark, path, **json.loads(definition))
 
     def next_change_no(self) -> int:
-        return max(self._changes_marked(_WRITTEN), default=-1) + 1
-
-    def read(self, before: int | None = None, only: Column | None = None) -> DataFrame:
-        """The current rows, or those of the time before the change with the given number.
-
-        ``only`` filters rows ahead of the shuffle that picks the latest. Once it has held for a
-        key, it must hold for all later rows of that key.
-        """
-        numbers = self._changes_to_merge(before)
-        history = self._history(numbers)
-        if only is not None:
-            history = history.where(only)
-        latest = self._latest(history) if len(numbers) > 1 else history
+        return max(self._written(), default=-1) + 1
+
+    def read(self, before: int | None = None, sections: Collection[str] | None = None) -> DataFrame:
+        """The current rows, or those before the change with the given number, of some sections."""
+        by_section = self._folders_to_merge(before)
+        wanted = [by_section[name] for name in by_section if sections is None or name in sections]
+        history = self._history(wanted)
+        latest = self._latest(history) if any(len(folders) > 1 for folders in wanted) else history
         return latest.where(~F.col("deleted")).select(*self.schema)
 
+    def empty(self) -> None:
+        """Start again without rows or changes."""
+        Table(self.spark, self.path, self.schema | _CHANGE, ["change_no"]).empty()
+
     def replace(self, rows: DataFrame) -> None:
         """Start again from these rows, as change 0."""
-        Table(self.spark, self.path, self.schema | _CHANGE, ["change_no"]).empty()
+        self.empty()
         self.upsert(rows, 0)
 
     def upsert(self, rows: DataFrame, change_no: int) -> None:
         """Store one row per key. A row with a true ``deleted`` column deletes its key instead."""
         deleted = F.col("deleted") if "deleted" in rows.columns else F.lit(False)
         change = rows.select(*self.schema, deleted.eqNullSafe(True).alias("deleted"))
-        earlier = self._changes_to_merge(before=change_no)
-        is_whole = len(earlier) >= self._max_changes_to_merge
-        if is_whole:
-            kept = self.read(before=change_no).selectExpr("*", "false", "0 AS change_no")
+        earlier = self._folders_to_merge(before=change_no)
+        whole = [name for name in earlier if len(earlier[name]) >= self._max_changes_to_merge]
+        if whole:
+            kept = self.read(change_no, whole).selectExpr("*", "false", "0 AS change_no")
             change = self._latest(change.withColumn("change_no", F.lit(1)).union(kept))
 
         if not earlier:
-            definition = json.dumps({"schema": self.schema, "keys": self.keys})
-            self._storage.write_text(f"{self.path}/{_DEFINITION}", definition)
-        folder = f"{self.path}/change_no={change_no}"
-        writer = change.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(folder, mode="overwrite")
+            definition = {"schema": self.schema, "keys": self.keys, "section": self.section}
+            self._storage.write_note(f"{self.path}/{_DEFINITION}", definition)
+        writer = change.write
+        if self.section:
+            writer = change.hint("rebalance", self.section).write.partitionBy(self.section)
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{self.path}/change_no={change_no}", mode="overwrite")
         # A whole change keeps its own deletions, so it is also right if this marker never follows.
-        if is_whole:
-            self._storage.write_text(f"{folder}/{_WHOLE}", "")
-
-    def _changes_marked(self, marker: str, before: int | None = None) -> list[int]:
-        markers = self._storage.files(self.path, f"change_no=*/{marker}")
-        numbers = [int(path.split("/")[-2].removeprefix("change_no=")) for path in markers]
-        return [number for number in numbers if before is None or number < before]
-
-    def _changes_to_merge(self, before: int | None) -> list[int]:
-        first = max(self._changes_marked(_WHOLE, before), default=0)
-        return [number for number in self._changes_marked(_WRITTEN, before) if number >= first]
-
-    def _history(self, numbers: Sequence[int]) -> DataFrame:
-        if not numbers:
+        for name in whole:
+            self._storage.write_text(f"{self.path}/{self._place(change_no, name)}/{_WHOLE}", "")
+
+    def _place(self, change_no: int | str, section: str) -> str:
+        return f"change_no={change_no}" + (f"/{self.section}={section}" if self.section else "")
+
+    def _parse_place(self, folder: str) -> tuple[int, str]:
+        *_, outer, inner = (level.rpartition("=")[2] for level in folder.split("/"))
+        return (int(outer), inner) if self.section else (int(inner), "")
+
+    def _written(self) -> set[int]:
+        markers = self._storage.files(self.path, f"change_no=*/{_WRITTEN}")
+        return {int(path.split("/")[-2].removeprefix("change_no=")) for path in markers}
+
+    def _folders_to_merge(self, before: int | None) -> dict[str, list[str]]:
+        """For each section, its folders from the last whole one on."""
+        anywhere, written = self._place("*", "*"), self._written()
+        whole = set(self._storage.files(self.path, f"{anywhere}/{_WHOLE}"))
+        by_section = defaultdict(list)
+        for folder in sorted(self._storage.folders(self.path, anywhere), key=self._parse_place):
+            number, name = self._parse_place(folder)
+            if number in written and (before is None or number < before):
+                if f"{folder}/{_WHOLE}" in whole:
+                    by_section[name].clear()
+                by_section[name].append(folder)
+        return by_section
+
+    def _history(self, sections: Sequence[list[str]]) -> DataFrame:
+        if not sections:
             return empty_frame(self.spark, self.schema | _CHANGE)
         reader = self.spark.read.schema(ddl(self.schema | _CHANGE)).option("basePath", self.path)
-        return reader.parquet(*[f"{escape_glob(self.path)}/change_no={n}" for n in numbers])
+        return reader.parquet(*[escape_glob(folder) for folders in sections for folder in folders])
 
     def _latest(self, history: DataFrame) -> DataFrame:
         values = [name for name in [*self.schema, "deleted"] if name not in self.keys]

@@ -10,6 +10,7 @@ columns, so one footer is read for each delivery however large it is.
 
 import logging
 from collections import defaultdict
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from cabcarbon.config import DEFAULTS, Fleet, Settings
 from cabcarbon.operators.frames import empty_frame, stack
 from cabcarbon.operators.normalize import normalize_trips, require_trip_times, source_columns
-from cabcarbon.schemas import RAW_TRIP
+from cabcarbon.schemas import LOADED_TRIP
 from cabcarbon.session import in_parallel
 from cabcarbon.sources.factor_csv import read_factors
 from cabcarbon.sources.filesystem import FileSystem, escape_glob
@@ -29,6 +30,18 @@ log = logging.getLogger(__name__)
 
 FACTORS_FILE = "vehicle_emissions.csv"
 FOOTER_READERS = 16
+ORIGIN = ["file_id", "file_name", "folder_year"]
+
+
+class Delivery(NamedTuple):
+    """What is to be read of a published file: itself, its folder of parts, or some of those.
+
+    ``name`` is ``<fleet>/<year>/<name>.parquet``, and ``sample`` a file that shows the columns.
+    """
+
+    name: str
+    paths: Sequence[str]
+    sample: str
 
 
 class Layout(NamedTuple):
@@ -47,32 +60,14 @@ class LandingFolder:
     settings: Settings = DEFAULTS
 
     def raw_trips(self) -> DataFrame:
-        """The records in the period's year folders as raw trips, with their ``file_name``.
-
-        The ``file_id`` follows from the name, so a corrected file gets that of its original.
-        """
-        scans = [scan for fleet in self.settings.fleets for scan in self._scans(fleet)]
-        trips = stack(scans or [empty_frame(self.spark, RAW_TRIP | {"file_name": "string"})])
-        return trips.withColumn("file_id", F.xxhash64("file_name"))
+        """The records in the period's year folders, as ``read_deliveries`` gives them."""
+        deliveries = [found for fleet in self.settings.fleets for found in self._deliveries(fleet)]
+        return read_deliveries(self.spark, deliveries, self.settings, require_times=True)
 
     def factors(self) -> DataFrame:
         return read_factors(self.spark, f"{self.path}/{FACTORS_FILE}")
 
-    def _scans(self, fleet: Fleet) -> list[DataFrame]:
-        layouts = self._deliveries_by_layout(fleet)
-
-        def scan(layout: Layout) -> DataFrame:
-            records = self.spark.read.parquet(*map(escape_glob, layouts[layout]))
-            return records.withColumn("file_name", _delivery_name(layout.is_folder))
-
-        groups = in_parallel(self.spark, scan, layouts)
-        if not groups:
-            log.warning("No files for the %s fleet under %s", fleet.name, self.path)
-            return []
-        require_trip_times([name for group in groups for name in group.columns], fleet)
-        return [normalize_trips(group, fleet, ["file_name"]) for group in groups]
-
-    def _deliveries_by_layout(self, fleet: Fleet) -> dict[Layout, list[str]]:
+    def _deliveries(self, fleet: Fleet) -> list[Delivery]:
         storage = FileSystem(self.spark, self.path)
         years = ",".join(map(str, self.settings.period.years))
         place = f"{self.path}/{fleet.name}", f"{{{years}}}/*.parquet"
@@ -80,20 +75,69 @@ class LandingFolder:
         for folder in storage.folders(*place):
             if part := storage.first_file(folder, "[^_.]*"):
                 samples[folder] = part
-
-        wanted = set(source_columns(fleet).values())
-        by_layout = defaultdict(list)
-        with ThreadPoolExecutor(FOOTER_READERS) as pool:
-            for path, columns in zip(samples, pool.map(storage.parquet_columns, samples.values())):
-                declared = frozenset(text for text in columns if wanted & set(text.lower().split()))
-                by_layout[Layout(declared, is_folder=samples[path] != path)].append(path)
-        return by_layout
+        if not samples:
+            log.warning("No files for the %s fleet under %s", fleet.name, self.path)
+        return [Delivery("/".join(path.split("/")[-3:]), [path], samples[path]) for path in samples]
+
+
+def read_deliveries(
+    spark: SparkSession,
+    deliveries: Sequence[Delivery],
+    settings: Settings = DEFAULTS,
+    require_times: bool = False,
+    own_file_ids: bool = False,
+) -> DataFrame:
+    """The deliveries' records as raw trips, with ``file_id``, ``file_name`` and ``folder_year``.
+
+    Args:
+        require_times: Fail if all files of a fleet lack its pickup or its dropoff column.
+        own_file_ids: Let records that have a ``file_id`` keep it.
+    """
+    scans = [empty_frame(spark, LOADED_TRIP)]
+    for fleet in settings.fleets:
+        wanted = [*source_columns(fleet).values(), *["file_id"] * own_file_ids]
+        own = [found for found in deliveries if found.name.startswith(f"{fleet.name}/")]
+        groups = _scan_by_layout(spark, own, set(wanted))
+        if groups and require_times:
+            require_trip_times([name for group in groups for name in group.columns], fleet)
+        scans += [normalize_trips(group, fleet, ORIGIN) for group in groups]
+    return stack(scans)
+
+
+def file_id(delivery_name: Column) -> Column:
+    """A file's id follows from its fleet, year and name, so a correction gets its original's."""
+    return F.xxhash64(delivery_name)
+
+
+def _scan_by_layout(
+    spark: SparkSession, deliveries: Sequence[Delivery], wanted: set[str]
+) -> list[DataFrame]:
+    if not deliveries:
+        return []
+    samples = [delivery.sample for delivery in deliveries]
+    with ThreadPoolExecutor(FOOTER_READERS) as pool:
+        footers = pool.map(FileSystem(spark, samples[0]).parquet_columns, samples)
+    layouts = defaultdict(list)
+    for (name, paths, sample), columns in zip(deliveries, footers):
+        declared = frozenset(text for text in columns if wanted & set(text.lower().split()))
+        layouts[Layout(declared, is_folder=not sample.endswith(name))] += paths
+
+    def scan(layout: Layout) -> DataFrame:
+        records = spark.read.parquet(*map(escape_glob, layouts[layout]))
+        name = _delivery_name(layout.is_folder)
+        own_id = {"file_id"} & wanted & {column.lower() for column in records.columns}
+        year = F.split_part(name, F.lit("/"), F.lit(2)).cast("int")
+        origin = [F.coalesce(*own_id, file_id(name)), F.substring_index(name, "/", -1), year]
+        return records.withColumns(dict(zip(ORIGIN, origin)))
+
+    return in_parallel(spark, scan, layouts)
 
 
 def _delivery_name(is_folder: bool) -> Column:
     """The name of a record's delivery. It runs for every row, so plain names skip decoding."""
-    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    encoded = folder if is_folder else F.col("_metadata.file_name")
+    encoded = F.substring_index(
+        F.substring_index("_metadata.file_path", "/", -3 - is_folder), "/", 3
+    )
     # In a path, unlike in a query string, a plus sign stands for itself.
     decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
     return F.when(encoded.contains("%"), decoded).otherwise(encoded)

@@ -1,11 +1,10 @@
 """Telling a finished stage from a half-written or outdated one."""
 
-import json
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from cabcarbon.sources.filesystem import FileSystem, TornFileError
+from cabcarbon.sources.filesystem import FileSystem
 
 MARKER = "_stage.json"
 
@@ -71,17 +70,31 @@ class Stage:
         self.finish(fleets)
 
     @contextmanager
-    def updating(self, job: str) -> Iterator[None]:
-        """Change a part of the content inside the block.
+    def updating(self, job: str, only_appending: bool = False) -> Iterator[str]:
+        """Change a part of the content inside the block, which is given the version to come.
 
         If the block is cut short, only the same job or a rebuild can finish the stage, since no
         other job knows which part was being changed.
         """
         if self.exists() and not self.can_be_updated_by(job):
             raise StageNotReadyError(f"{self.path} is half written or outdated; rebuild it first")
-        self.begin(job)
+        state = self._state()
+        coming = state.get("coming") or _next_version(only_appending and state.get("version"))
+        self.begin(job, coming=coming)
+        yield coming
+        self.finish(by=job, version=coming)
+
+    @contextmanager
+    def rearranging(self) -> Iterator[None]:
+        """Move rows between files inside the block. The stage then has its old version again."""
+        state = self._state()
+        before = state.get("before", state)
+        self._save({"job": "rearranging", "inputs": before["inputs"], "before": before})
         yield
-        self.finish(by=job)
+        self._save(before)
+
+    def is_half_rearranged(self) -> bool:
+        return "before" in self._state()
 
     def can_be_updated_by(self, job: str) -> bool:
         """Whether the stage is current, or the job was cut short and nothing else has run since."""
@@ -91,15 +104,18 @@ class Stage:
         changed = {name for name, now in self._inputs().items() if now != state["inputs"].get(name)}
         return changed <= {stage.name for stage in self._upstream if stage._last_writer() == job}
 
-    def begin(self, job: str) -> None:
+    def begin(self, job: str, **notes: str | int) -> None:
         """Mark the stage as being changed by a job."""
-        self._save({"job": job, "inputs": self._inputs()})
+        self._save({"job": job, "inputs": self._inputs()} | notes)
 
-    def finish(self, fleets: Sequence[str] | None = None, by: str | None = None) -> None:
+    def finish(self, fleets: Sequence[str] | None = None, **notes: str | int) -> None:
         """Mark the stage as finished for the given fleets, or for all."""
         held = self._fleets if fleets is None else list(fleets)
-        version = uuid.uuid4().hex
-        self._save({"version": version, "fleets": held, "inputs": self._inputs(), "by": by})
+        self._save({"version": _next_version(), "fleets": held, "inputs": self._inputs()} | notes)
+
+    def note(self, name: str) -> str | int | None:
+        """What the last job noted in the marker, or the ``version`` of a finished stage."""
+        return self._state().get(name)
 
     def _last_writer(self) -> str | None:
         state = self._state()
@@ -115,12 +131,20 @@ class Stage:
         return {"recipe": self._recipe} | versions
 
     def _state(self) -> dict:
-        if not self._storage.exists(self._marker):
-            return {}
-        try:
-            return json.loads(self._storage.read_text(self._marker))
-        except (json.JSONDecodeError, TornFileError):
-            return {}
+        return self._storage.read_note(self._marker)
 
     def _save(self, state: dict) -> None:
-        self._storage.write_text(self._marker, json.dumps(state))
+        self._storage.write_note(self._marker, state)
+
+
+def appends_between(earlier: str, later: str) -> list[str] | None:
+    """The versions after one up to another, or None if more than appends came between them."""
+    (lineage, _, first), (same, _, last) = earlier.partition("+"), later.partition("+")
+    if lineage != same:
+        return None
+    return [f"{lineage}+{number + 1}" for number in range(int(first or 0), int(last or 0))]
+
+
+def _next_version(appended_to: str | None = None) -> str:
+    lineage, _, appends = (appended_to or uuid.uuid4().hex).partition("+")
+    return f"{lineage}+{int(appends or 0) + 1}"

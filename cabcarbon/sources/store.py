@@ -14,6 +14,7 @@ from cabcarbon.schemas import (
     EDITION_LINE,
     ENRICHED_TRIP,
     FACTOR,
+    LOADED_TRIP,
     MONTHLY_TOTAL,
     RAW_TRIP,
     Schema,
@@ -26,7 +27,6 @@ from cabcarbon.sources.tables import MonthlyTable, RecordTable, Table
 
 AnyTable = TypeVar("AnyTable", Table, RecordTable, MonthlyTable, KeyedTable)
 
-LOADED_TRIP: Schema = RAW_TRIP | {"file_id": "bigint", "file_name": "string"}
 MONTHLY_SKETCH: Schema = {
     "cab_color": "string",
     "month_start": "date",
@@ -62,6 +62,8 @@ class Store:
 
     The main line is ``raw`` → ``clean`` → ``enriched`` → ``reports``. Files that arrive or are
     corrected after the load are kept in ``later_files`` and take the place of their originals.
+    Raw trips that a stream brought have its ``batch``, and appended enriched trips the version
+    that they were ``added_in``.
     """
 
     def __init__(self, spark: SparkSession, path: str, settings: Settings = DEFAULTS) -> None:
@@ -75,13 +77,17 @@ class Store:
 
         self.factors = self._plain("emission_factors", FACTOR)
         self.editions = Table(spark, self._at("factor_editions"), EDITION_LINE, ["edition_date"])
-        self.raw = self._records("raw_trips", LOADED_TRIP, ["cab_color"])
+        self.raw = self._records(
+            "raw_trips", LOADED_TRIP | {"batch": "string"}, ["cab_color", "batch"]
+        )
         self.later_files = self._records(
             "later_files", LOADED_TRIP | {"revision": "bigint"}, ["cab_color", "file_id"]
         )
 
         loaded = [self.raw, self.later_files]
-        self.clean = self._monthly("clean_trips", CLEAN_TRIP, loaded, cleaning, "first_delivery")
+        self.clean = self._monthly(
+            "clean_trips", CLEAN_TRIP, loaded, cleaning, first_delivery="int"
+        )
         cleaned = [*loaded, self.clean]
         self.checks = self._plain("cleaning_checks", CLEANING_CHECK, [], cleaned, cleaning)
 
@@ -93,7 +99,9 @@ class Store:
 
         rated = [*cleaned, self.factors]
         self.staging = self._monthly("staging_trips", ENRICHED_TRIP, rated, both)
-        self.enriched = self._monthly("enriched_trips", ENRICHED_TRIP, rated, both, "run_no")
+        self.enriched = self._monthly(
+            "enriched_trips", ENRICHED_TRIP, rated, both, run_no="int", added_in="string"
+        )
 
         derived = [*rated, self.enriched]
         self.reports = self._stage("reports", derived, both)
@@ -101,9 +109,9 @@ class Store:
         self.route_sketches = self._plain("route_sketches", MONTHLY_SKETCH, [], derived, both)
         self.monthly_totals = StageTable(
             KeyedTable(
-                spark, self._at("monthly_totals"), MONTHLY_TOTAL, ["taxi_type", "month_start"]
+                spark, self._at("published_totals"), MONTHLY_TOTAL, ["taxi_type", "month_start"]
             ),
-            self._stage("monthly_totals", derived, both),
+            self._stage("published_totals", derived, both),
             list(MONTHLY_TOTAL),
         )
 
@@ -150,8 +158,7 @@ class Store:
         schema: Schema,
         upstream: Sequence[StageTable],
         recipe: str,
-        written_by: str | None = None,
+        **written_by: str,
     ) -> StageTable[MonthlyTable]:
-        stored = schema | {written_by: "int"} if written_by else schema
-        table = MonthlyTable(self.spark, self._at(name), stored)
+        table = MonthlyTable(self.spark, self._at(name), schema | written_by)
         return StageTable(table, self._stage(name, upstream, recipe), list(schema))

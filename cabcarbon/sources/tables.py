@@ -14,12 +14,34 @@ from cabcarbon.sources.filesystem import FileSystem, escape_glob
 
 MONTH_FOLDERS: Schema = {"cab_color": "string", "pickup_year": "int", "month_start": "date"}
 
+# The ``batch`` of the raw records that no stream brought.
+LOAD_BATCH = "load"
+
 
 class FleetMonth(NamedTuple):
     cab_color: str
     month_start: date
 
 
+class FleetDay(NamedTuple):
+    cab_color: str
+    day: date
+
+    @property
+    def month(self) -> FleetMonth:
+        return FleetMonth(self.cab_color, self.day.replace(day=1))
+
+
+def pickup_days(trips: DataFrame) -> set[FleetDay]:
+    """The days on which each fleet has pickups. The calendar bounds the size of this."""
+    days = trips.select("cab_color", _pickup_day()).dropna().distinct()
+    return {FleetDay(*row) for row in days.collect()}
+
+
+def _pickup_day() -> Column:
+    return F.col("pickup_datetime").cast("date")
+
+
 def with_month(trips: DataFrame) -> DataFrame:
     """Add the ``month_start`` of each pickup."""
     return trips.withColumn("month_start", pickup_month())
@@ -68,9 +90,10 @@ class Table:
         """Replace the whole table. Columns that the rows lack read back as null."""
         self._writer(rows, "static").parquet(self.path, mode="overwrite")
 
-    def replace_partitions(self, rows: DataFrame) -> None:
+    def replace_partitions(self, rows: DataFrame, max_file_rows: int = 0) -> None:
         """Replace the partitions that the rows fall in, and leave all others untouched."""
-        self._writer(rows, "dynamic").parquet(self.path, mode="overwrite")
+        writer = self._writer(rows, "dynamic").option("maxRecordsPerFile", max_file_rows)
+        writer.parquet(self.path, mode="overwrite")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. A task's rows for a partition are one file, so they land together or not."""
@@ -118,7 +141,9 @@ class RecordTable(Table):
         super().__init__(spark, path, schema | {"month_start": "date"}, partition_by)
 
     def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
-        order = [name for name in ("cab_color", "file_id") if name in rows.columns]
+        if "batch" in self.schema and "batch" not in rows.columns:
+            rows = rows.withColumn("batch", F.lit(LOAD_BATCH))
+        order = [name for name in (*self.partition_by, "file_id") if name in rows.columns]
         in_order = with_month(rows).sortWithinPartitions(*order, "month_start")
         return super()._writer(in_order, overwrite_mode)
 
@@ -127,10 +152,17 @@ class MonthlyTable(Table):
     """Trips kept by fleet and pickup month, so that a month can be read or replaced alone.
 
     Months lie in year folders, which keeps every folder small enough to be listed without a job.
+    Files are ordered by ``pickup_day``, so that a reader of a few days skips the pages of others.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: Schema) -> None:
-        super().__init__(spark, path, schema | MONTH_FOLDERS, list(MONTH_FOLDERS))
+        columns = schema | {"pickup_day": "date"} | MONTH_FOLDERS
+        super().__init__(spark, path, columns, list(MONTH_FOLDERS))
+
+    def read_days(self, days: Collection[FleetDay]) -> DataFrame:
+        """The trips of some days, and in a month that several fleets name, of each other's days."""
+        listed = ", ".join(sorted({f"date'{day}'" for _, day in days})) or "NULL"
+        return self.read_months({day.month for day in days}).where(f"pickup_day IN ({listed})")
 
     def read_months(self, months: Collection[FleetMonth]) -> DataFrame:
         """The trips of some months. Other months are not opened, and other years not listed."""
@@ -142,5 +174,12 @@ class MonthlyTable(Table):
             self.empty_partition(fleet, first_day.year, first_day)
 
     def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
-        placed = rows.withColumns({"pickup_year": pickup_year(), "month_start": pickup_month()})
-        return super()._writer(placed, overwrite_mode)
+        placed = rows.withColumns(
+            {
+                "pickup_year": pickup_year(),
+                "month_start": pickup_month(),
+                "pickup_day": _pickup_day(),
+            }
+        )
+        in_order = placed.sortWithinPartitions(*MONTH_FOLDERS, "pickup_day")
+        return super()._writer(in_order, overwrite_mode)

@@ -1,78 +1,90 @@
-"""The stream of raw trips, and running a job on it."""
+"""The stream of trip files that land in a folder, and running a job on it."""
 
+import hashlib
 import logging
+import re
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-
-from cabcarbon.config import DEFAULTS, Fleet, Settings
-from cabcarbon.operators.frames import stack
-from cabcarbon.operators.normalize import normalize_trips, source_columns
-from cabcarbon.schemas import RAW_TRIP, ddl
-from cabcarbon.session import session_setting
+
+from cabcarbon.config import DEFAULTS, Settings
 from cabcarbon.sources.filesystem import FileSystem, escape_glob
+from cabcarbon.sources.landing import Delivery, read_deliveries
 
 log = logging.getLogger(__name__)
 
-# The types of the raw columns in arriving files, where they are wider than in raw trips.
-ARRIVING_TYPES = RAW_TRIP | {"passenger_count": "double", "payment_type": "bigint"}
+_LISTED_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
 @dataclass(frozen=True)
 class TripFeed:
-    """Parquet files that land at any depth below ``<path>/<fleet>``.
+    """The files that land in a ``LandingFolder``, taken by the same rules as a load takes them.
+
+    A stream of records would need one type for each column, which the files do not keep to. So
+    the stream is one of paths, and each batch reads its files by layout into the raw schema.
 
     Attributes:
-        files_per_batch: At most this many files of each fleet go into one batch.
+        files_per_batch: At most this many files go into one batch.
         poll_every: An interval such as ``"5 minutes"`` keeps jobs running until they are stopped.
             Without one, a job works off what has landed and returns.
+        own_file_ids: Records that have a ``file_id`` keep it, as those of an exported table do.
     """
 
     spark: SparkSession
     path: str
     settings: Settings = DEFAULTS
-    files_per_batch: int | None = None
+    files_per_batch: int = 1000
     poll_every: str | None = None
+    own_file_ids: bool = False
+
+    @cached_property
+    def name(self) -> str:
+        """Tells this feed's progress and batches from those of other folders."""
+        return hashlib.sha256(self._root.encode()).hexdigest()[:12]
 
-    def raw_trips(self) -> DataFrame:
-        """The arriving records of all fleets as one stream of raw trips with their ``file_id``.
+    @cached_property
+    def _root(self) -> str:
+        return FileSystem(self.spark, self.path).full_name(self.path)
 
-        Records that bring no ``file_id`` get one that follows from the name of their file.
-        """
-        return stack(self._fleet_stream(fleet) for fleet in self.settings.fleets)
+    def raw_trips(self, deliveries: Sequence[Delivery]) -> DataFrame:
+        return read_deliveries(
+            self.spark, deliveries, self.settings, own_file_ids=self.own_file_ids
+        )
 
-    def run(
-        self, writer: DataStreamWriter, output_dir: str, state_tasks: int | None = None
-    ) -> None:
-        """Run a job, with its progress kept in ``<output_dir>/checkpoint``.
+    def progress_in(self, table_path: str) -> str:
+        """A job's progress lies inside its table, so a table that is replaced starts afresh."""
+        return f"{table_path}/_feeds/{self.name}"
 
-        A job whose state is tiny can keep it in a few ``state_tasks``, and not in as many as the
-        session uses to shuffle trips.
-        """
+    def run(self, handle: Callable[[list[Delivery], int], None], table_path: str) -> None:
+        """Hand each batch of files to a job, with a number that comes again after a failure."""
+
+        def on_batch(files: DataFrame, number: int) -> None:
+            if deliveries := self._deliveries(path for (path,) in files.collect()):
+                handle(deliveries, number)
+
+        FileSystem(self.spark, self.path).make_folder(self.path)
+        reader = self.spark.readStream.format("binaryFile").schema(_LISTED_FILE)
+        reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=self.files_per_batch)
+        # By default, Spark passes over files whose date is a week behind that of the newest.
+        files = reader.option("maxFileAge", "36500d").load(escape_glob(self.path)).select("path")
         when = {"processingTime": self.poll_every} if self.poll_every else {"availableNow": True}
-        writer = writer.trigger(**when).option("checkpointLocation", f"{output_dir}/checkpoint")
-        query = self._start(writer, state_tasks)
+        writer = files.writeStream.foreachBatch(on_batch).trigger(**when)
+        query = writer.start(checkpointLocation=self.progress_in(table_path))
         try:
             query.awaitTermination()
         finally:
             query.stop()
-        log.info("The stream into %s has caught up", output_dir)
-
-    def _start(self, writer: DataStreamWriter, state_tasks: int | None) -> StreamingQuery:
-        if state_tasks is None:
-            return writer.start()
-        with session_setting(self.spark, "spark.sql.shuffle.partitions", state_tasks):
-            return writer.start()
-
-    def _fleet_stream(self, fleet: Fleet) -> DataFrame:
-        folder = f"{self.path}/{fleet.name}"
-        FileSystem(self.spark, folder).make_folder(folder)
-        declared = {source: ARRIVING_TYPES[name] for name, source in source_columns(fleet).items()}
-        reader = self.spark.readStream.schema(ddl(declared | {"file_id": "bigint"}))
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        records = reader.parquet(escape_glob(folder), recursiveFileLookup=True)
-        file_id = F.coalesce("file_id", F.xxhash64("_metadata.file_name"))
-        return normalize_trips(records.withColumn("file_id", file_id), fleet, ["file_id"])
+        log.info("The stream into %s has caught up", table_path)
+
+    def _deliveries(self, paths: Iterable[str]) -> list[Delivery]:
+        fleets = "|".join(map(re.escape, self.settings.fleet_names))
+        years = "|".join(map(str, self.settings.period.years))
+        wanted = rf"{re.escape(self._root)}/((?:{fleets})/(?:{years})/[^/]*\.parquet)(?:/[^/]+)?"
+        parts = defaultdict(list)
+        for path in sorted(paths):
+            if match := re.fullmatch(wanted, path):
+                parts[match[1]].append(path)
+        return [Delivery(name, files, files[0]) for name, files in parts.items()]

@@ -1,71 +1,146 @@
-"""Storing arriving trips: every raw record once, or every clean trip once."""
+"""Bringing arriving files into a store, and keeping tables in step with its enriched trips."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabcarbon.functions.trips import picked_up_in
-from cabcarbon.jobs.merge import unseen_trips
-from cabcarbon.operators.cleaning import is_valid
+from cabcarbon.jobs.enrich import clean_in_period
+from cabcarbon.jobs.merge import extending_stages, without_reissued_files
+from cabcarbon.operators.cleaning import clean
 from cabcarbon.operators.enrichment import enrich
-from cabcarbon.schemas import ENRICHED_TRIP, RAW_TRIP, TRIP_KEY
-from cabcarbon.sources.tables import FleetMonth, MonthlyTable, Table, gather_months, rows_by_month
+from cabcarbon.operators.frames import empty_frame, values_frame
+from cabcarbon.schemas import FACTOR, LOADED_TRIP
+from cabcarbon.session import cached
+from cabcarbon.sources.additions import Additions
+from cabcarbon.sources.filesystem import FileSystem
+from cabcarbon.sources.keyed_table import KeyedTable
+from cabcarbon.sources.landing import Delivery, file_id
+from cabcarbon.sources.stage import StageNotReadyError, appends_between
+from cabcarbon.sources.store import StageTable, Store
+from cabcarbon.sources.tables import LOAD_BATCH, gather_months
 from cabcarbon.streaming.feed import TripFeed
 
 
-@dataclass(frozen=True)
-class StoredBatch:
-    """A batch whose new trips have just been stored, for jobs that build on them.
+def load_arriving_trips(
+    feed: TripFeed, store_dir: str, after_batch: Callable[[Store], None] = lambda store: None
+) -> StageTable:
+    """Append every arriving record to a store's raw trips, but for files that its load took.
 
-    Attributes:
-        number: The stream's batch id. It comes again, with the same trips, after a failure.
-        months: The months that the batch can have added trips to.
-        table: All enriched trips so far, each with the ``batch_no`` that brought it.
+    Each batch is a partition of its own, so one that is run again replaces itself. Clean and
+    enriched trips that are current are extended too. A copy can come years after its original, so
+    they serve as the memory of trips, and the stream has no state. ``after_batch`` is also called
+    once at the start.
     """
+    store, job = Store(feed.spark, store_dir, feed.settings), f"stream {feed.name}"
+    raw = store.raw
 
-    number: int
-    months: set[FleetMonth]
-    table: MonthlyTable
+    def store_batch(deliveries: list[Delivery], number: int) -> None:
+        if not (deliveries := _not_loaded(store, deliveries)):
+            return
+        with cached(feed.raw_trips(deliveries)) as records, ExitStack() as updates:
+            if store.clean.stage.can_be_updated_by(job):
+                unchanged = without_reissued_files(store, records)
+                updates.enter_context(extending_stages(store, unchanged, job))
+            with raw.stage.updating(job):
+                raw.table.replace_partitions(
+                    records.withColumn("batch", F.lit(f"{feed.name}-{number}"))
+                )
+        after_batch(store)
 
-    def new_trips(self) -> DataFrame:
-        return self.table.read_months(self.months).where(F.col("batch_no") == self.number)
+    if not raw.stage.exists():
+        if store.clean.stage.exists():
+            raise StageNotReadyError(f"{store.path} has trips without raw records; load it first")
+        raw.replace(empty_frame(feed.spark, LOADED_TRIP))
+    if all(table.stage.note("job") != job for table in (raw, store.clean, store.enriched)):
+        raw.stage.require_finished()
+        after_batch(store)
+    feed.run(store_batch, raw.table.path)
+    return raw
 
 
-def load_arriving_trips(feed: TripFeed, output_dir: str) -> Table:
-    """Append every arriving record to a raw table. The file sink's log makes it exactly once."""
-    table = Table(feed.spark, f"{output_dir}/raw_trips", RAW_TRIP | {"file_id": "bigint"})
-    feed.run(feed.raw_trips().writeStream.format("parquet").option("path", table.path), output_dir)
-    return table
+def enrich_arriving_trips(
+    feed: TripFeed,
+    lookup: DataFrame | None,
+    store_dir: str,
+    after_batch: Callable[[Store], None] = lambda store: None,
+) -> StageTable:
+    """Like ``load_arriving_trips``, but clean and enriched trips are first made current.
 
+    A ``lookup`` that differs from the store's replaces it. A new store needs one.
+    """
+    store = Store(feed.spark, store_dir, feed.settings)
+    if lookup is not None and not _holds(store.factors, lookup.select(*FACTOR)):
+        store.factors.replace(lookup)
+    store.factors.stage.require_finished()
 
-def enrich_arriving_trips(
+    def make_current(store: Store) -> None:
+        if not store.clean.stage.is_current():
+            store.clean.replace(gather_months(clean(store.current_raw(), feed.settings.limits)))
+        if not store.enriched.stage.is_current():
+            store.enriched.replace(
+                enrich(clean_in_period(store), store.factors.read(), feed.settings)
+            )
+        after_batch(store)
+
+    load_arriving_trips(feed, store_dir, make_current)
+    return store.enriched
+
+
+def follow_enriched_trips(
     feed: TripFeed,
-    lookup: DataFrame,
-    output_dir: str,
-    after_batch: Callable[[StoredBatch], None] | None = None,
-) -> MonthlyTable:
-    """Clean and enrich arriving trips, and store those that no earlier batch brought.
-
-    A copy can come years after its original, so streaming state would have to hold every trip for
-    ever. The table itself is that memory: a batch is compared with the stored months that it falls
-    in. A batch that is run again after a failure therefore adds only what it had not yet written.
+    lookup: DataFrame | None,
+    store_dir: str,
+    table: KeyedTable,
+    revise: Callable[[Additions, int], DataFrame],
+    recipe: str = "",
+) -> KeyedTable:
+    """Keep a table in step with the enriched trips while they arrive.
+
+    ``revise`` gives the rows that new trips change, building on the table as it was before the
+    change with the given number. The table notes how far it has come, so it also catches up with
+    what other streams and merges added. If stored trips were rewritten, or the ``recipe`` that
+    stands for the job's settings is another, it starts again.
     """
-    settings = feed.settings
-    columns = ENRICHED_TRIP | {"batch_no": "int"}
-    table = MonthlyTable(feed.spark, f"{output_dir}/enriched_trips", columns)
+    storage, bookmark = FileSystem(feed.spark, table.path), f"{table.path}/_position.json"
 
-    def store_batch(records: DataFrame, number: int) -> None:
-        months = rows_by_month(records)
-        if not months:
+    def catch_up(store: Store) -> None:
+        version, position = store.enriched.stage.note("version"), storage.read_note(bookmark)
+        comparable = position.get("recipe") == recipe
+        appends = appends_between(position["version"], version) if comparable else None
+        if appends is None:
+            table.empty()
+            added, number = Additions.whole(store.enriched.table), 0
+        elif appends:
+            added, number = Additions.of_versions(
+                store.enriched.table, appends
+            ), position["change"] + 1
+        else:
             return
-        unseen = unseen_trips(records, table.read_months(months), months)
-        enriched = enrich(gather_months(unseen), lookup, settings)
-        table.append(enriched.withColumn("batch_no", F.lit(number)))
-        if after_batch:
-            after_batch(StoredBatch(number, set(months), table))
-
-    usable = feed.raw_trips().where(is_valid(settings.limits) & picked_up_in(settings.period))
-    feed.run(usable.select(*TRIP_KEY).writeStream.foreachBatch(store_batch), output_dir)
+        table.upsert(revise(added, number), number)
+        storage.write_note(bookmark, {"version": version, "change": number, "recipe": recipe})
+
+    enrich_arriving_trips(feed, lookup, store_dir, catch_up)
     return table
+
+
+def _not_loaded(store: Store, deliveries: Sequence[Delivery]) -> list[Delivery]:
+    names = values_frame(store.spark, "name", [delivery.name for delivery in deliveries], "string")
+    ids = dict(names.select("name", file_id(F.col("name"))).collect())
+    is_loaded = (F.col("batch") == LOAD_BATCH) & F.col("file_id").isin(*ids.values())
+    loaded = {
+        found
+        for (found,) in store.raw.table.read()
+        .where(is_loaded)
+        .select("file_id")
+        .distinct()
+        .collect()
+    }
+    return [delivery for delivery in deliveries if ids[delivery.name] not in loaded]
+
+
+def _holds(stored: StageTable, rows: DataFrame) -> bool:
+    if not stored.stage.is_finished():
+        return False
+    return stored.read().exceptAll(rows).union(rows.exceptAll(stored.read())).isEmpty()

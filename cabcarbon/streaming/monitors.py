@@ -1,5 +1,7 @@
 """Jobs that need no memory of single trips, only a small running aggregate."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,48 +10,74 @@ from cabcarbon.operators import reports
 from cabcarbon.operators.cleaning import is_invalid, is_valid, rule_violations
 from cabcarbon.operators.enrichment import enrich
 from cabcarbon.operators.reissues import FILE
+from cabcarbon.session import cached
+from cabcarbon.sources.filesystem import FileSystem
 from cabcarbon.sources.keyed_table import KeyedTable
+from cabcarbon.sources.landing import Delivery
+from cabcarbon.sources.stage import StageNotReadyError
+from cabcarbon.sources.store import Store
 from cabcarbon.streaming.feed import TripFeed
 
-# The state is one row per file, or per fleet and year.
-STATE_TASKS = 4
-
 # A file is flagged if more than one in this many of its records is invalid.
 TOLERATED_ONE_IN = 10
 
 
-def track_largest_trips(feed: TripFeed, lookup: DataFrame, output_dir: str) -> KeyedTable:
-    """Keep a table of each fleet's highest-emitting trip of every year.
+def track_largest_trips(feed: TripFeed, lookup: DataFrame | None, store_dir: str) -> KeyedTable:
+    """Keep a table of each fleet's highest-emitting trip of every year among the feed's files.
 
     A copy cannot beat its original, so copies need not be removed.
     """
     settings, keys = feed.settings, ["taxi_type", "pickup_year"]
-    enriched = enrich(feed.raw_trips().where(is_valid(settings.limits)), lookup, settings)
-    trips = reports.reportable(enriched, settings).withColumn("pickup_year", pickup_year())
-    return _publish(feed, reports.largest_trip(trips, keys), keys, output_dir, "largest_trips")
+    if lookup is None:
+        lookup = Store(feed.spark, store_dir, settings).factors.read()
+
+    def summarize(records: DataFrame) -> DataFrame:
+        enriched = enrich(records.where(is_valid(settings.limits)), lookup, settings)
+        trips = reports.reportable(enriched, settings).withColumn("pickup_year", pickup_year())
+        return reports.largest_trip(trips, keys)
+
+    def combine(largest: DataFrame) -> DataFrame:
+        names = {"pickup_ts": "pickup_datetime", "dropoff_ts": "dropoff_datetime"}
+        return reports.largest_trip(largest.withColumnsRenamed(names), keys)
+
+    return _track(feed, f"{store_dir}/largest_trips", keys, summarize, combine)
 
 
-def track_file_quality(feed: TripFeed, output_dir: str) -> KeyedTable:
+def track_file_quality(feed: TripFeed, store_dir: str) -> KeyedTable:
     """Keep a table of each file's records and violations, and flag largely invalid files."""
     limits = feed.settings.limits
-    counted = rule_violations(limits) | {"invalid_rows": is_invalid(limits)}
-    quality = (
-        feed.raw_trips()
-        .groupBy(*FILE)
-        .agg(
-            F.count("*").alias("n_rows"),
-            *[F.count_if(condition).alias(name) for name, condition in counted.items()],
+    counted = {"n_rows": F.lit(True), **rule_violations(limits), "invalid_rows": is_invalid(limits)}
+
+    def combine(counts: DataFrame) -> DataFrame:
+        totals = counts.groupBy(*FILE).agg(*[F.sum(name).alias(name) for name in counted])
+        return totals.withColumn(
+            "flagged", F.col("invalid_rows") * TOLERATED_ONE_IN > F.col("n_rows")
         )
-        .withColumn("flagged", F.col("invalid_rows") * TOLERATED_ONE_IN > F.col("n_rows"))
-    )
-    return _publish(feed, quality, FILE, output_dir, "file_quality")
+
+    def summarize(records: DataFrame) -> DataFrame:
+        ones = {name: F.when(condition, 1).otherwise(0) for name, condition in counted.items()}
+        return combine(records.withColumns(ones))
+
+    return _track(feed, f"{store_dir}/file_quality", FILE, summarize, combine)
 
 
-def _publish(
-    feed: TripFeed, aggregate: DataFrame, keys: list[str], output_dir: str, name: str
+def _track(
+    feed: TripFeed,
+    path: str,
+    keys: list[str],
+    summarize: Callable[[DataFrame], DataFrame],
+    combine: Callable[[DataFrame], DataFrame],
 ) -> KeyedTable:
-    """Upsert the rows of a streaming aggregate that each batch changes."""
-    table = KeyedTable(feed.spark, f"{output_dir}/{name}", dict(aggregate.dtypes), keys)
-    writer = aggregate.writeStream.outputMode("update").foreachBatch(table.upsert)
-    feed.run(writer, output_dir, STATE_TASKS)
+    """Summarize each batch by key, and combine that with those keys' rows from before the batch."""
+    table = KeyedTable(feed.spark, path, dict(summarize(feed.raw_trips([])).dtypes), keys)
+    # Changes are numbered by batch, so those of a second feed would overwrite the first one's.
+    if table.next_change_no() and not FileSystem(feed.spark, path).exists(feed.progress_in(path)):
+        raise StageNotReadyError(f"{path} follows another folder than {feed.path}")
+
+    def update(deliveries: list[Delivery], number: int) -> None:
+        with cached(summarize(feed.raw_trips(deliveries))) as added:
+            earlier = table.read(before=number).join(added, keys, "left_semi")
+            table.upsert(combine(earlier.unionByName(added)), number)
+
+    feed.run(update, path)
     return table

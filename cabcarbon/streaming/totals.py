@@ -1,7 +1,5 @@
 """Running totals of trips and CO2. A late trip is added to its own month or bucket."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,54 +7,46 @@ from cabcarbon.functions.emissions import co2_per_trip, summed_trips_and_co2
 from cabcarbon.operators import reports
 from cabcarbon.operators.frames import stack
 from cabcarbon.schemas import Schema
+from cabcarbon.sources.additions import Additions
 from cabcarbon.sources.keyed_table import KeyedTable
 from cabcarbon.streaming.feed import TripFeed
-from cabcarbon.streaming.ingest import StoredBatch, enrich_arriving_trips
+from cabcarbon.streaming.ingest import follow_enriched_trips
 
 TOTALS: Schema = {"trips": "bigint", "total_co2_kg": "double"}
 
 
-def track_monthly_totals(feed: TripFeed, lookup: DataFrame, output_dir: str) -> KeyedTable:
+def track_monthly_totals(feed: TripFeed, lookup: DataFrame | None, store_dir: str) -> KeyedTable:
     """Keep a table of each fleet's trips and CO2 per month."""
     keys = {"taxi_type": "string", "month_start": "date"}
-    table = KeyedTable(feed.spark, f"{output_dir}/monthly_totals", keys | TOTALS, keys)
+    table = KeyedTable(feed.spark, f"{store_dir}/monthly_totals", keys | TOTALS, keys)
 
-    def update(batch: StoredBatch) -> None:
-        table.upsert(_revised_totals(table, batch, feed, reports.monthly_totals), batch.number)
+    def revise(added: Additions, change_no: int) -> DataFrame:
+        trips = reports.reportable(added.new_trips(), feed.settings)
+        return _revised_totals(table, change_no, reports.monthly_totals(trips))
 
-    enrich_arriving_trips(feed, lookup, output_dir, update)
-    return table
+    return follow_enriched_trips(feed, lookup, store_dir, table, revise)
 
 
-def track_bucket_means(feed: TripFeed, lookup: DataFrame, output_dir: str) -> KeyedTable:
+def track_bucket_means(feed: TripFeed, lookup: DataFrame | None, store_dir: str) -> KeyedTable:
     """Keep a table of the mean CO2 per trip in every hour, weekday, week and month of the year.
 
     The total is stored beside the mean, so that every trip weighs the same whatever its batch.
     """
     keys = {"taxi_type": "string", "dimension": "string", "bucket": "int"}
     columns = keys | {"avg_co2": "double"} | TOTALS
-    table = KeyedTable(feed.spark, f"{output_dir}/bucket_means", columns, keys)
-
-    def summarize(trips: DataFrame) -> DataFrame:
-        return reports.bucket_totals(reports.calendar_cells(trips))
+    table = KeyedTable(feed.spark, f"{store_dir}/bucket_means", columns, keys)
 
-    def update(batch: StoredBatch) -> None:
-        totals = _revised_totals(table, batch, feed, summarize)
-        table.upsert(totals.select("*", co2_per_trip()), batch.number)
+    def revise(added: Additions, change_no: int) -> DataFrame:
+        cells = reports.calendar_cells(reports.reportable(added.new_trips(), feed.settings))
+        totals = _revised_totals(table, change_no, reports.bucket_totals(cells))
+        return totals.select("*", co2_per_trip())
 
-    enrich_arriving_trips(feed, lookup, output_dir, update)
-    return table
+    return follow_enriched_trips(feed, lookup, store_dir, table, revise)
 
 
-def _revised_totals(
-    table: KeyedTable,
-    batch: StoredBatch,
-    feed: TripFeed,
-    summarize: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """The totals that a batch changes. They build on those before it, so a replay adds nothing."""
-    added = summarize(reports.reportable(batch.new_trips(), feed.settings))
-    earlier = table.read(before=batch.number).select(*added.columns)
+def _revised_totals(table: KeyedTable, change_no: int, added: DataFrame) -> DataFrame:
+    """The totals that a change adds to. They build on those before it, so a replay adds nothing."""
+    earlier = table.read(before=change_no).select(*added.columns)
     return (
         stack([earlier, added.withColumn("changed", F.lit(True))])
         .groupBy(*table.keys)

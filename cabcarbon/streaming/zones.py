@@ -1,6 +1,5 @@
 """Watching pickup zones: hours of heavy emissions, and spells of unbroken departures."""
 
-from collections.abc import Collection
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,10 +16,12 @@ from cabcarbon.functions.emissions import (
 from cabcarbon.functions.numeric import round_half_away
 from cabcarbon.functions.trips import taxi_type
 from cabcarbon.operators.frames import stack
+from cabcarbon.operators.joins import likely_matches
+from cabcarbon.sources.additions import Additions
 from cabcarbon.sources.keyed_table import KeyedTable
-from cabcarbon.sources.tables import FleetMonth
+from cabcarbon.sources.tables import FleetDay
 from cabcarbon.streaming.feed import TripFeed
-from cabcarbon.streaming.ingest import StoredBatch, enrich_arriving_trips
+from cabcarbon.streaming.ingest import follow_enriched_trips
 from cabcarbon.streaming.totals import TOTALS
 
 WINDOW = "60 minutes"
@@ -28,32 +29,46 @@ SLIDE = "15 minutes"
 
 STAND = ["taxi_type", "pu_location_id"]
 
+# Where the spells are kept that trips of more than one month could join.
+BETWEEN_MONTHS = "between"
+
 
 def track_hotspots(
-    feed: TripFeed, lookup: DataFrame, output_dir: str, min_co2_kg: float = 10.0
+    feed: TripFeed, lookup: DataFrame | None, store_dir: str, min_co2_kg: float = 10.0
 ) -> KeyedTable:
     """Keep a table of the sliding hours in which a zone's departures emit ``min_co2_kg`` or more.
 
     Only hotspots are stored. The windows that a batch adds trips to are totalled again from the
-    stored trips of the months around them, so a late trip can turn an old hour into a hotspot.
+    stored trips around them, so a late trip can turn an old hour into a hotspot.
     """
     keys = {"pu_location_id": "bigint", "window_start": "timestamp_ntz"}
-    columns = keys | {"window_end": "timestamp_ntz"} | TOTALS
-    table = KeyedTable(feed.spark, f"{output_dir}/hotspots", columns, keys)
-
-    def update(batch: StoredBatch) -> None:
-        nearby = batch.table.read_months(_months_around(batch.months, feed.settings))
-        trips = nearby.withColumn("is_new", F.col("batch_no") == batch.number)
-        table.upsert(revised_hotspots(trips, min_co2_kg), batch.number)
-
-    enrich_arriving_trips(feed, lookup, output_dir, update)
-    return table
-
-
-def _months_around(months: Collection[FleetMonth], settings: Settings) -> set[FleetMonth]:
-    """The months and their neighbours, for all fleets: windows cross both kinds of border."""
-    days = {month.month_start + timedelta(days=step) for month in months for step in (-1, 0, 31)}
-    return {FleetMonth(fleet, day.replace(day=1)) for day in days for fleet in settings.fleet_names}
+    columns = keys | {"window_end": "timestamp_ntz"} | TOTALS | {"kept_in": "string"}
+    path = f"{store_dir}/hotspots"
+    table = KeyedTable(feed.spark, path, columns, [*keys, "kept_in"], section="kept_in")
+
+    def revise(added: Additions, change_no: int) -> DataFrame:
+        hotspots = revised_hotspots(trips_near(added, feed.settings), min_co2_kg)
+        return hotspots.withColumn("kept_in", month_start(F.col("window_start")).cast("string"))
+
+    return follow_enriched_trips(feed, lookup, store_dir, table, revise, f"{min_co2_kg:g} kg")
+
+
+def trips_near(added: Additions, settings: Settings) -> DataFrame:
+    """The trips of all fleets that leave a new trip's zone in its clock hour or one beside it."""
+    steps = (-1, 0, 1)
+    days = {
+        day + timedelta(days=step)
+        for _, day in added.days
+        for step in steps
+        if day.year in settings.period.years
+    }
+    stored = added.table.read_days(
+        {FleetDay(fleet, day) for day in days for fleet in settings.fleet_names}
+    )
+    hour = slot_of(epoch_seconds(F.col("pickup_datetime")), 3600)
+    touched = added.new_trips().withColumn("hour", F.explode(F.sequence(hour - 1, hour + 1)))
+    nearby = likely_matches(stored.withColumn("hour", hour), touched, ["pu_location_id", "hour"])
+    return nearby.withColumn("is_new", added.is_new.eqNullSafe(True))
 
 
 def revised_hotspots(trips: DataFrame, min_co2_kg: float) -> DataFrame:
@@ -85,34 +100,40 @@ def revised_hotspots(trips: DataFrame, min_co2_kg: float) -> DataFrame:
 
 
 def track_spells(
-    feed: TripFeed, lookup: DataFrame, output_dir: str, max_gap_seconds: int = 900
+    feed: TripFeed, lookup: DataFrame | None, store_dir: str, max_gap_seconds: int = 900
 ) -> KeyedTable:
     """Keep a table of the spells in which a fleet's pickups in a zone follow without a long gap.
 
     It holds short spells too, since late trips can still extend or unite them. ``busy_spells``
-    picks those worth reporting.
+    picks those worth reporting. Spells are ``kept_in`` their month, and a batch reads only its own
+    months and the few spells between months.
     """
     keys = {"taxi_type": "string", "pu_location_id": "bigint", "first_pickup": "timestamp_ntz"}
-    columns = keys | {"last_pickup": "timestamp_ntz"} | TOTALS
-    table = KeyedTable(feed.spark, f"{output_dir}/spells", columns, keys)
+    columns = keys | {"last_pickup": "timestamp_ntz"} | TOTALS | {"kept_in": "string"}
+    path = f"{store_dir}/spells"
+    table = KeyedTable(feed.spark, path, columns, [*keys, "kept_in"], section="kept_in")
 
-    def update(batch: StoredBatch) -> None:
-        stored = table.read(batch.number, only=_reaches(batch.months, max_gap_seconds))
-        table.upsert(revised_spells(stored, batch.new_trips(), max_gap_seconds), batch.number)
+    def revise(added: Additions, change_no: int) -> DataFrame:
+        months = {str(day.month.month_start) for day in added.days}
+        trips = added.new_trips().withColumn("taxi_type", taxi_type())
+        stored = likely_matches(table.read(change_no, {BETWEEN_MONTHS, *months}), trips, STAND)
+        return _in_sections(revised_spells(stored, trips, max_gap_seconds), max_gap_seconds)
 
-    enrich_arriving_trips(feed, lookup, output_dir, update)
-    return table
+    return follow_enriched_trips(feed, lookup, store_dir, table, revise, f"{max_gap_seconds} s")
 
 
-def _reaches(months: Collection[FleetMonth], max_gap_seconds: int) -> Column:
-    """Whether a spell lies in one of the months, or reaches across the border of any month.
-
-    No trip of those months can join any other spell. Spells only grow, so this never turns false.
-    """
+def _in_sections(spells: DataFrame, max_gap_seconds: int) -> DataFrame:
+    """Say where revised spells are ``kept_in``, and delete them where they no longer belong."""
     gap = F.make_dt_interval(secs=F.lit(max_gap_seconds))
     first, last = month_start(F.col("first_pickup") - gap), month_start(F.col("last_pickup") + gap)
-    days = ", ".join(f"date'{day}'" for day in sorted({month.month_start for month in months}))
-    return (first != last) | F.array_contains(F.expr(f"array({days})"), first)
+    section = F.when(first == last, first.cast("string")).otherwise(BETWEEN_MONTHS)
+    return (
+        spells.withColumn("due", F.when(~F.col("deleted"), section))
+        .withColumn(
+            "kept_in", F.explode(F.array_distinct(F.array_compact(F.array("kept_in", "due"))))
+        )
+        .withColumn("deleted", ~F.equal_null("kept_in", "due"))
+    )
 
 
 def busy_spells(spells: DataFrame, min_trips: int = 3) -> DataFrame:

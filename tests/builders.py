@@ -11,10 +11,11 @@ from cabcarbon.operators.enrichment import enrich
 from cabcarbon.operators.normalize import source_columns
 from cabcarbon.operators.reports import reportable
 from cabcarbon.schemas import CLEAN_TRIP, FACTOR, RAW_TRIP, ddl
-from cabcarbon.streaming.feed import ARRIVING_TYPES
 
 FLEETS = {fleet.name: fleet for fleet in DEFAULTS.fleets}
 
+SOURCE_TYPES = RAW_TRIP | {"passenger_count": "double", "payment_type": "bigint"}
+
 ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -81,10 +82,10 @@ def write_parquet(path, rows, schema):
     pq.write_table(arrow_table(rows, schema), path)
 
 
-def write_records(path, fleet, trips, lineage=("file_id",)):
-    """Write one fleet's trips as its source spells and types them."""
+def write_records(path, fleet, trips, lineage=("file_id",), **types):
+    """Write one fleet's trips as its source spells them, in the usual or the given types."""
     names = source_columns(FLEETS[fleet]) | {name: name for name in lineage}
-    schema = {source: ARRIVING_TYPES.get(name, "bigint") for name, source in names.items()}
+    schema = {source: (SOURCE_TYPES | types).get(name, "bigint") for name, source in names.items()}
     own = [tuple(row[name] for name in names) for row in trips if row["cab_color"] == fleet]
     write_parquet(path, own, schema)
 

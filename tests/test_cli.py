@@ -3,8 +3,11 @@
 import pytest
 
 from cabcarbon.cli import main
+from cabcarbon.jobs.report import MAIN_REPORTS
+from cabcarbon.sources.keyed_table import KeyedTable
+from cabcarbon.sources.store import Store
 from tests.builders import trip, write_records
-from tests.comparing import rows_of
+from tests.comparing import column_of, rows_of
 
 HEADER = "vehicle_type,co2_grams_per_mile\n"
 
@@ -16,6 +19,24 @@ def run(spark, tmp_path):
     return lambda command: main(command.replace("~", str(tmp_path)).split(), spark)
 
 
+@pytest.fixture
+def land(tmp_path):
+    return lambda path, pickup, miles: write_records(
+        tmp_path / path, "yellow", [trip(pickup, miles=miles)]
+    )
+
+
+@pytest.fixture
+def clean_miles(spark, run, tmp_path):
+    """Clean the store anew, and list the distances of its trips."""
+
+    def distances():
+        assert run("clean --store ~/store") == 0
+        return column_of(Store(spark, str(tmp_path / "store")).clean.read(), "trip_distance")
+
+    return distances
+
+
 def test_a_store_follows_deliveries_corrections_and_new_factors(run, tmp_path):
     def reported_total():
         assert run("run --landing ~/in --store ~/store") == 0
@@ -53,8 +74,67 @@ def test_a_stream_works_off_what_has_landed(spark, run, tmp_path):
     assert run("stream enrich --feed ~/in --output ~/out --factors ~/in/vehicle_emissions.csv") == 0
     stored = spark.read.parquet(str(tmp_path / "out/enriched_trips"))
     assert rows_of(stored, "trip_co2_kgs") == [(4.0,)]
-    with pytest.raises(SystemExit):
-        run("stream enrich --feed ~/in --output ~/out")
+    assert run("stream enrich --feed ~/in --store ~/out") == 0
+    assert run("stream enrich --feed ~/in --store ~/without_factors") == 2
+
+    assert run("report --store ~/out") == 0
+    assert all((tmp_path / f"out/reports/{name}.csv").exists() for name in MAIN_REPORTS)
+
+
+def test_files_of_one_name_in_two_years_are_kept_apart(run, land, clean_miles):
+    assert run("run --landing ~/in --store ~/store --until clean") == 0
+    land("new/yellow/2021/january.parquet", "2021-01-05", 2.0)
+    assert run("merge --landing ~/new --store ~/store --delivery 2") == 0
+    assert clean_miles() == [2, 10]
+    land("fix/yellow/2021/january.parquet", "2021-01-05", 3.0)
+    assert run("reissue --landing ~/fix --store ~/store") == 0
+    assert clean_miles() == [3, 10]
+
+
+def test_a_load_retires_merged_and_reissued_files(run, land, clean_miles):
+    assert run("run --landing ~/in --store ~/store --until clean") == 0
+    land("new/yellow/2020/february.parquet", "2020-02-05", 1.0)
+    land("new/yellow/2020/withdrawn.parquet", "2020-03-05", 2.0)
+    land("fix/yellow/2020/january.parquet", "2020-01-05", 3.0)
+    assert run("merge --landing ~/new --store ~/store --delivery 2") == 0
+    assert run("reissue --landing ~/fix --store ~/store") == 0
+
+    land("in/yellow/2020/february.parquet", "2020-02-05", 7.0)
+    assert run("load --landing ~/in --store ~/store --keep-reissues") == 0
+    assert clean_miles() == [3, 7]
+    assert run("load --landing ~/in --store ~/store") == 0
+    assert clean_miles() == [7, 10]
+
+
+def test_a_stream_adds_to_a_load_and_skips_what_that_took(spark, run, land, tmp_path):
+    assert run("load --landing ~/in --store ~/store") == 0
+    land("in/yellow/2021/january.parquet", "2021-01-05", 5.0)
+    land("other/yellow/2022/january.parquet", "2022-01-05", 1.0)
+    for feed in ("in", "other", "in"):
+        assert run(f"stream load --feed ~/{feed} --store ~/store") == 0
+    assert Store(spark, str(tmp_path / "store")).raw.read().count() == 4
+
+    assert run("run --landing ~/in --store ~/store") == run("compact --store ~/store") == 0
+    lines = (tmp_path / "store/reports/yearly_totals_co2_by_year.csv").read_text().split()[1:]
+    assert lines == ["YELLOW,2020,4.0", "YELLOW,2021,2.0", "YELLOW,2022,0.4"]
+
+
+def test_a_store_that_a_stream_began_can_be_cleaned(run, clean_miles):
+    assert run("stream load --feed ~/in --store ~/store") == 0
+    assert clean_miles() == [10]
+
+
+def test_several_streams_follow_one_table_of_enriched_trips(spark, run, land, tmp_path):
+    assert run(
+        "stream enrich --feed ~/in --store ~/store --factors ~/in/vehicle_emissions.csv"
+    ) == 0
+    assert run("stream monthly-totals --feed ~/in --store ~/store") == 0
+    land("in/yellow/2020/late.parquet", "2020-01-05 00:10", 5.0)
+    for job in ("spells", "monthly-totals"):
+        assert run(f"stream {job} --feed ~/in --store ~/store") == 0
+        table = KeyedTable.open(spark, str(tmp_path / "store" / job.replace("-", "_")))
+        assert rows_of(table.read(), "trips", "total_co2_kg") == [(2, 6.0)]
+    assert Store(spark, str(tmp_path / "store")).enriched.read().count() == 2
 
 
 def test_a_streams_totals_can_be_written_out_as_plain_parquet(spark, run, tmp_path):

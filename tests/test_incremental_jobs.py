@@ -6,10 +6,13 @@ from datetime import date
 import pytest
 
 from cabcarbon.jobs.clean import run_cleaning
+from cabcarbon.jobs.compact import compact, file_counts
 from cabcarbon.jobs.enrich import enrich_unfinished_months, reconcile_months
+from cabcarbon.jobs.load import edition_statuses, load_factor_editions
 from cabcarbon.jobs.merge import merge_delivery
 from cabcarbon.jobs.reissue import apply_reissues, compare_totals
 from cabcarbon.jobs.restate import restate
+from cabcarbon.jobs.stages import refresh_store
 from cabcarbon.operators.cleaning import clean
 from cabcarbon.operators.enrichment import enrich
 from cabcarbon.operators.reports import monthly_totals, reportable
@@ -17,8 +20,8 @@ from cabcarbon.schemas import EDITION_LINE
 from cabcarbon.sources.keyed_table import KeyedTable
 from cabcarbon.sources.stage import StageNotReadyError
 from cabcarbon.sources.store import Store
-from cabcarbon.sources.tables import RecordTable
-from tests.builders import frame, lookup_frame, raw_frame, reissued_frame, trip
+from cabcarbon.sources.tables import MonthlyTable, RecordTable
+from tests.builders import FramesSource, frame, lookup_frame, raw_frame, reissued_frame, trip
 from tests.comparing import assert_same_rows, column_of, data_files, rows_of
 
 IN_BOTH_FILES = trip("2020-01-05")
@@ -77,6 +80,12 @@ def test_resuming_replaces_the_partly_written_month_only(spark, cleaned):
     assert enrich_unfinished_months(cleaned) == set()
 
 
+def test_a_run_that_had_no_month_to_write_is_counted(cleaned):
+    assert enrich_unfinished_months(cleaned, before=date(2020, 1, 1)) == set()
+    enrich_unfinished_months(cleaned)
+    assert column_of(reconcile_months(cleaned), "written_by_run") == [2] * 5
+
+
 def test_resuming_starts_again_if_the_factors_changed_meanwhile(spark, cleaned):
     enrich_unfinished_months(cleaned, before=date(2020, 3, 1))
     cleaned.factors.replace(lookup_frame(spark, [("yellow_taxi", 1.0)]))
@@ -195,3 +204,66 @@ def test_restating_rewrites_only_fleets_whose_factor_changes(spark, store):
     lookup = rows_of(store.factors.read())
     assert lookup == [("GREEN_TAXI", 200), ("Yellow_Taxi", 100), ("van", 500)]
     assert store.enriched.stage.is_current()
+
+
+def test_an_edition_that_is_refused_on_reloading_is_no_longer_accepted(spark, tmp_path):
+    store, day, path = (
+        Store(spark, str(tmp_path / "store")), date(2021, 1, 1), tmp_path / "factors.csv"
+    )
+    for factor, expected in [("1", ("accepted", "van", 1.0)), ("lots", ("rejected", None, None))]:
+        path.write_text(f"vehicle_type,co2_grams_per_mile\nvan,{factor}\n")
+        refused = load_factor_editions({day: str(path)}, store)
+        assert rows_of(edition_statuses(store, refused)) == [(day, *expected)]
+
+
+def test_a_refresh_leaves_only_what_the_source_has_now(spark, store):
+    merge_delivery(store, raw_frame(spark, [trip("2020-07-05", file_id=3)]), 2)
+    present = [IN_BOTH_FILES, IN_BOTH_FILES, trip(None), trip("2003-01-01")]
+    assert rows_of(refresh_store(FramesSource(spark, present), store)) == [
+        ("green", date(2020, 2, 1), 1, 0, 0, 0, 0.0),
+        ("yellow", None, 0, 1, 0, 0, 0.0),
+        ("yellow", date(2003, 1, 1), 0, 1, 1, 0, 0.0),
+        ("yellow", date(2020, 1, 1), 1, 2, 1, 1, 4.0),
+        ("yellow", date(2020, 2, 1), 1, 0, 0, 0, 0.0),
+        ("yellow", date(2020, 3, 1), 2, 0, 0, 0, 0.0),
+        ("yellow", date(2020, 6, 1), 1, 0, 0, 0, 0.0),
+        ("yellow", date(2020, 7, 1), 1, 0, 0, 0, 0.0),
+    ]
+    assert months_with(data_files(store.enriched.table.path)) == {("yellow", "01")}
+
+
+@pytest.fixture
+def scattered(spark, store):
+    """March has seven rows, most of them repeats, in six files."""
+    for _ in range(5):
+        store.enriched.table.append(rebuilt(spark, [trip("2020-03-07", route=(None, None))]))
+    return store.enriched
+
+
+def test_compacting_rewrites_only_scattered_months_into_the_fewest_files(store, scattered):
+    rows, before = scattered.read().toArrow(), data_files(scattered.table.path)
+    assert compact(scattered, max_file_rows=3) == {("yellow", date(2020, 3, 1))}
+    assert_same_rows(scattered.read(), rows)
+    assert column_of(file_counts(scattered.table), "files") == [1, 1, 1, 1, 3]
+    assert months_with(before - data_files(scattered.table.path)) == {("yellow", "03")}
+    assert store.monthly_totals.stage.is_current()
+
+    after = data_files(scattered.table.path)
+    assert compact(
+        scattered, max_file_rows=3
+    ) == set() and data_files(scattered.table.path) == after
+
+
+def test_a_compaction_that_died_while_replacing_a_month_loses_nothing(scattered, monkeypatch):
+    def lose_month(table, *_):
+        table.empty_partition("yellow", 2020, date(2020, 3, 1))
+        die()
+
+    rows = scattered.read().toArrow()
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(MonthlyTable, "replace_partitions", lose_month)
+        compact(scattered)
+    assert not scattered.stage.is_finished()
+    compact(scattered)
+    assert_same_rows(scattered.read(), rows)
+    assert column_of(file_counts(scattered.table), "files") == [1] * 5

@@ -4,15 +4,31 @@ from datetime import date, datetime
 
 import pandas as pd
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from cabcarbon.jobs.compact import compact
+from cabcarbon.jobs.merge import merge_delivery
+from cabcarbon.jobs.reissue import apply_reissues
 from cabcarbon.operators import reports
 from cabcarbon.plans.trip_data import TripData
 from cabcarbon.schemas import ENRICHED_TRIP
+from cabcarbon.sources.keyed_table import KeyedTable
+from cabcarbon.sources.landing import LandingFolder
+from cabcarbon.sources.store import Store
+from cabcarbon.sources.tables import MonthlyTable, RecordTable
 from cabcarbon.streaming import ingest, monitors, totals, zones
 from cabcarbon.streaming.feed import TripFeed
 from tests.awkward_tables import awkward_trips
-from tests.builders import FLEETS, lookup_frame, trip, write_records
-from tests.comparing import assert_same_rows, rows_of, stage_rows
+from tests.builders import (
+    FLEETS,
+    lookup_frame,
+    raw_frame,
+    reissued_frame,
+    trip,
+    write_parquet,
+    write_records,
+)
+from tests.comparing import assert_same_rows, data_files, rows_of, stage_rows
 
 
 @pytest.fixture
@@ -20,16 +36,17 @@ def deliver(spark, tmp_path):
     """Land each delivery and run a job after it. The last batch is then run a second time."""
 
     def run(job, *deliveries, lookup=None):
-        feed = TripFeed(spark, str(tmp_path / "feed"))
+        feed = TripFeed(spark, str(tmp_path / "feed"), own_file_ids=True)
         arguments = [feed, *([] if lookup is None else [lookup]), str(tmp_path / "output")]
         for number, trips in enumerate(deliveries):
             for fleet in FLEETS:
-                write_records(tmp_path / "feed" / fleet / f"{number}.parquet", fleet, trips)
+                write_records(tmp_path / f"feed/{fleet}/2020/{number}.parquet", fleet, trips)
             job(*arguments)
         # Without its commit record, a batch looks as if the job had died just after writing it.
-        for record in (tmp_path / "output/checkpoint/commits").glob(f"*{len(deliveries) - 1}*"):
+        (commits,) = (tmp_path / "output").glob("*/_feeds/*/commits")
+        for record in commits.glob(f"*{len(deliveries) - 1}*"):
             record.unlink()
-        return job(*arguments).read()
+        return job(*arguments).read().drop("kept_in")
 
     return run
 
@@ -47,7 +64,8 @@ def thirds():
 
 
 def test_every_record_is_loaded_once(deliver, data, thirds):
-    assert_same_rows(deliver(ingest.load_arriving_trips, *thirds), data.raw())
+    stored = deliver(ingest.load_arriving_trips, *thirds)
+    assert_same_rows(stored.select(*data.raw().columns), data.raw())
 
 
 def test_enriched_trips_equal_the_batch_result(deliver, data, thirds):
@@ -55,22 +73,94 @@ def test_enriched_trips_equal_the_batch_result(deliver, data, thirds):
     assert_same_rows(stored.select(*ENRICHED_TRIP), data.enriched())
 
 
-def test_a_batch_that_was_written_in_part_is_completed(spark, deliver, tmp_path):
-    job, lookup = totals.track_monthly_totals, lookup_frame(spark)
-    expected = rows_of(deliver(job, [trip("2020-01-05"), trip("2020-02-05")], lookup=lookup))
-    for lost in ("**/month_start=2020-02-01/*", "checkpoint/commits/*", "monthly_totals/*/*"):
-        for path in (tmp_path / "output").glob(lost):
-            path.unlink()
-    again = job(TripFeed(spark, str(tmp_path / "feed")), lookup, str(tmp_path / "output"))
-    assert rows_of(again.read()) == expected and len(expected) == 2
+@pytest.mark.parametrize(
+    "kind, method, table",
+    [
+        (MonthlyTable, "append", "clean_trips"),
+        (MonthlyTable, "append", "enriched_trips"),
+        (RecordTable, "replace_partitions", "raw_trips"),
+        (KeyedTable, "upsert", "monthly_totals"),
+    ],
+)
+def test_a_batch_that_was_written_in_part_is_completed(
+    spark, tmp_path, monkeypatch, kind, method, table
+):
+    arguments = (
+        TripFeed(spark, str(tmp_path / "feed")), lookup_frame(spark), str(tmp_path / "store")
+    )
+    totals.track_monthly_totals(*arguments)
+    write_records(
+        tmp_path / "feed/yellow/2020/a.parquet", "yellow", [trip("2020-01-05"), trip("2020-02-05")]
+    )
+    write = getattr(kind, method)
+
+    def die_halfway(self, rows, *more):
+        if not self.path.endswith(table):
+            return write(self, rows, *more)
+        write(self, rows.limit(1), *more)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(kind, method, die_halfway)
+        totals.track_monthly_totals(*arguments)
+    assert rows_of(
+        totals.track_monthly_totals(*arguments).read(), "trips", "total_co2_kg"
+    ) == [(1, 4.0)] * 2
+    store = Store(spark, str(tmp_path / "store"))
+    assert [stage.read().count() for stage in (store.raw, store.clean, store.enriched)] == [2, 2, 2]
+    assert store.enriched.stage.is_current()
+
+
+def test_a_stream_takes_the_files_and_rows_that_a_load_takes(spark, tmp_path):
+    feed = tmp_path / "the feed"
+    for miles, kind in enumerate(("int", "bigint", "double"), 1):
+        write_records(
+            feed / f"yellow/2020/{kind}.parquet",
+            "yellow",
+            [trip(miles=miles)],
+            passenger_count=kind,
+        )
+    write_parquet(feed / "yellow/2021/no times+.parquet", [(4.0,)], {"Trip_Distance": "double"})
+    write_records(feed / "yellow/2021/large.parquet/part-0", "yellow", [trip(miles=5.0)])
+    for skipped in (
+        "2020/int.parquet.part",
+        "2020/half.part/part-0.parquet",
+        "2014/old.parquet",
+        "loose.parquet",
+    ):
+        write_records(feed / "yellow" / skipped, "yellow", [trip()])
+
+    streamed = ingest.load_arriving_trips(
+        TripFeed(spark, str(feed)), str(tmp_path / "store")
+    ).read()
+    loaded = LandingFolder(spark, str(feed)).raw_trips()
+    assert_same_rows(streamed.select(*loaded.columns), loaded)
+    assert rows_of(streamed, "trip_distance") == [(1,), (2,), (3,), (4,), (5,)]
+
+
+def test_totals_follow_merges_compaction_and_reissues_of_their_store(spark, deliver, tmp_path):
+    def totals_now():
+        feed = TripFeed(spark, str(tmp_path / "feed"))
+        return totals.track_monthly_totals(feed, None, store.path)
+
+    deliver(totals.track_monthly_totals, [trip("2020-01-05")], lookup=lookup_frame(spark))
+    store = Store(spark, str(tmp_path / "output"))
+    before = data_files(totals_now().path)
+    merge_delivery(store, raw_frame(spark, [trip("2020-01-06", file_id=2)]), 2)
+    assert compact(store.enriched)
+    assert rows_of(totals_now().read(), "trips", "total_co2_kg") == [(2, 8.0)]
+    assert before < data_files(totals_now().path)
+
+    apply_reissues(store, reissued_frame(spark, [trip("2020-01-05", miles=1.0)]))
+    assert rows_of(totals_now().read(), "trips", "total_co2_kg") == [(2, 4.4)]
 
 
-def test_files_without_an_id_are_told_apart_by_name(spark, tmp_path):
-    for name, records in [("a", 1), ("b", 2)]:
+def test_files_without_an_id_are_told_apart_by_folder_and_name(spark, tmp_path):
+    for name, records in [("2020/a", 1), ("2020/b", 2), ("2021/a", 3)]:
         write_records(tmp_path / f"feed/yellow/{name}.parquet", "yellow", [trip()] * records, ())
     feed = TripFeed(spark, str(tmp_path / "feed"), files_per_batch=1)
     quality = monitors.track_file_quality(feed, str(tmp_path / "output"))
-    assert rows_of(quality.read(), "n_rows") == [(1,), (2,)]
+    assert rows_of(quality.read(), "n_rows") == [(1,), (2,), (3,)]
 
 
 def test_bucket_means_equal_the_batch_result(deliver, data, thirds):
