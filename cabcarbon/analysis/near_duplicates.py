@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cabcarbon.functions.clock import MICROS_PER_SECOND, epoch_micros, epoch_seconds, slot_of
 from cabcarbon.operators.components import connected_components
+from cabcarbon.operators.joins import join_lookup
 from cabcarbon.schemas import TRIP_KEY
 from cabcarbon.session import materialize
 
@@ -86,7 +87,7 @@ def _with_company(trips: DataFrame, tolerance_seconds: int) -> DataFrame:
         .where("crowded")
         .select("hash", F.explode(F.array(slot - 1, slot)).alias("slot"))
     )
-    return keyed.join(crowded, ["hash", "slot"], "left_semi").select(*TRIP_KEY)
+    return join_lookup(keyed, materialize(crowded), ["hash", "slot"], "left_semi").select(*TRIP_KEY)
 
 
 def _earlier_links(points: DataFrame, reach: int) -> DataFrame:

@@ -1,21 +1,20 @@
 """Trips that could have shared a cab with another on the same route, minutes apart.
 
 Partners are never listed, since a crowd leaving a stadium would have billions of pairs. A party
-has a partner exactly if the nearest ride before or after it that fits beside it is near enough,
-and one sort finds those.
+has a partner exactly if a ride that fits beside it leaves in its own slot of one wait, or the last
+such ride of the slot before or the first of the slot after is near enough. Nothing is sorted.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabcarbon.functions.clock import MICROS_PER_SECOND, epoch_micros, slot_of
 from cabcarbon.functions.numeric import sum_where
 from cabcarbon.functions.trips import ROUTE, has_route, pickup_month
-
-# A route is sorted in blocks of this many waits, each with a wait's margin on both sides.
-WAITS_PER_BLOCK = 24
+from cabcarbon.session import snapshot
 
 MONTH = ["taxi_type", "month_start"]
+SLOT = [*ROUTE, "slot"]
 
 
 def poolable_by_month(trips: DataFrame, wait_seconds: int = 300, seats: int = 4) -> DataFrame:
@@ -26,25 +25,24 @@ def poolable_by_month(trips: DataFrame, wait_seconds: int = 300, seats: int = 4)
     distance are the same ride, billed or counted twice, and are not each other's partners.
     """
     wait, parties = wait_seconds * MICROS_PER_SECOND, range(1, seats)
-    at, width = F.col("at"), wait * WAITS_PER_BLOCK
-    blocks = F.sequence(slot_of(at - wait, width), slot_of(at + wait, width))
-    in_time_order = Window.partitionBy("block", *ROUTE).orderBy("at")
-    earlier = in_time_order.rowsBetween(Window.unboundedPreceding, -1)
+    at = F.col("at")
+    # Between two stored tables, adaptive execution splits the slot of a crowd among tasks.
+    rides = snapshot(_rides(trips, seats).withColumn("slot", slot_of(at, wait)))
+    company = snapshot(_company(rides, seats))
 
     def has_partner(party: int) -> Column:
-        fits = f"smallest_party <= {seats - party}"
-        before = F.expr(f"max(if({fits}, last_at, NULL))").over(earlier)
-        after = F.expr(f"lead(if({fits}, at, NULL)) IGNORE NULLS").over(in_time_order)
-        return F.expr(f"{fits} AND rides > 1") | (at - before <= wait) | (after - at <= wait)
+        return (
+            (F.col(f"beside_{party}") > _fits_beside(party, seats).cast("int"))
+            | (at - F.col(f"before_{party}") <= wait)
+            | (F.col(f"after_{party}") - at <= wait)
+        )
 
     def poolable(measure: str) -> Column:
         return sum(sum_where(F.col(f"pools_{n}"), F.col(f"{measure}_{n}")) for n in parties)
 
     return (
-        _departures(trips, wait, seats)
-        .withColumn("block", F.explode_outer(blocks))
+        rides.join(company, SLOT, "left")
         .withColumns({f"pools_{party}": has_partner(party) for party in parties})
-        .where(F.equal_null("block", slot_of(at, width)))
         .groupBy(*MONTH)
         .agg(
             F.sum("trips").alias("trips"),
@@ -54,14 +52,35 @@ def poolable_by_month(trips: DataFrame, wait_seconds: int = 300, seats: int = 4)
     )
 
 
-def _departures(trips: DataFrame, wait: int, seats: int) -> DataFrame:
-    """Bunches of rides on a route from ``at`` to ``last_at``, with trips and CO2 by party size.
+def _fits_beside(party: int, seats: int) -> Column:
+    return F.col("smallest_party") <= seats - party
+
+
+def _company(rides: DataFrame, seats: int) -> DataFrame:
+    """The rides in and around a slot that fit each party size, unless its ride is alone."""
+    step, at, around = F.col("step"), F.col("at"), []
+    for party in range(1, seats):
+        fits = _fits_beside(party, seats)
+        around += [
+            F.count_if(fits & (step == 0)).alias(f"beside_{party}"),
+            F.max(F.when(fits & (step == 1), at)).alias(f"before_{party}"),
+            F.min(F.when(fits & (step == -1), at)).alias(f"after_{party}"),
+        ]
+    return (
+        rides.where(at.isNotNull())
+        .withColumn("step", F.explode(F.lit([-1, 0, 1])))
+        .groupBy(*ROUTE, (F.col("slot") + step).alias("slot"))
+        .agg((F.bool_or(step == 0) & (F.count("*") > 1)).alias("has_company"), *around)
+        .where("has_company")
+    )
+
+
+def _rides(trips: DataFrame, seats: int) -> DataFrame:
+    """Each ride with the instant it leaves ``at``, and its trips and CO2 by party size.
 
-    Parties that fill half a cab at most all fit beside each other, so those within one wait are
-    bunched, however many they are. Larger parties are bunched only if they leave at one instant.
     Trips that can have no partner lose their route and times, and so collapse to a row per month.
     """
-    parties, party, at = range(1, seats), F.col("party"), F.col("at")
+    parties, party = range(1, seats), F.col("party")
     could_share = has_route() & F.col("passenger_count").isin(*parties)
     ride = {
         **{name: F.col(name) for name in [*ROUTE, "dropoff_datetime", "trip_distance"]},
@@ -77,17 +96,5 @@ def _departures(trips: DataFrame, wait: int, seats: int) -> DataFrame:
         trips.withColumn("month_start", pickup_month())
         .withColumns({name: F.when(could_share, value) for name, value in masked.items()})
         .groupBy(*MONTH, *ride)
-        .agg(
-            F.min(party).alias("smallest_party"),
-            (2 * F.max(party) <= seats).alias("is_small"),
-            *[total.alias(name) for name, total in totals.items()],
-        )
-        .withColumn("bunch", F.when(F.col("is_small"), slot_of(at, wait)).otherwise(at))
-        .groupBy(*MONTH, *ROUTE, "smallest_party", "is_small", "bunch")
-        .agg(
-            F.max(at).alias("last_at"),
-            F.min(at).alias("at"),
-            F.count("*").alias("rides"),
-            *[F.sum(name).alias(name) for name in totals],
-        )
+        .agg(F.min(party).alias("smallest_party"), *[totals[name].alias(name) for name in totals])
     )
