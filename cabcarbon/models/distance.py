@@ -8,7 +8,7 @@ only. When one of them is missing or wrong, the other two still agree.
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabcarbon.config import DEFAULTS, Settings
@@ -39,6 +39,9 @@ SHORTEST_ESTIMATE = 0.01
 # off as the second until it has been seen at work.
 SPREAD_RANGE = (0.02, 1.0)
 
+# A route's own misses count as much as what its zones suggest once it has this many trips.
+TRIPS_TO_TRUST = 10
+
 
 @dataclass(frozen=True)
 class DistanceWitnesses:
@@ -51,7 +54,7 @@ class DistanceWitnesses:
 
     @classmethod
     def learn(cls, evidence: DataFrame, settings: Settings = DEFAULTS) -> "DistanceWitnesses":
-        """Learn from the rows of ``with_evidence`` that have ``log_miles``. Cache them first."""
+        """Learn from the rows of ``with_evidence`` that have ``log_miles``. Cache or store them."""
         known = evidence.where(F.isnotnull("log_miles"))
         target, fleet = F.col("log_miles"), fleet_term(settings)
         amount = Term(F.col("log_amount"), *map(math.log, TRUSTED_AMOUNTS), knots=24)
@@ -66,12 +69,15 @@ class DistanceWitnesses:
         routes = known.where(has_route()).groupBy(*ROUTE)
         routes = routes.agg(F.sum(target).alias("route_sum"), F.count("*").alias("route_trips"))
         unweighed = cls(by_fare, by_duration, materialize(routes), {})
-        return cls(by_fare, by_duration, unweighed.routes, _spreads(unweighed._testify(known)))
+        testimony = unweighed._testify(known)
+        spreads = _spreads(testimony)
+        routes = materialize(_with_route_misses(testimony, spreads["route_spread"]))
+        spreads["route_spread"] = _own_route_spread(spreads["route_spread"])
+        return cls(by_fare, by_duration, routes, spreads)
 
     def _testify(self, evidence: DataFrame) -> DataFrame:
         # A trip is taken out of its own route's mean, or it would vouch for itself.
-        others = F.col("route_trips") - F.isnotnull("log_miles").cast("int")
-        by_route = F.try_divide(F.col("route_sum") - F.zeroifnull("log_miles"), others)
+        by_route = F.try_divide(F.col("route_sum") - F.zeroifnull("log_miles"), _other_trips())
         estimates = dict(zip(WITNESSES, [self.by_fare, self.by_duration, by_route]))
         return join_lookup(evidence, self.routes, ROUTE, "left").withColumns(estimates)
 
@@ -117,6 +123,44 @@ def _spreads(testimony: DataFrame) -> dict[str, Column]:
     return spreads
 
 
+def _other_trips() -> Column:
+    return F.col("route_trips") - F.isnotnull("log_miles").cast("int")
+
+
+def _route_miss(usual_spread: Column) -> Column:
+    """How far its route misses a trip, as a multiple of what is usual on routes of that length."""
+    miss = clamp(F.abs(F.col("route") - F.col("log_miles")), 0, SPREAD_RANGE[1])
+    return miss * math.sqrt(math.pi / 2) / usual_spread
+
+
+def _with_route_misses(testimony: DataFrame, usual_spread: Column) -> DataFrame:
+    """The routes with the sum of their misses, and the mean miss of the vaguer of their zones.
+
+    A zone that stands for unknown places shows itself here: none of its routes predicts anything.
+    """
+    miss = _route_miss(usual_spread)
+    routes = testimony.where(has_route()).groupBy(*ROUTE, "route_sum", "route_trips").agg(
+        F.zeroifnull(F.sum(miss)).alias("route_misses"), F.count(miss).alias("judged")
+    )
+    of_zones = [
+        (F.sum("route_misses").over(zone) + TRIPS_TO_TRUST)
+        / (F.sum("judged").over(zone) + TRIPS_TO_TRUST)
+        for zone in map(Window.partitionBy, ROUTE)
+    ]
+    return routes.withColumn("zone_miss", F.greatest(*of_zones)).drop("judged")
+
+
+def _own_route_spread(usual_spread: Column) -> Column:
+    """The spread of the route's other trips, drawn towards that of its zones if they are few.
+
+    The mean of few trips is itself uncertain, which widens the spread further.
+    """
+    misses = F.col("route_misses") - F.zeroifnull(_route_miss(usual_spread))
+    scale = (misses + TRIPS_TO_TRUST * F.col("zone_miss")) / (_other_trips() + TRIPS_TO_TRUST)
+    uncertainty = F.sqrt(1 + F.try_divide(F.lit(1), _other_trips()))
+    return clamp(usual_spread * scale * uncertainty, *SPREAD_RANGE)
+
+
 def middle_of(first: Column, second: Column, third: Column) -> Column:
     """The median of those of three values that are not null."""
     ends = F.least(first, second, third) + F.greatest(first, second, third)

@@ -10,7 +10,7 @@ from cabcarbon.functions.emissions import co2_kg
 from cabcarbon.models.distance import WITNESSES, DistanceWitnesses, middle_of, with_evidence
 from cabcarbon.operators.factors import GRAMS, total_factors
 from cabcarbon.schemas import TRIP_KEY
-from cabcarbon.session import cached
+from cabcarbon.session import snapshot
 
 # A trip is suspect if a witness is further than this many of its spreads from the distance.
 THRESHOLD = 5.0
@@ -36,9 +36,8 @@ def score_trips(
     * ``reported_co2_kg``: what the trip adds to the reports.
     * ``excess_co2_kg``: the part of that owed to a faulty distance; negative if it is too short.
     """
-    evidence = with_evidence(clean_trips, F.lit(True))
-    with cached(evidence):
-        witnesses = DistanceWitnesses.learn(evidence, settings)
+    evidence = snapshot(with_evidence(clean_trips, F.lit(True)))
+    witnesses = DistanceWitnesses.learn(evidence, settings)
 
     deviations = {
         f"{name}_z": (F.col("log_miles") - F.col(name)) / F.col(f"{name}_spread")

@@ -196,3 +196,19 @@ def test_planted_faults_are_scored_highest_and_named(spark):
     assert scored.likely_fault.dropna().to_dict() == planted
     assert scored.excess_co2_kg.max() == pytest.approx((60 - 3) * 0.4, rel=0.02)
     assert scored.excess_co2_kg.min() == pytest.approx(-8 * 0.4, rel=0.25)
+
+
+def test_trips_of_unknown_places_are_not_suspect_for_that_and_faults_still_are(spark, medium_dir):
+    data = TripData(spark, medium_dir)
+    unknown = column_of(data.source.zones().where("service_zone IS NULL"), "location_id")
+    is_planted = F.pmod(F.xxhash64("pickup_datetime"), F.lit(100)) == 0
+    miles = F.col("trip_distance") * F.when(is_planted, 5).otherwise(1)
+    scored = score_trips(data.clean_in_period().withColumn("trip_distance", miles), data.factors())
+
+    is_unknown = F.col("pu_location_id").isin(unknown) | F.col("do_location_id").isin(unknown)
+    group = F.when(is_planted, "planted").when(is_unknown, "unknown").otherwise("known")
+    flagged = dict(
+        scored.groupBy(group).agg(F.avg(F.isnotnull("likely_fault").cast("int"))).collect()
+    )
+    assert flagged["planted"] > 0.95 and flagged["known"] < 0.06
+    assert flagged["unknown"] < 1.5 * flagged["known"]
