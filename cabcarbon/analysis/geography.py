@@ -9,7 +9,7 @@ from cabcarbon.functions.trips import ROUTE, has_route, pickup_year
 from cabcarbon.operators.joins import join_lookup
 from cabcarbon.operators.quantiles import exact_percentiles
 from cabcarbon.schemas import TRIP_KEY
-from cabcarbon.session import materialize
+from cabcarbon.session import materialize, snapshot
 
 UNKNOWN_BOROUGH = "(unknown)"
 
@@ -81,10 +81,11 @@ def usual_route_miles(clean_trips: DataFrame, min_trips: int) -> DataFrame:
 
 def detours(trips: DataFrame, min_trips: int = 5, factor: float = 2.0) -> DataFrame:
     """Trips over ``factor`` times as long as is usual on their route, with their excess CO2."""
+    trips = snapshot(trips.select(*TRIP_KEY, "trip_co2_kgs"))
     usual = materialize(usual_route_miles(trips, min_trips))
     miles, usual_miles = F.col("trip_distance"), F.col("usual_miles")
     return (
-        join_lookup(trips.select(*TRIP_KEY, "trip_co2_kgs"), usual, ROUTE)
+        join_lookup(trips, usual, ROUTE)
         .where(round_half_away(miles / usual_miles, 6) > factor)
         .select(*TRIP_KEY, "trip_co2_kgs", "usual_miles")
         .withColumn("excess_co2_kg", F.col("trip_co2_kgs") * (1 - usual_miles / miles))

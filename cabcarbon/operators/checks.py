@@ -2,16 +2,17 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabcarbon.config import DEFAULTS, Settings
 from cabcarbon.functions.numeric import sum_where
 from cabcarbon.functions.trips import picked_up_in
 from cabcarbon.operators import quantiles
-from cabcarbon.operators.cleaning import rule_violations
+from cabcarbon.operators.cleaning import is_valid, rule_violations
+from cabcarbon.operators.factors import with_factor
 from cabcarbon.operators.frames import fleet_frame, for_every_fleet, stack
-from cabcarbon.operators.joins import has_at_most
+from cabcarbon.operators.joins import has_at_most, join_lookup
 from cabcarbon.schemas import TRIP_KEY
 from cabcarbon.session import materialize
 
@@ -20,6 +21,7 @@ PLAUSIBLE_MILES = (0, 200)
 PLAUSIBLE_PASSENGERS = (0, 8)
 
 REQUIRED_COLUMNS = ("pickup_datetime", "trip_co2_kgs")
+DUPLICATES = "duplicates_remaining"
 
 
 def stage_counts(stages: Mapping[str, DataFrame], settings: Settings = DEFAULTS) -> DataFrame:
@@ -31,6 +33,23 @@ def stage_counts(stages: Mapping[str, DataFrame], settings: Settings = DEFAULTS)
     return fleets.agg(*[F.zeroifnull(F.max(name)).alias(name) for name in stages])
 
 
+def expected_stage_counts(
+    raw: DataFrame, lookup: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each fleet's raw rows, and the clean and enriched rows that they give, from one grouping."""
+    valid = is_valid(settings.limits)
+    # All invalid records of a fleet fall into one group, and so stay out of the shuffle.
+    blanked = {name: F.when(valid, F.col(name)) for name in TRIP_KEY if name != "cab_color"}
+    per_fleet = raw.withColumns(blanked).groupBy(*TRIP_KEY).count().groupBy("cab_color").agg(
+        F.sum("count").alias("raw_rows"),
+        F.count_if(valid).alias("clean_rows"),
+        F.count_if(picked_up_in(settings.period)).alias("in_period"),
+    )
+    rated = with_factor(per_fleet, lookup, settings).groupBy("cab_color", "raw_rows", "clean_rows")
+    counts = rated.agg(F.sum("in_period").alias("enriched_rows"))
+    return for_every_fleet(counts, settings, counts.columns[1:])
+
+
 def plausible_records(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The raw records that a profile describes: absurd values would swamp its means."""
     return raw.where(
@@ -73,25 +92,75 @@ def profile(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 
 def check_cleaning(trips: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The five cleaning checks and a verdict for each fleet, from one pass over the trips.
+    """The five cleaning checks and a verdict for each fleet, for trips that should be clean.
+
+    ``duplicates_remaining`` counts groups of copies; the other checks count rows. One scan serves
+    all five, and shuffles only a hash of each trip. Whole trips are compared where hashes repeat.
+    """
+    rules, copies = rule_violations(settings.limits), F.col("count")
+    hashed = trips.withColumns(rules | {"trip_hash": F.xxhash64(*TRIP_KEY)})
+    groups = hashed.groupBy("cab_color", "trip_hash").agg(
+        F.count("*").alias("count"), *[F.count_if(name).alias(name) for name in rules]
+    )
+    per_fleet = materialize(
+        groups.groupBy("cab_color").agg(
+            F.count_if(copies > 1).alias(DUPLICATES), *[F.sum(name).alias(name) for name in rules]
+        )
+    )
+    if not per_fleet.where(F.col(DUPLICATES) > 0).isEmpty():
+        repeated = materialize(groups.where(copies > 1).select("trip_hash"))
+        alike = join_lookup(hashed, repeated, ["trip_hash"], "left_semi").groupBy(*TRIP_KEY).count()
+        confirmed = alike.groupBy("cab_color").agg(F.count_if(copies > 1).alias(DUPLICATES))
+        per_fleet = per_fleet.drop(DUPLICATES).join(confirmed, "cab_color", "left")
+    return _verdicts(for_every_fleet(per_fleet, settings, [DUPLICATES, *rules]), ["cab_color"])
+
 
-    ``duplicates_remaining`` counts groups of copies; the other checks count rows.
+def check_before_and_after(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """``check_cleaning`` for the ``stage`` of raw records and that of their clean trips.
+
+    Cleaning keeps one row of each valid group of copies, so one grouping serves both.
     """
-    copies = F.col("count")
-    counts = {"duplicates_remaining": F.count_if(copies > 1)} | {
-        name: sum_where(broken, copies) for name, broken in rule_violations(settings.limits).items()
+    rows_by_stage = {
+        "raw": F.col("count"),
+        "clean": F.when(is_valid(settings.limits), 1).otherwise(0),
     }
+    rules = rule_violations(settings.limits)
+
+    def violations(rows: Column) -> dict[str, Column]:
+        return {DUPLICATES: F.count_if(rows > 1)} | {
+            name: sum_where(rules[name], rows) for name in rules
+        }
+
+    counts = {stage: violations(rows) for stage, rows in rows_by_stage.items()}
     per_fleet = (
-        trips.groupBy(*TRIP_KEY)
+        raw.groupBy(*TRIP_KEY)
         .count()
         .groupBy("cab_color")
-        .agg(*[count.alias(name) for name, count in counts.items()])
+        .agg(
+            *[
+                count.alias(f"{stage}_{name}")
+                for stage in counts
+                for name, count in counts[stage].items()
+            ]
+        )
     )
+    stages = [
+        F.struct(
+            F.lit(stage).alias("stage"), *[F.col(f"{stage}_{name}").alias(name) for name in names]
+        )
+        for stage, names in counts.items()
+    ]
+    complete = for_every_fleet(per_fleet, settings, per_fleet.columns[1:])
+    return _verdicts(
+        complete.select("cab_color", F.inline(F.array(*stages))), ["stage", "cab_color"]
+    )
+
+
+def _verdicts(violations: DataFrame, keys: list[str]) -> DataFrame:
     return (
-        for_every_fleet(per_fleet, settings, list(counts))
-        .unpivot("cab_color", list(counts), "check_name", "violations")
+        violations.unpivot(keys, None, "check_name", "violations")
         .withColumn("passed", F.col("violations") == 0)
-        .withColumn("all_passed", F.bool_and("passed").over(Window.partitionBy("cab_color")))
+        .withColumn("all_passed", F.bool_and("passed").over(Window.partitionBy(*keys)))
     )
 
 

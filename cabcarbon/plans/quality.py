@@ -48,11 +48,7 @@ def cleaning_checks(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The five cleaning checks before and after cleaning, with a verdict for each fleet."""
-    data = TripData(spark, source_dir, settings)
-    return _by_stage(
-        raw=checks.check_cleaning(data.raw(), settings),
-        clean=checks.check_cleaning(data.clean(), settings),
-    )
+    return checks.check_before_and_after(TripData(spark, source_dir, settings).raw(), settings)
 
 
 CLEANING_CHECKS_SQL = f"""{STAGES_SQL},

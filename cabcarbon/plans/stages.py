@@ -12,7 +12,7 @@ from cabcarbon.jobs.enrich import run_enrichment, run_staging
 from cabcarbon.jobs.load import run_load
 from cabcarbon.jobs.report import MAIN_REPORTS, report_lines, run_reports
 from cabcarbon.jobs.stages import reconcile_stages, run_stages
-from cabcarbon.operators.checks import stage_counts
+from cabcarbon.operators.checks import expected_stage_counts
 from cabcarbon.plans.reports import BUCKETS_SQL, LARGEST_SQL
 from cabcarbon.plans.trip_data import (
     IN_PERIOD_SQL,
@@ -190,8 +190,7 @@ def stage_row_counts(
 ) -> DataFrame:
     """Each fleet's rows as delivered, after cleaning and after enrichment. Nothing is stored."""
     data = TripData(spark, source_dir, settings)
-    stages = {"raw_rows": data.raw(), "clean_rows": data.clean(), "enriched_rows": data.enriched()}
-    return stage_counts(stages, settings)
+    return expected_stage_counts(data.raw(), data.factors(), settings)
 
 
 STAGE_ROW_COUNTS_SQL = f"""

@@ -1,6 +1,7 @@
 """Comparing results with each other and with what SQL gives on the same tables."""
 
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pandas as pd
@@ -56,3 +57,23 @@ def column_of(frame, name):
 def data_files(folder):
     """The Parquet files below a folder. Every write gives them new names."""
     return set(map(str, Path(folder).rglob("*.parquet")))
+
+
+class Shuffled(NamedTuple):
+    rows: int
+    bytes: int
+
+
+def shuffles_of(spark, action):
+    """What each stage wrote to a shuffle, over all Spark jobs that an action runs."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+
+    def jobs():
+        context.listenerBus().waitUntilEmpty()
+        return set(tracker.getJobIdsForGroup())
+
+    before = jobs()
+    action()
+    numbers = {number for job in jobs() - before for number in tracker.getJobInfo(job).stageIds}
+    stages = [context.statusStore().lastStageAttempt(n) for n in numbers if tracker.getStageInfo(n)]
+    return [Shuffled(stage.shuffleWriteRecords(), stage.shuffleWriteBytes()) for stage in stages]

@@ -1,16 +1,25 @@
 """The properties of the physical plans that the jobs rely on at scale."""
 
 import re
-from datetime import date
+from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from cabcarbon import Settings
+from cabcarbon.jobs.clean import run_cleaning
+from cabcarbon.jobs.merge import merge_delivery
 from cabcarbon.operators.enrichment import enrich
 from cabcarbon.plans.catalog import QUERIES
 from cabcarbon.plans.trip_data import TripData
 from cabcarbon.session import session_setting
+from cabcarbon.sources.additions import Additions
+from cabcarbon.sources.keyed_table import KeyedTable
+from cabcarbon.sources.store import Store
 from cabcarbon.sources.tables import FleetMonth, in_months
+from cabcarbon.streaming.zones import trips_near
+from tests.builders import lookup_frame, raw_frame, trip
+from tests.comparing import shuffles_of
 
 FEBRUARY = FleetMonth("yellow", date(2020, 2, 1))
 
@@ -66,6 +75,67 @@ def test_a_month_of_raw_records_is_filtered_in_the_scan(store, plan_of):
     assert "EqualTo(month_start,2020-02-01)" in plan
 
 
+def test_the_cleaning_job_checks_for_duplicates_without_shuffling_whole_trips(spark, medium_dir):
+    store = TripData(spark, medium_dir).stored("raw")
+    written = shuffles_of(spark, lambda: run_cleaning(store))
+    trips = store.clean.read().count()
+    hashes, *whole = sorted(shuffle.bytes for shuffle in written if shuffle.rows >= trips)
+    assert len(whole) == 2 and hashes < whole[0] / 2
+
+
+@pytest.mark.parametrize(
+    "name", ["cleaning_checks", "stage_row_counts", "route_detour_co2", "score_suspect_trips"]
+)
+def test_a_whole_query_removes_duplicates_once(spark, medium_dir, name):
+    def run(frame):
+        frame.write.format("noop").mode("overwrite").save()
+
+    once = max(shuffles_of(spark, lambda: run(TripData(spark, medium_dir).clean()))).bytes
+    written = shuffles_of(spark, lambda: run(QUERIES[name](spark, medium_dir)))
+    assert sum(shuffle.bytes > 0.8 * once for shuffle in written) == 1
+
+
+def test_a_small_batch_costs_the_same_however_full_its_month_is(spark, tmp_path, plan_of):
+    def every_minute(count):
+        pickups = (datetime(2020, 2, 1) + timedelta(minutes=minute) for minute in range(count))
+        return [trip(pickup) for pickup in pickups]
+
+    batch = raw_frame(spark, every_minute(5) + [trip("2020-02-01", miles=n) for n in range(1, 6)])
+    shuffled, regrouped = [], []
+    for stored in (200, 40_000):
+        store = Store(spark, str(tmp_path / str(stored)))
+        store.factors.replace(lookup_frame(spark))
+        store.clean.replace(raw_frame(spark, every_minute(stored)))
+        store.enriched.replace(enrich(store.clean.read(), store.factors.read()))
+        written = shuffles_of(spark, lambda: merge_delivery(store, batch, 2))
+        assert store.enriched.read().count() == stored + 5
+
+        added = Additions.of_versions(store.enriched.table, [store.enriched.stage.note("version")])
+        nearby = trips_near(added, store.settings)
+        assert re.search(
+            r"PartitionFilters: .*month_start.*\nPushedFilters: .*pickup_day", plan_of(nearby)
+        )
+        shuffled.append(sum(shuffle.rows for shuffle in written))
+        regrouped.append(nearby.count())
+    assert shuffled[0] == shuffled[1] < 60 and regrouped == [125, 125]
+
+
+def test_the_sections_of_a_keyed_table_are_read_and_compacted_apart(spark, tmp_path):
+    columns = {"id": "bigint", "month": "string"}
+    table = KeyedTable(
+        spark, str(tmp_path), columns, columns, max_changes_to_merge=2, section="month"
+    )
+    for number, month in enumerate(["may", "june", "june", "june"]):
+        table.upsert(spark.range(number, number + 1).withColumn("month", F.lit(month)), number)
+
+    def folders(rows):
+        return {"/".join(path.split("/")[-3:-1]) for path in rows.inputFiles()}
+
+    assert folders(table.read(sections={"june"})) == {"change_no=3/month=june"}
+    assert folders(table.read(sections={"may"})) == {"change_no=0/month=may"}
+    assert KeyedTable.open(spark, str(tmp_path)).read().count() == 4
+
+
 @pytest.mark.parametrize("name", ["peak_concurrent_trips", "stratified_trip_sample"])
 def test_two_passes_over_the_trips_share_one_scan(spark, small_dir, plan_of, name):
     with session_setting(spark, "spark.sql.adaptive.enabled", False):
