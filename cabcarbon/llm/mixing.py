@@ -36,6 +36,10 @@ class Level:
         if not all(0 <= weight < float("inf") for weight in (self.other, *self.weights.values())):
             raise ValueError("Weights must be finite and not negative")
 
+    def label_text(self) -> Column:
+        label = F.col(self.label) if isinstance(self.label, str) else self.label
+        return F.coalesce(label.cast("string"), F.lit(""))
+
     def weight_of(self, label: str) -> Column:
         return look_up(
             label, {name: float(w) for name, w in self.weights.items()}, float(self.other)
@@ -66,10 +70,9 @@ def mix_documents(
     (null or not) and text are taken or left together.
     """
     keys = [f"level_{depth}" for depth in range(len(levels))]
-    labels = [F.coalesce(F.concat(level.label).cast("string"), F.lit("")) for level in levels]
     rows = packed(
         docs.where(whole_text().rlike(WORD_PATTERN)),
-        **dict(zip(keys, labels)),
+        **{key: level.label_text() for key, level in zip(keys, levels)},
         identity=F.xxhash64(F.lit(seed), "doc_id", whole_text()),
         n_tokens=F.regexp_count(whole_text(), F.lit(WORD_PATTERN)).cast("long"),
     )

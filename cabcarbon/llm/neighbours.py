@@ -34,11 +34,12 @@ _ROUNDING = 1e-4
 class VectorIndex:
     """Every usable row, in ``segments`` of bounded size. A task scans one shard of segments.
 
-    List ``n`` lies in the shards from ``first_shard[n]`` to ``last_shard[n]``.
+    List ``n`` has ``sizes[n]`` rows, in the shards from ``first_shard[n]`` to ``last_shard[n]``.
     """
 
     rotation: np.ndarray
     centroids: np.ndarray
+    sizes: np.ndarray
     first_shard: np.ndarray
     last_shard: np.ndarray
     segments: DataFrame
@@ -113,8 +114,9 @@ def build_index(vectors: DataFrame, sample: np.ndarray, rows: int, seed: int = 0
     segments = placed.groupBy("shard", "list").applyInArrow(
         segment, "shard long, list int, ids array<long>, blocks binary, originals binary"
     )
+    first_shard = starts // shard_rows
     last_shard = (starts + np.maximum(sizes, 1) - 1) // shard_rows
-    return VectorIndex(rotation, centroids, starts // shard_rows, last_shard, stored(segments))
+    return VectorIndex(rotation, centroids, sizes, first_shard, last_shard, stored(segments))
 
 
 def probes_for_recall(
@@ -148,6 +150,8 @@ def search(
 ) -> DataFrame:
     """Scan the ``probes`` nearest lists of each query. A wider ``margin`` abandons fewer rows."""
     rotation, centroids, length = index.rotation, index.centroids, len(index.rotation)
+    # Even the smallest lists must hold enough rows between them.
+    probes = max(probes, int(np.count_nonzero(np.cumsum(np.sort(index.sizes)) <= k)) + 1)
     first_shard, shards_of = index.first_shard, index.last_shard - index.first_shard + 1
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,11 +177,8 @@ def search(
     # A shard with many visitors is copied, and each copy meets one block of them.
     blocks = F.ceil(F.count("*") * length / VALUES_PER_TASK).alias("copies")
     copies = stored(routed.groupBy("shard").agg(blocks))
-    visitors = join_lookup(routed, copies, ["shard"]).select(
-        F.col("shard").alias("shard"),
-        F.pmod(F.xxhash64("vec_id"), "copies").alias("copy"),
-        *routed.drop("shard").columns,
-    )
+    copy = F.pmod(F.xxhash64("vec_id"), "copies")
+    visitors = join_lookup(routed, copies, ["shard"]).withColumn("copy", copy).drop("copies")
     segments = join_lookup(index.segments, copies, ["shard"]).withColumn(
         "copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
     )

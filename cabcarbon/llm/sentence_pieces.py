@@ -57,6 +57,7 @@ def encode_documents(docs: DataFrame, model: bytes, chunk_chars: int = CHUNK_CHA
     """
     if chunk_chars < 2 * (longest := Tokenizer(model).longest_piece):
         raise ValueError(f"Chunks must have at least {2 * longest} characters for this model")
+    # The placeholder keeps a row that has only a text from becoming an empty struct.
     rows = packed(docs.withColumn("token_ids", F.lit(0)), text=whole_text())
     rows = rows.withColumn("row", F.col("row").dropFields("text"))
     is_giant = F.octet_length("text") > chunk_chars
