@@ -30,13 +30,14 @@ def apply_reissued_files(
     return store.enriched.read()
 
 
+CORRECTED_RECORDS_SQL = """
+SELECT * FROM delivered ANTI JOIN reissued USING (cab_color, file_id)
+UNION ALL
+SELECT * EXCLUDE (revision) FROM reissued
+QUALIFY revision = max(revision) OVER (PARTITION BY cab_color, file_id)"""
+
 _CORRECTED_STAGES_SQL = f"""WITH {SOURCES_SQL}, {REISSUED_SQL},
-raw AS (
-    SELECT * FROM delivered ANTI JOIN reissued USING (cab_color, file_id)
-    UNION ALL
-    SELECT * EXCLUDE (revision) FROM reissued
-    QUALIFY revision = max(revision) OVER (PARTITION BY cab_color, file_id)
-),
+raw AS ({CORRECTED_RECORDS_SQL}),
 lookup AS (SELECT * FROM vehicle_emissions),{DERIVED_SQL}"""
 
 APPLY_REISSUED_FILES_SQL = f"{_CORRECTED_STAGES_SQL} SELECT * FROM enriched"
