@@ -6,10 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 
 from cabcarbon.functions.trips import picked_up_in
-from cabcarbon.jobs.findings import log_each, log_rows
+from cabcarbon.jobs.findings import log_rows
 from cabcarbon.operators.checks import check_cleaning, stage_counts
 from cabcarbon.operators.cleaning import clean, rejected_records
-from cabcarbon.session import in_parallel
+from cabcarbon.session import in_parallel, side_by_side
 from cabcarbon.sources.store import StageTable, Store
 from cabcarbon.sources.tables import gather_months
 
@@ -34,7 +34,11 @@ def run_cleaning(store: Store) -> CleaningSummary:
     store.clean.replace(gather_months(clean(raw, store.settings.limits)))
 
     counts = stage_counts({"raw_rows": raw, "clean_rows": store.clean.read()}, store.settings)
-    fleets, checks = log_each(log, {"Cleaned": counts, "Check": verify_clean_trips(store)})
+    fleets, checks = side_by_side(
+        store.spark,
+        lambda: log_rows(log, "Cleaned", counts),
+        lambda: log_rows(log, "Check", verify_clean_trips(store)),
+    )
     summary = CleaningSummary(
         raw_rows={fleet.cab_color: fleet.raw_rows for fleet in fleets},
         clean_rows={fleet.cab_color: fleet.clean_rows for fleet in fleets},
@@ -49,7 +53,7 @@ def run_cleaning(store: Store) -> CleaningSummary:
 def verify_clean_trips(store: Store) -> DataFrame:
     """The five checks on the stored clean trips.
 
-    Looking for duplicates shuffles every trip, so the outcome is kept until the trips change.
+    Looking for duplicates shuffles a hash of every trip, so the outcome is kept until they change.
     """
     if not store.checks.stage.is_current():
         store.checks.replace(check_cleaning(store.clean.read(), store.settings))

@@ -15,7 +15,7 @@ from cabcarbon.operators.factors import parse_factors, rejected_editions
 from cabcarbon.operators.frames import empty_frame, stack, values_frame
 from cabcarbon.operators.reissues import FIRST_ISSUE
 from cabcarbon.schemas import FACTOR
-from cabcarbon.session import cached, in_parallel, materialize
+from cabcarbon.session import cached, in_parallel, materialize, side_by_side
 from cabcarbon.sources.factor_csv import read_factor_lines
 from cabcarbon.sources.store import Store
 
@@ -58,12 +58,17 @@ def run_load(source: TripSource, store: Store, keep_reissues: bool = False) -> L
     """
     factors = source.factors()
     load_raw_trips(source, store, keep_reissues)
-    store.factors.replace(factors)
 
-    lookup_rows = store.factors.read().count()
-    log.info("Loaded %d emission factors", lookup_rows)
-    profile = log_rows(log, "Raw trips", checks.profile(store.raw.read(), store.settings))
-    return LoadSummary(lookup_rows, profile)
+    def load_lookup() -> int:
+        store.factors.replace(factors)
+        return store.factors.read().count()
+
+    def profile() -> list[Row]:
+        return log_rows(log, "Raw trips", checks.profile(store.raw.read(), store.settings))
+
+    summary = LoadSummary(*side_by_side(store.spark, load_lookup, profile))
+    log.info("Loaded %d emission factors", summary.lookup_rows)
+    return summary
 
 
 def load_factor_editions(files: Mapping[date, str], store: Store) -> list[date]:

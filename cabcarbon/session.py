@@ -27,6 +27,8 @@ SESSION_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # One run of the stages generates more classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -113,6 +115,11 @@ def in_parallel(
         return [future.result() for future in running]
 
 
+def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """``in_parallel`` for actions of different kinds."""
+    return in_parallel(spark, lambda action: action(), actions)
+
+
 def send_with_tasks(module_name: str) -> None:
     """Have a module's functions travel with the tasks that call them.
 
