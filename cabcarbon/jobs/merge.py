@@ -31,12 +31,15 @@ def merge_delivery(store: Store, delivery: DataFrame, delivery_no: int) -> None:
     a later cleaning does not lose them.
     """
     job = f"merge of delivery {delivery_no}"
-    with cached(without_reissued_files(store, delivery)) as records:
-        with extending_stages(store, records, job, delivery_no):
-            if store.raw.stage.exists():
-                files = records.withColumn("revision", F.lit(FIRST_ISSUE).cast("bigint"))
-                with store.later_files.stage.updating(job):
-                    store.later_files.table.replace_partitions(files.hint("rebalance", *FILE))
+    keeps_records = store.raw.stage.exists()
+    with cached(without_reissued_files(store, delivery)) as records, ExitStack() as updates:
+        # Loaded trips that were never cleaned would be missing from a clean table begun here.
+        if store.clean.stage.exists() or not keeps_records:
+            updates.enter_context(extending_stages(store, records, job, delivery_no))
+        if keeps_records:
+            files = records.withColumn("revision", F.lit(FIRST_ISSUE).cast("bigint"))
+            with store.later_files.stage.updating(job):
+                store.later_files.table.replace_partitions(files.hint("rebalance", *FILE))
 
 
 @contextmanager

@@ -91,6 +91,14 @@ def test_files_of_one_name_in_two_years_are_kept_apart(run, land, clean_miles):
     assert clean_miles() == [3, 10]
 
 
+def test_a_merge_before_the_first_cleaning_hides_no_loaded_trip(spark, run, land, tmp_path):
+    assert run("load --landing ~/in --store ~/store") == 0
+    land("new/yellow/2021/march.parquet", "2021-03-05", 2.0)
+    assert run("merge --landing ~/new --store ~/store --delivery 2") == 0
+    assert run("run --landing ~/in --store ~/store --until clean") == 0
+    assert Store(spark, str(tmp_path / "store")).clean.read().count() == 2
+
+
 def test_a_load_retires_merged_and_reissued_files(run, land, clean_miles):
     assert run("run --landing ~/in --store ~/store --until clean") == 0
     land("new/yellow/2020/february.parquet", "2020-02-05", 1.0)
