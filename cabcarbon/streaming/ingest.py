@@ -53,7 +53,9 @@ def load_arriving_trips(
         if store.clean.stage.exists():
             raise StageNotReadyError(f"{store.path} has trips without raw records; load it first")
         raw.replace(empty_frame(feed.spark, LOADED_TRIP))
-    if all(table.stage.note("job") != job for table in (raw, store.clean, store.enriched)):
+    stages = [raw.stage, store.clean.stage, store.enriched.stage]
+    # A batch that was cut short must be finished before anything reads its stages.
+    if not any(stage.note("job") == job and stage.can_be_updated_by(job) for stage in stages):
         raw.stage.require_finished()
         after_batch(store)
     feed.run(store_batch, raw.table.path)
