@@ -5,14 +5,17 @@ tables. All but the last return the columns that they were given. Null texts cou
 stage without documents returns none.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabcarbon.llm import recipe
+from cabcarbon.llm.cli import main
 from cabcarbon.llm.exact_dedup import drop_exact_duplicates
 from cabcarbon.llm.jaccard_join import drop_near_duplicates
 from cabcarbon.llm.sentence_pieces import encode_documents, read_model
-from cabcarbon.llm.steps import packed, stored, unpacked
+from cabcarbon.llm.steps import packed, stored, unpacked, working_tables
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,8 +56,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take ``documents`` through all stages. Each result is written as Parquet and read again."""
+    """Take ``documents`` through all stages. Each result is written as Parquet and read again.
+
+    The last result stays in the shared folder. Those before it are nearly whole copies of the
+    corpus, and are removed when the run ends or fails.
+    """
     docs = recipe.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with working_tables(spark) as store:
+        for stage in earlier:
+            docs = store(stage(spark, docs, sf_dir))
+        return stored(last(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    sys.exit(main(job=run))
