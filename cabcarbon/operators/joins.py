@@ -46,7 +46,14 @@ def join_lookup(
 
 
 def likely_matches(facts: DataFrame, wanted: DataFrame, on: Sequence[Column | str]) -> DataFrame:
-    """All facts that equal a wanted row in these columns, nulls included, and few others.
+    """All facts that equal a wanted row in these columns, nulls included, and few others."""
+    return split_by_likely_match(facts, wanted, on)[0]
+
+
+def split_by_likely_match(
+    facts: DataFrame, wanted: DataFrame, on: Sequence[Column | str]
+) -> tuple[DataFrame, DataFrame]:
+    """The facts that may equal a wanted row in these columns, and those that surely equal none.
 
     The facts are not shuffled. They pass a Bloom filter, which is a table of at most
     ``BLOOM_WORDS`` words however many rows are wanted, and lets more through as it fills up.
@@ -58,7 +65,8 @@ def likely_matches(facts: DataFrame, wanted: DataFrame, on: Sequence[Column | st
     mask = reduce(Column.bitwiseOR, [F.call_function("shiftleft", one, place) for place in places])
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
     passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
-    return facts.join(F.broadcast(words), passes, "left_semi")
+    bloom = F.broadcast(words)
+    return facts.join(bloom, passes, "left_semi"), facts.join(bloom, passes, "left_anti")
 
 
 def prune_by(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
