@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from cabcarbon.operators import quantiles
 from cabcarbon.operators.components import connected_components
 from cabcarbon.operators.frames import repeat_rows
-from cabcarbon.operators.joins import MAX_LITERALS, has_at_most, join_lookup, prune_by
+from cabcarbon.operators.joins import (
+    MAX_LITERALS,
+    has_at_most,
+    join_lookup,
+    prune_by,
+    split_by_likely_match,
+)
 from cabcarbon.operators.quantiles import exact_percentiles
 from tests.builders import frame
 from tests.comparing import assert_same_rows, rows_of
@@ -85,3 +91,12 @@ def test_components_equal_merging_sets(spark):
     found = components.groupBy("component").agg(F.collect_list("node")).collect()
     assert sorted(sorted(nodes) for _, nodes in found) == sorted(map(sorted, expected))
     assert all(name in nodes for name, nodes in found)
+
+
+def test_a_bloom_filter_sets_aside_nearly_all_rows_without_a_match(spark):
+    facts, wanted = spark.range(20_000), spark.range(0, 20_000, 20)
+    likely, others = (
+        {row.id for row in side.collect()} for side in split_by_likely_match(facts, wanted, ["id"])
+    )
+    assert set(range(0, 20_000, 20)) <= likely and len(likely) < 1010
+    assert others == set(range(20_000)) - likely
