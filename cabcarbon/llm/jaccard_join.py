@@ -27,6 +27,7 @@ from cabcarbon.llm.shingles import POSTING, Partition, ShingleSets, allocate_pro
 from cabcarbon.llm.steps import (
     Store,
     broadcast_if_few,
+    join_findings,
     packed,
     stored,
     unpacked,
@@ -68,7 +69,7 @@ def near_duplicate_groups(
             .agg(F.min(ordered)["row_key"].alias("row_key"))
         )
         suspects = store(_sets_with_shared_segments(texts, distinct, shingle_words, partition))
-        their_texts = texts.join(broadcast_if_few(suspects), "row_key", "left_semi")
+        their_texts = join_findings(texts, suspects, "row_key", "left_semi")
         sets = _shingle_sets(their_texts, shingle_words, with_shingles=True)
         sets = store(sets.withColumn("node", F.monotonically_increasing_id()))
 
@@ -97,9 +98,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     groups = near_duplicate_groups(docs, shingle_words, percent)
     others = groups.where("NOT doc_id <=> component_id")
     dropped = stored(others.select(F.struct("doc_id", "text_hash").alias("row_key")).distinct())
-    return unpacked(
-        packed(docs, row_key=_row_key()).join(broadcast_if_few(dropped), "row_key", "left_anti")
-    )
+    rows = packed(docs, row_key=_row_key())
+    return unpacked(join_findings(rows, dropped, "row_key", "left_anti"))
 
 
 def _row_key() -> Column:

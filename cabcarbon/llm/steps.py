@@ -7,7 +7,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabcarbon.operators.joins import MAX_BROADCAST_ROWS, has_at_most
+from cabcarbon.operators.joins import MAX_BROADCAST_ROWS, has_at_most, split_by_likely_match
 from cabcarbon.session import scratch_folder, session_setting, shared_folder
 from cabcarbon.sources.filesystem import FileSystem
 
@@ -50,6 +50,27 @@ def broadcast_if_few(narrow: DataFrame) -> DataFrame:
     return F.broadcast(narrow) if has_at_most(narrow, MAX_BROADCAST_ROWS) else narrow
 
 
+def join_findings(
+    rows: DataFrame, findings: DataFrame, key: str, how: str, small: bool | None = None
+) -> DataFrame:
+    """Join rows that carry whole texts to a stored table about some of them, moving few texts.
+
+    Findings that are ``small``, by default by a count of their rows, are broadcast. Otherwise only
+    the rows that pass a Bloom filter of their keys are shuffled, and the rest go past the join.
+    The result is the same either way. ``how`` is ``inner``, ``left``, ``left_semi`` or
+    ``left_anti``.
+    """
+    if small is None:
+        small = has_at_most(findings, MAX_BROADCAST_ROWS)
+    if small:
+        return rows.join(F.broadcast(findings), key, how)
+    likely, unmatched = split_by_likely_match(rows, findings, [key])
+    joined = likely.join(findings, key, how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(unmatched, allowMissingColumns=True)
+
+
 def whole_text() -> Column:
     """The ``text`` column, with null as the empty text."""
     return F.coalesce(F.col("text").cast("string"), F.lit(""))

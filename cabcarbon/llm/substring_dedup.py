@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from cabcarbon.llm.matching import Batches, matched_entries
 from cabcarbon.llm.steps import (
     broadcast_if_few,
+    join_findings,
     packed,
     stored,
     unpacked,
@@ -68,7 +69,7 @@ def remove_repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
         documents = store(texts.select("doc", F.octet_length("text").alias("bytes")).distinct())
         originals = store(_with_origins(documents))
         suspects = store(_suspect_windows(texts, originals, window))
-        occurrences = _occurrences(texts.join(_broadcast_if_short(suspects), "doc"), window)
+        occurrences = _occurrences(_with_spans(texts, suspects, "inner"), window)
         ends = store(_path_ends(store(_repeated_edges(occurrences))))
         repeats = _merged(_later_spans(occurrences, ends, window), "origin")
         copies = documents.join(originals, "doc", "left_anti").select(
@@ -84,9 +85,7 @@ def remove_repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
             for some in text_slices(texts):
                 yield _without_spans(texts[some], spans[some], window)
 
-    edited = rows.join(_broadcast_if_short(spans), "doc", "left").withColumn(
-        "cut", cut("text", "spans")
-    )
+    edited = _with_spans(rows, spans, "left").withColumn("cut", cut("text", "spans"))
     return unpacked(edited, **{name: F.col("cut")[name] for name in cut.returnType.names})
 
 
@@ -105,9 +104,9 @@ def _span(start: Column, end: Column) -> Column:
     return F.struct(start.cast("int").alias("start"), end.cast("int").alias("end"))
 
 
-def _broadcast_if_short(spans: DataFrame) -> DataFrame:
+def _with_spans(rows: DataFrame, spans: DataFrame, how: str) -> DataFrame:
     count = spans.agg(F.sum(F.size("spans"))).first()[0] or 0
-    return F.broadcast(spans) if count <= MAX_BROADCAST_SPANS else spans
+    return join_findings(rows, spans, "doc", how, small=count <= MAX_BROADCAST_SPANS)
 
 
 def _with_origins(documents: DataFrame) -> DataFrame:

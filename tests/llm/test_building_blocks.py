@@ -1,19 +1,22 @@
-"""Word hashing and the search for repeated hashes."""
+"""Word hashing, the search for repeated hashes, and joins back to whole texts."""
 
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cabcarbon.llm.matching import matched_entries
-from cabcarbon.llm.steps import working_tables
+from cabcarbon.llm.steps import join_findings, working_tables
 from cabcarbon.llm.text import gram_hashes, scramble, words_of
+from cabcarbon.operators import joins
 from cabcarbon.session import session_setting
 from cabcarbon.sources.filesystem import FileSystem
-from tests.llm.corpus import words
+from tests.builders import frame
+from tests.llm.corpus import documents, words
 
 PIECES = st.sampled_from([*"aAbé\x00\x1c\x85 \t\r", "a" * 7, "a" * 31])
 TEXTS = st.lists(st.none() | st.lists(PIECES).map("".join), min_size=1)
@@ -52,6 +55,16 @@ def test_all_matches_are_found_and_a_hot_key_is_shared_among_tasks(spark):
     assert set(found[~found.crowded].n_entries) == {2}
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("named", [[], [None, 4, *range(0, 120, 4)]], ids=["none", "some"])
+def test_an_overfull_filter_changes_no_join(spark, monkeypatch, how, named):
+    monkeypatch.setattr(joins, "BLOOM_WORDS", 1)
+    docs = documents(spark, [(number, f"text {number}") for number in (None, 4, 5, *range(100))])
+    findings = frame(spark, [(n, "found") for n in named], {"doc_id": "bigint", "note": "string"})
+    joined = join_findings(docs, findings, "doc_id", how, small=False)
+    assert Counter(joined.collect()) == Counter(docs.join(findings, "doc_id", how).collect())
+
+
 def test_working_tables_are_removed_after_use(spark):
     with working_tables(spark) as store:
         path = store(spark.range(3)).inputFiles()[0]

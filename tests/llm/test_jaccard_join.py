@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from cabcarbon.llm import steps
 from cabcarbon.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
 from tests.comparing import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashing_columns, words
@@ -59,7 +60,9 @@ def test_sets_without_a_word_of_their_own_need_their_deletion_neighbourhoods(
     ) == expected
 
 
-def test_the_smallest_id_stays_and_exactly_four_fifths_is_a_link(spark):
+@pytest.mark.parametrize("limit", [steps.MAX_BROADCAST_ROWS, 0])
+def test_the_smallest_id_stays_and_exactly_four_fifths_is_a_link(spark, monkeypatch, limit):
+    monkeypatch.setattr(steps, "MAX_BROADCAST_ROWS", limit)
     eight, nine = "a b c d e f g h", "A B c d e f g h i"
     rows = [
         (2, eight),
