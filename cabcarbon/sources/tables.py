@@ -17,6 +17,14 @@ MONTH_FOLDERS: Schema = {"cab_color": "string", "pickup_year": "int", "month_sta
 # The ``batch`` of the raw records that no stream brought.
 LOAD_BATCH = "load"
 
+# On a local or mounted disk Hadoop adds a checksum file to every file, which is slow with a file
+# for each month. Parquet's pages have checksums of their own, and readers verify those instead.
+NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+VERIFY_PAGES = {"parquet.page.verify-checksum.enabled": "true"}
+
 
 class FleetMonth(NamedTuple):
     cab_color: str
@@ -119,13 +127,14 @@ class Table:
         present = sorted(filter(FileSystem(self.spark, self.path).exists, folders))
         if not present:
             return empty_frame(self.spark, self.schema)
-        reader = self.spark.read.schema(ddl(self.schema)).option("basePath", self.path)
+        reader = self.spark.read.schema(ddl(self.schema))
+        reader = reader.options(basePath=self.path, **VERIFY_PAGES)
         return reader.parquet(*map(escape_glob, present)).selectExpr(*self.schema)
 
     def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
         declared = rows.selectExpr(*[name for name in self.schema if name in rows.columns])
         writer = declared.write.partitionBy(*self.partition_by)
-        return writer.option("partitionOverwriteMode", overwrite_mode)
+        return writer.options(partitionOverwriteMode=overwrite_mode, **NO_CHECKSUM_FILES)
 
 
 class RecordTable(Table):

@@ -3,7 +3,9 @@
 from datetime import date
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from cabcarbon import CleaningLimits, Settings
 from cabcarbon.schemas import CLEAN_TRIP
@@ -11,7 +13,7 @@ from cabcarbon.session import scratch_folder, shared_folder
 from cabcarbon.sources.keyed_table import KeyedTable
 from cabcarbon.sources.stage import MARKER, StageNotReadyError
 from cabcarbon.sources.store import Store
-from cabcarbon.sources.tables import FleetMonth, MonthlyTable
+from cabcarbon.sources.tables import FleetMonth, MonthlyTable, Table
 from tests.builders import clean_frame, frame, raw_frame, trip
 from tests.comparing import column_of, data_files, rows_of
 
@@ -31,6 +33,21 @@ def test_a_month_is_replaced_and_emptied_alone(spark, tmp_path):
     assert february and february <= data_files(tmp_path)
 
 
+def test_a_damaged_page_is_noticed_without_a_checksum_file(spark, tmp_path):
+    table = Table(spark, str(tmp_path), {"id": "bigint"})
+    table.replace(spark.range(0, 100, numPartitions=1))
+    assert not list(tmp_path.glob(".*.crc"))
+
+    # The damage is made up for the test: one bit of the last value is flipped.
+    (file,) = tmp_path.glob("*.parquet")
+    column = pq.read_metadata(file).row_group(0).column(0)
+    content = bytearray(file.read_bytes())
+    content[column.data_page_offset + column.total_compressed_size - 1] ^= 1
+    file.write_bytes(content)
+    with pytest.raises(Py4JJavaError, match="CRC"):
+        table.read().collect()
+
+
 def test_rows_are_inserted_updated_and_deleted_by_key(spark, tmp_path):
     columns = {"key": "string", "value": "int"}
     table = KeyedTable(spark, str(tmp_path), columns, ["key"])
