@@ -61,19 +61,23 @@ def nearest_neighbours(
     count as one, with their best score. Rows take no part if their id is null, or their vector is
     null, zero, not of the most common length, or holds a null or non-finite value.
 
-    The lists are fitted on at most ``sample_rows`` rows. ``trial_queries`` of the rows are then
-    searched exhaustively, and as many lists are probed as hold ``target_recall`` of their true
-    neighbours.
+    ``trial_queries`` of the queries are searched exhaustively, and as many lists are probed as hold
+    ``target_recall`` of their true neighbours. The lists are fitted on at most ``sample_rows``
+    other rows: a row that has shaped a centroid needs fewer probes than an ordinary query.
     """
     vectors = _usable(vectors)
     lengths = vectors.groupBy(F.size("embedding").alias("length")).count()
     length, rows = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
-    if not rows:
-        return _best(vectors.selectExpr("vec_id AS query_id", "vec_id", "0e0 AS score"), k)
     vectors, queries = (f.where(F.size("embedding") == length) for f in (vectors, _usable(queries)))
-    sample = _sample(vectors, sample_rows, rows, seed)
+    if not rows or not (asked := queries.count()):
+        return _best(vectors.limit(0).selectExpr("vec_id AS query_id", "vec_id", "0e0 AS score"), k)
+    trials = _sample(queries, trial_queries, asked, seed + 1)
+    sample = _sample(vectors, sample_rows + len(trials), rows, seed)
+    others = sample.filter(pc.invert(pc.is_in(sample["vec_id"], trials["vec_id"])))
+    # If all rows are trials, one of them makes a single list, which every query scans.
+    sample = others[:sample_rows] if len(others) else sample[:1]
     index = build_index(vectors, _matrix(sample["embedding"], length), rows, seed)
-    probes = probes_for_recall(index, vectors, sample[:trial_queries], k, target_recall)
+    probes = probes_for_recall(index, vectors, trials, k, target_recall)
     return search(index, queries, k, probes)
 
 

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from cabcarbon.llm import neighbours
@@ -37,6 +38,31 @@ def test_recall_on_unclustered_vectors_of_which_a_third_are_one(spark, monkeypat
     assert np.allclose(found.score, cosines[found.query_id, found.vec_id], rtol=0, atol=1e-14)
 
 
+def recall_of(found, points, asked):
+    """The share of the five true neighbours of the ``asked`` points that was found."""
+    units = points / np.linalg.norm(points, axis=1, keepdims=True)
+    cosines = units[asked] @ units.T
+    cosines[np.arange(len(asked)), asked] = -2
+    nearest = np.argpartition(-cosines, 5)[:, :5]
+    true = {(query, other) for query, others in zip(asked, nearest) for other in others}
+    return len(true & set(rows_of(found, "query_id", "vec_id"))) / len(true)
+
+
+def test_recall_with_256_lists_fitted_on_16_rows_each(spark, tmp_path):
+    draw = np.random.default_rng(3)
+    points = np.repeat(draw.normal(size=(4096, 32)), 16, axis=0)
+    points += draw.normal(size=points.shape) / 2
+    pq.write_table(arrow_table(enumerate(points.tolist()), VECTOR), tmp_path / "points.parquet")
+    rows = spark.read.parquet(str(tmp_path))
+    found = nearest_neighbours(rows, rows.where("vec_id % 100 = 0"), sample_rows=256 * 16)
+    assert recall_of(found, points, np.arange(0, len(points), 100)) >= 0.9
+
+
+def test_without_a_usable_query_nothing_is_found(spark):
+    rows = vectors(spark, [(1, [1.0, 0.0]), (2, [0.0, 1.0])])
+    assert nearest_neighbours(rows, vectors(spark, [(3, None), (4, [1.0])])).isEmpty()
+
+
 def test_far_candidates_are_abandoned_before_their_last_block():
     points = np.random.default_rng(2).normal(size=(500, 8 * BLOCK_COLUMNS)).astype(np.float32)
     points[1] = points[0] + 0.1 * points[1]
