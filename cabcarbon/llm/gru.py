@@ -3,15 +3,20 @@
 Symbol ``s`` is member ``s % members`` of class ``s // members``. Its probability is that of its
 class times that of the member, which takes two small softmaxes in place of a large one. Many
 streams advance side by side as lanes, and arrays are indexed by step, feature and lane.
+
+With ``codes``, streams hold indices of words in place of symbols. A word's probability is that of
+its symbol times that of each turn on its path, all predicted from the same state.
 """
 
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 
-from cabcarbon.llm.learning import Adam, Weights, random_matrix
+from cabcarbon.llm.learning import Adam, Weights, random_matrix, sigmoid
 from cabcarbon.llm.text import offsets_of
+from cabcarbon.llm.word_tree import WordCodes
 
 # Ends a document, and is the input at the start of one.
 END = 0
@@ -20,16 +25,22 @@ MAX_LANES = 512
 MIN_UPDATES = 96
 SYMBOLS_PER_WINDOW = 8192
 
+_EPSILON = 1e-4
+
 
-def initial_weights(frequencies: np.ndarray, hidden: int, seed: int) -> Weights:
+def initial_weights(
+    frequencies: np.ndarray, hidden: int, seed: int, digit_rows: int = 0, fork_rows: int = 0
+) -> Weights:
     """A network that always predicts the given frequencies, indexed by class and member."""
     random = np.random.default_rng(seed)
     classes, members = frequencies.shape
     bias = np.zeros((3 * hidden, 1), np.float32)
     # Update gates start with memories from two steps to some hundred.
     bias[hidden : 2 * hidden, 0] = np.linspace(0, -5, hidden)
-    return {
-        "embedding": random_matrix(random, classes * members, hidden, inputs=hidden),
+    embedding = random_matrix(random, classes * members, hidden, inputs=hidden)
+    forks = {"fork": np.zeros((fork_rows, hidden), np.float32)} if fork_rows else {}
+    return forks | {
+        "embedding": np.pad(embedding, ((0, digit_rows), (0, 0))),
         "input": random_matrix(random, 3 * hidden, hidden, inputs=hidden),
         "recurrent": random_matrix(random, 3 * hidden, hidden, inputs=4 * hidden),
         "bias": bias,
@@ -47,6 +58,7 @@ def initial_weights(frequencies: np.ndarray, hidden: int, seed: int) -> Weights:
 class _Unrolled(NamedTuple):
     """A window of steps. ``gates`` holds the reset gate, the update gate and the candidate."""
 
+    parts: np.ndarray
     embedded: np.ndarray
     carried: np.ndarray
     previous: np.ndarray
@@ -58,9 +70,12 @@ class _Unrolled(NamedTuple):
         return self.states.transpose(0, 2, 1).reshape(-1, self.states.shape[1])
 
 
-def _unroll(weights: Weights, inputs: np.ndarray, state: np.ndarray) -> _Unrolled:
+def _unroll(
+    weights: Weights, inputs: np.ndarray, state: np.ndarray, codes: WordCodes | None
+) -> _Unrolled:
     size = len(state)
-    embedded = weights["embedding"].take(inputs, axis=0)
+    parts = codes.parts.take(inputs, axis=1) if codes else inputs[None]
+    embedded = weights["embedding"].take(parts, axis=0).sum(axis=0)
     carried = (inputs != END).astype(state.dtype)
     gates = weights["input"] @ embedded.transpose(0, 2, 1)
     gates += weights["bias"]
@@ -78,7 +93,7 @@ def _unroll(weights: Weights, inputs: np.ndarray, state: np.ndarray) -> _Unrolle
         candidate += switches[:size] * recall[2 * size :]
         np.tanh(candidate, out=candidate)
         state = np.add(before, switches[size:] * (candidate - before), out=after)
-    return _Unrolled(embedded, carried, previous, recalled, gates, states)
+    return _Unrolled(parts, embedded, carried, previous, recalled, gates, states)
 
 
 class _Prediction:
@@ -134,19 +149,72 @@ class _Prediction:
         return gradients, of_states.take(places, axis=0)
 
 
+class RowGradient(NamedTuple):
+    """The gradient of some distinct rows of a matrix. That of the others is zero."""
+
+    rows: np.ndarray
+    values: np.ndarray
+
+
+class _WordPrediction(_Prediction):
+    """The two softmaxes, and the forks between each symbol and its word."""
+
+    def __init__(
+        self, weights: Weights, states: np.ndarray, targets: np.ndarray, codes: WordCodes
+    ) -> None:
+        super().__init__(weights, states, codes.symbols[targets])
+        starts = codes.bounds[targets]
+        depths = codes.bounds[targets + 1] - starts
+        # With the longest paths first, the words at each level are the first so many.
+        self._deepest = np.argsort(-depths.astype(np.int16), kind="stable")
+        self._widths = len(targets) - np.cumsum(np.bincount(depths))
+        self._owners = np.concatenate([self._deepest[:width] for width in self._widths])
+        forks = starts[self._owners] + np.repeat(np.arange(len(self._widths)), self._widths)
+
+        self._rows, self._sides = codes.rows[forks], codes.sides[forks]
+        self._vectors = weights["fork"].take(self._rows, axis=0)
+        self._contexts = states.take(self._owners, axis=0)
+        logits = np.einsum("ij,ij->i", self._vectors, self._contexts) + codes.biases[forks]
+        self._margins = logits * self._sides
+        turns = np.minimum(self._margins, 0) - np.log1p(np.exp(-np.abs(logits)))
+        self.log_probabilities += np.bincount(self._owners, turns, len(targets))
+
+    def backward(self, importance: np.ndarray) -> tuple[Weights, np.ndarray]:
+        gradients, of_states = super().backward(importance)
+        errors = -importance[self._owners] * self._sides * sigmoid(-self._margins)
+        places, rows = pd.factorize(self._rows)
+        of_rows = [np.bincount(places, errors * feature) for feature in self._contexts.T]
+        gradients["fork"] = RowGradient(rows, np.array(of_rows, of_states.dtype).T)
+
+        through_forks, pulls = np.zeros_like(of_states), self._vectors * errors[:, None]
+        for level in np.split(pulls, np.cumsum(self._widths)):
+            through_forks[: len(level)] += level
+        of_states[self._deepest] += through_forks
+        return gradients, of_states
+
+
+def _predict(
+    weights: Weights, run: _Unrolled, targets: np.ndarray, codes: WordCodes | None
+) -> _Prediction:
+    if "fork" in weights:
+        return _WordPrediction(weights, run.state_rows(), targets, codes)
+    return _Prediction(weights, run.state_rows(), codes.symbols[targets] if codes else targets)
+
+
 def window_gradients(
     weights: Weights,
     inputs: np.ndarray,
     targets: np.ndarray,
     importance: np.ndarray,
     state: np.ndarray,
+    codes: WordCodes | None = None,
 ) -> tuple[float, Weights, np.ndarray]:
     """The weighted loss of a window, its gradients, and the state after it.
 
     Backpropagation is truncated: it does not go past the ``state`` that the window starts from.
     """
-    size, run = len(state), _unroll(weights, inputs, state)
-    prediction = _Prediction(weights, run.state_rows(), targets.ravel())
+    size, run = len(state), _unroll(weights, inputs, state, codes)
+    prediction = _predict(weights, run, targets.ravel(), codes)
     gradients, from_output = prediction.backward(importance.ravel())
     from_output = from_output.reshape(*inputs.shape, size).transpose(0, 2, 1)
 
@@ -169,9 +237,9 @@ def window_gradients(
     gradients["input"] = (of_gates @ run.embedded).sum(axis=0)
     gradients["bias"] = of_gates.sum(axis=0).sum(axis=1, keepdims=True)
     of_embedded = (weights["input"].T @ of_gates).transpose(1, 0, 2).reshape(size, -1)
-    symbols, rows = inputs.ravel().astype(np.intp), len(weights["embedding"])
+    parts, rows = run.parts.reshape(len(run.parts), -1).astype(np.intp), len(weights["embedding"])
     gradients["embedding"] = np.array(
-        [np.bincount(symbols, row, rows) for row in of_embedded], state.dtype
+        [sum(np.bincount(part, row, rows) for part in parts) for row in of_embedded], state.dtype
     ).T
     return -float(prediction.log_probabilities @ importance.ravel()), gradients, run.states[-1]
 
@@ -181,10 +249,11 @@ class Trainer:
 
     def __init__(self, weights: Weights, window: int, rate: float) -> None:
         self.weights = {name: values.copy() for name, values in weights.items()}
-        self._adam = Adam(self.weights, epsilon=1e-4)
+        self._adam = Adam(self.weights, epsilon=_EPSILON)
+        self._fork_squares = np.zeros(len(weights.get("fork", ())), np.float32)
         self._window, self._rate = window, rate
 
-    def learn(self, symbols: np.ndarray) -> None:
+    def learn(self, symbols: np.ndarray, codes: WordCodes | None = None) -> None:
         """One pass over the stream, cut into lanes that each carry their state on."""
         lanes = int(np.clip(len(symbols) // (self._window * MIN_UPDATES), 1, MAX_LANES))
         padded = np.pad(symbols, (1, -len(symbols) % lanes), constant_values=END)
@@ -197,15 +266,24 @@ class Trainer:
             steps = slice(first, first + self._window)
             importance = is_real[steps] / np.float32(lanes * self._window)
             _, gradients, state = window_gradients(
-                self.weights, inputs[steps], targets[steps], importance, state
+                self.weights, inputs[steps], targets[steps], importance, state, codes
             )
             # Few lanes give noisy gradients, and the last steps should settle.
-            self._adam.step(
-                gradients, self._rate * (lanes / MAX_LANES) ** 0.25 * (1 - first / len(inputs))
-            )
+            rate = self._rate * (lanes / MAX_LANES) ** 0.25 * (1 - first / len(inputs))
+            if "fork" in gradients:
+                self._move_forks(*gradients.pop("fork"), rate)
+            self._adam.step(gradients, rate)
+
+    def _move_forks(self, rows: np.ndarray, gradient: np.ndarray, rate: float) -> None:
+        """Move only the rows that a window used, each scaled by its recent gradients."""
+        squares = 0.9 * self._fork_squares[rows] + 0.1 * (gradient * gradient).mean(axis=1)
+        self._fork_squares[rows] = squares
+        self.weights["fork"][rows] -= gradient * (rate / (np.sqrt(squares) + _EPSILON))[:, None]
 
 
-def log_likelihoods(weights: Weights, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def log_likelihoods(
+    weights: Weights, symbols: np.ndarray, lengths: np.ndarray, codes: WordCodes | None = None
+) -> np.ndarray:
     """The natural log of the probability of each document of a stream.
 
     Documents of similar length share the lanes. Each keeps its state from window to window, so
@@ -220,10 +298,8 @@ def log_likelihoods(weights: Weights, symbols: np.ndarray, lengths: np.ndarray)
             count = min(SYMBOLS_PER_WINDOW // len(docs), lengths[docs[0]] - done)
             steps = np.arange(done, done + count)[:, None]
             places = starts[docs] + np.minimum(steps, lengths[docs] - 1)
-            run = _unroll(weights, inputs[places], state)
-            scores = _Prediction(
-                weights, run.state_rows(), symbols[places].ravel()
-            ).log_probabilities
+            run = _unroll(weights, inputs[places], state, codes)
+            scores = _predict(weights, run, symbols[places].ravel(), codes).log_probabilities
             totals[docs] += (scores.reshape(places.shape) * (steps < lengths[docs])).sum(axis=0)
             done += count
             docs = docs[lengths[docs] > done]

@@ -1,13 +1,14 @@
 """Scoring whole documents with a recurrent language model that is trained on the corpus.
 
 Tokens are words with A to Z lower-cased, told apart by 64-bit hashes, and one end for each text.
-The most frequent words have a symbol of their own. All others share a symbol with words that start
-and end alike, and split its probability by their smoothed counts. Those counts cover the whole
-vocabulary, which stays a table: only its most frequent words are sent to the tasks.
+The most frequent words have a symbol of their own. For any other, the network predicts the symbol
+of the words that start and end alike, and then the word itself along a binary tree. So it reads and
+predicts every training word apart from all others. The vocabulary stays a table: only its most
+frequent words are sent to the tasks, and the rest are looked up by a join.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -15,14 +16,15 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabcarbon.llm.gru import END, Trainer, initial_weights, log_likelihoods
 from cabcarbon.llm.learning import Weights
 from cabcarbon.llm.matching import Batches
-from cabcarbon.llm.steps import stored, whole_text
-from cabcarbon.llm.text import lists_of, offsets_of, scramble, small_batches, text_slices, words_of
+from cabcarbon.llm.steps import Store, stored, whole_text, working_tables
+from cabcarbon.llm.text import lists_of, offsets_of, scramble, small_batches, words_of
+from cabcarbon.llm.word_tree import WordTree
 
 SMOOTHING = 0.1
 COMMON_WORDS = 250_000
@@ -35,6 +37,7 @@ _END_HASH = 0
 _COUNTING_BYTES = 8 << 20
 _FIXED_POINT = 2**20
 _TOKENS_PER_VOTE = 1024
+_WEIGHTS_PER_BLOCK = 512
 
 
 @dataclass(frozen=True)
@@ -57,13 +60,13 @@ class NetworkShape:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained network, with the ``count`` of each training ``word`` in ``vocabulary``."""
+    """A trained network. ``vocabulary`` has the ``number`` of each ``word`` sharing a symbol."""
 
     shape: NetworkShape
     weights: Weights
     vocabulary: DataFrame
     common_words: Broadcast
-    symbol_masses: np.ndarray
+    tree: WordTree
     tokens: int
     distinct_tokens: int
 
@@ -77,35 +80,24 @@ def fit_language_model(
     by their numbers of tokens. The same rows in the same partitions give the same model.
     """
     texts = docs.select(whole_text().alias("text"))
-    vocabulary = stored(_count_words(texts, shape))
-    words, counts, spellings = _most_frequent(vocabulary)
-
-    totals = vocabulary.groupBy("spelling").agg(F.sum("count"), F.count("*")).collect()
-    masses = np.full(shape.classes**2, SMOOTHING)
-    for spelling, tokens, distinct in totals:
-        masses[shape.word_symbols + spelling] += tokens + SMOOTHING * distinct
-    own = slice(0, min(len(words), shape.word_symbols))
-    masses[own] += counts[own]
-    masses[shape.word_symbols :] -= np.bincount(
-        spellings[own], np.where(counts[own] > 0, masses[own], 0), shape.shared_symbols
+    in_spelling = Window.partitionBy("spelling").orderBy(*_by_frequency())
+    counted = stored(
+        _count_words(texts, shape).withColumn("place", F.row_number().over(in_spelling) - 1)
     )
+    tokens, distinct = counted.agg(F.sum("count"), F.count("*")).first()
+    tree, vocabulary, common = _number_words(counted, shape)
+    common_words = docs.sparkSession.sparkContext.broadcast(common)
+    masses = tree.symbol_masses.reshape(shape.classes, -1)
+    weights = initial_weights(masses, shape.hidden, seed, tree.digit_rows, tree.fork_rows)
+    model = LanguageModel(shape, weights, vocabulary, common_words, tree, tokens or 0, distinct)
 
-    common_words = docs.sparkSession.sparkContext.broadcast((words, counts))
-    weights = initial_weights(masses.reshape(shape.classes, -1), shape.hidden, seed)
     lot = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1 << 20)) / (1 << 20)
-    for low, high in pairwise((0.0, *ROUNDS)):
-        weights = _train_round(
-            texts.where((lot >= low) & (lot < high)), weights, common_words, shape
-        )
-    return LanguageModel(
-        shape,
-        weights,
-        vocabulary,
-        common_words,
-        masses,
-        sum(row[1] for row in totals),
-        sum(row[2] for row in totals),
-    )
+    with working_tables(docs.sparkSession) as store:
+        encoded = store(_encode(texts.withColumn("lot", lot), model, store))
+        for low, high in pairwise((0.0, *ROUNDS)):
+            share = encoded.where((F.col("lot") >= low) & (F.col("lot") < high))
+            model = replace(model, weights=_train_round(share, model, store))
+    return model
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -115,44 +107,28 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     unigram model with the same smoothing. ``n_known`` counts the tokens seen in training. A null
     or empty text is its end token alone. Ids may be null or repeated.
     """
-    shape, weights, common_words = model.shape, model.weights, model.common_words
-    log_masses = np.log10(model.symbol_masses)
+    weights, tree, common_words = model.weights, model.tree, model.common_words
+    all_mass = model.tokens + SMOOTHING * (model.distinct_tokens + 1)
 
-    def read(batches: Batches) -> Batches:
-        encoder = _Encoder(*common_words.value, shape)
+    def score(batches: Batches) -> Batches:
         for batch in batches:
-            parts = [
-                encoder.tally(batch["text"][rows], log_masses)
-                for rows in text_slices(batch["text"])
-            ]
-            tallies = pa.concat_batches([tally for _, tally in parts])
-            symbols = np.concatenate([symbols for symbols, _ in parts])
-            scores = log_likelihoods(weights, symbols, tallies["n_tokens"].to_numpy()) / np.log(10)
-            yield tallies.append_column("of_symbols", pa.array(scores)).append_column(
-                "doc_id", batch["doc_id"]
+            stream, numbers = _stream_of(batch, common_words.value)
+            lengths, counts = batch["n_tokens"].to_numpy(), tree.counts(numbers)
+            starts, base = offsets_of(lengths)[:-1], np.log10((counts + SMOOTHING) / all_mass)
+            scores = log_likelihoods(weights, stream, lengths, tree.codes(numbers))
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"],
+                    "n_tokens": lengths,
+                    "n_known": np.add.reduceat((counts > 0)[stream], starts, dtype=np.int64),
+                    "base_score": np.add.reduceat(base[stream], starts),
+                    "score": scores / np.log(10),
+                }
             )
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    schema = (
-        "n_tokens long, n_common long, of_common double, of_masses double, rare array<long>, "
-        "of_symbols double, doc_id long"
-    )
-    rows = stored(texts.mapInArrow(read, schema).withColumn("row", F.monotonically_increasing_id()))
-    known = rows.select("row", F.explode("rare").alias("word")).join(model.vocabulary, "word")
-    rare = known.groupBy("row").agg(
-        F.count("*").alias("n_rare"),
-        F.sum(F.log10(F.col("count") / SMOOTHING + 1)).alias("of_rare"),
-    )
-    of_counts = (
-        F.col("of_common") + F.col("of_rare") + F.col("n_tokens") * float(np.log10(SMOOTHING))
-    )
-    all_mass = model.tokens + SMOOTHING * (model.distinct_tokens + 1)
-    return rows.join(rare, "row", "left").fillna(0, ["n_rare", "of_rare"]).select(
-        "doc_id",
-        "n_tokens",
-        (F.col("n_common") + F.col("n_rare")).alias("n_known"),
-        (of_counts - F.col("n_tokens") * float(np.log10(all_mass))).alias("base_score"),
-        (F.col("of_symbols") + of_counts - F.col("of_masses")).alias("score"),
+    return _encode(texts, model, stored).mapInArrow(
+        score, "doc_id long, n_tokens long, n_known long, base_score double, score double"
     )
 
 
@@ -177,34 +153,53 @@ class _Tokens(NamedTuple):
         return cls(hashes, np.insert(spellings, ends, 0), words.per_text + 1)
 
 
-class _Encoder:
-    """Turns texts into the network's symbols, given the common words by falling count."""
-
-    def __init__(self, words: np.ndarray, counts: np.ndarray, shape: NetworkShape) -> None:
-        self._ranks, self._shape = pd.Index(words), shape
-        self._gains = np.append(np.log10(counts / SMOOTHING + 1), 0)
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, _Tokens, np.ndarray]:
-        """The symbols, the tokens, and their ranks among the common words or else -1."""
-        tokens, own = _Tokens.of(texts, self._shape), self._shape.word_symbols
-        ranks = self._ranks.get_indexer(tokens.hashes)
-        symbols = np.where((ranks >= 0) & (ranks < own), ranks, own + tokens.spellings)
-        return symbols.astype(np.min_scalar_type(self._shape.classes**2)), tokens, ranks
-
-    def tally(self, texts: pa.Array, log_masses: np.ndarray) -> tuple[np.ndarray, pa.RecordBatch]:
-        """The symbols, and what each text's score needs apart from the network."""
-        symbols, tokens, ranks = self.encode(texts)
-        starts = offsets_of(tokens.per_text)[:-1]
-        common = np.add.reduceat(ranks >= 0, starts, dtype=np.int64)
-        return symbols, pa.record_batch(
-            {
-                "n_tokens": tokens.per_text,
-                "n_common": common,
-                "of_common": np.add.reduceat(self._gains[ranks], starts),
-                "of_masses": np.add.reduceat(log_masses[symbols], starts),
-                "rare": lists_of(tokens.hashes[ranks < 0], tokens.per_text - common),
-            }
-        )
+class _CommonWords(NamedTuple):
+    """Words by falling count. ``numbers`` goes on with that of an unseen word of each spelling."""
+
+    hashes: np.ndarray
+    numbers: np.ndarray
+
+
+def _encode(texts: DataFrame, model: LanguageModel, store: Store) -> DataFrame:
+    """Replace ``text`` by ``n_tokens``, ``ranks``, and the numbers ``found`` for rare words."""
+    shape, common_words, others = model.shape, model.common_words, texts.drop("text").schema
+
+    def read(batches: Batches) -> Batches:
+        common = pd.Index(common_words.value.hashes)
+        for batch in small_batches(batches):
+            tokens = _Tokens.of(batch["text"], shape)
+            ranks, bounds = common.get_indexer(tokens.hashes), offsets_of(tokens.per_text)
+            rare = ranks < 0
+            ranks = np.where(rare, len(common) + tokens.spellings, ranks).astype("<i4")
+            rare_per_text = np.add.reduceat(rare, bounds[:-1], dtype=np.int64)
+            yield pa.record_batch(
+                {
+                    **{name: batch[name] for name in others.names},
+                    "n_tokens": tokens.per_text,
+                    "ranks": [ranks[start:end].tobytes() for start, end in pairwise(bounds)],
+                    "rare": lists_of(tokens.hashes[rare], rare_per_text),
+                }
+            )
+
+    schema = f"{others.toDDL()}, n_tokens long, ranks binary, rare array<long>"
+    rows = store(texts.mapInArrow(read, schema).withColumn("row", F.monotonically_increasing_id()))
+    known = rows.select("row", F.posexplode("rare").alias("at", "word")).join(
+        model.vocabulary, "word"
+    )
+    found = known.groupBy("row").agg(F.collect_list(F.struct("at", "number")).alias("found"))
+    return rows.join(found, "row", "left").sortWithinPartitions("row").drop("row", "rare")
+
+
+def _stream_of(encoded: pa.RecordBatch, common: _CommonWords) -> tuple[np.ndarray, np.ndarray]:
+    """All tokens as indices into their distinct numbers, and those. The end token's comes first."""
+    ranks = np.frombuffer(b"".join(encoded["ranks"].to_pylist()), "<i4")
+    numbers, rare = common.numbers[ranks], np.flatnonzero(ranks >= len(common.hashes))
+    first_rare = np.searchsorted(rare, offsets_of(encoded["n_tokens"].to_numpy()))
+    text = encoded["found"].value_parent_indices().to_numpy()
+    at, found = (field.to_numpy() for field in encoded["found"].flatten().flatten())
+    numbers[rare[first_rare[text] + at]] = found
+    stream, distinct = pd.factorize(numbers, sort=True, size_hint=len(common.numbers))
+    return stream.astype(np.int32), distinct
 
 
 def _count_words(texts: DataFrame, shape: NetworkShape) -> DataFrame:
@@ -222,8 +217,35 @@ def _count_words(texts: DataFrame, shape: NetworkShape) -> DataFrame:
     return counted.groupBy("word", "spelling").agg(F.sum("count").alias("count"))
 
 
+def _number_words(
+    counted: DataFrame, shape: NetworkShape
+) -> tuple[WordTree, DataFrame, _CommonWords]:
+    """The tree of all words, the numbers of those that share a symbol, and the common words."""
+    hashes, counts, spellings, places = _most_frequent(counted)
+    singles, own = shape.word_symbols, min(len(hashes), shape.word_symbols)
+    taken = np.bincount(spellings[:own][counts[:own] > 0], minlength=shape.shared_symbols)
+    sharing = counted.where(F.col("place") >= F.lit(taken)[F.col("spelling")])
+    runs = sharing.groupBy("spelling", "count").agg(F.count("*").alias("size")).toArrow()
+
+    # Each symbol has one more word: its own, or one that stands for the unseen of its spelling.
+    symbols = np.append(np.arange(shape.classes**2), singles + runs["spelling"].to_numpy())
+    counts = np.append(np.pad(counts[:own], (0, shape.classes**2 - own)), runs["count"].to_numpy())
+    sizes = np.append(np.ones(shape.classes**2, np.int64), runs["size"].to_numpy())
+    order = np.lexsort((-counts, symbols))
+    tree = WordTree(symbols[order], counts[order], sizes[order], SMOOTHING)
+
+    offsets, unseen = tree.first_word[singles:-1] - taken, tree.first_word[singles + 1 :] - 1
+    numbers = np.concatenate([np.arange(own), (offsets[spellings] + places)[own:], unseen])
+    number = F.lit(offsets)[F.col("spelling")] + F.col("place")
+    return tree, sharing.select("word", number.alias("number")), _CommonWords(hashes, numbers)
+
+
+def _by_frequency() -> list[Column]:
+    return [(F.col("word") == _END_HASH).desc(), F.desc("count"), F.asc("word")]
+
+
 def _most_frequent(vocabulary: DataFrame) -> Iterator[np.ndarray]:
-    """The hashes, counts and spellings of the end token and then of the common words."""
+    """The hashes, counts, spellings and places of the end token and then of the common words."""
     magnitudes = vocabulary.groupBy(F.floor(F.log2("count")).alias("bits")).count().collect()
     least, found = 0, 0
     for bits, words in sorted(magnitudes, reverse=True):
@@ -231,45 +253,51 @@ def _most_frequent(vocabulary: DataFrame) -> Iterator[np.ndarray]:
             least, found = 2**bits, found + words
     is_end = F.col("word") == _END_HASH
     frequent = vocabulary.where(is_end | (F.col("count") >= least))
-    ranked = frequent.orderBy(is_end.desc(), F.desc("count"), "word").limit(COMMON_WORDS).toArrow()
+    ranked = frequent.orderBy(*_by_frequency()).limit(COMMON_WORDS).toArrow()
     return (
         ranked[name].to_numpy() if len(ranked) else np.array([END])
-        for name in ("word", "count", "spelling")
+        for name in ("word", "count", "spelling", "place")
     )
 
 
-def _train_round(
-    texts: DataFrame, weights: Weights, common_words: Broadcast, shape: NetworkShape
-) -> Weights:
+def _train_round(encoded: DataFrame, model: LanguageModel, store: Store) -> Weights:
     """Train in every task and average. Sums of whole numbers do not depend on their order."""
+    shape, weights, tree, common_words = model.shape, model.weights, model.tree, model.common_words
 
     def train(batches: Batches) -> Batches:
-        encoder = _Encoder(*common_words.value, shape)
         trainer, tokens = Trainer(weights, shape.window, shape.learning_rate), 0
         for batch in batches:
-            symbols = np.concatenate(
-                [encoder.encode(part["text"])[0] for part in small_batches([batch])]
-            )
-            trainer.learn(symbols)
-            tokens += len(symbols)
+            stream, numbers = _stream_of(batch, common_words.value)
+            trainer.learn(stream, tree.codes(numbers))
+            tokens += len(stream)
         if votes := -(-tokens // _TOKENS_PER_VOTE):
-            flat = np.concatenate([*(values.ravel() for values in trainer.weights.values()), [1.0]])
+            moves = [(trainer.weights[name] - values).ravel() for name, values in weights.items()]
+            flat = np.concatenate([*moves, [1.0]])
             weighted = np.rint(flat * _FIXED_POINT).astype(np.int64) * votes
-            yield pa.record_batch({"place": np.arange(len(flat)), "weighted": weighted})
-
-    trained = texts.mapInArrow(train, "place long, weighted long")
-    sums = (
-        trained.groupBy("place")
-        .agg(F.sum("weighted").alias("sum"))
-        .toArrow()
-        .sort_by("place")["sum"]
-        .to_numpy()
-    )
+            cuts = range(_WEIGHTS_PER_BLOCK, len(flat), _WEIGHTS_PER_BLOCK)
+            yield _block_rows(dict(enumerate(np.split(weighted, cuts))))
+
+    def add(batches: Batches) -> Batches:
+        sums = {}
+        for batch in batches:
+            for block, values in zip(batch["block"].to_pylist(), batch["values"]):
+                sums[block] = sums.get(block, 0) + np.frombuffer(values.as_py(), "<i8")
+        if sums:
+            yield _block_rows(sums)
+
+    schema = "block long, values binary"
+    blocks = store(encoded.mapInArrow(train, schema).repartition("block").mapInArrow(add, schema))
+    sums = np.frombuffer(b"".join(blocks.toArrow().sort_by("block")["values"].to_pylist()), "<i8")
     if not len(sums):
         return weights
     bounds = pairwise(offsets_of([values.size for values in weights.values()]))
     mean = (sums / sums[-1]).astype(np.float32)
     return {
-        name: mean[start:end].reshape(values.shape)
+        name: values + mean[start:end].reshape(values.shape)
         for (name, values), (start, end) in zip(weights.items(), bounds)
     }
+
+
+def _block_rows(blocks: dict[int, np.ndarray]) -> pa.RecordBatch:
+    values = [block.astype("<i8").tobytes() for block in blocks.values()]
+    return pa.record_batch({"block": list(blocks), "values": values})

@@ -9,6 +9,7 @@ import pytest
 
 from cabcarbon.llm import gru, language_model
 from cabcarbon.llm.language_model import NetworkShape, fit_language_model, score_documents
+from cabcarbon.llm.word_tree import WordTree
 from tests.comparing import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns, words
 from tests.llm.gradients import assert_gradients_match
@@ -89,3 +90,52 @@ def test_word_order_is_learned_and_helps_on_held_out_texts(spark):
         score_documents(documents(spark, texts), model), "doc_id", "base_score", "score"
     )
     assert shuffled < base < 4 * ordered
+
+
+def test_rare_words_that_start_and_end_alike_are_predicted_and_read_apart(spark, monkeypatch):
+    # Only the end token and one word are broadcast and have symbols of their own.
+    monkeypatch.setattr(language_model, "COMMON_WORDS", 2)
+    draw = random.Random(10)
+    phrases = ["a station .", "b stubborn .", "the station x .", "the stubborn y ."]
+    training = [" ".join(draw.choices(phrases, k=100)) for _ in range(300)]
+    model = fit_language_model(documents(spark, training))
+    pairs = [
+        ("a station", "a stubborn"),
+        ("b stubborn", "b station"),
+        ("the station x", "the stubborn x"),
+        ("the stubborn y", "the station y"),
+    ]
+    texts = documents(spark, [f"{text} . a station ." for pair in pairs for text in pair])
+    scores = np.array(rows_of(score_documents(texts, model), "doc_id", "score"))[:, 1]
+    assert min(scores[::2] - scores[1::2]) > 0.5
+
+
+@pytest.fixture
+def word_network():
+    """Weights and codes for 30 words under four symbols."""
+    runs = [(0, 9, 1), (1, 50, 1), (2, 7, 2), (2, 1, 20), (2, 0, 1), (3, 2, 4), (3, 0, 1)]
+    tree, draw = WordTree(*np.array(runs).T, smoothing=0.1), np.random.default_rng(11)
+    untrained = gru.initial_weights(np.ones((2, 2)), 5, 0, tree.digit_rows, tree.fork_rows)
+    moved = {name: start + draw.normal(size=start.shape) / 2 for name, start in untrained.items()}
+    return moved, tree.codes(np.arange(30))
+
+
+def test_the_probabilities_of_all_words_add_up_to_one(word_network):
+    weights, codes = word_network
+
+    def probability(*text):
+        return np.exp(gru.log_likelihoods(weights, np.array(text), np.array([len(text)]), codes))
+
+    assert sum(probability(3, 17, last) for last in range(30)) == pytest.approx(probability(3, 17))
+
+
+def test_gradients_through_the_word_tree_equal_finite_differences(word_network):
+    (weights, codes), draw = word_network, np.random.default_rng(12)
+    window = *draw.integers(30, size=(2, 7, 3)), draw.random((7, 3)), draw.normal(size=(5, 3))
+    gradients = gru.window_gradients(weights, *window, codes)[1]
+    rows, values = gradients["fork"]
+    gradients["fork"] = np.zeros_like(weights["fork"])
+    gradients["fork"][rows] = values
+    assert_gradients_match(
+        lambda moved: gru.window_gradients(moved, *window, codes)[0], weights, gradients
+    )
