@@ -20,20 +20,20 @@ from cabcarbon.config import DEFAULTS, Settings
 from cabcarbon.functions.clock import elapsed_seconds, epoch_seconds, month_start, slot_of
 from cabcarbon.functions.emissions import co2_kg
 from cabcarbon.functions.numeric import ratio
-from cabcarbon.functions.trips import ROUTE, pickup_month, taxi_type
+from cabcarbon.functions.trips import pickup_month, taxi_type
+from cabcarbon.models.shift_pairs import JOURNEY, LOTS, ROUNDS, SHIFT, pair_within_shifts
 from cabcarbon.operators.factors import GRAMS, total_factors
 from cabcarbon.operators.frames import stack
 from cabcarbon.operators.joins import join_lookup
 from cabcarbon.session import materialize, snapshot
+from cabcarbon.sizing import bounded_tasks
 
 POOL = ["cab_color", "shift", "hub"]
 MOMENT = ["second", "is_fare", "lot"]
 MONTH = ["cab_color", "month_start"]
-JOURNEY = ["pickup_datetime", "dropoff_datetime", *ROUTE, "trip_distance"]
-ROUNDS = ("zone", "borough", "city")
 
-# Cabs or fares of the same second take turns by lot, so a crowd is ranked by this many tasks.
-LOTS = 64
+# A fleet's shift with more trips than this is paired by many tasks, at several shuffles a round.
+MAX_SHIFT_TRIPS = 500_000
 
 
 @dataclass(frozen=True)
@@ -65,30 +65,25 @@ def chain_trips(
     """One row per empty leg: the trips ``before`` and ``after`` it, its wait and its miles.
 
     A leg is as long as the usual trip between its zones or the way through its hub, whichever is
-    shorter, or as the cruising during the wait if that is more. The trips are read three times.
+    shorter, or as the cruising during the wait if that is more. The trips are read several times.
     """
     usual = materialize(usual_route_miles(clean_trips, 1).toDF("origin", "target", "usual_miles"))
     hubs = materialize(ways_to_hubs(clean_trips, zones, usual))
-    waiting = clean_trips.where("dropoff_datetime > pickup_datetime").select(
-        "cab_color",
-        F.struct(*JOURNEY).alias("trip"),
-        F.explode(F.lit([False, True])).alias("is_fare"),
+    shift = rules.shift_of(epoch_seconds(F.col("pickup_datetime"))).alias("shift")
+    trips = clean_trips.where("dropoff_datetime > pickup_datetime").select(
+        "cab_color", shift, *JOURNEY
     )
+    sizes = materialize(trips.groupBy(*SHIFT).count())
+    rows, largest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
     pairs = []
-    for name in ROUNDS:
-        met = snapshot(
-            _pair_off(_at_hubs(waiting, hubs.where(F.col("round") == name), rules), rules)
-        )
-        pairs.append(met.where("is_fare AND partner IS NOT NULL"))
-        waiting = met.where("partner IS NULL").select(*waiting.columns)
+    if largest > MAX_SHIFT_TRIPS:
+        crowded = sizes.where(F.col("count") > MAX_SHIFT_TRIPS).select(*SHIFT)
+        pairs.append(_pair_crowds(join_lookup(trips, crowded, SHIFT, "left_semi"), hubs, rules))
+        trips = join_lookup(trips, crowded, SHIFT, "left_anti")
+    pairs.append(pair_within_shifts(trips, rows, hubs, rules.max_idle_seconds, rules.transit_mph))
 
     legs = stack(pairs).selectExpr(
-        "cab_color",
-        "partner.trip AS before",
-        "trip AS after",
-        "partner.trip.do_location_id AS origin",
-        "trip.pu_location_id AS target",
-        "partner.hub_miles + hub_miles AS miles_by_hub",
+        "*", "before.do_location_id AS origin", "after.pu_location_id AS target"
     )
     wait = elapsed_seconds(F.col("before.dropoff_datetime"), F.col("after.pickup_datetime"))
     miles = F.greatest(F.least("usual_miles", "miles_by_hub"), wait / 3600 * rules.cruising_mph)
@@ -125,6 +120,28 @@ def ways_to_hubs(clean_trips: DataFrame, zones: DataFrame, usual: DataFrame) ->
     )
 
 
+def _pair_crowds(trips: DataFrame, hubs: DataFrame, rules: ChainingRules) -> DataFrame:
+    """What ``pair_within_shifts`` gives, for shifts of any size."""
+    waiting = trips.select(
+        "cab_color",
+        F.struct(*JOURNEY).alias("trip"),
+        F.explode(F.lit([False, True])).alias("is_fare"),
+    )
+    pairs = []
+    for name in ROUNDS:
+        met = snapshot(
+            _pair_off(_at_hubs(waiting, hubs.where(F.col("round") == name), rules), rules)
+        )
+        pairs.append(met.where("is_fare AND partner IS NOT NULL"))
+        waiting = met.where("partner IS NULL").select(*waiting.columns)
+    return stack(pairs).selectExpr(
+        "cab_color",
+        "partner.trip AS before",
+        "trip AS after",
+        "partner.hub_miles + hub_miles AS miles_by_hub",
+    )
+
+
 def _at_hubs(waiting: DataFrame, hubs: DataFrame, rules: ChainingRules) -> DataFrame:
     """Cabs with the first whole ``second`` that they can be at their hub, fares with the last."""
     trip, is_fare = F.col("trip"), F.col("is_fare")
@@ -184,13 +201,14 @@ def empty_running_by_month(
 
     A leg counts in the month of the pickup that it leads to.
     """
-    trips = snapshot(clean_trips.select("cab_color", *JOURNEY))
+    with bounded_tasks(clean_trips):
+        trips = snapshot(clean_trips.select("cab_color", *JOURNEY))
+        legs = chain_trips(trips, zones, rules)
     paid = trips.groupBy("cab_color", pickup_month()).agg(
         F.count("*").alias("trips"), F.sum("trip_distance").alias("paid_miles")
     )
     empty = (
-        chain_trips(trips, zones, rules)
-        .withColumn("month_start", month_start(F.col("after.pickup_datetime")))
+        legs.withColumn("month_start", month_start(F.col("after.pickup_datetime")))
         .groupBy(*MONTH)
         .agg(F.count("*").alias("empty_legs"), F.sum("empty_miles").alias("empty_miles"))
     )

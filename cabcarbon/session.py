@@ -83,11 +83,16 @@ def snapshot(frame: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def session_setting(spark: SparkSession, name: str, value: str | int | bool) -> Iterator[None]:
-    """Change a setting inside the block, for something that copies the settings as it starts."""
+def session_setting(
+    spark: SparkSession, name: str, value: str | int | bool | Callable[[str], int]
+) -> Iterator[None]:
+    """Change a setting inside the block, for something that copies the settings as it starts.
+
+    A function derives the value from the usual one. Other threads wait to change settings.
+    """
     with _CHANGING_SETTINGS:
         usual = spark.conf.get(name)
-        spark.conf.set(name, value)
+        spark.conf.set(name, value(usual) if callable(value) else value)
         try:
             yield
         finally:

@@ -34,6 +34,9 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def size(self, path: str) -> int:
+        return self._fs.getFileStatus(self._path(path)).getLen()
+
     def full_name(self, path: str) -> str:
         """A path as listings spell it, with its scheme."""
         return self._fs.makeQualified(self._path(path)).toString()

@@ -9,6 +9,7 @@ from statistics import mean, median
 import pytest
 from pyspark.sql import functions as F
 
+from cabcarbon.models import empty_running
 from cabcarbon.models.empty_running import (
     JOURNEY,
     LOTS,
@@ -17,7 +18,7 @@ from cabcarbon.models.empty_running import (
     empty_running_by_month,
 )
 from tests.builders import clean_frame, frame, lookup_frame, trip
-from tests.comparing import rows_of
+from tests.comparing import rows_of, shuffles_of
 
 
 @pytest.fixture(scope="module")
@@ -137,3 +138,30 @@ def test_legs_equal_those_of_matching_one_by_one_even_in_a_crowd(spark, zones):
     for before, after, wait_seconds, empty_miles in legs:
         assert (after.pickup_datetime - before.dropoff_datetime).total_seconds() == wait_seconds
         assert 0 < empty_miles <= wait_seconds / 3600 * rules.transit_mph
+
+
+@pytest.fixture(scope="module")
+def uneven_shifts(spark):
+    draw, places = random.Random(2), [1, 1, 2, 3, 4, None]
+    records = [
+        trip(
+            datetime(2020, 1, 1) + timedelta(minutes=draw.randrange(draw.choice([200, 3000]))),
+            draw.choice([300, 900.5]),
+            miles=draw.choice([1.0, 2.5]),
+            route=(draw.choice(places), draw.choice(places)),
+            cab_color=draw.choice(["yellow", "yellow", "green"]),
+        )
+        for _ in range(2000)
+    ]
+    return clean_frame(spark, records)
+
+
+def test_all_rounds_share_one_shuffle_of_the_trips(spark, zones, uneven_shifts):
+    written = shuffles_of(spark, lambda: chain_trips(uneven_shifts, zones).collect())
+    assert sum(shuffle.rows for shuffle in written) < 1.5 * uneven_shifts.count()
+
+
+def test_shifts_too_large_for_a_task_get_the_same_legs(zones, uneven_shifts, monkeypatch):
+    expected = Counter(chain_trips(uneven_shifts, zones).collect())
+    monkeypatch.setattr(empty_running, "MAX_SHIFT_TRIPS", 150)
+    assert Counter(chain_trips(uneven_shifts, zones).collect()) == expected
