@@ -12,9 +12,11 @@ from cabcarbon.functions.clock import MICROS_PER_SECOND, epoch_micros, slot_of
 from cabcarbon.functions.numeric import sum_where
 from cabcarbon.functions.trips import ROUTE, has_route, pickup_month
 from cabcarbon.session import snapshot
+from cabcarbon.sizing import bounded_tasks
 
 MONTH = ["taxi_type", "month_start"]
 SLOT = [*ROUTE, "slot"]
+STEPS = [-1, 0, 1]
 
 
 def poolable_by_month(trips: DataFrame, wait_seconds: int = 300, seats: int = 4) -> DataFrame:
@@ -24,6 +26,11 @@ def poolable_by_month(trips: DataFrame, wait_seconds: int = 300, seats: int = 4)
     apart, have a passenger each and fit the ``seats`` together. Rows that agree in fleet, times and
     distance are the same ride, billed or counted twice, and are not each other's partners.
     """
+    with bounded_tasks(trips, fan_out=len(STEPS)):
+        return snapshot(_monthly_totals(trips, wait_seconds, seats))
+
+
+def _monthly_totals(trips: DataFrame, wait_seconds: int, seats: int) -> DataFrame:
     wait, parties = wait_seconds * MICROS_PER_SECOND, range(1, seats)
     at = F.col("at")
     # Between two stored tables, adaptive execution splits the slot of a crowd among tasks.
@@ -68,7 +75,7 @@ def _company(rides: DataFrame, seats: int) -> DataFrame:
         ]
     return (
         rides.where(at.isNotNull())
-        .withColumn("step", F.explode(F.lit([-1, 0, 1])))
+        .withColumn("step", F.explode(F.lit(STEPS)))
         .groupBy(*ROUTE, (F.col("slot") + step).alias("slot"))
         .agg((F.bool_or(step == 0) & (F.count("*") > 1)).alias("has_company"), *around)
         .where("has_company")
