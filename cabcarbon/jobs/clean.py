@@ -11,7 +11,6 @@ from cabcarbon.operators.checks import check_cleaning, stage_counts
 from cabcarbon.operators.cleaning import clean, rejected_records
 from cabcarbon.session import in_parallel, side_by_side
 from cabcarbon.sources.store import StageTable, Store
-from cabcarbon.sources.tables import gather_months
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +30,7 @@ class CleaningSummary:
 def run_cleaning(store: Store) -> CleaningSummary:
     """Replace the stored clean trips, then run the five checks on what was written."""
     raw = store.current_raw()
-    store.clean.replace(gather_months(clean(raw, store.settings.limits)))
+    store.clean.replace(clean(raw, store.settings.limits, by_month=True))
 
     counts = stage_counts({"raw_rows": raw, "clean_rows": store.clean.read()}, store.settings)
     fleets, checks = side_by_side(

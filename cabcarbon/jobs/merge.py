@@ -1,25 +1,33 @@
 """Merging newly arrived files into the stored clean trips without a rebuild."""
 
 import logging
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from contextlib import ExitStack, contextmanager
+from datetime import timedelta
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabcarbon.functions.clock import EPOCH
 from cabcarbon.operators.cleaning import is_valid
+from cabcarbon.operators.day_runs import Day, merge_by_month, on_days, rows_by_day
 from cabcarbon.operators.enrichment import enrich
 from cabcarbon.operators.frames import stack
-from cabcarbon.operators.joins import join_lookup, likely_matches
+from cabcarbon.operators.joins import BLOOM_WORDS, join_lookup, likely_matches
 from cabcarbon.operators.reissues import FILE, FIRST_ISSUE
 from cabcarbon.schemas import TRIP_KEY
-from cabcarbon.session import cached, materialize
+from cabcarbon.session import materialize
 from cabcarbon.sources.additions import record_addition
 from cabcarbon.sources.store import Store
-from cabcarbon.sources.tables import MonthlyTable, gather_months, pickup_days
+from cabcarbon.sources.tables import FleetDay, MonthlyTable
 
 log = logging.getLogger(__name__)
 
+# A tenth of the arriving trips go into a Bloom filter, but at least and at most so many.
+FILTERED_TRIPS = (100_000, 4 * BLOOM_WORDS)
+
 
 def merge_delivery(store: Store, delivery: DataFrame, delivery_no: int) -> None:
     """Add the clean trips of a delivery, the raw records of whole files, that are not stored yet.
@@ -32,7 +40,8 @@ def merge_delivery(store: Store, delivery: DataFrame, delivery_no: int) -> None:
     """
     job = f"merge of delivery {delivery_no}"
     keeps_records = store.raw.stage.exists()
-    with cached(without_reissued_files(store, delivery)) as records, ExitStack() as updates:
+    records = without_reissued_files(store, delivery)
+    with ExitStack() as updates:
         # Loaded trips that were never cleaned would be missing from a clean table begun here.
         if store.clean.stage.exists() or not keeps_records:
             updates.enter_context(extending_stages(store, records, job, delivery_no))
@@ -51,23 +60,24 @@ def extending_stages(
     The block is for storing the records themselves. Both stages are current again after it.
     """
     valid = records.where(is_valid(store.settings.limits))
-    days = pickup_days(valid)
-
-    def missing_from(table: MonthlyTable) -> DataFrame:
-        return gather_months(unseen_trips(valid, table.read_days(days)))
+    sizes = rows_by_day(valid)
+    days = _as_dates(sizes)
 
     clean, enriched = store.clean, store.enriched
     in_step, version = enriched.stage.is_current(), None
     with ExitStack() as updates:
         if in_step or enriched.stage.can_be_updated_by(job):
             version = updates.enter_context(enriched.stage.updating(job, only_appending=True))
-        updates.enter_context(clean.stage.updating(job))
+        clean_version = updates.enter_context(clean.stage.updating(job))
 
-        # Unless a run was cut short between them, both tables lack the same trips.
-        new_trips = materialize(missing_from(clean.table)) if in_step else missing_from(clean.table)
-        clean.table.append(new_trips.withColumn("first_delivery", F.lit(delivery_no).cast("int")))
+        marks = {"first_delivery": F.lit(delivery_no).cast("int"), "added_in": F.lit(clean_version)}
+        clean.table.append(unseen_trips(valid, sizes, clean.table).withColumns(marks))
         if version:
-            new_trips = new_trips if in_step else missing_from(enriched.table)
+            # Unless a run was cut short between them, both tables lacked the same trips.
+            if in_step:
+                new_trips = clean.table.read_days(days).where(F.col("added_in") == clean_version)
+            else:
+                new_trips = unseen_trips(valid, sizes, enriched.table)
             added = enrich(new_trips, store.factors.read(), store.settings)
             enriched.table.append(added.withColumn("added_in", F.lit(version)))
             record_addition(enriched.table, version, days)
@@ -83,17 +93,35 @@ def without_reissued_files(store: Store, delivery: DataFrame) -> DataFrame:
     return join_lookup(delivery, materialize(corrected.select(*FILE).distinct()), FILE, "left_anti")
 
 
-def unseen_trips(arriving: DataFrame, stored: DataFrame) -> DataFrame:
-    """The trips among valid arriving records that are not stored, each once.
+def unseen_trips(arriving: DataFrame, sizes: Counter[Day], table: MonthlyTable) -> DataFrame:
+    """The trips among valid arriving records that are not stored, each once, gathered by month.
 
-    One grouping both removes copies and compares the sides. Only the stored trips that are likely
-    to have come again enter that shuffle, so its size follows from what arrives.
+    One shuffle removes copies, compares the sides and gathers the months. On the days with few
+    arrivals by their ``sizes``, only stored trips that are likely to have come again enter it. The
+    busy days are compared whole, since their trips would fill up the filter that tells so.
     """
-    sides = [(arriving, False), (likely_matches(stored, arriving, TRIP_KEY), True)]
-    return (
-        stack(trips.select(*TRIP_KEY, F.lit(known).alias("known")) for trips, known in sides)
-        .groupBy(*TRIP_KEY)
-        .agg(F.bool_or("known").alias("known"))
-        .where(~F.col("known"))
-        .drop("known")
-    )
+    quiet, stored = _quiet_days(sizes), []
+    if busy := sizes.keys() - quiet:
+        stored.append(table.read_days(_as_dates(busy)))
+        sizes = sizes + rows_by_day(stored[0])
+    late = arriving.where(on_days(quiet)) if busy else arriving
+    stored.append(likely_matches(table.read_days(_as_dates(quiet)), late, TRIP_KEY))
+
+    def unknown(trips: DataFrame) -> DataFrame:
+        copies = trips.groupBy(*trips.drop("known").columns)
+        return copies.agg(F.bool_or("known").alias("known")).where("NOT known").drop("known")
+
+    sides = [(arriving, False), (stack(stored), True)]
+    both = stack(trips.select(*TRIP_KEY, F.lit(known).alias("known")) for trips, known in sides)
+    return merge_by_month(both, sizes, unknown)
+
+
+def _quiet_days(sizes: Counter[Day]) -> set[Day]:
+    fewest, most = FILTERED_TRIPS
+    room = min(max(sizes.total() // 10, fewest), most)
+    days = sorted(sizes, key=lambda day: (sizes[day], day))
+    return {day for day, rows in zip(days, accumulate(map(sizes.get, days))) if rows <= room}
+
+
+def _as_dates(days: Iterable[Day]) -> set[FleetDay]:
+    return {FleetDay(day.cab_color, EPOCH + timedelta(days=day.number)) for day in days}

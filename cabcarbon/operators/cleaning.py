@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cabcarbon.config import DEFAULTS, CleaningLimits, Settings
 from cabcarbon.functions.clock import whole_seconds_between
 from cabcarbon.functions.trips import picked_up_in
+from cabcarbon.operators.day_runs import merge_by_month, rows_by_day
 from cabcarbon.operators.frames import repeat_rows
 from cabcarbon.schemas import RAW_TRIP, TRIP_KEY
 
@@ -42,13 +43,21 @@ def is_invalid(limits: CleaningLimits) -> Column:
     return ~is_valid(limits).eqNullSafe(True)
 
 
-def clean(raw: DataFrame, limits: CleaningLimits = DEFAULTS.limits) -> DataFrame:
+def clean(
+    raw: DataFrame, limits: CleaningLimits = DEFAULTS.limits, by_month: bool = False
+) -> DataFrame:
     """The valid trips among raw records, each once.
 
     Rules are applied in the scan, and copies collapse within each task before the shuffle, so a
     stuck meter that repeats one record a billion times sends only one row per task.
+
+    With ``by_month``, the trips also come gathered for a monthly table. The records of each day are
+    then counted first, and only on very large days do copies collapse before they are shuffled.
     """
-    return raw.where(is_valid(limits)).select(*TRIP_KEY).distinct()
+    valid = raw.where(is_valid(limits)).select(*TRIP_KEY)
+    if by_month:
+        return merge_by_month(valid, rows_by_day(raw), lambda trips: trips.distinct())
+    return valid.distinct()
 
 
 def rule_violations(limits: CleaningLimits) -> dict[str, Column]:

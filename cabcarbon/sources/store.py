@@ -62,8 +62,8 @@ class Store:
 
     The main line is ``raw`` → ``clean`` → ``enriched`` → ``reports``. Files that arrive or are
     corrected after the load are kept in ``later_files`` and take the place of their originals.
-    Raw trips that a stream brought have its ``batch``, and appended enriched trips the version
-    that they were ``added_in``.
+    Raw trips that a stream brought have its ``batch``, and appended clean and enriched trips the
+    version that they were ``added_in``.
     """
 
     def __init__(self, spark: SparkSession, path: str, settings: Settings = DEFAULTS) -> None:
@@ -86,7 +86,7 @@ class Store:
 
         loaded = [self.raw, self.later_files]
         self.clean = self._monthly(
-            "clean_trips", CLEAN_TRIP, loaded, cleaning, first_delivery="int"
+            "clean_trips", CLEAN_TRIP, loaded, cleaning, first_delivery="int", added_in="string"
         )
         cleaned = [*loaded, self.clean]
         self.checks = self._plain("cleaning_checks", CLEANING_CHECK, [], cleaned, cleaning)

@@ -1,6 +1,7 @@
 """Parquet tables with a declared schema, and the two layouts in which trips are kept."""
 
 from collections.abc import Collection, Sequence
+from contextlib import nullcontext
 from datetime import date
 from typing import NamedTuple
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from cabcarbon.functions.trips import pickup_month, pickup_year
 from cabcarbon.operators.frames import empty_frame
 from cabcarbon.schemas import Schema, ddl
+from cabcarbon.sizing import small_splits
 from cabcarbon.sources.filesystem import FileSystem, escape_glob
 
 MONTH_FOLDERS: Schema = {"cab_color": "string", "pickup_year": "int", "month_start": "date"}
@@ -82,6 +84,8 @@ def gather_months(trips: DataFrame) -> DataFrame:
 class Table:
     """A Parquet folder. Its schema is declared, so it is the same with rows as without."""
 
+    _sorts_rows = False
+
     def __init__(
         self, spark: SparkSession, path: str, schema: Schema, partition_by: Sequence[str] = ()
     ) -> None:
@@ -96,17 +100,17 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table. Columns that the rows lack read back as null."""
-        self._writer(rows, "static").parquet(self.path, mode="overwrite")
+        self._save(self._writer(rows, "static"), "overwrite")
 
     def replace_partitions(self, rows: DataFrame, max_file_rows: int = 0) -> None:
         """Replace the partitions that the rows fall in, and leave all others untouched."""
         writer = self._writer(rows, "dynamic").option("maxRecordsPerFile", max_file_rows)
-        writer.parquet(self.path, mode="overwrite")
+        self._save(writer, "overwrite")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. A task's rows for a partition are one file, so they land together or not."""
         writer = self._writer(rows, "static").option("maxRecordsPerFile", 0)
-        writer.parquet(self.path, mode="append")
+        self._save(writer, "append")
 
     def empty(self) -> None:
         """Replace the whole table by no rows."""
@@ -136,6 +140,11 @@ class Table:
         writer = declared.write.partitionBy(*self.partition_by)
         return writer.options(partitionOverwriteMode=overwrite_mode, **NO_CHECKSUM_FILES)
 
+    def _save(self, writer: DataFrameWriter, mode: str) -> None:
+        # A split of the usual size has too many trips to be sorted in memory.
+        with small_splits(self.spark) if self._sorts_rows else nullcontext():
+            writer.parquet(self.path, mode=mode)
+
 
 class RecordTable(Table):
     """Raw records, kept as they were delivered, since a load should not need a shuffle.
@@ -144,6 +153,8 @@ class RecordTable(Table):
     that filters on ``file_id`` or ``month_start`` skip the pages of all others.
     """
 
+    _sorts_rows = True
+
     def __init__(
         self, spark: SparkSession, path: str, schema: Schema, partition_by: Sequence[str]
     ) -> None:
@@ -164,6 +175,8 @@ class MonthlyTable(Table):
     Files are ordered by ``pickup_day``, so that a reader of a few days skips the pages of others.
     """
 
+    _sorts_rows = True
+
     def __init__(self, spark: SparkSession, path: str, schema: Schema) -> None:
         columns = schema | {"pickup_day": "date"} | MONTH_FOLDERS
         super().__init__(spark, path, columns, list(MONTH_FOLDERS))

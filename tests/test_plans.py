@@ -80,7 +80,7 @@ def test_the_cleaning_job_checks_for_duplicates_without_shuffling_whole_trips(sp
     written = shuffles_of(spark, lambda: run_cleaning(store))
     trips = store.clean.read().count()
     hashes, *whole = sorted(shuffle.bytes for shuffle in written if shuffle.rows >= trips)
-    assert len(whole) == 2 and hashes < whole[0] / 2
+    assert len(whole) == 1 and hashes < whole[0] / 2
 
 
 @pytest.mark.parametrize(
