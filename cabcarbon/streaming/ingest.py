@@ -12,14 +12,13 @@ from cabcarbon.operators.cleaning import clean
 from cabcarbon.operators.enrichment import enrich
 from cabcarbon.operators.frames import empty_frame, values_frame
 from cabcarbon.schemas import FACTOR, LOADED_TRIP
-from cabcarbon.session import cached
 from cabcarbon.sources.additions import Additions
 from cabcarbon.sources.filesystem import FileSystem
 from cabcarbon.sources.keyed_table import KeyedTable
 from cabcarbon.sources.landing import Delivery, file_id
 from cabcarbon.sources.stage import StageNotReadyError, appends_between
 from cabcarbon.sources.store import StageTable, Store
-from cabcarbon.sources.tables import LOAD_BATCH, gather_months
+from cabcarbon.sources.tables import LOAD_BATCH
 from cabcarbon.streaming.feed import TripFeed
 
 
@@ -39,7 +38,9 @@ def load_arriving_trips(
     def store_batch(deliveries: list[Delivery], number: int) -> None:
         if not (deliveries := _not_loaded(store, deliveries)):
             return
-        with cached(feed.raw_trips(deliveries)) as records, ExitStack() as updates:
+        # Reading landed files again costs far less than caching their records.
+        records = feed.raw_trips(deliveries)
+        with ExitStack() as updates:
             if store.clean.stage.can_be_updated_by(job):
                 unchanged = without_reissued_files(store, records)
                 updates.enter_context(extending_stages(store, unchanged, job))
@@ -79,7 +80,7 @@ def enrich_arriving_trips(
 
     def make_current(store: Store) -> None:
         if not store.clean.stage.is_current():
-            store.clean.replace(gather_months(clean(store.current_raw(), feed.settings.limits)))
+            store.clean.replace(clean(store.current_raw(), feed.settings.limits, by_month=True))
         if not store.enriched.stage.is_current():
             store.enriched.replace(
                 enrich(clean_in_period(store), store.factors.read(), feed.settings)

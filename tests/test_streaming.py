@@ -241,3 +241,11 @@ def test_spells_equal_those_from_sorting_all_trips(deliver, data, thirds, awkwar
 
     stored = deliver(zones.track_spells, *thirds, lookup=data.factors())
     assert rows_of(stored.drop("total_co2_kg")) == list(expected.itertuples(index=False))
+
+
+def test_a_batch_is_neither_cached_nor_checkpointed(spark, deliver, monkeypatch):
+    lookup = lookup_frame(spark)
+    for method in ("persist", "checkpoint"):
+        monkeypatch.setattr(type(lookup), method, None)
+    means = deliver(totals.track_bucket_means, [trip()], [trip(), trip(miles=5.0)], lookup=lookup)
+    assert rows_of(means, "trips", "avg_co2") == [(2, 3.0)] * 4
