@@ -126,7 +126,8 @@ def _scan_by_layout(
         records = spark.read.parquet(*map(escape_glob, layouts[layout]))
         name = _delivery_name(layout.is_folder)
         own_id = {"file_id"} & wanted & {column.lower() for column in records.columns}
-        year = F.split_part(name, F.lit("/"), F.lit(2)).cast("int")
+        # split_part would compile a pattern for every record.
+        year = F.substring_index(F.substring_index(name, "/", 2), "/", -1).cast("int")
         origin = [F.coalesce(*own_id, file_id(name)), F.substring_index(name, "/", -1), year]
         return records.withColumns(dict(zip(ORIGIN, origin)))
 

@@ -92,3 +92,11 @@ def test_a_report_is_one_ordered_file_that_reads_back_exactly(spark, tmp_path):
 def test_an_empty_report_writes_no_file(spark, tmp_path):
     assert not write_report(spark.range(0), ["id"], str(tmp_path), "nothing")
     assert list(tmp_path.iterdir()) == []
+
+
+def test_the_year_of_a_file_is_found_without_splitting_its_name_per_record(spark, tmp_path, capsys):
+    write_parquet(tmp_path / "yellow/2020/a b.parquet", [(NOON, NOON)], TIMES)
+    records = LandingFolder(spark, str(tmp_path)).raw_trips()
+    records.explain("formatted")
+    assert "split" not in capsys.readouterr().out.lower()
+    assert rows_of(records, "folder_year", "file_name") == [(2020, "a b.parquet")]
