@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from cabcarbon.functions.clock import MICROS_PER_SECOND, epoch_micros, epoch_seconds, slot_of
 from cabcarbon.operators.components import connected_components
-from cabcarbon.operators.joins import join_lookup
+from cabcarbon.operators.joins import likely_matches
 from cabcarbon.schemas import TRIP_KEY
-from cabcarbon.session import materialize
+from cabcarbon.session import materialize, snapshot
+from cabcarbon.sizing import bounded_tasks
 
 TIMES = ["pickup_datetime", "dropoff_datetime"]
 SIGNATURE = [name for name in TRIP_KEY if name not in TIMES]
@@ -29,6 +30,9 @@ STRETCH = 1440
 # A crowded cell is sorted in strips this wide, which hold at most as many different pickups.
 STRIP_MICROS = 100_000
 
+# Company is sought in slots of this many tolerances, so that few trips reach into a second one.
+SLOT_TOLERANCES = 8
+
 
 def drifted_copies(valid_trips: DataFrame, tolerance_seconds: int = 60) -> DataFrame:
     """Each trip in a cluster of two or more, with the cluster's size and its earliest trip.
@@ -38,12 +42,13 @@ def drifted_copies(valid_trips: DataFrame, tolerance_seconds: int = 60) -> DataF
     """
     reach = tolerance_seconds * MICROS_PER_SECOND
     pickup, dropoff = (epoch_micros(F.col(name)) for name in TIMES)
-    points = materialize(
-        _with_company(valid_trips.select(*TRIP_KEY), tolerance_seconds)
-        .distinct()
-        .withColumns({"signature": F.struct(*SIGNATURE), "x": pickup, "y": dropoff})
-        .withColumn("cell", _xy(slot_of(F.col("x"), reach), slot_of(F.col("y"), reach)))
-    )
+    with bounded_tasks(valid_trips):
+        points = materialize(
+            _with_company(valid_trips.select(*TRIP_KEY), tolerance_seconds)
+            .distinct()
+            .withColumns({"signature": F.struct(*SIGNATURE), "x": pickup, "y": dropoff})
+            .withColumn("cell", _xy(slot_of(F.col("x"), reach), slot_of(F.col("y"), reach)))
+        )
     cells = points.groupBy(*PLACE).agg(
         F.count("*").alias("trips"), F.min(F.struct(*TIMES)).alias("kept")
     )
@@ -67,27 +72,21 @@ def _xy(x: Column, y: Column) -> Column:
 
 
 def _with_company(trips: DataFrame, tolerance_seconds: int) -> DataFrame:
-    """The trips that may have a link: one with other times starts in the same or the next slot.
+    """The trips that may have a link: they reach into a slot together with one of other times.
 
-    Only a hash of the signature is shuffled. A collision can add a candidate but never lose one.
+    Only a hash of signature and slot is shuffled, and then the trips that pass a Bloom filter. A
+    collision can add a candidate but never lose one. A trip may be returned twice.
     """
-    slot = F.col("slot")
-    keyed = trips.withColumns(
-        {
-            # Adding zero turns -0.0 into 0.0, so that equal amounts hash alike.
-            "hash": F.xxhash64(*SIGNATURE[:-1], F.col("total_amount") + 0.0),
-            "slot": slot_of(epoch_seconds(F.col("pickup_datetime")), tolerance_seconds),
-        }
-    )
+    second, width = epoch_seconds(F.col("pickup_datetime")), SLOT_TOLERANCES * tolerance_seconds
+    slots = F.sequence(slot_of(second, width), slot_of(second + tolerance_seconds, width))
+    # Adding zero turns -0.0 into 0.0, so that equal amounts hash alike.
+    hashed = F.xxhash64(*SIGNATURE[:-1], F.col("total_amount") + 0.0, "slot")
+    keyed = trips.withColumn("slot", F.explode(slots)).withColumn("hash", hashed)
     varies = [F.min(name) != F.max(name) for name in TIMES]
-    crowded = (
-        keyed.select("hash", *TIMES, F.explode(F.array(slot, slot + 1)).alias("slot"))
-        .groupBy("hash", "slot")
-        .agg(F.greatest(*varies).alias("crowded"))
-        .where("crowded")
-        .select("hash", F.explode(F.array(slot - 1, slot)).alias("slot"))
-    )
-    return join_lookup(keyed, materialize(crowded), ["hash", "slot"], "left_semi").select(*TRIP_KEY)
+    company = keyed.groupBy("hash").agg(F.greatest(*varies).alias("crowded"))
+    crowded = snapshot(company.where("crowded").select("hash"))
+    candidates = likely_matches(keyed, crowded, ["hash"])
+    return candidates.join(crowded, "hash", "left_semi").select(*TRIP_KEY)
 
 
 def _earlier_links(points: DataFrame, reach: int) -> DataFrame:

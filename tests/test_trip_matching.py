@@ -10,7 +10,7 @@ from cabcarbon.analysis.activity import daily_peaks, hourly_inventory
 from cabcarbon.analysis.near_duplicates import drifted_copies
 from cabcarbon.analysis.pooling import poolable_by_month
 from tests.builders import clean_frame, reportable_frame, trip
-from tests.comparing import column_of, rows_of
+from tests.comparing import column_of, rows_of, shuffles_of
 
 MIDNIGHT = datetime(2020, 3, 1)
 
@@ -112,3 +112,13 @@ def test_co2_is_spread_over_the_hours_driven(spark):
         (MIDNIGHT, 1, 4.0),
         (after(7200), 1, 4.0),
     ]
+
+
+def test_lone_trips_are_shuffled_about_once_and_no_copy_is_lost_between_slots(spark):
+    lone = [trip(after(1201 * step)) for step in range(4000)]
+    written = shuffles_of(spark, lambda: drifted_copies(clean_frame(spark, lone)).collect())
+    assert sum(shuffle.rows for shuffle in written) < 1.25 * len(lone)
+
+    copies = [trip(after(1201 * step + 60)) for step in range(500)]
+    found = drifted_copies(clean_frame(spark, lone + copies))
+    assert column_of(found, "cluster_size") == [2] * 1000
