@@ -12,6 +12,7 @@ from cabcarbon.operators.cleaning import clean
 from cabcarbon.operators.enrichment import enrich
 from cabcarbon.operators.frames import empty_frame, values_frame
 from cabcarbon.schemas import FACTOR, LOADED_TRIP
+from cabcarbon.sizing import bounded_tasks
 from cabcarbon.sources.additions import Additions
 from cabcarbon.sources.filesystem import FileSystem
 from cabcarbon.sources.keyed_table import KeyedTable
@@ -121,7 +122,9 @@ def follow_enriched_trips(
             ), position["change"] + 1
         else:
             return
-        table.upsert(revise(added, number), number)
+        changes = revise(added, number)
+        with bounded_tasks(changes):
+            table.upsert(changes, number)
         storage.write_note(bookmark, {"version": version, "change": number, "recipe": recipe})
 
     enrich_arriving_trips(feed, lookup, store_dir, catch_up)

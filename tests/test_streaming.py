@@ -249,3 +249,23 @@ def test_a_batch_is_neither_cached_nor_checkpointed(spark, deliver, monkeypatch)
         monkeypatch.setattr(type(lookup), method, None)
     means = deliver(totals.track_bucket_means, [trip()], [trip(), trip(miles=5.0)], lookup=lookup)
     assert rows_of(means, "trips", "avg_co2") == [(2, 3.0)] * 4
+
+
+@pytest.fixture
+def upsert_partitions(spark, monkeypatch):
+    """The shuffle partitions of each upsert, if a task may read only a kilobyte."""
+    partitions, upsert = [], KeyedTable.upsert
+
+    def watched(*arguments):
+        partitions.append(int(spark.conf.get("spark.sql.shuffle.partitions")))
+        upsert(*arguments)
+
+    monkeypatch.setattr("cabcarbon.sizing.TASK_BYTES", 1024)
+    monkeypatch.setattr(KeyedTable, "upsert", watched)
+    return partitions
+
+
+def test_spells_are_revised_by_more_tasks_as_the_trips_grow(spark, deliver, upsert_partitions):
+    spells = deliver(zones.track_spells, [trip(), trip(miles=5.0)], lookup=lookup_frame(spark))
+    assert rows_of(spells, "trips", "total_co2_kg") == [(2, 6.0)]
+    assert upsert_partitions[1] > upsert_partitions[0]
