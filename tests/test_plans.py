@@ -149,3 +149,18 @@ def test_two_passes_over_the_trips_share_one_scan(spark, small_dir, plan_of, nam
 def test_no_query_needs_all_pairs_one_partition_or_python(spark, small_dir, plan_of, name):
     plan = plan_of(QUERIES[name](spark, small_dir))
     assert not re.findall("CartesianProduct|NestedLoopJoin|SinglePartition|EvalPython", plan)
+
+
+def shuffled_rows(spark, action):
+    return sum(shuffle.rows for shuffle in shuffles_of(spark, action))
+
+
+def test_arriving_trips_are_shuffled_once_on_their_way_to_the_enriched_table(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    store.factors.replace(lookup_frame(spark))
+    store.clean.replace(raw_frame(spark, [trip()]))
+    store.enriched.replace(enrich(store.clean.read(), store.factors.read()))
+    batch = raw_frame(spark, [trip(miles=n / 100) for n in range(1, 2001)])
+    # Each trip also adds a word to the Bloom filter.
+    assert shuffled_rows(spark, lambda: merge_delivery(store, batch, 2)) < 2 * 2000 + 50
+    assert store.enriched.read().count() == 2000
