@@ -15,10 +15,10 @@ from cabcarbon.operators.enrichment import enrich
 from cabcarbon.operators.frames import stack
 from cabcarbon.operators.joins import join_lookup, prune_by
 from cabcarbon.operators.reissues import FILE, VERSION, newer_revisions, replace_files
-from cabcarbon.session import cached, materialize
+from cabcarbon.session import materialize
 from cabcarbon.sources.keyed_table import KeyedTable
-from cabcarbon.sources.store import Store
-from cabcarbon.sources.tables import FleetMonth, gather_months, in_months, rows_by_month, with_month
+from cabcarbon.sources.store import StageTable, Store
+from cabcarbon.sources.tables import FleetMonth, in_months, rows_by_month, with_month
 
 log = logging.getLogger(__name__)
 
@@ -58,18 +58,23 @@ def apply_reissues(store: Store, reissued: DataFrame) -> set[FleetMonth]:
 
 
 def _rebuild_months(store: Store, raw: DataFrame, months: set[FleetMonth]) -> None:
-    settings = store.settings
+    settings, lookup = store.settings, store.factors.read()
     records = raw.where(in_months(months))
-    with cached(gather_months(clean(records, settings.limits))) as clean_trips:
-        emptied = months - rows_by_month(clean_trips).keys()
-        enriched = enrich(clean_trips, store.factors.read(), settings)
-        for stored, trips in [(store.clean, clean_trips), (store.enriched, enriched)]:
-            if stored.stage.exists():
-                stored.table.replace_partitions(trips)
-                stored.table.empty_months(emptied)
-        if store.monthly_totals.stage.exists():
-            totals = reports.monthly_totals(reports.reportable(enriched, settings))
-            upsert_totals(store.monthly_totals.table, totals, months)
+    emptied = months - rows_by_month(records.where(is_valid(settings.limits))).keys()
+
+    def through(stored: StageTable, trips: DataFrame) -> DataFrame:
+        """Store the trips if the store keeps their stage, so that the next one can read them."""
+        if not stored.stage.exists():
+            return trips
+        stored.table.replace_partitions(trips)
+        stored.table.empty_months(emptied)
+        return stored.table.read_months(months).select(*stored.columns)
+
+    clean_trips = through(store.clean, clean(records, settings.limits, by_month=True))
+    enriched = through(store.enriched, enrich(clean_trips, lookup, settings))
+    if store.monthly_totals.stage.exists():
+        totals = reports.monthly_totals(reports.reportable(enriched, settings))
+        upsert_totals(store.monthly_totals.table, totals, months)
 
 
 def upsert_totals(table: KeyedTable, totals: DataFrame, months: Collection[FleetMonth]) -> None:

@@ -12,7 +12,6 @@ from cabcarbon.operators.enrichment import enrich
 from cabcarbon.operators.factors import accepted_editions
 from cabcarbon.sources.source_folder import SourceFolder
 from cabcarbon.sources.store import Store
-from cabcarbon.sources.tables import gather_months
 
 
 class TripData:
@@ -42,18 +41,18 @@ class TripData:
     def raw(self) -> DataFrame:
         return self.store.current_raw() if self._has("raw") else self.source.raw_trips()
 
-    def clean(self) -> DataFrame:
+    def clean(self, by_month: bool = False) -> DataFrame:
         if self._has("clean"):
             return self.store.clean.read()
-        return clean(self.raw(), self.settings.limits)
+        return clean(self.raw(), self.settings.limits, by_month)
 
     def clean_in_period(self) -> DataFrame:
         return self.clean().where(picked_up_in(self.settings.period))
 
-    def enriched(self) -> DataFrame:
+    def enriched(self, by_month: bool = False) -> DataFrame:
         if self._has("enriched"):
             return self.store.enriched.read()
-        return enrich(self.clean(), self.factors(), self.settings)
+        return enrich(self.clean(by_month), self.factors(), self.settings)
 
     def reportable(self) -> DataFrame:
         return reports.reportable(self.enriched(), self.settings)
@@ -70,9 +69,8 @@ class TripData:
             table = getattr(self.store, name)
             if table.stage.is_current():
                 continue
-            rows = getattr(self, name)()
-            is_scattered = name in ("clean", "enriched") and not self._has("clean")
-            table.replace(gather_months(rows) if is_scattered else rows)
+            derive = getattr(self, name)
+            table.replace(derive(by_month=True) if name in ("clean", "enriched") else derive())
         return self.store
 
     def _has(self, stage: str) -> bool:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cabcarbon import Settings
 from cabcarbon.jobs.clean import run_cleaning
 from cabcarbon.jobs.merge import merge_delivery
+from cabcarbon.jobs.reissue import apply_reissues
 from cabcarbon.operators.enrichment import enrich
 from cabcarbon.plans.catalog import QUERIES
 from cabcarbon.plans.trip_data import TripData
@@ -18,7 +19,7 @@ from cabcarbon.sources.keyed_table import KeyedTable
 from cabcarbon.sources.store import Store
 from cabcarbon.sources.tables import FleetMonth, in_months
 from cabcarbon.streaming.zones import trips_near
-from tests.builders import lookup_frame, raw_frame, trip
+from tests.builders import lookup_frame, raw_frame, reissued_frame, trip
 from tests.comparing import shuffles_of
 
 FEBRUARY = FleetMonth("yellow", date(2020, 2, 1))
@@ -164,3 +165,13 @@ def test_arriving_trips_are_shuffled_once_on_their_way_to_the_enriched_table(spa
     # Each trip also adds a word to the Bloom filter.
     assert shuffled_rows(spark, lambda: merge_delivery(store, batch, 2)) < 2 * 2000 + 50
     assert store.enriched.read().count() == 2000
+
+
+def test_a_reissue_shuffles_the_trips_of_its_months_once(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    store.factors.replace(lookup_frame(spark))
+    store.raw.replace(raw_frame(spark, [trip(miles=n / 100) for n in range(1, 2001)]))
+    store.enriched.replace(enrich(store.raw.read(), store.factors.read()))
+    reissued = reissued_frame(spark, [trip(miles=50.0, file_id=2)])
+    assert shuffled_rows(spark, lambda: apply_reissues(store, reissued)) < 2100
+    assert store.enriched.read().count() == 2001
