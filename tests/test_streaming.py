@@ -269,3 +269,9 @@ def test_spells_are_revised_by_more_tasks_as_the_trips_grow(spark, deliver, upse
     spells = deliver(zones.track_spells, [trip(), trip(miles=5.0)], lookup=lookup_frame(spark))
     assert rows_of(spells, "trips", "total_co2_kg") == [(2, 6.0)]
     assert upsert_partitions[1] > upsert_partitions[0]
+
+
+def test_hotspots_are_revised_by_more_tasks_as_the_trips_grow(spark, deliver, upsert_partitions):
+    hotspots = deliver(zones.track_hotspots, [trip(miles=30.0)], lookup=lookup_frame(spark))
+    assert rows_of(hotspots, "trips", "total_co2_kg") == [(1, 12.0)] * 4
+    assert upsert_partitions[1] > upsert_partitions[0]
