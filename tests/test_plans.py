@@ -175,3 +175,8 @@ def test_a_reissue_shuffles_the_trips_of_its_months_once(spark, tmp_path):
     reissued = reissued_frame(spark, [trip(miles=50.0, file_id=2)])
     assert shuffled_rows(spark, lambda: apply_reissues(store, reissued)) < 2100
     assert store.enriched.read().count() == 2001
+
+
+def test_the_enrichment_query_shuffles_its_trips_once(spark, medium_dir):
+    records = TripData(spark, medium_dir).raw().count()
+    assert shuffled_rows(spark, lambda: QUERIES["enrich_trips"](spark, medium_dir)) < 1.3 * records
