@@ -35,7 +35,9 @@ def is_finite(value: Column) -> Column:
 
 def clamp(value: Column, low: float, high: float) -> Column:
     """The nearest value from ``low`` to ``high``. Null stays null."""
-    return F.when(value < low, float(low)).when(value > high, float(high)).otherwise(value)
+    # Spark computes the value once here. In the branches of a CASE, it would do so for each.
+    nearest = F.least(F.greatest(value, F.lit(float(low))), F.lit(float(high)))
+    return nearest * F.when(value.isNotNull(), 1.0)
 
 
 def sum_where(condition: Column, value: Column) -> Column:

@@ -135,7 +135,7 @@ def _sum_moments(
         for moment, sizes, column in zip(moments, knots, batch.columns):
             values = column.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(sizes) + 2)
             values = values[np.isfinite(values).all(axis=1)]
-            design = _design(values[:, 2:], sizes, values[:, 1]) * np.sqrt(values[:, :1])
+            design = _design(values[:, 2:], sizes, values[:, 1], np.sqrt(values[:, 0]))
             moment += design.T @ design
     for model, moment in enumerate(moments):
         cells = np.flatnonzero(moment).astype("int32")
@@ -144,14 +144,16 @@ def _sum_moments(
         )
 
 
-def _design(positions: np.ndarray, sizes: Sequence[int], target: np.ndarray) -> np.ndarray:
+def _design(
+    positions: np.ndarray, sizes: Sequence[int], target: np.ndarray, scale: np.ndarray
+) -> np.ndarray:
     design = np.zeros((len(target), sum(sizes) + 2))
-    design[:, 0], design[:, -1] = 1, target
+    design[:, 0], design[:, -1] = scale, target * scale
     rows, first = np.arange(len(target)), 1
     for position, size in zip(positions.T, sizes):
         knot = np.minimum(position.astype(int), size - 2)
-        design[rows, first + knot] = knot + 1 - position
-        design[rows, first + knot + 1] = position - knot
+        design[rows, first + knot] = (knot + 1 - position) * scale
+        design[rows, first + knot + 1] = (position - knot) * scale
         first += size
     return design
 

@@ -105,3 +105,10 @@ def test_co2_totals_are_exact_in_any_order(spark):
 def test_co2_totals_keep_fractions_of_a_milligram(spark):
     values = frame(spark, [(4e-7,)] * 10, {"kg": "double"})
     assert values.agg(total_kg("kg")).first()[0] == pytest.approx(4e-6)
+
+
+def test_nested_clamps_compute_their_value_once(spark, capsys):
+    values = spark.range(3).select(clamp(2 * clamp(F.exp("id"), 2, 5), 0, 9))
+    values.explain("codegen")
+    assert capsys.readouterr().out.count("Math.exp") == 1
+    assert [value for (value,) in values.collect()] == pytest.approx([4, 2 * math.e, 9])
