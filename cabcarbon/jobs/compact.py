@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cabcarbon.operators.joins import join_lookup
 from cabcarbon.session import materialize
+from cabcarbon.sizing import bounded_tasks
 from cabcarbon.sources.filesystem import escape_glob
 from cabcarbon.sources.store import StageTable
 from cabcarbon.sources.tables import FleetMonth, MonthlyTable, Table
@@ -34,8 +35,9 @@ def compact(
     )
 
     def put_back() -> None:
-        with stored.stage.rearranging():
-            table.replace_partitions(aside.read().repartition(*MONTH, "file_no"), max_file_rows)
+        rows = aside.read()
+        with stored.stage.rearranging(), bounded_tasks(rows):
+            table.replace_partitions(rows.repartition(*MONTH, "file_no"), max_file_rows)
         aside.empty()
 
     if stored.stage.is_half_rearranged():

@@ -17,6 +17,7 @@ from cabcarbon.operators.cleaning import clean
 from cabcarbon.operators.enrichment import enrich
 from cabcarbon.operators.reports import monthly_totals, reportable
 from cabcarbon.schemas import EDITION_LINE
+from cabcarbon.session import session_setting
 from cabcarbon.sources.keyed_table import KeyedTable
 from cabcarbon.sources.stage import StageNotReadyError
 from cabcarbon.sources.store import Store
@@ -267,3 +268,19 @@ def test_a_compaction_that_died_while_replacing_a_month_loses_nothing(scattered,
     compact(scattered)
     assert_same_rows(scattered.read(), rows)
     assert column_of(file_counts(scattered.table), "files") == [1] * 5
+
+
+def test_compaction_has_more_tasks_than_the_session_if_its_files_need_them(
+    spark, tmp_path, monkeypatch
+):
+    stored = Store(spark, str(tmp_path)).clean
+    with stored.stage.rebuilding():
+        for day in (10, 20):
+            trips = [trip(f"2020-{month:02}-{day}") for month in range(1, 13)]
+            stored.table.append(raw_frame(spark, trips))
+    monkeypatch.setattr("cabcarbon.sizing.TASK_BYTES", 4096)
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
+        compact(stored)
+    tasks = [re.search(r"part-(\d+)", path)[1] for path in stored.read().inputFiles()]
+    assert (stored.read().count(), len(tasks)) == (24, 12)
+    assert len(set(tasks)) > int(spark.conf.get("spark.sql.shuffle.partitions"))
