@@ -12,7 +12,6 @@ from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 
 from cabcarbon.llm.learning import Adam, Weights, random_matrix, sigmoid
 from cabcarbon.llm.text import offsets_of
@@ -26,6 +25,8 @@ MIN_UPDATES = 96
 SYMBOLS_PER_WINDOW = 8192
 
 _EPSILON = 1e-4
+# The states and weights of so many forks stay in the processor's cache.
+_FORKS_PER_PASS = 4096
 
 
 def initial_weights(
@@ -103,9 +104,9 @@ class _Prediction:
         count, members, _ = weights["member"].shape
         self._weights = weights
         self._order = np.argsort(targets, kind="stable")
-        self._states = states.take(self._order, axis=0)
-        self._chosen = np.divmod(targets[self._order].astype(np.intp), members)
-        bounds = pairwise(np.searchsorted(self._chosen[0], np.arange(count + 1)).tolist())
+        self._states, self._places = states.take(self._order, axis=0), _inverse(self._order)
+        chosen = np.divmod(targets[self._order].astype(np.intp), members)
+        bounds = pairwise(np.searchsorted(chosen[0], np.arange(count + 1)).tolist())
         self._classes = [(n, slice(*ends)) for n, ends in enumerate(bounds) if ends[0] < ends[1]]
 
         of_class = weights["class"] @ self._states.T
@@ -118,19 +119,21 @@ class _Prediction:
                 out=of_member[:, rows],
             )
         self._odds, self._totals = (of_class, of_member), []
-        self.log_probabilities = np.zeros(len(targets))
-        for logits, chosen in zip(self._odds, self._chosen):
+        self._cells = [row * len(targets) + np.arange(len(targets)) for row in chosen]
+        in_order = np.zeros(len(targets))
+        for logits, cells in zip(self._odds, self._cells):
             logits -= logits.max(axis=0)
-            own = logits[chosen, np.arange(len(targets))]
+            own = logits.take(cells)
             self._totals.append(np.exp(logits, out=logits).sum(axis=0))
-            self.log_probabilities[self._order] += own - np.log(self._totals[-1])
+            in_order += own - np.log(self._totals[-1])
+        self.log_probabilities = in_order[self._places]
 
     def backward(self, importance: np.ndarray) -> tuple[Weights, np.ndarray]:
         """Gradients of the weighted negative log-likelihood, for the weights and for the states."""
         importance = importance[self._order]
-        for odds, total, chosen in zip(self._odds, self._totals, self._chosen):
+        for odds, total, cells in zip(self._odds, self._totals, self._cells):
             odds *= importance / total
-            odds[chosen, np.arange(len(chosen))] -= importance
+            odds.put(cells, odds.take(cells) - importance)
         of_class, of_member = self._odds
         gradients = {
             "class": of_class @ self._states,
@@ -144,9 +147,7 @@ class _Prediction:
             gradients["member"][number] = errors @ self._states[rows]
             gradients["member_bias"][number, :, 0] = errors.sum(axis=1)
             of_states[rows] += errors.T @ self._weights["member"][number]
-        places = np.empty_like(self._order)
-        places[self._order] = np.arange(len(places))
-        return gradients, of_states.take(places, axis=0)
+        return gradients, of_states.take(self._places, axis=0)
 
 
 class RowGradient(NamedTuple):
@@ -171,10 +172,12 @@ class _WordPrediction(_Prediction):
         self._owners = np.concatenate([self._deepest[:width] for width in self._widths])
         forks = starts[self._owners] + np.repeat(np.arange(len(self._widths)), self._widths)
 
-        self._rows, self._sides = codes.rows[forks], codes.sides[forks]
-        self._vectors = weights["fork"].take(self._rows, axis=0)
-        self._contexts = states.take(self._owners, axis=0)
-        logits = np.einsum("ij,ij->i", self._vectors, self._contexts) + codes.biases[forks]
+        self._rows, self._sides = codes.rows.take(forks).astype(np.intp), codes.sides.take(forks)
+        self._contexts, logits = states, codes.biases.take(forks).astype(states.dtype, copy=False)
+        for first in range(0, len(forks), _FORKS_PER_PASS):
+            some = slice(first, first + _FORKS_PER_PASS)
+            vectors = weights["fork"].take(self._rows[some], axis=0)
+            logits[some] += np.einsum("ij,ij->i", vectors, states.take(self._owners[some], axis=0))
         self._margins = logits * self._sides
         turns = np.minimum(self._margins, 0) - np.log1p(np.exp(-np.abs(logits)))
         self.log_probabilities += np.bincount(self._owners, turns, len(targets))
@@ -182,17 +185,35 @@ class _WordPrediction(_Prediction):
     def backward(self, importance: np.ndarray) -> tuple[Weights, np.ndarray]:
         gradients, of_states = super().backward(importance)
         errors = -importance[self._owners] * self._sides * sigmoid(-self._margins)
-        places, rows = pd.factorize(self._rows)
-        of_rows = [np.bincount(places, errors * feature) for feature in self._contexts.T]
-        gradients["fork"] = RowGradient(rows, np.array(of_rows, of_states.dtype).T)
-
-        through_forks, pulls = np.zeros_like(of_states), self._vectors * errors[:, None]
-        for level in np.split(pulls, np.cumsum(self._widths)):
-            through_forks[: len(level)] += level
-        of_states[self._deepest] += through_forks
+        rows, places = distinct_indices(self._rows, len(self._weights["fork"]))
+        of_rows = np.empty((of_states.shape[1], len(rows)), of_states.dtype)
+        for of_feature, feature in zip(of_rows, self._contexts.T):
+            of_feature[:] = np.bincount(places, errors * feature.take(self._owners, mode="wrap"))
+        gradients["fork"] = RowGradient(rows, of_rows.T)
+
+        through_forks = np.zeros_like(of_states)
+        for start, end in pairwise(offsets_of(self._widths).tolist()):
+            vectors = self._weights["fork"].take(self._rows[start:end], axis=0)
+            through_forks[: end - start] += np.einsum("ij,i->ij", vectors, errors[start:end])
+        of_states += through_forks.take(_inverse(self._deepest), axis=0)
         return gradients, of_states
 
 
+def distinct_indices(indices: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones among indices below ``size``, in order, and each index's place in them."""
+    used, places = np.zeros(size, bool), np.empty(size, indices.dtype)
+    used[indices] = True
+    distinct = np.flatnonzero(used)
+    places[distinct] = np.arange(len(distinct))
+    return distinct, places[indices]
+
+
+def _inverse(order: np.ndarray) -> np.ndarray:
+    places = np.empty_like(order)
+    places[order] = np.arange(len(order))
+    return places
+
+
 def _predict(
     weights: Weights, run: _Unrolled, targets: np.ndarray, codes: WordCodes | None
 ) -> _Prediction:
@@ -238,9 +259,10 @@ def window_gradients(
     gradients["bias"] = of_gates.sum(axis=0).sum(axis=1, keepdims=True)
     of_embedded = (weights["input"].T @ of_gates).transpose(1, 0, 2).reshape(size, -1)
     parts, rows = run.parts.reshape(len(run.parts), -1).astype(np.intp), len(weights["embedding"])
+    features = (feature.astype(float) for feature in of_embedded)
     gradients["embedding"] = np.array(
-        [sum(np.bincount(part, row, rows) for part in parts) for row in of_embedded], state.dtype
-    ).T
+        [sum(np.bincount(part, row, rows) for part in parts) for row in features], state.dtype
+    ).T.copy()
     return -float(prediction.log_probabilities @ importance.ravel()), gradients, run.states[-1]
 
 
@@ -249,7 +271,8 @@ class Trainer:
 
     def __init__(self, weights: Weights, window: int, rate: float) -> None:
         self.weights = {name: values.copy() for name, values in weights.items()}
-        self._adam = Adam(self.weights, epsilon=_EPSILON)
+        dense = {name: values for name, values in self.weights.items() if name != "fork"}
+        self._adam = Adam(dense, epsilon=_EPSILON)
         self._fork_squares = np.zeros(len(weights.get("fork", ())), np.float32)
         self._window, self._rate = window, rate
 
@@ -257,14 +280,14 @@ class Trainer:
         """One pass over the stream, cut into lanes that each carry their state on."""
         lanes = int(np.clip(len(symbols) // (self._window * MIN_UPDATES), 1, MAX_LANES))
         padded = np.pad(symbols, (1, -len(symbols) % lanes), constant_values=END)
-        is_real = (np.arange(len(padded) - 1) < len(symbols)).astype(np.float32)
+        is_real = np.pad(np.ones(len(symbols), bool), (0, -len(symbols) % lanes))
         inputs, targets, is_real = (
             v.reshape(lanes, -1).T for v in (padded[:-1], padded[1:], is_real)
         )
         state = np.zeros((self.weights["class"].shape[1], lanes), np.float32)
         for first in range(0, len(inputs), self._window):
             steps = slice(first, first + self._window)
-            importance = is_real[steps] / np.float32(lanes * self._window)
+            importance = is_real[steps].astype(np.float32) / np.float32(lanes * self._window)
             _, gradients, state = window_gradients(
                 self.weights, inputs[steps], targets[steps], importance, state, codes
             )
@@ -278,7 +301,9 @@ class Trainer:
         """Move only the rows that a window used, each scaled by its recent gradients."""
         squares = 0.9 * self._fork_squares[rows] + 0.1 * (gradient * gradient).mean(axis=1)
         self._fork_squares[rows] = squares
-        self.weights["fork"][rows] -= gradient * (rate / (np.sqrt(squares) + _EPSILON))[:, None]
+        moved = self.weights["fork"].take(rows, axis=0)
+        moved -= (gradient.T * (rate / (np.sqrt(squares) + _EPSILON))).T
+        self.weights["fork"][rows] = moved
 
 
 def log_likelihoods(

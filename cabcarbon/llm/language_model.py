@@ -19,11 +19,19 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabcarbon.llm.gru import END, Trainer, initial_weights, log_likelihoods
+from cabcarbon.llm.gru import END, Trainer, distinct_indices, initial_weights, log_likelihoods
 from cabcarbon.llm.learning import Weights
 from cabcarbon.llm.matching import Batches
 from cabcarbon.llm.steps import Store, stored, whole_text, working_tables
-from cabcarbon.llm.text import lists_of, offsets_of, scramble, small_batches, words_of
+from cabcarbon.llm.text import (
+    lists_of,
+    offsets_of,
+    scramble,
+    slices_by_size,
+    small_batches,
+    text_slices,
+    words_of,
+)
 from cabcarbon.llm.word_tree import WordTree
 
 SMOOTHING = 0.1
@@ -35,9 +43,12 @@ ROUNDS = (1 / 16, 1 / 4, 1.0)
 
 _END_HASH = 0
 _COUNTING_BYTES = 8 << 20
+_HASHING_BYTES = 256 << 10
+_SCORING_TOKENS = 1 << 20
 _FIXED_POINT = 2**20
 _TOKENS_PER_VOTE = 1024
 _WEIGHTS_PER_BLOCK = 512
+_WEIGHTS_PER_BATCH = 256 * _WEIGHTS_PER_BLOCK
 
 
 @dataclass(frozen=True)
@@ -111,7 +122,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     all_mass = model.tokens + SMOOTHING * (model.distinct_tokens + 1)
 
     def score(batches: Batches) -> Batches:
-        for batch in batches:
+        for batch in _by_length(batches):
             stream, numbers = _stream_of(batch, common_words.value)
             lengths, counts = batch["n_tokens"].to_numpy(), tree.counts(numbers)
             starts, base = offsets_of(lengths)[:-1], np.log10((counts + SMOOTHING) / all_mass)
@@ -141,6 +152,11 @@ class _Tokens(NamedTuple):
 
     @classmethod
     def of(cls, texts: pa.Array, shape: NetworkShape) -> "_Tokens":
+        pieces = [cls._of_few(texts[rows], shape) for rows in text_slices(texts, _HASHING_BYTES)]
+        return cls(*map(np.concatenate, zip(*pieces)))
+
+    @classmethod
+    def _of_few(cls, texts: pa.Array, shape: NetworkShape) -> "_Tokens":
         words = words_of(texts, lower=True)
         last = words.starts + words.lengths - 1
         outline = words.data[words.starts].astype(np.uint32) << 16
@@ -190,16 +206,27 @@ def _encode(texts: DataFrame, model: LanguageModel, store: Store) -> DataFrame:
     return rows.join(found, "row", "left").sortWithinPartitions("row").drop("row", "rare")
 
 
+def _by_length(encoded: Batches) -> Batches:
+    """The same rows in batches of about ``_SCORING_TOKENS``, with texts of like length together."""
+    for batch in encoded:
+        lengths = batch["n_tokens"].to_numpy()
+        order = np.argsort(-lengths, kind="stable")
+        for rows in slices_by_size(lengths[order], _SCORING_TOKENS):
+            yield batch.take(np.sort(order[rows]))
+
+
 def _stream_of(encoded: pa.RecordBatch, common: _CommonWords) -> tuple[np.ndarray, np.ndarray]:
-    """All tokens as indices into their distinct numbers, and those. The end token's comes first."""
-    ranks = np.frombuffer(b"".join(encoded["ranks"].to_pylist()), "<i4")
-    numbers, rare = common.numbers[ranks], np.flatnonzero(ranks >= len(common.hashes))
+    """All tokens as indices into ascending numbers, and those. The end token's comes first."""
+    ranks = np.frombuffer(b"".join(text.as_buffer() for text in encoded["ranks"]), "<i4")
+    rare = np.flatnonzero(ranks >= len(common.hashes))
     first_rare = np.searchsorted(rare, offsets_of(encoded["n_tokens"].to_numpy()))
     text = encoded["found"].value_parent_indices().to_numpy()
     at, found = (field.to_numpy() for field in encoded["found"].flatten().flatten())
-    numbers[rare[first_rare[text] + at]] = found
-    stream, distinct = pd.factorize(numbers, sort=True, size_hint=len(common.numbers))
-    return stream.astype(np.int32), distinct
+    ranks, stream = distinct_indices(ranks, len(common.numbers))
+    numbers, places = np.unique(np.append(common.numbers[ranks], found), return_inverse=True)
+    stream = places.astype(np.int32)[stream]
+    stream[rare[first_rare[text] + at]] = places[len(ranks) :]
+    return stream, numbers
 
 
 def _count_words(texts: DataFrame, shape: NetworkShape) -> DataFrame:
@@ -271,11 +298,8 @@ def _train_round(encoded: DataFrame, model: LanguageModel, store: Store) -> Weig
             trainer.learn(stream, tree.codes(numbers))
             tokens += len(stream)
         if votes := -(-tokens // _TOKENS_PER_VOTE):
-            moves = [(trainer.weights[name] - values).ravel() for name, values in weights.items()]
-            flat = np.concatenate([*moves, [1.0]])
-            weighted = np.rint(flat * _FIXED_POINT).astype(np.int64) * votes
-            cuts = range(_WEIGHTS_PER_BLOCK, len(flat), _WEIGHTS_PER_BLOCK)
-            yield _block_rows(dict(enumerate(np.split(weighted, cuts))))
+            moves = ((trainer.weights[name] - values).ravel() for name, values in weights.items())
+            yield from _weighted_blocks(np.concatenate([*moves, [1]], dtype=np.float32), votes)
 
     def add(batches: Batches) -> Batches:
         sums = {}
@@ -298,6 +322,14 @@ def _train_round(encoded: DataFrame, model: LanguageModel, store: Store) -> Weig
     }
 
 
+def _weighted_blocks(moves: np.ndarray, votes: int) -> Batches:
+    for first in range(0, len(moves), _WEIGHTS_PER_BATCH):
+        some = moves[first : first + _WEIGHTS_PER_BATCH]
+        weighted = np.rint(some * _FIXED_POINT).astype(np.int64) * votes
+        blocks = np.split(weighted, range(_WEIGHTS_PER_BLOCK, len(some), _WEIGHTS_PER_BLOCK))
+        yield _block_rows(dict(enumerate(blocks, first // _WEIGHTS_PER_BLOCK)))
+
+
 def _block_rows(blocks: dict[int, np.ndarray]) -> pa.RecordBatch:
     values = [block.astype("<i8").tobytes() for block in blocks.values()]
     return pa.record_batch({"block": list(blocks), "values": values})

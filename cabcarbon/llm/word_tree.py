@@ -10,7 +10,9 @@ from typing import NamedTuple
 
 import numpy as np
 
-from cabcarbon.llm.text import offsets_of
+from cabcarbon.llm.text import offsets_of, run_starts
+
+_WORDS_PER_DESCENT = 8192
 
 
 class WordCodes(NamedTuple):
@@ -41,7 +43,7 @@ class WordTree:
     ) -> None:
         masses = (counts + smoothing) * sizes
         self._counts, self._bounds = counts, offsets_of(sizes)
-        self._mass_before = np.append(0, np.cumsum(masses))
+        self._edges, self._mass_before = self._bounds.astype(float), np.append(0, np.cumsum(masses))
         self.symbol_masses = np.bincount(symbols, masses)
         self.first_word = self._bounds[np.searchsorted(symbols, np.arange(symbols[-1] + 2))]
 
@@ -61,6 +63,14 @@ class WordTree:
         first_digit = len(self.symbol_masses)
         parts = np.stack([symbols, first_digit + low, first_digit + self._base + high])
 
+        cuts = range(_WORDS_PER_DESCENT, len(numbers), _WORDS_PER_DESCENT)
+        pieces = list(zip(*map(self._paths, np.split(numbers, cuts), np.split(symbols, cuts))))
+        depths, *paths = (np.concatenate(pieces.pop(0)) for _ in range(len(pieces)))
+        symbols = symbols.astype(np.min_scalar_type(first_digit))
+        return WordCodes(symbols, parts, offsets_of(depths), *paths)
+
+    def _paths(self, numbers: np.ndarray, symbols: np.ndarray) -> list[np.ndarray]:
+        """The lengths of some words' paths, and the rows, sides and biases along them."""
         levels, depths = list(self._descend(numbers, symbols)), np.zeros(len(numbers), np.int64)
         for words, *_ in levels:
             depths[words] += 1
@@ -70,22 +80,31 @@ class WordTree:
             places = bounds[words] + depth
             for path, values in zip(paths, level):
                 path[places] = values
-        return WordCodes(symbols.astype(np.min_scalar_type(first_digit)), parts, bounds, *paths)
+        return [depths, *paths]
 
     def _descend(self, numbers: np.ndarray, symbols: np.ndarray) -> Iterator[tuple]:
         """Level by level, the words that are still at a fork, and its row, side and bias."""
-        words, bounds = np.arange(len(numbers), dtype=np.int32), self._bounds.astype(float)
+        words = np.arange(len(numbers))
         start, end = self.first_word[symbols], self.first_word[symbols + 1]
         while (unsettled := end - start > 1).any():
             words, start, end = words[unsettled], start[unsettled], end[unsettled]
-            before, after = (np.interp(at, bounds, self._mass_before) for at in (start, end))
-            half = np.interp((before + after) / 2, self._mass_before, bounds)
-            fork = np.clip(np.rint(half).astype(np.int64), start + 1, end - 1)
-            middle, right = np.interp(fork, bounds, self._mass_before), numbers[words] >= fork
-
-            symbol = symbols[words]
-            place, root = fork - self.first_word[symbol] - 1, self._roots[symbol]
-            row = self._first_row[symbol] + np.where(place < root, place, root + place % root)
-            bias = np.log((after - middle) / (middle - before)).astype(np.float32)
-            yield words, row.astype(np.int32), 2 * right.astype(np.int8) - 1, bias
+            # Neighbours at the same fork share the work of finding it.
+            firsts = np.flatnonzero(run_starts(start))
+            shared = np.repeat(np.arange(len(firsts)), np.diff(firsts, append=len(words)))
+            forks = self._forks(start[firsts], end[firsts], symbols[words[firsts]])
+            fork, row, bias = (values[shared] for values in forks)
+            right = numbers[words] >= fork
+            yield words, row, 2 * right.astype(np.int8) - 1, bias
             start, end = np.where(right, fork, start), np.where(right, end, fork)
+
+    def _forks(self, start: np.ndarray, end: np.ndarray, symbol: np.ndarray) -> tuple:
+        """Where each range of numbers is halved, and the row and bias of that fork."""
+        before, after = (np.interp(at, self._edges, self._mass_before) for at in (start, end))
+        half = np.interp((before + after) / 2, self._mass_before, self._edges)
+        fork = np.clip(np.rint(half).astype(np.int64), start + 1, end - 1)
+        middle = np.interp(fork, self._edges, self._mass_before)
+
+        place, root = fork - self.first_word[symbol] - 1, self._roots[symbol]
+        row = self._first_row[symbol] + np.where(place < root, place, root + place % root)
+        bias = np.log((after - middle) / (middle - before)).astype(np.float32)
+        return fork, row.astype(np.int32), bias

@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -139,3 +140,32 @@ def test_gradients_through_the_word_tree_equal_finite_differences(word_network):
     assert_gradients_match(
         lambda moved: gru.window_gradients(moved, *window, codes)[0], weights, gradients
     )
+
+
+def test_finding_the_paths_of_many_words_takes_little_more_memory_than_the_paths():
+    tree = WordTree(np.arange(4), np.ones(4, int), np.full(4, 50_000), smoothing=0.1)
+    tracemalloc.start()
+    try:
+        codes = tree.codes(np.arange(200_000))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.7 * sum(values.nbytes for values in codes)
+    for word in (0, 8191, 8192, 199_999):
+        alone, path = tree.codes(np.array([word])), slice(*codes.bounds[word : word + 2])
+        assert all(np.array_equal(own, shared[path]) for own, shared in zip(alone[3:], codes[3:]))
+
+
+def test_a_large_batch_is_scored_in_bounded_parts_with_the_same_scores(spark, monkeypatch):
+    def bounded(weights, symbols, lengths, codes):
+        assert len(symbols) - lengths.max() <= 200
+        return gru.log_likelihoods(weights, symbols, lengths, codes)
+
+    draw = random.Random(13)
+    texts = [" ".join(prose(draw, length, 300)) for length in (*range(1, 80), 500)]
+    docs = documents(spark, texts + ODD_TEXTS).coalesce(1)
+    model = fit_language_model(docs, NetworkShape(classes=4))
+    whole = np.array(rows_of(score_documents(docs, model)))
+    monkeypatch.setattr(language_model, "_SCORING_TOKENS", 200, raising=False)
+    monkeypatch.setattr(language_model, "log_likelihoods", bounded)
+    assert np.array(rows_of(score_documents(docs, model))) == pytest.approx(whole)
