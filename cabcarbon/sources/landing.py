@@ -117,14 +117,17 @@ def _scan_by_layout(
     samples = [delivery.sample for delivery in deliveries]
     with ThreadPoolExecutor(FOOTER_READERS) as pool:
         footers = pool.map(FileSystem(spark, samples[0]).parquet_columns, samples)
-    layouts = defaultdict(list)
+    layouts, names = defaultdict(list), defaultdict(set)
     for (name, paths, sample), columns in zip(deliveries, footers):
         declared = frozenset(text for text in columns if wanted & set(text.lower().split()))
-        layouts[Layout(declared, is_folder=not sample.endswith(name))] += paths
+        layout = Layout(declared, is_folder=not sample.endswith(name))
+        layouts[layout] += paths
+        names[layout].add(name)
 
     def scan(layout: Layout) -> DataFrame:
         records = spark.read.parquet(*map(escape_glob, layouts[layout]))
-        name = _delivery_name(layout.is_folder)
+        first, *others = names[layout]
+        name = _delivery_name(layout.is_folder) if others else F.lit(first)
         own_id = {"file_id"} & wanted & {column.lower() for column in records.columns}
         # split_part would compile a pattern for every record.
         year = F.substring_index(F.substring_index(name, "/", 2), "/", -1).cast("int")

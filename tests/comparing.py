@@ -77,3 +77,10 @@ def shuffles_of(spark, action):
     numbers = {number for job in jobs() - before for number in tracker.getJobInfo(job).stageIds}
     stages = [context.statusStore().lastStageAttempt(n) for n in numbers if tracker.getStageInfo(n)]
     return [Shuffled(stage.shuffleWriteRecords(), stage.shuffleWriteBytes()) for stage in stages]
+
+
+def last_plan(spark):
+    """The physical plan of the latest action, as text."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+    return executions.last().physicalPlanDescription()
