@@ -66,7 +66,16 @@ def slot_of(ticks: Column, width: int) -> Column:
 
 
 def day_of(moment: Column) -> Column:
-    return moment.cast("date")
+    """The date of a time. A cast builds several calendar objects for each row, a division none."""
+    moment = moment.cast("timestamp_ntz")
+    days = F.call_function("div", F.unix_timestamp(moment), F.lit(86_400)).cast("int")
+    since_epoch = F.when(moment >= wall_clock(EPOCH), F.date_from_unix_date(days))
+    return since_epoch.otherwise(moment.cast("date"))
+
+
+def hour_of_day(moment: Column) -> Column:
+    seconds = F.pmod(epoch_seconds(moment.cast("timestamp_ntz")), 86_400)
+    return F.call_function("div", seconds, F.lit(3600)).cast("int")
 
 
 def month_start(moment: Column) -> Column:
@@ -76,7 +85,7 @@ def month_start(moment: Column) -> Column:
 
 def day_of_week(moment: Column) -> Column:
     """Sunday 0 to Saturday 6."""
-    return F.dayofweek(moment) - 1
+    return F.pmod(F.unix_date(day_of(moment)) + EPOCH.isoweekday(), 7)
 
 
 def is_weekend(moment: Column) -> Column:
@@ -85,8 +94,8 @@ def is_weekend(moment: Column) -> Column:
 
 # The cyclic buckets of the reports. Weeks are ISO weeks, 1 to 53.
 CALENDAR_PARTS: dict[str, Callable[[Column], Column]] = {
-    "hour_of_day": F.hour,
+    "hour_of_day": hour_of_day,
     "day_of_week": day_of_week,
-    "week_of_year": F.weekofyear,
-    "month_of_year": F.month,
+    "week_of_year": lambda moment: F.weekofyear(day_of(moment)),
+    "month_of_year": lambda moment: F.month(day_of(moment)),
 }

@@ -20,7 +20,7 @@ def fleet_order(settings: Settings) -> Column:
 
 
 def pickup_year() -> Column:
-    return F.year("pickup_datetime").alias("pickup_year")
+    return F.year(pickup_day()).alias("pickup_year")
 
 
 def pickup_month() -> Column:

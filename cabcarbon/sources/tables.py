@@ -1,16 +1,16 @@
 """Parquet tables with a declared schema, and the two layouts in which trips are kept."""
 
 from collections.abc import Collection, Sequence
-from contextlib import nullcontext
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from cabcarbon.functions.trips import pickup_month, pickup_year
+from cabcarbon.functions.trips import pickup_day, pickup_month, pickup_year
 from cabcarbon.operators.frames import empty_frame
 from cabcarbon.schemas import Schema, ddl
+from cabcarbon.session import session_setting
 from cabcarbon.sizing import small_splits
 from cabcarbon.sources.filesystem import FileSystem, escape_glob
 
@@ -27,6 +27,15 @@ NO_CHECKSUM_FILES = {
 }
 VERIFY_PAGES = {"parquet.page.verify-checksum.enabled": "true"}
 
+# These values hardly repeat, so Parquet would build a dictionary in each file only to drop it.
+NO_DICTIONARIES = {
+    f"parquet.enable.dictionary#{name}": "false"
+    for name in ("pickup_datetime", "dropoff_datetime", "avg_mph")
+}
+
+# A task writes to so many partitions at once. Only if it has more does Spark sort it by partition.
+OPEN_FILES = 16
+
 
 class FleetMonth(NamedTuple):
     cab_color: str
@@ -44,14 +53,10 @@ class FleetDay(NamedTuple):
 
 def pickup_days(trips: DataFrame) -> set[FleetDay]:
     """The days on which each fleet has pickups. The calendar bounds the size of this."""
-    days = trips.select("cab_color", _pickup_day()).dropna().distinct()
+    days = trips.select("cab_color", pickup_day()).dropna().distinct()
     return {FleetDay(*row) for row in days.collect()}
 
 
-def _pickup_day() -> Column:
-    return F.col("pickup_datetime").cast("date")
-
-
 def with_month(trips: DataFrame) -> DataFrame:
     """Add the ``month_start`` of each pickup."""
     return trips.withColumn("month_start", pickup_month())
@@ -84,8 +89,6 @@ def gather_months(trips: DataFrame) -> DataFrame:
 class Table:
     """A Parquet folder. Its schema is declared, so it is the same with rows as without."""
 
-    _sorts_rows = False
-
     def __init__(
         self, spark: SparkSession, path: str, schema: Schema, partition_by: Sequence[str] = ()
     ) -> None:
@@ -140,21 +143,33 @@ class Table:
         writer = declared.write.partitionBy(*self.partition_by)
         return writer.options(partitionOverwriteMode=overwrite_mode, **NO_CHECKSUM_FILES)
 
+    def _save(self, writer: DataFrameWriter, mode: str) -> None:
+        writer.parquet(self.path, mode=mode)
+
+
+class _TripTable(Table):
+    """A table with ordered files.
+
+    Tasks do not sort by fleet: nearly all their rows would tie in that first key, and Spark would
+    have to fetch both rows for every comparison.
+    """
+
     def _save(self, writer: DataFrameWriter, mode: str) -> None:
         # A split of the usual size has too many trips to be sorted in memory.
-        with small_splits(self.spark) if self._sorts_rows else nullcontext():
-            writer.parquet(self.path, mode=mode)
+        with (
+            small_splits(self.spark),
+            session_setting(self.spark, "spark.sql.maxConcurrentOutputFileWriters", OPEN_FILES),
+        ):
+            super()._save(writer.options(**NO_DICTIONARIES), mode)
 
 
-class RecordTable(Table):
+class RecordTable(_TripTable):
     """Raw records, kept as they were delivered, since a load should not need a shuffle.
 
     Each task orders its records by file and pickup month. Parquet's statistics then let a reader
     that filters on ``file_id`` or ``month_start`` skip the pages of all others.
     """
 
-    _sorts_rows = True
-
     def __init__(
         self, spark: SparkSession, path: str, schema: Schema, partition_by: Sequence[str]
     ) -> None:
@@ -163,20 +178,18 @@ class RecordTable(Table):
     def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
         if "batch" in self.schema and "batch" not in rows.columns:
             rows = rows.withColumn("batch", F.lit(LOAD_BATCH))
-        order = [name for name in (*self.partition_by, "file_id") if name in rows.columns]
+        order = ["file_id"] if "file_id" in rows.columns else []
         in_order = with_month(rows).sortWithinPartitions(*order, "month_start")
         return super()._writer(in_order, overwrite_mode)
 
 
-class MonthlyTable(Table):
+class MonthlyTable(_TripTable):
     """Trips kept by fleet and pickup month, so that a month can be read or replaced alone.
 
     Months lie in year folders, which keeps every folder small enough to be listed without a job.
     Files are ordered by ``pickup_day``, so that a reader of a few days skips the pages of others.
     """
 
-    _sorts_rows = True
-
     def __init__(self, spark: SparkSession, path: str, schema: Schema) -> None:
         columns = schema | {"pickup_day": "date"} | MONTH_FOLDERS
         super().__init__(spark, path, columns, list(MONTH_FOLDERS))
@@ -200,8 +213,8 @@ class MonthlyTable(Table):
             {
                 "pickup_year": pickup_year(),
                 "month_start": pickup_month(),
-                "pickup_day": _pickup_day(),
+                "pickup_day": pickup_day(),
             }
         )
-        in_order = placed.sortWithinPartitions(*MONTH_FOLDERS, "pickup_day")
+        in_order = placed.sortWithinPartitions("pickup_day")
         return super()._writer(in_order, overwrite_mode)

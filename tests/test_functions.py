@@ -10,6 +10,7 @@ from cabcarbon.functions import clock
 from cabcarbon.functions.emissions import average_mph, co2_kg, total_kg
 from cabcarbon.functions.numeric import clamp, round_half_away
 from tests.builders import frame
+from tests.comparing import rows_of
 
 
 def evaluate(spark, expression):
@@ -112,3 +113,14 @@ def test_nested_clamps_compute_their_value_once(spark, capsys):
     values.explain("codegen")
     assert capsys.readouterr().out.count("Math.exp") == 1
     assert [value for (value,) in values.collect()] == pytest.approx([4, 2 * math.e, 9])
+
+
+@pytest.mark.parametrize("kind", ["timestamp_ntz", "timestamp", "date"])
+def test_days_and_calendar_parts_equal_those_of_spark(spark, kind):
+    days = ["0001-01-02", "1969-12-31", "1970-01-01", "2021-01-03", "2024-03-10", "9999-12-30"]
+    texts = [(f"{day} {time}",) for day in days for time in ("00:00", "02:30", "23:59:59.999999")]
+    moments = frame(spark, [*texts, (None,)], {"text": "string"}).repartition(1)
+    moment = F.col("text").cast(kind)
+    own = [clock.day_of(moment), *(part(moment) for part in clock.CALENDAR_PARTS.values())]
+    usual = [F.hour(moment), F.dayofweek(moment) - 1, F.weekofyear(moment), F.month(moment)]
+    assert rows_of(moments, "text", *own) == rows_of(moments, "text", moment.cast("date"), *usual)

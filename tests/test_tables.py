@@ -1,5 +1,6 @@
 """Stored tables, their markers, and the shared folder."""
 
+import re
 from datetime import date
 from types import SimpleNamespace
 
@@ -15,7 +16,7 @@ from cabcarbon.sources.stage import MARKER, StageNotReadyError
 from cabcarbon.sources.store import Store
 from cabcarbon.sources.tables import FleetMonth, MonthlyTable, Table
 from tests.builders import clean_frame, frame, raw_frame, trip
-from tests.comparing import column_of, data_files, rows_of
+from tests.comparing import column_of, data_files, last_plan, rows_of
 
 JANUARY = FleetMonth("yellow", date(2020, 1, 1))
 
@@ -146,3 +147,17 @@ def test_scratch_folders_lie_in_the_clusters_shared_folder():
 def test_a_cluster_never_gets_a_local_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster_session())
+
+
+@pytest.mark.parametrize("months", [2, 12])
+def test_trips_are_sorted_by_day_alone_into_one_ordered_file_a_month(spark, tmp_path, months):
+    trips = [
+        trip(f"2020-{month:02}-{day}", cab_color=fleet)
+        for day in (20, 10, 15)
+        for month in range(1, months + 1)
+        for fleet in ("yellow", "green")
+    ]
+    MonthlyTable(spark, str(tmp_path), CLEAN_TRIP).append(clean_frame(spark, trips).coalesce(1))
+    assert set(re.findall(r"(\w+)#\d+ ASC", last_plan(spark))) == {"pickup_day"}
+    files = [pq.ParquetFile(path).read()["pickup_day"].to_pylist() for path in data_files(tmp_path)]
+    assert [[day.day for day in days] for days in files] == [[10, 15, 20]] * 2 * months
