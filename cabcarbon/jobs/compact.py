@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabcarbon.operators.joins import join_lookup
-from cabcarbon.session import materialize
+from cabcarbon.session import materialize, session_setting
 from cabcarbon.sizing import bounded_tasks
 from cabcarbon.sources.filesystem import escape_glob
 from cabcarbon.sources.store import StageTable
@@ -55,7 +55,9 @@ def compact(
         earlier = F.sum("count").over(Window.partitionBy(*MONTH).orderBy("file")) - F.col("count")
         offsets = sizes.select("file", earlier.alias("earlier"))
         rows = join_lookup(_with_place(table.read_months(due)), offsets, ["file"])
-        aside.replace(rows.withColumn("file_no", F.expr(f"(earlier + place) DIV {max_file_rows}")))
+        numbered = rows.withColumn("file_no", F.expr(f"(earlier + place) DIV {max_file_rows}"))
+        with session_setting(table.spark, "spark.sql.parquet.compression.codec", "zstd"):
+            aside.replace(numbered)
         put_back()
     log.info("Compacted %d months of %s", len(due), table.path)
     return due

@@ -1,12 +1,14 @@
 """Watching pickup zones: hours of heavy emissions, and spells of unbroken departures."""
 
-from datetime import timedelta
+from collections import Counter
+from collections.abc import Iterable
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabcarbon.config import Settings
-from cabcarbon.functions.clock import elapsed_seconds, epoch_seconds, month_start, slot_of
+from cabcarbon.functions.clock import day_of, elapsed_seconds, epoch_seconds, month_start, slot_of
 from cabcarbon.functions.emissions import (
     CO2_DECIMALS,
     summed_trips_and_co2,
@@ -26,6 +28,7 @@ from cabcarbon.streaming.totals import TOTALS
 
 WINDOW = "60 minutes"
 SLIDE = "15 minutes"
+WINDOWS_PER_TRIP = 4
 
 STAND = ["taxi_type", "pu_location_id"]
 
@@ -54,27 +57,36 @@ def track_hotspots(
 
 
 def trips_near(added: Additions, settings: Settings) -> DataFrame:
-    """The trips of all fleets that leave a new trip's zone in its clock hour or one beside it."""
-    steps = (-1, 0, 1)
-    days = {
-        day + timedelta(days=step)
-        for _, day in added.days
-        for step in steps
-        if day.year in settings.period.years
-    }
-    stored = added.table.read_days(
-        {FleetDay(fleet, day) for day in days for fleet in settings.fleet_names}
-    )
+    """At least the trips of all fleets that leave a new trip's zone in or beside its clock hour.
+
+    Days with few earlier trips are taken whole: a filter for them would be built from more rows
+    than it could remove.
+    """
+
+    def around(days: Iterable[date]) -> set[date]:
+        return {day + timedelta(days=step) for day in days for step in (-1, 0, 1)}
+
+    def read(days: set[date]) -> DataFrame:
+        wanted = {FleetDay(fleet, day) for day in days for fleet in settings.fleet_names}
+        return added.table.read_days(wanted).withColumn("is_new", added.is_new.eqNullSafe(True))
+
+    days = around(day for _, day in added.days if day.year in settings.period.years)
+    counted = read(days).groupBy("pickup_day", "is_new").count().collect()
+    sizes = Counter({(day, is_new): rows for day, is_new, rows in counted})
+    quiet = {day for day in days if sizes[day, False] > sum(sizes[d, True] for d in around([day]))}
+
     hour = slot_of(epoch_seconds(F.col("pickup_datetime")), 3600)
-    touched = added.new_trips().withColumn("hour", F.explode(F.sequence(hour - 1, hour + 1)))
-    nearby = likely_matches(stored.withColumn("hour", hour), touched, ["pu_location_id", "hour"])
-    return nearby.withColumn("is_new", added.is_new.eqNullSafe(True))
+    arrived = read(around(quiet) & days).where(added.is_new)
+    touched = arrived.withColumn("hour", F.explode(F.array(hour - 1, hour, hour + 1)))
+    near = likely_matches(read(quiet).withColumn("hour", hour), touched, ["pu_location_id", "hour"])
+    return stack([read(days - quiet), near.drop("hour")])
 
 
 def revised_hotspots(trips: DataFrame, min_co2_kg: float) -> DataFrame:
     """The hotspots that hold a trip marked ``is_new``, and as ``deleted`` those that ceased to be.
 
-    Trips are totalled per quarter hour before they are handed to their four windows.
+    Trips are totalled per quarter hour before they are handed to their four windows. That happens
+    after the quarters of a zone's day have met in one task, so the four copies are not shuffled.
     """
 
     def is_hot(total: str) -> Column:
@@ -82,20 +94,26 @@ def revised_hotspots(trips: DataFrame, min_co2_kg: float) -> DataFrame:
 
     earlier_co2 = total_kg(F.when(~F.col("is_new"), F.col("trip_co2_kgs")))
     is_new = F.max("is_new").alias("is_new")
+    window, slide = (F.expr(f"INTERVAL {length}") for length in (WINDOW, SLIDE))
+    earliest, latest = F.col("quarter") - (window - slide), F.col("quarter")
+    days = F.sequence(F.unix_date(day_of(earliest)), F.unix_date(day_of(latest)))
+    starts = F.array(*(latest - slide * back for back in range(WINDOWS_PER_TRIP)))
     return (
         trips.where(F.isnotnull("pu_location_id"))
         .groupBy("pu_location_id", F.window("pickup_datetime", SLIDE).start.alias("quarter"))
         .agg(*trips_and_co2(), earlier_co2.alias("earlier_co2"), is_new)
-        .groupBy("pu_location_id", F.window("quarter", WINDOW, SLIDE))
+        .withColumn("start_day", F.explode(days))
+        .repartition("pu_location_id", "start_day")
+        # Spark's sliding window would forget how the rows are dealt out, and shuffle them again.
+        .withColumn("window_start", F.explode(starts))
+        .where(F.unix_date(day_of(F.col("window_start"))) == F.col("start_day"))
+        .groupBy("pu_location_id", "start_day", "window_start")
         .agg(*summed_trips_and_co2(), total_kg("earlier_co2").alias("earlier_co2"), is_new)
         .where(F.col("is_new") & (is_hot("total_co2_kg") | is_hot("earlier_co2")))
         .withColumns(
-            {
-                "window_start": F.col("window.start"),
-                "window_end": F.col("window.end"),
-                "deleted": ~is_hot("total_co2_kg"),
-            }
+            {"window_end": F.col("window_start") + window, "deleted": ~is_hot("total_co2_kg")}
         )
+        .drop("start_day")
     )
 
 
