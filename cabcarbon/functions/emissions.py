@@ -33,9 +33,18 @@ def total_kg(kilograms: Column | str = "trip_co2_kgs") -> Column:
     milligram is summed apart, so values that were never rounded lose nothing.
     """
     value = F.col(kilograms) if isinstance(kilograms, str) else kilograms
-    milligrams = F.rint(value * MILLIGRAMS_PER_KG)
-    remainder = F.nanvl(value - milligrams / MILLIGRAMS_PER_KG, F.lit(0.0))
-    return F.sum(milligrams) / MILLIGRAMS_PER_KG + F.sum(remainder)
+    return joined_kg(*map(F.sum, split_kg(value)))
+
+
+def split_kg(kilograms: Column) -> tuple[Column, Column]:
+    """The two parts that ``total_kg`` sums apart: whole milligrams, and the kilograms left over."""
+    milligrams = F.rint(kilograms * MILLIGRAMS_PER_KG)
+    return milligrams, F.nanvl(kilograms - milligrams / MILLIGRAMS_PER_KG, F.lit(0.0))
+
+
+def joined_kg(milligrams: Column, remainder: Column) -> Column:
+    """The inverse of ``split_kg``."""
+    return milligrams / MILLIGRAMS_PER_KG + remainder
 
 
 def trips_and_co2() -> list[Column]:

@@ -48,6 +48,16 @@ def bounded_tasks(source: DataFrame, fan_out: int = 1) -> Iterator[None]:
         yield
 
 
+def batches_by_rows(spark: SparkSession) -> AbstractContextManager[None]:
+    """Cut the Arrow batches of narrow rows by count alone, and not weigh them after every row."""
+    return session_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", 2**31 - 1)
+
+
+def splits_of(frame: DataFrame) -> int:
+    """About how many tasks of ``TASK_BYTES`` it takes to read the files behind a frame."""
+    return math.ceil(_file_bytes(frame) / TASK_BYTES)
+
+
 def _file_bytes(frame: DataFrame) -> float:
     """About how large the files behind a frame are, judging by an even spread of them."""
     files = sorted(map(unquote, frame.inputFiles()))

@@ -12,7 +12,7 @@ from cabcarbon.operators.cleaning import clean
 from cabcarbon.operators.enrichment import enrich
 from cabcarbon.operators.frames import empty_frame, values_frame
 from cabcarbon.schemas import FACTOR, LOADED_TRIP
-from cabcarbon.sizing import bounded_tasks
+from cabcarbon.sizing import batches_by_rows, bounded_tasks
 from cabcarbon.sources.additions import Additions
 from cabcarbon.sources.filesystem import FileSystem
 from cabcarbon.sources.keyed_table import KeyedTable
@@ -123,7 +123,7 @@ def follow_enriched_trips(
         else:
             return
         changes = revise(added, number)
-        with bounded_tasks(changes):
+        with bounded_tasks(changes), batches_by_rows(feed.spark):
             table.upsert(changes, number)
         storage.write_note(bookmark, {"version": version, "change": number, "recipe": recipe})
 

@@ -8,17 +8,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabcarbon.config import Settings
-from cabcarbon.functions.clock import day_of, elapsed_seconds, epoch_seconds, month_start, slot_of
+from cabcarbon.functions.clock import (
+    MICROS_PER_SECOND,
+    elapsed_seconds,
+    epoch_seconds,
+    from_epoch_micros,
+    month_start,
+    slot_of,
+)
 from cabcarbon.functions.emissions import (
     CO2_DECIMALS,
-    summed_trips_and_co2,
-    total_kg,
+    MILLIGRAMS_PER_KG,
+    joined_kg,
+    split_kg,
     trips_and_co2,
 )
 from cabcarbon.functions.numeric import round_half_away
 from cabcarbon.functions.trips import taxi_type
 from cabcarbon.operators.frames import stack
 from cabcarbon.operators.joins import likely_matches
+from cabcarbon.operators.sliding_sums import sliding_sums
 from cabcarbon.sources.additions import Additions
 from cabcarbon.sources.keyed_table import KeyedTable
 from cabcarbon.sources.tables import FleetDay
@@ -26,8 +35,7 @@ from cabcarbon.streaming.feed import TripFeed
 from cabcarbon.streaming.ingest import follow_enriched_trips
 from cabcarbon.streaming.totals import TOTALS
 
-WINDOW = "60 minutes"
-SLIDE = "15 minutes"
+SLIDE_SECONDS = 900
 WINDOWS_PER_TRIP = 4
 
 STAND = ["taxi_type", "pu_location_id"]
@@ -86,34 +94,41 @@ def revised_hotspots(trips: DataFrame, min_co2_kg: float) -> DataFrame:
     """The hotspots that hold a trip marked ``is_new``, and as ``deleted`` those that ceased to be.
 
     Trips are totalled per quarter hour before they are handed to their four windows. That happens
-    after the quarters of a zone's day have met in one task, so the four copies are not shuffled.
+    after the quarters of a zone have met in one task, so the four copies are not shuffled.
     """
 
     def is_hot(total: str) -> Column:
         return round_half_away(F.col(total), CO2_DECIMALS) >= min_co2_kg
 
-    earlier_co2 = total_kg(F.when(~F.col("is_new"), F.col("trip_co2_kgs")))
-    is_new = F.max("is_new").alias("is_new")
-    window, slide = (F.expr(f"INTERVAL {length}") for length in (WINDOW, SLIDE))
-    earliest, latest = F.col("quarter") - (window - slide), F.col("quarter")
-    days = F.sequence(F.unix_date(day_of(earliest)), F.unix_date(day_of(latest)))
-    starts = F.array(*(latest - slide * back for back in range(WINDOWS_PER_TRIP)))
+    def start_of(quarter: Column) -> Column:
+        return from_epoch_micros(quarter * SLIDE_SECONDS * MICROS_PER_SECOND)
+
+    is_new, (milligrams, remainder) = F.col("is_new"), split_kg(F.col("trip_co2_kgs"))
+    parts = trips.dropna(subset=["pu_location_id", "pickup_datetime"]).select(
+        F.col("pu_location_id").cast("bigint").alias("key"),
+        slot_of(epoch_seconds(F.col("pickup_datetime")), SLIDE_SECONDS).alias("slot"),
+        F.lit(1).cast("bigint").alias("trips"),
+        is_new.cast("bigint").alias("new_trips"),
+        milligrams.alias("milligrams"),
+        remainder.alias("remainder"),
+        F.when(~is_new, milligrams).alias("earlier_milligrams"),
+        F.when(~is_new, remainder).alias("earlier_remainder"),
+        # Neither a window's total nor its earlier one exceeds this sum, even with negative factors.
+        (F.greatest(milligrams, F.lit(0.0)) + 1).alias("ceiling"),
+    )
     return (
-        trips.where(F.isnotnull("pu_location_id"))
-        .groupBy("pu_location_id", F.window("pickup_datetime", SLIDE).start.alias("quarter"))
-        .agg(*trips_and_co2(), earlier_co2.alias("earlier_co2"), is_new)
-        .withColumn("start_day", F.explode(days))
-        .repartition("pu_location_id", "start_day")
-        # Spark's sliding window would forget how the rows are dealt out, and shuffle them again.
-        .withColumn("window_start", F.explode(starts))
-        .where(F.unix_date(day_of(F.col("window_start"))) == F.col("start_day"))
-        .groupBy("pu_location_id", "start_day", "window_start")
-        .agg(*summed_trips_and_co2(), total_kg("earlier_co2").alias("earlier_co2"), is_new)
-        .where(F.col("is_new") & (is_hot("total_co2_kg") | is_hot("earlier_co2")))
-        .withColumns(
-            {"window_end": F.col("window_start") + window, "deleted": ~is_hot("total_co2_kg")}
+        sliding_sums(parts, WINDOWS_PER_TRIP, "ceiling", min_co2_kg * MILLIGRAMS_PER_KG - 1)
+        .select(
+            F.col("key").alias("pu_location_id"),
+            start_of(F.col("slot")).alias("window_start"),
+            "trips",
+            joined_kg(F.col("milligrams"), F.col("remainder")).alias("total_co2_kg"),
+            joined_kg(F.col("earlier_milligrams"), F.col("earlier_remainder")).alias("earlier_co2"),
+            (F.col("new_trips") > 0).alias("is_new"),
+            start_of(F.col("slot") + WINDOWS_PER_TRIP).alias("window_end"),
         )
-        .drop("start_day")
+        .where(is_new & (is_hot("total_co2_kg") | is_hot("earlier_co2")))
+        .withColumn("deleted", ~is_hot("total_co2_kg"))
     )
 
 

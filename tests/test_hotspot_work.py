@@ -1,5 +1,7 @@
 """Revising hotspots moves few rows, and still finds the earlier trips of every window."""
 
+import random
+from collections import defaultdict
 from datetime import datetime, timedelta
 
 import pytest
@@ -10,7 +12,7 @@ from cabcarbon.schemas import ENRICHED_TRIP
 from cabcarbon.sources.additions import Additions
 from cabcarbon.sources.tables import MonthlyTable, pickup_days
 from cabcarbon.streaming.zones import revised_hotspots, trips_near
-from tests.builders import reportable_frame, trip
+from tests.builders import frame, reportable_frame, trip
 from tests.comparing import rows_of, shuffles_of
 
 
@@ -37,3 +39,38 @@ def test_windows_over_midnight_count_few_and_many_earlier_trips_once(spark, tmp_
     starts = [datetime(2020, 2, 1) - timedelta(minutes=back) for back in (45, 30, 15, 0)]
     hotspots = revised_hotspots(trips_near(added, DEFAULTS), 1)
     assert rows_of(hotspots, "window_start", "trips") == [*zip(starts, [earlier + 1] * 3 + [1])]
+
+
+def test_quarters_are_shuffled_once_and_not_as_a_row_each(spark, tmp_path):
+    trips = [trip(miles=30.0, route=(zone, 1)) for zone in range(500)]
+    near = trips_near(added_to_table(spark, tmp_path, trips, F.lit(True)), DEFAULTS)
+    shuffled = [stage.rows for stage in shuffles_of(spark, revised_hotspots(near, 10).collect)]
+    assert sum(map(bool, shuffled)) == 1 and sum(shuffled) < len(trips) / 10
+
+
+@pytest.mark.parametrize("least, splits", [(10, 0), (10, 100), (-1, 0)])
+def test_revised_windows_equal_plain_sums(spark, monkeypatch, least, splits):
+    monkeypatch.setattr("cabcarbon.operators.sliding_sums.SLOTS_PER_BLOCK", 16)
+    monkeypatch.setattr("cabcarbon.operators.sliding_sums.splits_of", lambda rows: splits)
+    draw, epoch, trips, windows = random.Random(1), datetime(1970, 1, 1), [], defaultdict(list)
+    for _ in range(600):
+        zone, minute = draw.choice([None, -7, 1, 2, 2**62]), draw.randrange(-1500, 1500)
+        kg, is_new = draw.choice([None, -6.0, 0.0, 2.5, 5.0, 10.0]), draw.random() < 0.4
+        trips.append((zone, epoch + timedelta(minutes=minute), kg, is_new))
+        for back in range(4 * (zone is not None)):
+            start = epoch + timedelta(minutes=15 * (minute // 15 - back))
+            windows[zone, start].append((kg, is_new))
+
+    expected = []
+    for (zone, start), own in sorted(windows.items()):
+        rated = [kg for kg, _ in own if kg is not None]
+        earlier = [kg for kg, is_new in own if kg is not None and not is_new]
+        is_hot, was_hot = (bool(kgs) and sum(kgs) >= least for kgs in (rated, earlier))
+        if any(is_new for _, is_new in own) and (is_hot or was_hot):
+            end = start + timedelta(hours=1)
+            expected.append((zone, start, len(own), sum(rated), end, not is_hot))
+
+    names = ("pu_location_id", "pickup_datetime", "trip_co2_kgs")
+    schema = {name: ENRICHED_TRIP[name] for name in names} | {"is_new": "boolean"}
+    revised = revised_hotspots(frame(spark, [*trips, (1, None, 50.0, True)], schema), least)
+    assert rows_of(revised.drop("earlier_co2", "is_new")) == expected
