@@ -1,22 +1,29 @@
 """Compacting the small files that merges and streams leave in a table of trips."""
 
 import logging
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabcarbon.operators.joins import join_lookup
 from cabcarbon.session import materialize, session_setting
-from cabcarbon.sizing import bounded_tasks
-from cabcarbon.sources.filesystem import escape_glob
+from cabcarbon.sizing import splits_of
+from cabcarbon.sources.filesystem import FileSystem, escape_glob
 from cabcarbon.sources.store import StageTable
-from cabcarbon.sources.tables import FleetMonth, MonthlyTable, Table
+from cabcarbon.sources.tables import FleetMonth, MonthlyTable, Table, TripTable
 
 log = logging.getLogger(__name__)
 
 MAX_FILE_ROWS = 1_000_000
 MONTH = list(FleetMonth._fields)
 
+# Each task has a scan of its own, so months are put back in waves that keep the plans small.
+TASKS_PER_WAVE = 128
+
 
 def compact(
     stored: StageTable[MonthlyTable], max_file_rows: int = MAX_FILE_ROWS
@@ -25,19 +32,23 @@ def compact(
 
     No row changes, so everything made from the table stays current. The months are copied aside
     before they are replaced, and a run that was cut short is finished from that copy by the next.
+    The copy has a folder for each task that writes new files, so no row is shuffled.
 
     Returns:
         The months that this run found in need of it. Others are not touched.
     """
     table = stored.table
-    aside = Table(
-        table.spark, f"{table.path}/_compacting/rows", table.schema | {"file_no": "bigint"}
+    folders = {"wave": "bigint", "task": "bigint"}
+    aside = TripTable(
+        table.spark, f"{table.path}/_compacting/rows", table.schema | folders, list(folders)
     )
 
     def put_back() -> None:
-        rows = aside.read()
-        with stored.stage.rearranging(), bounded_tasks(rows):
-            table.replace_partitions(rows.repartition(*MONTH, "file_no"), max_file_rows)
+        # Spark would otherwise run a union of single partitions as one task.
+        apart = session_setting(table.spark, "spark.sql.unionOutputPartitioning", False)
+        with stored.stage.rearranging(), apart:
+            for rows in _waves(aside):
+                table.replace_partitions(rows, max_file_rows)
         aside.empty()
 
     if stored.stage.is_half_rearranged():
@@ -45,17 +56,27 @@ def compact(
     stored.stage.require_finished()
     sizes = materialize(_with_place(table.read()).groupBy(*MONTH, "file").count())
     months = sizes.groupBy(*MONTH).agg(
-        F.ceil(F.sum("count") / max_file_rows).alias("fewest"), F.max("count").alias("largest")
+        F.sum("count").alias("trips"), F.max("count").alias("largest")
     )
-    is_untidy = (F.col("files") > F.col("fewest")) | (F.col("largest") > max_file_rows)
-    untidy = months.join(file_counts(table), MONTH).where(is_untidy)
-    due = {FleetMonth(*month) for month in untidy.select(*MONTH).collect()}
-    if due:
+    fewest = F.ceil(F.col("trips") / max_file_rows)
+    is_untidy = (F.col("files") > fewest) | (F.col("largest") > max_file_rows)
+    untidy = months.join(file_counts(table), MONTH).where(is_untidy).select(*MONTH, "trips")
+    trips = {FleetMonth(*month): count for *month, count in sorted(untidy.collect())}
+    if due := set(trips):
+        rows = _with_place(table.read_months(due))
+        tasks = max(splits_of(rows), table.spark.sparkContext.defaultParallelism)
+        share = math.ceil(sum(trips.values()) / tasks)
         # Rows are numbered through their month from the sizes of its files, without a sort.
         earlier = F.sum("count").over(Window.partitionBy(*MONTH).orderBy("file")) - F.col("count")
-        offsets = sizes.select("file", earlier.alias("earlier"))
-        rows = join_lookup(_with_place(table.read_months(due)), offsets, ["file"])
-        numbered = rows.withColumn("file_no", F.expr(f"(earlier + place) DIV {max_file_rows}"))
+        offsets = sizes.join(F.broadcast(_first_rows(table.spark, trips)), MONTH)
+        offsets = offsets.select("file", "first_row", earlier.alias("earlier"))
+        # A wave takes whole months, and a task whole files.
+        file_start = f"first_row + (earlier + place) DIV {max_file_rows} * {max_file_rows}"
+        numbered = join_lookup(rows, offsets, ["file"]).selectExpr(
+            "*",
+            f"first_row DIV {share * TASKS_PER_WAVE} AS wave",
+            f"({file_start}) DIV {share} AS task",
+        )
         with session_setting(table.spark, "spark.sql.parquet.compression.codec", "zstd"):
             aside.replace(numbered)
         put_back()
@@ -71,5 +92,28 @@ def file_counts(table: MonthlyTable) -> DataFrame:
     return placed.groupBy(*MONTH).agg(F.count("*").alias("files"))
 
 
+def _first_rows(spark: SparkSession, trips: Mapping[FleetMonth, int]) -> DataFrame:
+    """The number of each month's ``first_row`` when the months are laid end to end."""
+    *starts, _ = accumulate(trips.values(), initial=0)
+    return spark.createDataFrame(pa.table([*zip(*trips), starts], [*MONTH, "first_row"]))
+
+
+def _waves(aside: Table) -> Iterator[DataFrame]:
+    """The rows of the copy, some whole months at a time, with one partition for each task."""
+    storage = FileSystem(aside.spark, aside.path)
+
+    def read(tasks: Sequence[str]) -> DataFrame:
+        if half := len(tasks) // 2:
+            return read(tasks[:half]).union(read(tasks[half:]))
+        return Table(aside.spark, tasks[0], aside.schema).read().coalesce(1)
+
+    waves = storage.folders(aside.path, "wave=*")
+    for wave in waves:
+        yield read(storage.folders(wave, "task=*"))
+    if not waves:
+        # An earlier version of the library left its copy without folders.
+        yield aside.read().repartition(*MONTH)
+
+
 def _with_place(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", "_metadata.file_path AS file", "_metadata.row_index AS place")

@@ -147,7 +147,7 @@ class Table:
         writer.parquet(self.path, mode=mode)
 
 
-class _TripTable(Table):
+class TripTable(Table):
     """A table with ordered files.
 
     Tasks do not sort by fleet: nearly all their rows would tie in that first key, and Spark would
@@ -163,7 +163,7 @@ class _TripTable(Table):
             super()._save(writer.options(**NO_DICTIONARIES), mode)
 
 
-class RecordTable(_TripTable):
+class RecordTable(TripTable):
     """Raw records, kept as they were delivered, since a load should not need a shuffle.
 
     Each task orders its records by file and pickup month. Parquet's statistics then let a reader
@@ -183,7 +183,7 @@ class RecordTable(_TripTable):
         return super()._writer(in_order, overwrite_mode)
 
 
-class MonthlyTable(_TripTable):
+class MonthlyTable(TripTable):
     """Trips kept by fleet and pickup month, so that a month can be read or replaced alone.
 
     Months lie in year folders, which keeps every folder small enough to be listed without a job.

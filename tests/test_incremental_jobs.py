@@ -23,7 +23,7 @@ from cabcarbon.sources.stage import StageNotReadyError
 from cabcarbon.sources.store import Store
 from cabcarbon.sources.tables import MonthlyTable, RecordTable
 from tests.builders import FramesSource, frame, lookup_frame, raw_frame, reissued_frame, trip
-from tests.comparing import assert_same_rows, column_of, data_files, rows_of
+from tests.comparing import assert_same_rows, column_of, data_files, rows_of, shuffles_of
 
 IN_BOTH_FILES = trip("2020-01-05")
 ORIGINAL = [
@@ -284,3 +284,30 @@ def test_compaction_has_more_tasks_than_the_session_if_its_files_need_them(
     tasks = [re.search(r"part-(\d+)", path)[1] for path in stored.read().inputFiles()]
     assert (stored.read().count(), len(tasks)) == (24, 12)
     assert len(set(tasks)) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@pytest.mark.parametrize("tasks_per_wave", [1, 128])
+def test_compaction_fills_its_files_without_shuffling_trips(
+    spark, tmp_path, monkeypatch, tasks_per_wave
+):
+    monkeypatch.setattr("cabcarbon.jobs.compact.TASKS_PER_WAVE", tasks_per_wave, raising=False)
+    stored, months = Store(spark, str(tmp_path)).clean, [1] * 10 + [2] * 700 + [3] * 200 + [4]
+    with stored.stage.rebuilding():
+        for day in (10, 15, 20):
+            stored.table.append(raw_frame(spark, [trip(f"2020-0{n}-{day}") for n in months]))
+    rows = stored.read().toArrow()
+    shuffled = shuffles_of(spark, lambda: compact(stored, max_file_rows=300))
+    assert sum(stage.rows for stage in shuffled) < len(rows) / 10
+    assert_same_rows(stored.read(), rows)
+    assert [files for *_, files in rows_of(file_counts(stored.table))] == [1, 7, 2, 1]
+    assert compact(stored, max_file_rows=300) == set()
+
+
+def test_a_compaction_is_finished_from_a_copy_without_folders(spark, scattered):
+    table, rows = scattered.table, scattered.read().toArrow()
+    table.read().write.parquet(f"{table.path}/_compacting/rows")
+    with pytest.raises(InterruptedError), scattered.stage.rearranging():
+        table.empty_partition("yellow", 2020, date(2020, 3, 1))
+        die()
+    assert compact(scattered) == set()
+    assert_same_rows(scattered.read(), rows)
