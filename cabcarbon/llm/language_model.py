@@ -71,7 +71,10 @@ class NetworkShape:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained network. ``vocabulary`` has the ``number`` of each ``word`` sharing a symbol."""
+    """A trained network. ``vocabulary`` has the ``number`` of each ``word`` sharing a symbol.
+
+    A model that was fitted on a part of a ``corpus`` keeps all its texts ``encoded``.
+    """
 
     shape: NetworkShape
     weights: Weights
@@ -80,17 +83,27 @@ class LanguageModel:
     tree: WordTree
     tokens: int
     distinct_tokens: int
+    corpus: DataFrame | None = None
+    encoded: DataFrame | None = None
 
 
 def fit_language_model(
-    docs: DataFrame, shape: NetworkShape = NetworkShape(), seed: int = 0
+    docs: DataFrame,
+    shape: NetworkShape = NetworkShape(),
+    seed: int = 0,
+    held_out: Column | None = None,
 ) -> LanguageModel:
     """Count and learn from every token of every ``text``, once. Repeated rows count each time.
 
     In each round, every task trains the network on its own documents, and the results are averaged
     by their numbers of tokens. The same rows in the same partitions give the same model.
+
+    With ``held_out``, only the rows for which it is false are counted and learned from. The words
+    of all rows are then looked up in one go, which ``score_documents`` does not repeat for the same
+    ``docs``. They need a ``doc_id`` for that.
     """
-    texts = docs.select(whole_text().alias("text"))
+    is_learned = F.lit(True) if held_out is None else ~held_out
+    texts = docs.where(is_learned).select(whole_text().alias("text"))
     in_spelling = Window.partitionBy("spelling").orderBy(*_by_frequency())
     counted = stored(
         _count_words(texts, shape).withColumn("place", F.row_number().over(in_spelling) - 1)
@@ -102,9 +115,16 @@ def fit_language_model(
     weights = initial_weights(masses, shape.hidden, seed, tree.digit_rows, tree.fork_rows)
     model = LanguageModel(shape, weights, vocabulary, common_words, tree, tokens or 0, distinct)
 
-    lot = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1 << 20)) / (1 << 20)
+    text = whole_text().alias("text")
+    lot = F.pmod(F.xxhash64(F.lit(seed), whole_text()), F.lit(1 << 20)) / (1 << 20)
+    lot = F.when(is_learned, lot).alias("lot")
     with working_tables(docs.sparkSession) as store:
-        encoded = store(_encode(texts.withColumn("lot", lot), model, store))
+        if held_out is None:
+            encoded = store(_encode(docs.select(text, lot), model, store))
+        else:
+            texts = docs.select(F.col("doc_id").cast("long"), text, lot)
+            encoded = stored(_encode(texts, model, store))
+            model = replace(model, corpus=docs, encoded=encoded.drop("lot"))
         for low, high in pairwise((0.0, *ROUNDS)):
             share = encoded.where((F.col("lot") >= low) & (F.col("lot") < high))
             model = replace(model, weights=_train_round(share, model, store))
@@ -138,7 +158,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
             )
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    return _encode(texts, model, stored).mapInArrow(
+    encoded = model.encoded if docs is model.corpus else _encode(texts, model, stored)
+    return encoded.mapInArrow(
         score, "doc_id long, n_tokens long, n_known long, base_score double, score double"
     )
 

@@ -50,7 +50,7 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's log10 probability under a unigram and a recurrent model of the corpus."""
     docs, held_out = read_table(spark, sf_dir, "documents"), recipe.held_out_from_language_model()
-    model = fit_language_model(docs.where(~held_out))
+    model = fit_language_model(docs, held_out=held_out)
     return score_documents(docs, model).select(
         "doc_id",
         held_out.alias("held_out"),

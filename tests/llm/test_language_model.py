@@ -7,9 +7,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cabcarbon.llm import gru, language_model
 from cabcarbon.llm.language_model import NetworkShape, fit_language_model, score_documents
+from cabcarbon.llm.steps import stored
 from cabcarbon.llm.word_tree import WordTree
 from tests.comparing import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns, words
@@ -169,3 +171,23 @@ def test_a_large_batch_is_scored_in_bounded_parts_with_the_same_scores(spark, mo
     monkeypatch.setattr(language_model, "_SCORING_TOKENS", 200, raising=False)
     monkeypatch.setattr(language_model, "log_likelihoods", bounded)
     assert np.array(rows_of(score_documents(docs, model))) == pytest.approx(whole)
+
+
+def test_a_corpus_with_held_out_rows_is_encoded_once_for_the_same_scores(spark, monkeypatch):
+    draw, encode, encoded = random.Random(14), language_model._encode, []
+    texts = [" ".join(prose(draw, 40, 300)) for _ in range(30)] + ODD_TEXTS
+    rows = [*enumerate(texts), (1, "w1 w2"), (None, "w1 unseen")]
+    docs = stored(documents(spark, rows).coalesce(1))
+    held_out, shape = F.col("doc_id") % 5 == 0, NetworkShape(classes=4)
+    monkeypatch.setattr(language_model, "COMMON_WORDS", 20)
+    apart = rows_of(score_documents(docs, fit_language_model(docs.where(~held_out), shape)))
+
+    def watched(texts, *more):
+        encoded.append(texts.count())
+        return encode(texts, *more)
+
+    monkeypatch.setattr(language_model, "_encode", watched)
+    model = fit_language_model(docs, shape, held_out=held_out)
+    assert rows_of(score_documents(docs, model)) == apart
+    assert encoded == [len(apart)]
+    assert rows_of(score_documents(documents(spark, ["w1 new"]), model), "n_tokens") == [(3,)]
